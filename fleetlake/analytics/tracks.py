@@ -27,6 +27,8 @@ POINT = ("event_at", "latitude", "longitude")
 
 # A vehicle that says nothing for longer than this has stopped reporting.
 SILENCE_SECONDS = 300
+# Two fixes at one position count as standing still only if they are at most this far apart in time.
+STILL_SILENCE_SECONDS = 600
 
 
 def track(fact: DataFrame, keys: Sequence[str] = ("vehicle_id",), extra_columns: Sequence[str] = ()) -> Timeline:
@@ -80,7 +82,7 @@ def reporting_gaps(fact: DataFrame, longer_than_seconds: int = SILENCE_SECONDS)
     return gaps.where(f"gap_seconds > {longer_than_seconds}")
 
 
-def stops(fact: DataFrame, min_seconds: int = 180, max_silence_seconds: int = 600) -> DataFrame:
+def stops(fact: DataFrame, min_seconds: int = 180, max_silence_seconds: int = STILL_SILENCE_SECONDS) -> DataFrame:
     """Where and for how long vehicles stood still: unbroken runs of fixes at exactly one position.
 
     Only the first and last fix of each run are kept, and these are then paired.

@@ -34,6 +34,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def export(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
 @pytest.fixture
 def small_slices(spark):
     """Cut even tiny keys into slices, as happens to hot keys at full scale."""

@@ -5,9 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime, time, timedelta
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fleetlake.schemas import VEHICLES_EVENTS, Schema, ddl
+
+DAY = date(2024, 3, 5)
 
 EXPORTED_TABLES = (
     "feed_lines",
@@ -47,6 +55,36 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def at(seconds: float) -> datetime:
+    """The time that many seconds after the beginning of the tests' day."""
+    return datetime.combine(DAY, time()) + timedelta(seconds=seconds)
+
+
+def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    """Rows given by position or by name, with null for what they leave out. They stay in the JVM once sent."""
+    struct = StructType.fromDDL(ddl(schema))
+    named = [row if isinstance(row, Mapping) else dict(zip(schema, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def fact_frame(spark: SparkSession, fixes: Iterable[tuple]) -> DataFrame:
+    """A fact of updates, each given as vehicle, seconds into the day, latitude and longitude."""
+    rows = (
+        {
+            "event": "update",
+            "event_at": at(seconds),
+            "event_date": at(seconds).date(),
+            "event_index": index,
+            "organization_id": "org",
+            "vehicle_id": vehicle,
+            "latitude": latitude,
+            "longitude": longitude,
+        }
+        for index, (vehicle, seconds, latitude, longitude) in enumerate(fixes, start=1)
+    )
+    return frame(spark, VEHICLES_EVENTS, rows)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that knows the tables of an export by name."""
     connection = duckdb.connect()
@@ -55,9 +93,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on Spark."""
-    return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -93,5 +131,5 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
-def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
