@@ -62,10 +62,11 @@ def chatty_vehicles(raw: DataFrame, one_in: int = 100) -> DataFrame:
 
     Counts are combined before the shuffle, which leaves one number per vehicle, so they can afford to be exact.
     """
-    records = raw.where("on_entity = 'vehicle' AND data.id IS NOT NULL").selectExpr("organization_id", "data.id AS vehicle_id")
+    records = derive(raw.where("on_entity = 'vehicle' AND data.id IS NOT NULL"), vehicle_id="data.id")
     counts = materialize(summarize(records, ["organization_id", "vehicle_id"], estimated_records="count(*)"))
     totals = summarize(counts, ["organization_id"], organization_records="sum(estimated_records)")
     # No more than `one_in` vehicles can qualify. Spark keeps just those in each task, so a large fleet cannot skew.
     place = "row_number() OVER (PARTITION BY organization_id ORDER BY estimated_records DESC, vehicle_id)"
     leaders = derive(counts, place=place).where(f"place <= {one_in}").drop("place")
-    return join_with_nulls(leaders, totals, ["organization_id"]).where(f"estimated_records * {one_in} >= organization_records")
+    compared = join_with_nulls(leaders, totals, ["organization_id"])
+    return compared.where(f"estimated_records * {one_in} >= organization_records")

@@ -77,4 +77,6 @@ def peak_concurrency(fact: DataFrame) -> DataFrame:
         vehicles="count(*)",
         peak="min(struct(-vehicles_out AS shortfall, step_at))",
     )
-    return peaks.selectExpr(*ORGANIZATION_DAY, "vehicles", "-peak.shortfall AS peak_vehicles", "peak.step_at AS peak_at")
+    return peaks.selectExpr(
+        *ORGANIZATION_DAY, "vehicles", "-peak.shortfall AS peak_vehicles", "peak.step_at AS peak_at"
+    )

@@ -16,6 +16,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_POINT = ["micros", "latitude", "longitude"]
+# After a jump, this many points are tried at a time.
+_LOOKAHEAD = 8
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -35,54 +39,65 @@ class Reach:
         return kilometres <= self.slack_km + (goal[..., 0] - origin[..., 0]) / 1e6 / self.seconds_per_km
 
 
-def walk(points: np.ndarray, anchor: np.ndarray, reach: Reach) -> tuple[int, float, np.ndarray]:
-    """Accept each point that can be reached from the last accepted one, beginning at ``anchor``.
+def walk(
+    points: np.ndarray, firsts: np.ndarray, anchors: np.ndarray, reach: Reach
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Accept each point that can be reached from the last accepted one, in consecutive tracks that begin at ``firsts``.
 
-    Returns how many were accepted, the way through them, and the last. Stretches without a jump are taken at once.
+    A track starts out from its anchor. Gives for each how many points were accepted, the way through them, and the
+    last. All tracks advance in step: each finds its next reachable point, then takes everything up to its next jump.
     """
     steps = reach.kilometres(points[:-1], points[1:])
-    stretch_ends = np.append(np.flatnonzero(~reach.allows(points[:-1], points[1:], steps)), len(points) - 1)
-    accepted, way, position, lookahead = 0, 0.0, 0, 8
-    while position < len(points):
-        candidates = points[position : position + lookahead]
-        away = reach.kilometres(anchor, candidates)
-        reachable = np.flatnonzero(reach.allows(anchor, candidates, away))
-        if not reachable.size:
-            position, lookahead = position + lookahead, lookahead * 4
-            continue
-        first = position + reachable[0]
-        last = stretch_ends[np.searchsorted(stretch_ends, first)]
-        accepted += int(last - first + 1)
-        way += float(away[reachable[0]] + steps[first:last].sum())
-        anchor, position, lookahead = points[last], last + 1, 8
-    return accepted, way, anchor
-
-
-def walk_slices(batches: Iterable[pa.RecordBatch], reach: Reach, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Walk every slice of a sorted stream and give one row for each, holding only a batch in memory.
-
-    A slice begins where ``is_first`` is set. That row names the slice and may carry the anchor to start from.
+    follows = np.append(False, reach.allows(points[:-1], points[1:], steps))
+    follows[firsts] = False
+    jumps = np.append(np.flatnonzero(~follows), len(points))
+    odometer = np.cumsum(np.append(0.0, steps) * follows)
+
+    accepted, way, anchors = np.zeros(len(firsts), np.int64), np.zeros(len(firsts)), anchors.copy()
+    position, ends = firsts.copy(), np.append(firsts[1:], len(points))
+    while (open_tracks := np.flatnonzero(position < ends)).size:
+        ahead = np.minimum(position[open_tracks, None] + np.arange(_LOOKAHEAD), ends[open_tracks, None] - 1)
+        away = reach.kilometres(anchors[open_tracks, None], points[ahead])
+        reachable = reach.allows(anchors[open_tracks, None], points[ahead], away)
+        position[open_tracks] += _LOOKAHEAD
+
+        found = np.flatnonzero(reachable.any(axis=1))
+        choice = (found, reachable[found].argmax(axis=1))
+        tracks, first = open_tracks[found], ahead[choice]
+        last = jumps[np.searchsorted(jumps, first, side="right")] - 1
+        accepted[tracks] += last - first + 1
+        way[tracks] += away[choice] + (odometer[last] - odometer[first])
+        anchors[tracks], position[tracks] = points[last], last + 1
+    return accepted, way, anchors
+
+
+def walk_slices(batches: Iterable[pa.RecordBatch], reach: Reach) -> Iterator[pa.RecordBatch]:
+    """Walk every slice of a sorted stream, holding only one batch in memory.
+
+    A slice begins at a row with an ``anchor``, the point to start from. It gives that row back, with its number of
+    ``fixes``, how many were ``accepted``, their ``clean_km`` and its ``exit`` in place of the point's columns.
     """
-    current = None
-    for batch in batches:
-        points = np.column_stack([batch[name].to_numpy().astype(float) for name in ("micros", "latitude", "longitude")])
-        firsts = np.flatnonzero(batch["is_first"].to_numpy(zero_copy_only=False))
-        heads = iter(batch.take(firsts).drop_columns(["micros", "latitude", "longitude", "is_first"]).to_pylist())
-        finished = []
-        for number, part in enumerate(np.split(points, firsts)):
-            if number:
-                finished += [current] if current else []
-                head = next(heads)
-                current = {**head, "fixes": 0, "accepted": 0, "clean_km": 0.0, "exit": head["anchor"] or part[0].tolist()}
-            if len(part):
-                accepted, way, last = walk(part, np.array(current["exit"]), reach)
-                current["fixes"] += len(part)
-                current["accepted"] += accepted
-                current["clean_km"] += way
-                current["exit"] = last.tolist()
-        yield pa.RecordBatch.from_pylist(finished, schema)
-    if current:
-        yield pa.RecordBatch.from_pylist([current], schema)
+    unfinished = None
+    for batch in filter(len, batches):
+        points = np.column_stack([batch[name].to_numpy() for name in _POINT]).astype(float)
+        firsts = np.flatnonzero(batch["anchor"].is_valid().to_numpy(zero_copy_only=False))
+        slices = pa.Table.from_batches([batch.take(firsts).drop_columns(_POINT)])
+        anchors = batch["anchor"].flatten().to_numpy().reshape(-1, len(_POINT))
+        if unfinished:
+            # The slice that the last batch ended in goes on up to this batch's first anchor.
+            firsts, anchors = np.append(0, firsts), np.vstack([unfinished["exit"].to_pylist(), anchors])
+            slices = pa.concat_tables([unfinished.select(slices.column_names), slices])
+        accepted, way, exits = walk(points, firsts, anchors, reach)
+        totals = {"fixes": np.diff(firsts, append=len(points)), "accepted": accepted, "clean_km": way}
+        for name, values in totals.items():
+            values[0] += unfinished[name][0].as_py() if unfinished else 0
+            slices = slices.append_column(name, pa.array(values))
+        offsets = np.arange(0, exits.size + 1, len(_POINT))
+        slices = slices.append_column("exit", pa.ListArray.from_arrays(offsets, exits.ravel())).combine_chunks()
+        yield from slices.slice(0, len(slices) - 1).to_batches()
+        unfinished = slices.slice(len(slices) - 1)
+    if unfinished:
+        yield from unfinished.to_batches()
 
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, firsts: np.ndarray, tolerance: float) -> np.ndarray:

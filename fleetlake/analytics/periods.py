@@ -20,9 +20,9 @@ from fleetlake.scratch import materialize
 def overlaps(periods: DataFrame, fact: DataFrame) -> DataFrame:
     """Pairs of periods that share an instant, with the number of fact rows that either of them could claim."""
     others = periods.selectExpr(f"{PERIOD_ID} AS period_b", "started_at AS b_start", "ended_at AS b_end")
+    calendar = period_calendar(periods)
     pairs = materialize(
-        period_calendar(periods)
-        .join_spans(others, "b_start", "b_end")
+        calendar.join_spans(others, "b_start", "b_end")
         .where(f"{PERIOD_ID} < period_b")
         .selectExpr(
             f"{PERIOD_ID} AS period_a",
@@ -31,11 +31,13 @@ def overlaps(periods: DataFrame, fact: DataFrame) -> DataFrame:
             "least(ended_at, b_end) AS overlap_end",
         )
     )
-    inside = Calendar.of(pairs, "overlap_start", "overlap_end").join_points(fact.select("event_at"), "event_at")
-    counts = summarize(inside, ["period_a", "period_b"], events="count(*)")
-    return pairs.join(counts, ["period_a", "period_b"], "left").selectExpr(
-        *pairs.columns, "coalesce(events, 0) AS ambiguous_events"
-    )
+    # Rows are counted once, by the time that all their periods share. An overlap holds them if it holds that time.
+    shared_time = "IF(count(*) > 1, struct(max(started_at) AS since, min(ended_at) AS until), NULL)"
+    ambiguous = calendar.label_points(fact.select("event_at"), "event_at", "shared", shared_time)
+    tallies = summarize(ambiguous.select("shared.*").where("since IS NOT NULL"), ["since", "until"], events="count(*)")
+    inside = Calendar.of(pairs, "overlap_start", "overlap_end").join_points(tallies, "since")
+    counts = summarize(inside.where("until <= overlap_end"), ["period_a", "period_b"], ambiguous_events="sum(events)")
+    return pairs.join(counts, ["period_a", "period_b"], "left").fillna(0, ["ambiguous_events"])
 
 
 def vehicle_period_bridge(fact: DataFrame, periods: DataFrame) -> DataFrame:
@@ -73,16 +75,15 @@ def utilization(fact: DataFrame, periods: DataFrame) -> DataFrame:
         "vehicle_id", "started_at AS shift_start", "ended_at AS shift_end"
     )
     # Shifts last hours, so day-wide buckets list most of them only once.
-    shared = Calendar.of(lasting, "started_at", "ended_at", MICROS_PER_DAY).join_spans(shifts, "shift_start", "shift_end")
+    calendar = Calendar.of(lasting, "started_at", "ended_at", MICROS_PER_DAY)
+    shared = calendar.join_spans(shifts, "shift_start", "shift_end")
     overlap = micros_between("greatest(started_at, shift_start)", "least(ended_at, shift_end)")
     by_vehicle = summarize(shared, PAIR, micros=f"sum({overlap})").where("micros > 0")
-    by_period = summarize(by_vehicle, [PERIOD_ID], on_shift="count(*)", seconds=f"sum(double(micros)) / {MICROS_PER_SECOND}")
-    return lasting.join(by_period, PERIOD_ID, "left").selectExpr(
-        PERIOD_ID,
-        "coalesce(on_shift, 0) AS vehicles",
-        "coalesce(seconds, 0D) AS vehicle_seconds",
-        f"least(coalesce(seconds, 0D) / {seconds_between('started_at', 'ended_at')}, coalesce(on_shift, 0)) AS mean_fleet",
-    )
+    seconds = f"sum(double(micros)) / {MICROS_PER_SECOND}"
+    by_period = summarize(by_vehicle, [PERIOD_ID], vehicles="count(*)", vehicle_seconds=seconds)
+    mean_fleet = f"least(vehicle_seconds / {seconds_between('started_at', 'ended_at')}, vehicles)"
+    every_period = lasting.join(by_period, PERIOD_ID, "left").fillna(0, ["vehicles", "vehicle_seconds"])
+    return every_period.selectExpr(PERIOD_ID, "vehicles", "vehicle_seconds", f"{mean_fleet} AS mean_fleet")
 
 
 def off_period_activity(periods: DataFrame, fact: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Analyses on the map: busy cells and zones, flows between cells, and vehicles that meet."""
+"""Analyses on the map: busy cells and zones, and flows between cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from fleetlake.analytics import kernels
-from fleetlake.functions.geo import EARTH_RADIUS_KM, distance, map_cell, on_globe
-from fleetlake.functions.times import MICROS_PER_SECOND, floor_div, from_micros, seconds_between, to_micros
+from fleetlake.functions.geo import map_cell, on_globe
+from fleetlake.functions.times import floor_div, seconds_between
 from fleetlake.models.events import fixes
 from fleetlake.operators.frames import derive, summarize
 from fleetlake.scratch import materialize
@@ -35,10 +35,9 @@ def heatmap(events: DataFrame, levels: tuple[int, ...] = (8, 64, 512)) -> DataFr
     )
     shifts = {level: (finest // level).bit_length() - 1 for level in levels}
     zoomed = ", ".join(f"{level}, cell_y >> {shift}, cell_x >> {shift}" for level, shift in shifts.items())
+    cells = f"stack({len(shifts)}, {zoomed}) AS (cells_per_degree, cell_y, cell_x)"
     return summarize(
-        visits.selectExpr(
-            f"stack({len(shifts)}, {zoomed}) AS (cells_per_degree, cell_y, cell_x)", "vehicle_id", "updates", "last_seen_at"
-        ),
+        visits.selectExpr(cells, "vehicle_id", "updates", "last_seen_at"),
         ["cells_per_degree", *CELL],
         updates="sum(updates)",
         vehicles="count(DISTINCT vehicle_id)",
@@ -54,8 +53,8 @@ def flows(mart: DataFrame, cells_per_degree: int = 64) -> DataFrame:
         for end, prefix in ends.items()
         for axis, coordinate in (("y", "latitude"), ("x", "longitude"))
     }
-    located = mart.where(" AND ".join(on_globe(f"{prefix}_latitude", f"{prefix}_longitude") for prefix in ends.values()))
-    trips = derive(located, **cells)
+    is_located = " AND ".join(on_globe(f"{prefix}_latitude", f"{prefix}_longitude") for prefix in ends.values())
+    trips = derive(mart.where(is_located), **cells)
     routes = summarize(
         trips,
         list(cells),
@@ -79,11 +78,12 @@ def label_zones(cells: DataFrame, tile_sides: tuple[int, ...] = _TILE_SIDES) ->
     Each tile is solved on its own. Only the cells on its rim go on to the next larger tile, where their zones are
     merged. So a task's input is bounded by the grid, and the number of passes does not depend on a zone's shape.
     """
+    # A zone's number packs the row and column of a cell so that numbers order as cells do.
     half = 1 << 31
     rim = derive(cells, zone=f"shiftleft(bigint(cell_y), 32) + cell_x + {half}L")
     labelled = None
     for side in (*tile_sides, None):
-        tiles = derive(rim, tile_y=floor_div("cell_y", side) if side else "0L", tile_x=floor_div("cell_x", side) if side else "0L")
+        tiles = derive(rim, **{f"tile_{axis}": floor_div(f"cell_{axis}", side) if side else "0L" for axis in "yx"})
         solved = materialize(
             tiles.groupBy("tile_y", "tile_x").applyInPandas(
                 kernels.merge_touching, "cell_y int, cell_x int, vehicles bigint, zone bigint, merged bigint"
@@ -94,7 +94,7 @@ def label_zones(cells: DataFrame, tile_sides: tuple[int, ...] = _TILE_SIDES) ->
             labelled = merged_cells
         else:
             renames = solved.where("zone != merged").select("zone", "merged").distinct()
-            labelled = labelled.join(renames, "zone", "left").selectExpr(*CELL, "vehicles", "coalesce(merged, zone) AS zone")
+            labelled = derive(labelled.join(renames, "zone", "left"), zone="coalesce(merged, zone)").drop("merged")
         if side is None:
             break
         rim = merged_cells.where(" OR ".join(f"pmod({axis} + 1, {side}) <= 1" for axis in CELL))
@@ -102,62 +102,9 @@ def label_zones(cells: DataFrame, tile_sides: tuple[int, ...] = _TILE_SIDES) ->
             break
     sizes = summarize(labelled, ["zone"], zone_cells="count(*)")
     return labelled.join(sizes, "zone").selectExpr(
-        *CELL, "vehicles", "int(zone >> 32) AS zone_y", f"int(pmod(zone, {2 * half}L) - {half}L) AS zone_x", "zone_cells"
-    )
-
-
-def encounters(fact: DataFrame, within_km: float = 0.1, within_seconds: int = 30) -> DataFrame:
-    """The pairs of vehicles that had fixes close together in both place and time, with how often they met.
-
-    Space is cut into cubes around the Earth's centre, which have no seam at the poles or the 180th meridian, and
-    time into slots. A fix lives in one cell and visits those within its reach. Vehicles are paired by cell before
-    any fixes are, so the fixes of one vehicle, however dense, are never compared with each other.
-    """
-    within_micros = within_seconds * MICROS_PER_SECOND
-    # A chord is shorter than its arc, so two fixes that meet differ by no more than `within_km` on any axis.
-    cube_km, slot_micros = 4 * within_km, 4 * within_micros
-    from_axis = f"{EARTH_RADIUS_KM / cube_km!r}D * cos(radians(latitude))"
-    distinct = summarize(fixes(fact), ["vehicle_id", "event_at", "latitude", "longitude"], copies="count(*)")
-    points = materialize(
-        distinct.selectExpr("vehicle_id", f"{to_micros('event_at')} AS micros", "latitude", "longitude", "copies")
-    )
-    placed = derive(
-        points,
-        x=f"{from_axis} * cos(radians(longitude))",
-        y=f"{from_axis} * sin(radians(longitude))",
-        z=f"{EARTH_RADIUS_KM / cube_km!r}D * sin(radians(latitude))",
-        t=f"micros / {slot_micros}D",
-    )
-    # A quarter of a cell is the reach on every axis; the rest allows for rounding.
-    reach = 0.25 + 1e-6
-    visiting = placed
-    for axis in "xyzt":
-        cells_in_reach = f"explode(sequence(floor({axis} - {reach}D), floor({axis} + {reach}D))) AS cell_{axis}"
-        visiting = visiting.selectExpr("*", cells_in_reach)
-
-    def side(rows: DataFrame, name: str, cell: str) -> DataFrame:
-        columns = (f"{column} AS {column}_{name}" for column in ("micros", "latitude", "longitude", "copies"))
-        return rows.selectExpr(f"{cell} AS cell", f"vehicle_id AS vehicle_{name}", *columns)
-
-    # Should two cells share a hash, their fixes are merely compared in vain.
-    visitors = side(visiting, "a", "xxhash64(cell_x, cell_y, cell_z, cell_t)")
-    residents = side(placed, "b", "xxhash64(floor(x), floor(y), floor(z), floor(t))")
-    neighbours = (
-        visitors.select("cell", "vehicle_a")
-        .distinct()
-        .join(residents.select("cell", "vehicle_b").distinct(), "cell")
-        .where("vehicle_a < vehicle_b")
-    )
-    apart = distance("latitude_a", "longitude_a", "latitude_b", "longitude_b")
-    meetings = (
-        neighbours.join(residents, ["cell", "vehicle_b"])
-        .join(visitors, ["cell", "vehicle_a"])
-        .where(f"abs(micros_a - micros_b) <= {within_micros} AND {apart} <= {within_km!r}D")
-    )
-    return summarize(
-        meetings,
-        ["vehicle_a", "vehicle_b"],
-        meetings="sum(copies_a * copies_b)",
-        first_at=from_micros("min(micros_a)"),
-        last_at=from_micros("max(micros_a)"),
+        *CELL,
+        "vehicles",
+        "int(zone >> 32) AS zone_y",
+        f"int(pmod(zone, {2 * half}L) - {half}L) AS zone_x",
+        "zone_cells",
     )

@@ -5,14 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from fleetlake.analytics import kernels
 from fleetlake.analytics.tracks import track
 from fleetlake.functions.geo import KM_PER_DEGREE, POSITION_SLACK_KM, SECONDS_PER_KM_AT_TOP_SPEED
-from fleetlake.functions.times import to_micros
+from fleetlake.functions.times import micros_between
 from fleetlake.models.fact import STORED_ORDER
 from fleetlake.operators.frames import broadcast_if_small, derive, summarize
 from fleetlake.operators.timeline import MAX_HOT_SLICES, SLICE, STARTS_SLICE, Timeline
@@ -21,6 +18,8 @@ from fleetlake.scratch import materialize
 DAILY_TRACK = ("vehicle_id", "event_date")
 
 _SLICE_KEY = [*DAILY_TRACK, SLICE]
+_MICROS_OF_DAY = micros_between("CAST(event_date AS TIMESTAMP_NTZ)", "event_at")
+_POINT = f"array(double({_MICROS_OF_DAY}), latitude, longitude)"
 _REACH = kernels.Reach(KM_PER_DEGREE, POSITION_SLACK_KM, SECONDS_PER_KM_AT_TOP_SPEED)
 _WALKED = (
     f"vehicle_id string, event_date date, {SLICE} int, anchor array<double>, "
@@ -37,42 +36,38 @@ def filter_outliers(fact: DataFrame) -> DataFrame:
     Slices whose guess was wrong are walked again from the right fix, until all fit together, so the result is exact.
     """
     timeline = track(fact, DAILY_TRACK)
-    if timeline.hot_keys:
-        walked = _walk_until_consistent(timeline)
-    else:
-        walked = _walk(timeline.enrich(lambda rows: derive(rows, anchor="CAST(NULL AS array<double>)")))
+    walked = _walk_until_consistent(timeline) if timeline.hot_keys else _walk(timeline, _POINT)
     return summarize(walked, DAILY_TRACK, fixes="sum(fixes)", accepted="sum(accepted)", clean_km="sum(clean_km)")
 
 
-def _micros_of_day() -> str:
-    return f"{to_micros('event_at')} - {to_micros('CAST(event_date AS TIMESTAMP_NTZ)')}"
-
-
-def _walk(timeline: Timeline) -> DataFrame:
+def _walk(timeline: Timeline, anchor: str) -> DataFrame:
+    """One row for each slice, walked from the point that ``anchor`` gives on its first row."""
     rows = timeline.in_order().selectExpr(
-        *_SLICE_KEY, "anchor", f"{STARTS_SLICE} AS is_first", f"{_micros_of_day()} AS micros", "latitude", "longitude"
+        *_SLICE_KEY,
+        f"IF({STARTS_SLICE}, {anchor}, NULL) AS anchor",
+        f"{_MICROS_OF_DAY} AS micros",
+        "latitude",
+        "longitude",
     )
-    schema = StructType.fromDDL(_WALKED)
-    return rows.mapInArrow(partial(kernels.walk_slices, reach=_REACH, schema=to_arrow_schema(schema)), schema)
+    return rows.mapInArrow(partial(kernels.walk_slices, reach=_REACH), _WALKED)
 
 
 def _walk_until_consistent(timeline: Timeline) -> DataFrame:
-    def with_anchors(anchors: DataFrame, how: str) -> Timeline:
-        return timeline.enrich(lambda rows: rows.join(broadcast_if_small(anchors, MAX_HOT_SLICES), _SLICE_KEY, how))
+    def walk_from(guesses: DataFrame, how: str) -> DataFrame:
+        small = broadcast_if_small(guesses.select(*_SLICE_KEY, "guess"), MAX_HOT_SLICES)
+        return _walk(timeline.enrich(lambda rows: rows.join(small, _SLICE_KEY, how)), f"coalesce(guess, {_POINT})")
 
-    along_track = f"OVER (PARTITION BY {', '.join(DAILY_TRACK)} ORDER BY {SLICE})"
-    point = f"array(double({_micros_of_day()}), latitude, longitude)"
-    last_fixes = summarize(timeline.hot_rows(), _SLICE_KEY, exit=f"max_by({point}, struct(event_at, event_index))")
-    first_pass = materialize(_walk(with_anchors(last_fixes.selectExpr(*_SLICE_KEY, f"lag(exit) {along_track} AS anchor"), "left")))
+    along_track = f"PARTITION BY {', '.join(DAILY_TRACK)} ORDER BY {SLICE}"
+    last_fixes = summarize(timeline.hot_rows(), _SLICE_KEY, exit=f"max_by({_POINT}, struct(event_at, event_index))")
+    first_pass = materialize(walk_from(derive(last_fixes, guess=f"lag(exit) OVER ({along_track})"), "left"))
 
+    # A slice that accepted nothing hands on its own anchor, so one correction reaches past all such slices.
+    earlier_slices = f"{along_track} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    handed_on = f"last(IF(accepted > 0, exit, NULL), true) OVER ({earlier_slices})"
     hot = first_pass.where(timeline.is_hot)
-    while True:
-        # A slice that accepted nothing hands on its own anchor, so one correction reaches past all such slices.
-        handed_on = f"last(IF(accepted > 0, exit, NULL), true) {along_track[:-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        wrong = derive(hot, due=handed_on).where("NOT due <=> anchor").selectExpr(*_SLICE_KEY, "due AS anchor")
-        if wrong.isEmpty():
-            return first_pass.where(~F.expr(timeline.is_hot)).unionByName(hot)
-        hot = materialize(hot.join(wrong, _SLICE_KEY, "left_anti").unionByName(_walk(with_anchors(wrong, "inner"))))
+    while not (wrong := derive(hot, guess=handed_on).where("guess != anchor")).isEmpty():
+        hot = materialize(hot.join(wrong, _SLICE_KEY, "left_anti").unionByName(walk_from(wrong, "inner")))
+    return first_pass.where(f"NOT {timeline.is_hot}").unionByName(hot)
 
 
 def simplify(fact: DataFrame, tolerance_degrees: float = 0.002) -> DataFrame:

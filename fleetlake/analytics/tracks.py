@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetlake.functions.geo import distance, distance_from, is_unreachable
+from fleetlake.functions.geo import distance_between, distance_from, is_unreachable
 from fleetlake.functions.times import (
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
@@ -57,8 +57,7 @@ def travelled_distance(fact: DataFrame) -> DataFrame:
         origin=f"min({fix})",
         goal=f"max({fix})",
     )
-    straight = distance("origin.latitude", "origin.longitude", "goal.latitude", "goal.longitude")
-    return driven.selectExpr(*PAIR, "fixes", "path_km", f"{straight} AS straight_km")
+    return driven.selectExpr(*PAIR, "fixes", "path_km", f"{distance_between('origin', 'goal')} AS straight_km")
 
 
 def position_jumps(fact: DataFrame) -> DataFrame:
@@ -90,7 +89,8 @@ def stops(fact: DataFrame, min_seconds: int = 180, max_silence_seconds: int = ST
 
     def stays_with(neighbour: str) -> str:
         near_in_time = f"abs({seconds_between(f'{neighbour}.event_at', 'event_at')}) <= {max_silence_seconds}"
-        return f"coalesce({neighbour}.latitude = latitude AND {neighbour}.longitude = longitude AND {near_in_time}, false)"
+        same_place = f"{neighbour}.latitude = latitude AND {neighbour}.longitude = longitude"
+        return f"coalesce({same_place} AND {near_in_time}, false)"
 
     linked = track(fact).annotate(before=previous(*POINT), after=following(*POINT), place=row_number())
     ends = materialize(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and full folder, as a catalog needs it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -23,11 +31,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without Spark's hidden files; none if the folder is missing."""
+    return sorted(_visible_names(spark, folder))
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the files in a folder, if it has any."""
+    return next((f"{folder}/{name}" for name in _visible_names(spark, folder)), None)
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    entries = system.listStatus(location) if system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith((".", "_")))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -45,16 +61,19 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"could not move {status.getPath().toString()} to {target}")
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Add a small file to a folder. It is written under a hidden name first, so no reader sees half of it."""
-    draft = f"{folder}/_{name}"
-    system, location = locate(spark, draft)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    rename(spark, draft, f"{folder}/{name}")
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Add a small file to a folder. It is written under a hidden name first, so no reader sees half of it."""
+    write_text(spark, f"{folder}/_{name}", text)
+    rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -57,6 +57,11 @@ def distance(lat1: str, lon1: str, lat2: str, lon2: str, unit: str = "K") -> str
     return f"({arc_degrees(lat1, lon1, lat2, lon2)} * {MILES_PER_DEGREE * UNITS_PER_MILE.get(unit, 1.0)!r}D)"
 
 
+def distance_between(one: str, other: str) -> str:
+    """Kilometres between two struct columns that each hold a ``latitude`` and a ``longitude``."""
+    return distance(f"{one}.latitude", f"{one}.longitude", f"{other}.latitude", f"{other}.longitude")
+
+
 def distance_from(point: str) -> str:
     """Kilometres from the struct column ``point`` to the row's own position."""
     return distance(f"{point}.latitude", f"{point}.longitude", "latitude", "longitude")

@@ -23,11 +23,11 @@ DECLARED_FIELDS = {
     "organization_id": "string",
 }
 
-_TEXT_FIELDS = [path for path, kind in DECLARED_FIELDS.items() if kind == "string"]
-_TEXT_KEYS = "|".join(sorted({path.rpartition(".")[2] for path in _TEXT_FIELDS}))
-# Finds every text in which a string field might hold something else, also behind a key written with escapes.
-_MAY_BE_MISTYPED = rf'"(?:{_TEXT_KEYS})"\s*+:\s*+[^"n]|\\u00[5-7]'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_TEXT_FIELDS = [f"`{path.replace('.', '`.`')}`" for path, kind in DECLARED_FIELDS.items() if kind == "string"]
+# What Spark makes of an object, an array, a boolean or a number in a string field.
+_LOOKS_LIKE_NO_STRING = r'^(?:["{\[]|(?:true|false|[-+.\deE]+)\z)'
+_PARSER_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
 
 
 def _object_type(text_type: str, parent: str = "") -> str:
@@ -46,8 +46,8 @@ def parse_whole(text: str, value_type: str) -> str:
 
     The text is parsed inside an envelope, which the parser can only finish if nothing trails the value.
     """
-    enveloped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    envelope = f"from_json({enveloped}, 'items array<{value_type}>, closed boolean, corrupt string', {_STRICT})"
+    wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
+    envelope = f"from_json({wrapped}, 'items array<{value_type}>, closed boolean, corrupt string', {_PARSER_OPTIONS})"
     return _once(envelope, "it", "IF(it.corrupt IS NULL AND it.closed AND size(it.items) = 1, it.items[0], NULL)")
 
 
@@ -56,26 +56,33 @@ def _once(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _may_be_mistyped(record: str) -> str:
+    """Whether a string field of a parsed record reads like a value of another type."""
+    tests = (f"{record}.{path} RLIKE r'{_LOOKS_LIKE_NO_STRING}'" for path in _TEXT_FIELDS)
+    return f"coalesce({' OR '.join(tests)}, false)"
+
+
 def _strings_are_strings(record: str) -> str:
-    paths = (".".join(f"`{key}`" for key in path.split(".")) for path in _TEXT_FIELDS)
-    tests = (f"coalesce(schema_of_variant({record}.{path}), 'VOID') IN ('STRING', 'VOID')" for path in paths)
+    """Whether the string fields of a record, parsed as variants this time, hold nothing else."""
+    tests = (f"coalesce(schema_of_variant({record}.{path}), 'VOID') IN ('STRING', 'VOID')" for path in _TEXT_FIELDS)
     return f"({record} IS NOT NULL AND {' AND '.join(tests)})"
 
 
 def parse_record(text: str) -> str:
     """One well-formed record as a struct, or null. Only suspicious texts are parsed a second time for their types."""
-    typed = _once(parse_whole(text, _object_type("variant")), "record", _strings_are_strings("record"))
-    return f"IF(NOT {text} RLIKE r'{_MAY_BE_MISTYPED}' OR {typed}, {parse_whole(text, _object_type('string'))}, NULL)"
+    is_typed = _once(parse_whole(text, _object_type("variant")), "typed", _strings_are_strings("typed"))
+    accepted = f"IF(NOT {_may_be_mistyped('parsed')} OR {is_typed}, parsed, NULL)"
+    return _once(parse_whole(text, _object_type("string")), "parsed", accepted)
 
 
 def parse_record_array(text: str) -> str:
     """A JSON array of well-formed records as an array of structs; null if anything in it is amiss."""
     variants = parse_whole(text, f"array<{_object_type('variant')}>")
-    typed = f"forall({variants}, record -> {_strings_are_strings('record')})"
+    is_plain = f"forall(parsed, item -> item IS NOT NULL AND NOT {_may_be_mistyped('item')})"
+    is_typed = f"forall({variants}, typed -> {_strings_are_strings('typed')})"
     records = parse_whole(text, f"array<{_object_type('string')}>")
-    complete = _once(records, "records", "IF(forall(records, record -> record IS NOT NULL), records, NULL)")
-    return f"IF(NOT {text} RLIKE r'{_MAY_BE_MISTYPED}' OR {typed}, {complete}, NULL)"
+    return _once(records, "parsed", f"IF({is_plain} OR {is_typed}, parsed, NULL)")
 
 
 def is_blank(line: str) -> str:
-    return f"(btrim({line}, ' \\t') = '')"
+    return rf"({line} RLIKE r'^[ \t]*\z')"

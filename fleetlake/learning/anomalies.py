@@ -35,7 +35,8 @@ def describe_days(fact: DataFrame) -> DataFrame:
         km=f"IF({is_fix}, {distance_from('fix_before')}, NULL)",
         seconds=seconds_between("fix_before.event_at", "event_at"),
     )
-    is_gap = f"{seconds_between('before.event_at', 'event_at')} > {SILENCE_SECONDS} AND NOT before.event <=> 'deregister'"
+    pause = seconds_between("before.event_at", "event_at")
+    is_gap = f"{pause} > {SILENCE_SECONDS} AND NOT before.event <=> 'deregister'"
     days = summarize(
         legs,
         ["vehicle_id", "event_date"],
@@ -72,5 +73,5 @@ def score_vehicle_days(fact: DataFrame) -> DataFrame:
         main_reason=f"IF(score > 0, greatest({blame}).name, NULL)",
     )
     rows = materialize(scored.selectExpr(*days.columns, "score", "main_reason", "-score AS ordinariness"))
-    ranked = Timeline.of(rows, ["organization_id"], ["ordinariness", "vehicle_id", "event_date"]).annotate(place=row_number())
-    return ranked.drop("ordinariness")
+    fleets = Timeline.of(rows, ["organization_id"], ["ordinariness", "vehicle_id", "event_date"])
+    return fleets.annotate(place=row_number()).drop("ordinariness")

@@ -32,14 +32,15 @@ def find_depots(fact: DataFrame, depots: int = 8, seed_positions: int = _SEED_PO
             [ORGANIZATION],
             positions="count(*)",
             all_starts="sum(starts)",
-            mean_latitude="sum(starts * latitude) / sum(starts)",
-            mean_longitude="sum(starts * longitude) / sum(starts)",
-            mean_square="sum(starts * (pow(latitude, 2) + pow(longitude, 2))) / sum(starts)",
+            mean_latitude=_mean("latitude"),
+            mean_longitude=_mean("longitude"),
+            mean_square=_mean("pow(latitude, 2) + pow(longitude, 2)"),
         )
     )
     organizations = fleets.count()
     sample = _sample(positions.join(broadcast_if_small(fleets, organizations), ORGANIZATION), seed_positions)
-    centres = sample.groupBy(ORGANIZATION).applyInPandas(lambda rows: kernels.seed_centres(rows, depots), _CENTRES)
+    seeds = sample.groupBy(ORGANIZATION).applyInPandas(lambda rows: kernels.seed_centres(rows, depots), _CENTRES)
+    centres = derive(seeds, wanted="size(centres)")
 
     settled = []
     while True:
@@ -49,7 +50,8 @@ def find_depots(fact: DataFrame, depots: int = 8, seed_positions: int = _SEED_PO
         if moving.isEmpty():
             break
         # A centre that lost all its starts is moved to the start that is worst served.
-        centres = moving.selectExpr(ORGANIZATION, "IF(size(found) < wanted, array_append(found.mean, worst), found.mean) AS centres")
+        next_centres = "IF(size(found) < wanted, array_append(found.mean, worst), found.mean)"
+        centres = moving.selectExpr(ORGANIZATION, "wanted", f"{next_centres} AS centres")
 
     numbered = reduce(DataFrame.unionByName, settled).selectExpr(ORGANIZATION, "posexplode(found) AS (place, cluster)")
     return numbered.selectExpr(
@@ -61,34 +63,41 @@ def find_depots(fact: DataFrame, depots: int = 8, seed_positions: int = _SEED_PO
     )
 
 
+def _mean(value: str) -> str:
+    return f"sum(starts * ({value})) / sum(starts)"
+
+
 def _start_positions(fact: DataFrame) -> DataFrame:
     """How often each position was a vehicle's first fix of a day, for the organization of that fix."""
     first_fix = f"min(struct(event_at, event_index, {ORGANIZATION}, latitude, longitude))"
     starts = summarize(fixes(fact), ["vehicle_id", "event_date"], fix=first_fix).select("fix.*")
-    return summarize(starts.where(f"{ORGANIZATION} IS NOT NULL"), [ORGANIZATION, "latitude", "longitude"], starts="count(*)")
+    owned = starts.where(f"{ORGANIZATION} IS NOT NULL")
+    return summarize(owned, [ORGANIZATION, "latitude", "longitude"], starts="count(*)")
 
 
 def _sample(positions: DataFrame, size: int) -> DataFrame:
     """A lightweight coreset (Bachem, Lucic and Krause, 2018): remote positions are favoured, and weighted down."""
     spread = "mean_square - pow(mean_latitude, 2) - pow(mean_longitude, 2)"
-    remoteness = f"try_divide(pow(latitude - mean_latitude, 2) + pow(longitude - mean_longitude, 2), greatest({spread}, 0D))"
+    from_mean = "pow(latitude - mean_latitude, 2) + pow(longitude - mean_longitude, 2)"
+    remoteness = f"try_divide({from_mean}, greatest({spread}, 0D))"
     chances = derive(positions, chance=f"starts / all_starts * (1 + coalesce({remoteness}, 1D)) / 2")
     draw = "(pmod(xxhash64(latitude, longitude), 1000003) + 1) / chance"
-    drawn = derive(chances, place=f"row_number() OVER (PARTITION BY {ORGANIZATION} ORDER BY {draw}, latitude, longitude)")
+    place = f"row_number() OVER (PARTITION BY {ORGANIZATION} ORDER BY {draw}, latitude, longitude)"
+    drawn = derive(chances, place=place)
     weight = f"IF(positions <= {size}, starts, starts / least({size} * chance, 1D))"
     return drawn.where(f"place <= {size}").selectExpr(ORGANIZATION, "latitude", "longitude", f"{weight} AS weight")
 
 
 def _assign(positions: DataFrame) -> DataFrame:
     """Give each position to its nearest centre. One row per organization, with the clusters ``found``, in order."""
-    distances = "transform(centres, centre -> struct(hypot(centre.latitude - latitude, centre.longitude - longitude) AS away, centre))"
+    away = "pow(centre.latitude - latitude, 2) + pow(centre.longitude - longitude, 2)"
+    distances = f"transform(centres, centre -> struct({away} AS away, centre))"
     nearest = derive(positions, nearest=f"array_min({distances})").selectExpr("*", "nearest.*")
     clusters = summarize(
         nearest,
-        [ORGANIZATION, "centre"],
-        wanted="max(size(centres))",
+        [ORGANIZATION, "wanted", "centre"],
         members="sum(starts)",
-        mean="struct(sum(starts * latitude) / sum(starts) AS latitude, sum(starts * longitude) / sum(starts) AS longitude)",
+        mean=f"struct({_mean('latitude')} AS latitude, {_mean('longitude')} AS longitude)",
         farthest="max(struct(away, struct(latitude, longitude) AS position))",
     )
     moved = "hypot(mean.latitude - centre.latitude, mean.longitude - centre.longitude)"

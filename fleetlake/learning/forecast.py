@@ -13,6 +13,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from fleetlake.functions.times import MICROS_PER_HOUR, from_micros, time_bucket
 from fleetlake.learning.holdout import TEST_DAYS, Holdout
 from fleetlake.operators.frames import derive, summarize
 from fleetlake.scratch import materialize
@@ -26,9 +27,8 @@ _FLAT_PRIOR_VEHICLE_HOURS = 500
 def forecast_active_vehicles(fact: DataFrame) -> DataFrame:
     """Each organization's actual and predicted vehicles for the 168 hours of the held-out week."""
     holdout = Holdout.of(fact)
-    timed = fact.where("organization_id IS NOT NULL").selectExpr(
-        "organization_id", "vehicle_id", "timestampadd(HOUR, hour(event_at), CAST(event_date AS TIMESTAMP_NTZ)) AS hour_at"
-    )
+    full_hour = from_micros(f"{time_bucket('event_at', MICROS_PER_HOUR)} * {MICROS_PER_HOUR}L")
+    timed = derive(fact.where("organization_id IS NOT NULL"), hour_at=full_hour)
     hourly = materialize(summarize(timed, ["organization_id", "hour_at"], actual_vehicles="count(DISTINCT vehicle_id)"))
     slots = _fit(derive(hourly.where(f"NOT {holdout.is_test('hour_at')}"), slot=_SLOT), holdout)
 
@@ -48,9 +48,8 @@ def _fit(training: DataFrame, holdout: Holdout) -> DataFrame:
     rhythm = _common_rhythm(dict(summarize(training, ["slot"], total="sum(actual_vehicles)").collect()), days)
 
     # Every organization gets a zero in every slot, so that quiet slots are forecast too.
-    zeros = training.select("organization_id").distinct().selectExpr(
-        "organization_id", f"explode(sequence(0, {2 * _HOURS - 1})) AS slot", "0L AS actual_vehicles"
-    )
+    organizations = training.select("organization_id").distinct()
+    zeros = organizations.selectExpr("*", f"explode(sequence(0, {2 * _HOURS - 1})) AS slot", "0L AS actual_vehicles")
     sums = summarize(
         training.drop("hour_at").unionByName(zeros),
         ["organization_id", "slot"],
@@ -59,11 +58,13 @@ def _fit(training: DataFrame, holdout: Holdout) -> DataFrame:
     )
     fleet = "OVER (PARTITION BY organization_id ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     seen = derive(sums, days=f"IF(slot < {_HOURS}, {days[0]}, {days[1]})")
+    factors = ", ".join(f"{factor!r}D" for factor in rhythm)
+    scatter = "squares - try_divide(pow(total, 2), days)"
     levels = derive(
         seen,
         own="try_divide(total, days)",
-        common=f"sum(total) {fleet} / sum(days) {fleet} * array({', '.join(f'{factor!r}D' for factor in rhythm)})[slot]",
-        variance=f"try_divide(sum(squares - try_divide(pow(total, 2), days)) {fleet}, sum(greatest(days - 1, 0)) {fleet})",
+        common=f"sum(total) {fleet} / sum(days) {fleet} * array({factors})[slot]",
+        variance=f"try_divide(sum({scatter}) {fleet}, sum(greatest(days - 1, 0)) {fleet})",
     )
     noisy = derive(levels, noise="try_divide(greatest(variance, 0D), IF(variance IS NULL, NULL, days))")
     distinctive = derive(noisy, signal=f"greatest(avg(pow(own - common, 2) - noise) {fleet}, 0D)")

@@ -7,10 +7,11 @@ model trained on the others, so no score has seen its own label.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlake.analytics.tracks import SILENCE_SECONDS
 from fleetlake.functions.files import file_date
@@ -20,6 +21,7 @@ from fleetlake.models.lifecycle import IS_CONSISTENT, LIFECYCLE_AGGREGATES
 from fleetlake.operators.frames import derive, summarize
 from fleetlake.operators.timeline import Timeline, max_before
 from fleetlake.scratch import materialize, staged
+from fleetlake.session import side_by_side
 
 # A longer silence is taken for the break between two shifts, not for a dropout.
 _SHIFT_BREAK_SECONDS = 3600
@@ -35,13 +37,15 @@ _REGULARIZATION = 0.01
 
 
 def score_lifecycle_risk(events: DataFrame, folds: int = 3) -> DataFrame:
-    """Each vehicle that sent an update, with its label and a ``risk`` from 0 to 1. Events need their ``source_file``."""
+    """Each vehicle that sent an update, with its label and a ``risk`` from 0 to 1. Events need a ``source_file``."""
     vehicles = derive(_describe(events), fold=f"int(pmod(xxhash64(vehicle_id), {folds}))")
     labels = {tuple(row) for row in vehicles.select("fold", "is_inconsistent").distinct().collect()}
-    scores = []
-    for fold in range(folds):
+
+    def score(fold: int) -> str:
         has_both_labels = len({label for other, label in labels if other != fold}) == 2
-        scores.append(f"WHEN {fold} THEN {_fit(vehicles.where(f'fold != {fold}')) if has_both_labels else '0.5D'}")
+        return f"WHEN {fold} THEN {_fit(vehicles.where(f'fold != {fold}')) if has_both_labels else '0.5D'}"
+
+    scores = side_by_side(events.sparkSession, [partial(score, fold) for fold in range(folds)])
     return vehicles.selectExpr("vehicle_id", "is_inconsistent", f"CASE fold {' '.join(scores)} END AS risk")
 
 
@@ -49,7 +53,9 @@ def _describe(events: DataFrame) -> DataFrame:
     """One row per vehicle. The label comes from all of its events, the features from its updates alone."""
     is_late = f"{file_date('source_file')} > date(event_at) AS is_late"
     with staged(events.selectExpr("vehicle_id", "event", "event_at", "latitude", "longitude", is_late)) as rows:
-        timed = Timeline.of(rows, ["vehicle_id"], ["event_at"]).annotate(update_before=max_before(f"IF({IS_UPDATE}, event_at, NULL)"))
+        timed = Timeline.of(rows, ["vehicle_id"], ["event_at"]).annotate(
+            update_before=max_before(f"IF({IS_UPDATE}, event_at, NULL)")
+        )
         counts = summarize(
             derive(timed, pause=seconds_between("update_before", "event_at")),
             ["vehicle_id"],
@@ -65,7 +71,7 @@ def _describe(events: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame) -> str:
     """The fitted model as a SQL expression, which scores without leaving the JVM's generated code."""
-    examples = training.select(array_to_vector("symptoms").alias("features"), F.expr("double(is_inconsistent) AS label"))
+    examples = derive(training, label="double(is_inconsistent)").withColumn("features", array_to_vector("symptoms"))
     model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4, family="binomial").fit(examples)
     terms = " + ".join(f"{float(weight)!r}D * symptoms[{place}]" for place, weight in enumerate(model.coefficients))
     return f"1 / (1 + exp(-({model.intercept!r}D + {terms})))"

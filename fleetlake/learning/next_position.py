@@ -71,5 +71,6 @@ def _fit(steps: DataFrame) -> DataFrame:
     gains = derive(steps, gain=f"try_divide({made}, north * north + east * east * {across})").where("gain IS NOT NULL")
     binned = derive(gains, hundredths="int(round(100 * least(greatest(gain, -2), 2)))")
     histogram = summarize(binned, [*_SITUATION, "hundredths"], examples="count(*)")
-    medians = summarize(histogram, list(_SITUATION), gain="percentile(hundredths, 0.5, examples) / 100", seen="sum(examples)")
+    median = "percentile(hundredths, 0.5, examples) / 100"
+    medians = summarize(histogram, list(_SITUATION), gain=median, seen="sum(examples)")
     return medians.where(f"seen >= {_MIN_EXAMPLES}").drop("seen")

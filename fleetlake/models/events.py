@@ -20,7 +20,8 @@ IS_USABLE = "entity_id IS NOT NULL AND event_at IS NOT NULL"
 # Among a vehicle's events of one instant, a register comes first and a deregister last.
 LIFECYCLE_RANK = f"CASE WHEN {IS_REGISTER} THEN 0 WHEN {IS_DEREGISTER} THEN 2 ELSE 1 END"
 
-CLEAN_COLUMNS = (
+# What the models read of a cleaned record.
+MODEL_COLUMNS = (
     "event",
     "event_entity_type",
     "event_at",
@@ -30,9 +31,8 @@ CLEAN_COLUMNS = (
     "longitude",
     "entity_start",
     "entity_end",
-    "event_date",
-    "location_time_differs",
 )
+CLEAN_COLUMNS = (*MODEL_COLUMNS, "event_date", "location_time_differs")
 VEHICLE_EVENT_COLUMNS = ("vehicle_id", "event", "event_at", "organization_id", "latitude", "longitude")
 
 _LATITUDE = f"{nan_to_null('data.location.lat')} AS latitude"
@@ -57,9 +57,14 @@ def flatten(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_time(raw: DataFrame) -> DataFrame:
+    """Raw records with ``event_at``, their time in UTC or null. Records that have it already are not parsed again."""
+    return raw if "event_at" in raw.columns else derive_once(raw, "event_at", parse_time("at_text"))
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """One row for each raw record, usable or not: the clean columns, its file, and two flags for the quality checks."""
-    return derive_once(raw, "event_at", parse_time("at_text")).selectExpr(
+    return with_time(raw).selectExpr(
         "event",
         "on_entity AS event_entity_type",
         "event_at",

@@ -36,21 +36,30 @@ _FLAGS = {
 FLAG_COLUMNS = tuple(_FLAGS)
 
 
-def build_fact(events: DataFrame, periods: DataFrame, strict: bool = True) -> DataFrame:
-    """One fact row for each vehicle event, repeats included.
+def build_fact(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """One fact row for each event of a vehicle with a consistent lifecycle, repeats included."""
+    return consistent_only(lenient_fact(events, periods))
 
-    The lifecycle check, the numbers and the flags see only the given events, and share a single shuffle. With
-    ``strict``, a vehicle with an inconsistent lifecycle is left out entirely, even one that is merely still driving.
+
+def lenient_fact(events: DataFrame, periods: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """One fact row for every vehicle event, with whether its vehicle's lifecycle ``is_consistent``.
+
+    The lifecycle check, the numbers and the flags see only the given events, and share a single shuffle.
+    ``row_bound`` is a limit on the number of events, if the caller knows one.
     """
-    lifecycle = {name: overall(*measure) for name, measure in LIFECYCLE_TIMES.items()} if strict else {}
+    lifecycle = {name: overall(*measure) for name, measure in LIFECYCLE_TIMES.items()}
     numbered = (
-        Timeline.of(derive(events, lifecycle_rank=LIFECYCLE_RANK), ["vehicle_id"], _EVENT_ORDER)
+        Timeline.of(derive(events, lifecycle_rank=LIFECYCLE_RANK), ["vehicle_id"], _EVENT_ORDER, row_bound)
         .enrich(lambda rows: assign_period(rows, periods))
         .annotate(**_NUMBERING, **lifecycle)
     )
-    kept = numbered.where(IS_CONSISTENT) if strict else numbered
-    rows = derive(kept, event_index="int(place)", event_date="date(event_at)", **_FLAGS)
-    return rows.select(*content_columns(VEHICLES_EVENTS))
+    rows = derive(numbered, event_index="int(place)", event_date="date(event_at)", **_FLAGS)
+    return rows.selectExpr(*content_columns(VEHICLES_EVENTS), f"{IS_CONSISTENT} AS is_consistent")
+
+
+def consistent_only(lenient: DataFrame) -> DataFrame:
+    """Leave out every vehicle with an inconsistent lifecycle entirely, even one that is merely still driving."""
+    return lenient.where("is_consistent").drop("is_consistent")
 
 
 def renumbered(fact: DataFrame) -> DataFrame:

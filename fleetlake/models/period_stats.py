@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fleetlake.functions.geo import distance
+from fleetlake.functions.geo import distance_between
 from fleetlake.functions.picks import earliest, latest, position_columns
 from fleetlake.models.periods import PERIOD_ID
 from fleetlake.operators.frames import summarize
@@ -36,10 +36,9 @@ def period_stats_of_updates(updates: DataFrame) -> DataFrame:
 
 
 def _mart_rows(ends: DataFrame) -> DataFrame:
-    kilometres = distance("first_update.latitude", "first_update.longitude", "last_update.latitude", "last_update.longitude")
     return ends.selectExpr(
         *PAIR,
         *position_columns("first_update", "first_op_update_at", "first_op_update"),
         *position_columns("last_update", "last_op_update_at", "last_op_update"),
-        f"{kilometres} AS distance_km",
+        f"{distance_between('first_update', 'last_update')} AS distance_km",
     )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fleetlake.operators.frames import derive, summarize
+from fleetlake.operators.frames import summarize
 from fleetlake.operators.intervals import Calendar
 from fleetlake.operators.timeline import Timeline, following, previous, row_number
+from fleetlake.schemas import OPERATING_PERIODS, content_columns
 from fleetlake.scratch import materialize
 
 PERIOD_ID = "operating_period_id"
@@ -14,8 +15,9 @@ PERIOD_ID = "operating_period_id"
 
 def build_periods(announcements: DataFrame) -> DataFrame:
     """One row for each period, from its latest announcement. Ties go to the greatest start, end and organization."""
-    latest = summarize(announcements, [PERIOD_ID], latest="max(struct(created_at, started_at, ended_at, organization_id))")
-    return latest.select(PERIOD_ID, "latest.organization_id", "latest.created_at", "latest.started_at", "latest.ended_at")
+    latest = "max(struct(created_at, started_at, ended_at, organization_id))"
+    periods = summarize(announcements, [PERIOD_ID], latest=latest).select(PERIOD_ID, "latest.*")
+    return periods.select(*content_columns(OPERATING_PERIODS))
 
 
 def period_calendar(periods: DataFrame) -> Calendar:
@@ -32,10 +34,13 @@ def assign_period(rows: DataFrame, periods: DataFrame, time: str = "event_at", n
 
 def period_versions(announcements: DataFrame) -> DataFrame:
     """Each period's bounds over time: a new version begins whenever an announcement changes them."""
-    instants = materialize(summarize(announcements, [PERIOD_ID, "created_at"], bounds="max(struct(started_at, ended_at))"))
+    greatest_bounds = "max(struct(started_at, ended_at))"
+    instants = materialize(summarize(announcements, [PERIOD_ID, "created_at"], bounds=greatest_bounds))
     compared = Timeline.of(instants, [PERIOD_ID], ["created_at"]).annotate(before=previous("bounds"))
     changes = materialize(compared.where("NOT bounds <=> before.bounds").drop("before"))
-    versions = Timeline.of(changes, [PERIOD_ID], ["created_at"]).annotate(number=row_number(), after=following("created_at"))
-    return derive(versions, version_no="int(number)", valid_from="created_at", valid_to="after.created_at").select(
-        PERIOD_ID, "version_no", "bounds.started_at", "bounds.ended_at", "valid_from", "valid_to"
+    versions = Timeline.of(changes, [PERIOD_ID], ["created_at"]).annotate(
+        number=row_number(), after=following("created_at")
+    )
+    return versions.selectExpr(
+        PERIOD_ID, "int(number) AS version_no", "bounds.*", "created_at AS valid_from", "after.created_at AS valid_to"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MICROS_PER_HOUR, floor_div, to_micros
 from fleetlake.operators.frames import broadcast_if_small, derive, summarize
+from fleetlake.session import MAX_BROADCAST_ROWS
 
 # Buckets widen until the calendar's total length fits into this many, so an endless interval cannot blow it up.
 _BUCKET_BUDGET = 50_000
@@ -28,10 +29,14 @@ class Calendar:
 
     @classmethod
     def of(cls, intervals: DataFrame, start: str, end: str, min_bucket_micros: int = MICROS_PER_HOUR) -> Calendar:
+        """Measure ``intervals`` to choose the buckets. They are read several times, so stage costly inputs."""
         valid = derive(intervals, _from=to_micros(start), _to=to_micros(end)).where("_from <= _to")
         count, length = valid.selectExpr("count(*)", "coalesce(sum(double(_to - _from)), 0D)").first()
         width = max(min_bucket_micros, int(length / _BUCKET_BUDGET))
-        return cls(valid, width, int(length / width) + 1 + 2 * count)
+        piece_bound = int(length / width) + 1 + 2 * count
+        # In a single partition, a calendar that is small enough to broadcast is prepared without any shuffle.
+        is_small = piece_bound <= MAX_BROADCAST_ROWS.of(intervals.sparkSession)
+        return cls(valid.coalesce(1) if is_small else valid, width, piece_bound)
 
     def join_points(self, rows: DataFrame, time: str) -> DataFrame:
         """One row for each row and each interval that contains its ``time``."""

@@ -26,7 +26,7 @@ _ROW_ID = "_row_id"
 _ROW_NUMBER = "_row_number"
 _SLICES_PER_SHUFFLE_PARTITION = 4
 _MAX_SLICES = 8192
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # The sample yields at most twice the wanted number of cuts, and a hot key has one slice more than it has cuts.
@@ -97,10 +97,13 @@ class Timeline:
     hot_keys: tuple[int, ...] = ()  # hashes of the keys that span several slices
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Count and sample ``rows`` to place the cuts. The rows are read several times, so stage costly inputs."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_bound: int | None = None) -> Timeline:
+        """Count and sample ``rows`` to place the cuts. The rows are read several times, so stage costly inputs.
+
+        ``row_bound``, a known limit on the number of rows, saves the count.
+        """
         keys, order = tuple(keys), tuple(order)
-        total = rows.count()
+        total = rows.count() if row_bound is None else row_bound
         cuts = _sample_cuts(rows, keys, order, total)
         if len(set(cuts)) < len(cuts):
             # Copies of one row fill several slices. Only an id that is stored with them can tell them apart.
@@ -206,5 +209,6 @@ def _with_slice(rows: DataFrame, columns: tuple[str, ...], cuts: list[str]) -> D
     position, found = F.struct(*columns), F.col(SLICE)
     for bit in reversed(range(len(cuts).bit_length())):
         further = found + 2**bit
-        rows = rows.withColumn(SLICE, F.when(F.try_element_at(boundaries, further) <= position, further).otherwise(found))
+        is_passed = F.try_element_at(boundaries, further) <= position
+        rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(found))
     return rows

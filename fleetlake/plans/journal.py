@@ -34,7 +34,8 @@ class Journal:
 
     def record(self, progress: Progress) -> None:
         number = len(filesystem.list_names(self.spark, self.folder)) + 1
-        filesystem.publish_text(self.spark, self.folder, f"{number:09d}.json", json.dumps(asdict(progress), default=str))
+        entry = json.dumps(asdict(progress), default=str)
+        filesystem.publish_text(self.spark, self.folder, f"{number:09d}.json", entry)
 
     def unfinished(self) -> Progress | None:
         """The latest run, if it stopped before its end."""

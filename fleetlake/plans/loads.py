@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fleetlake.models.events import period_records, vehicle_events
-from fleetlake.models.fact import build_fact
+from fleetlake.models.events import clean, period_records, vehicle_events
+from fleetlake.models.fact import consistent_only, lenient_fact
 from fleetlake.models.period_stats import build_period_stats
 from fleetlake.models.periods import build_periods
 from fleetlake.models.vehicles import build_vehicles
 from fleetlake.plans.request import Run, stamp
-from fleetlake.quality import checks
+from fleetlake.quality.checks import run_checks
 from fleetlake.scratch import staged
+from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.landing import bad_lines, event_files, sort_out
 from fleetlake.sources.tables import KeyedTable
@@ -32,30 +36,48 @@ def land_files(lines: DataFrame, lake: Lake, window: DateWindow, keep_bad_lines:
     if window.is_empty:
         return
     with staged(sort_out(event_files(lines, window), keep_bad_lines)) as parsed:
-        lake.quarantine("lines", window.label, bad_lines(parsed))
-        lake.raw.replace_partitions(parsed.where(f"reason IS NULL AND {window.contains()}"))
+        writes = (
+            lambda: lake.quarantine("lines", window.label, bad_lines(parsed)),
+            lambda: lake.raw.replace_partitions(parsed.where(f"reason IS NULL AND {window.condition()}")),
+        )
+        side_by_side(lake.spark, writes)
 
 
-def load_periods(run: Run, cleaned: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
-    """Load the periods announced in the window's cleaned records. Without any records, nothing is touched."""
-    if cleaned.isEmpty():
+@dataclass(frozen=True)
+class Batch:
+    """The cleaned ``records`` of a window, and how many they are."""
+
+    records: DataFrame
+    size: int
+
+
+@contextmanager
+def checked_batch(raw: DataFrame) -> Iterator[Batch]:
+    """Clean raw records once for all loads in the block, and warn about what the quality checks find in them."""
+    with staged(clean(raw).drop("source_file", "event_date")) as records:
+        yield Batch(records, size=run_checks(records)["usable"].checked)
+
+
+def load_periods(run: Run, batch: Batch, lake: Lake, warehouse: Warehouse) -> None:
+    """Load the periods that the batch announces. An empty batch touches nothing."""
+    if not batch.size:
         log.info("no records in %s: %s stays as it is", run.window.label, PERIODS)
         return
-    checks.warn_about_periods(cleaned)
-    periods = _copy_to_lake(run, lake, PERIODS, build_periods(period_records(cleaned)))
+    periods = _copy_to_lake(run, lake, PERIODS, build_periods(period_records(batch.records)))
     _store(run, warehouse.periods, periods)
 
 
-def load_fact(run: Run, cleaned: DataFrame, periods: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
-    """Load the window's vehicle events, placed in all known ``periods``. Without any records, nothing is touched.
+def load_fact(run: Run, batch: Batch, periods: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
+    """Load the batch's vehicle events, placed in all known ``periods``. An empty batch touches nothing.
 
     A full refresh replaces the table. Other runs replace the days for which they have rows.
     """
-    if cleaned.isEmpty():
+    if not batch.size:
         log.info("no records in %s: %s stays as it is", run.window.label, FACT)
         return
-    checks.warn_about_vehicles(cleaned)
-    fact = _copy_to_lake(run, lake, FACT, build_fact(vehicle_events(cleaned), periods, run.request.strict))
+    events = lenient_fact(vehicle_events(batch.records), periods, row_bound=batch.size)
+    kept = consistent_only(events) if run.request.strict else events.drop("is_consistent")
+    fact = _copy_to_lake(run, lake, FACT, kept)
     if run.is_full_refresh:
         warehouse.fact.replace(fact)
     else:
@@ -64,14 +86,18 @@ def load_fact(run: Run, cleaned: DataFrame, periods: DataFrame, lake: Lake, ware
 
 def load_vehicles(run: Run, fact: DataFrame, lake: Lake, warehouse: Warehouse) -> None:
     """Load the vehicles that the window's days of the fact describe."""
-    vehicles = _copy_to_lake(run, lake, VEHICLES, build_vehicles(fact.where(run.window.contains())))
+    vehicles = _copy_to_lake(run, lake, VEHICLES, build_vehicles(fact.where(run.window.condition())))
     _store(run, warehouse.vehicles, vehicles)
 
 
 def load_mart(run: Run, fact: DataFrame, warehouse: Warehouse) -> None:
     """Load the mart rows that the window's days of the fact describe."""
-    with staged(stamp(build_period_stats(fact.where(run.window.contains())), run.started_at)) as stats:
-        _store(run, warehouse.mart, stats)
+    stats = stamp(build_period_stats(fact.where(run.window.condition())), run.started_at)
+    if run.is_full_refresh:
+        warehouse.mart.replace(stats)
+    else:
+        with staged(stats) as rows:
+            warehouse.mart.upsert(rows)
 
 
 def _copy_to_lake(run: Run, lake: Lake, table: str, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from fleetlake.operators.frames import derive, summarize
 from fleetlake.plans.request import utc_now
 from fleetlake.schemas import AUDIT_COLUMN
 from fleetlake.scratch import materialize
+from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import DailyTable, days_of, on_days
 from fleetlake.sources.warehouse import CORE_TABLES, PERIODS
@@ -50,8 +51,7 @@ def _write_changed_days(fact: DailyTable, corrected: DataFrame, days: set[date])
 
 def snapshot_core(tables: Mapping[str, DataFrame], lake: Lake, run_date: date) -> None:
     """Copy the whole core tables to the lake, in place of any copy of the same date."""
-    for name in CORE_TABLES:
-        lake.write_copy(name, run_date, tables[name])
+    side_by_side(lake.spark, [partial(lake.write_copy, name, run_date, tables[name]) for name in CORE_TABLES])
 
 
 def describe_snapshots(lake: Lake) -> DataFrame:

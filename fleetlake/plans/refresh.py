@@ -9,7 +9,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from fleetlake.models.events import clean
 from fleetlake.plans import loads
 from fleetlake.plans.journal import Journal, Progress
 from fleetlake.plans.request import STEPS, Run, RunRequest, steps_through
@@ -70,16 +69,16 @@ class Refresh:
         with ExitStack() as scratch:
 
             @cache
-            def cleaned() -> DataFrame:
-                return scratch.enter_context(staged(clean(self.read_raw(run.window))))
+            def batch() -> loads.Batch:
+                return scratch.enter_context(loads.checked_batch(self.read_raw(run.window)))
 
             actions = {
                 "set_up": lambda: warehouse.set_up(run.request.drop_tables),
-                "raw": lambda: self._land(run.window),
-                "periods": lambda: loads.load_periods(run, cleaned(), lake, warehouse),
-                "fact": lambda: loads.load_fact(run, cleaned(), warehouse.periods.read(), lake, warehouse),
-                "vehicles": lambda: loads.load_vehicles(run, warehouse.fact.read(), lake, warehouse),
-                "mart": lambda: loads.load_mart(run, warehouse.fact.read(), warehouse),
+                "raw": lambda: self._land(run),
+                "periods": lambda: loads.load_periods(run, batch(), lake, warehouse),
+                "fact": lambda: loads.load_fact(run, batch(), warehouse.periods.read(), lake, warehouse),
+                "vehicles": lambda: loads.load_vehicles(run, warehouse.fact.read(run.window), lake, warehouse),
+                "mart": lambda: loads.load_mart(run, warehouse.fact.read(run.window), warehouse),
             }
             for done, step in enumerate(progress.remaining, start=1):
                 if step not in allowed:
@@ -89,6 +88,6 @@ class Refresh:
                 self.journal.record(Progress(run, progress.remaining[done:]))
         return run
 
-    def _land(self, window: DateWindow) -> None:
+    def _land(self, run: Run) -> None:
         if self.lines is not None:
-            loads.land_files(self.lines, self.lake, window)
+            loads.land_files(self.lines, self.lake, run.window, run.request.keep_bad_lines)

@@ -9,10 +9,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from fleetlake.functions.times import day_series, parse_date
-from fleetlake.operators.frames import derive, summarize
+from fleetlake.operators.frames import derive
 from fleetlake.schemas import AUDIT_COLUMN
-from fleetlake.scratch import materialize
 from fleetlake.window import ALL_DAYS, DateWindow
 
 # The run modes.
@@ -52,8 +50,9 @@ class RunRequest:
 
     ``reload`` loads the days from ``reload_from`` to ``reload_to``. ``incremental`` loads the days after the fact's
     latest, up to the day before ``run_date``. ``full_refresh`` rebuilds the warehouse from everything. Dates may be
-    given as text. ``drop_tables`` empties the warehouse first, and ``strict`` applies the lifecycle check.
-    ``last_step`` ends the run early, for a warehouse whose later tables are not wanted.
+    given as text. ``drop_tables`` empties the warehouse first, and ``strict`` applies the lifecycle check. With
+    ``keep_bad_lines`` off, an unreadable line fails the run instead of going to quarantine. ``last_step`` ends the
+    run early, for a warehouse whose later tables are not wanted.
     """
 
     mode: str
@@ -62,6 +61,7 @@ class RunRequest:
     reload_to: date | None = None
     drop_tables: bool = False
     strict: bool = True
+    keep_bad_lines: bool = True
     last_step: str = STEPS[-1]
 
     def __post_init__(self) -> None:
@@ -71,7 +71,7 @@ class RunRequest:
         for name in ("reload_from", "reload_to"):
             object.__setattr__(self, name, _as_date(name, getattr(self, name)) if self.mode == RELOAD else None)
         steps_through(self.last_step)
-        for name in ("drop_tables", "strict"):
+        for name in ("drop_tables", "strict", "keep_bad_lines"):
             if not isinstance(getattr(self, name), bool):
                 raise InvalidRequest(f"{name} must be true or false, not {getattr(self, name)!r}")
 
@@ -109,39 +109,3 @@ class Run:
     @property
     def is_full_refresh(self) -> bool:
         return self.request.mode == FULL_REFRESH
-
-
-def plan_requests(requests: DataFrame, raw: DataFrame, last_loaded_day: date | None) -> DataFrame:
-    """Judge a table of submitted parameters without loading anything.
-
-    Each request gets its first ``error``, or else its window and the raw-layer days and records in it.
-    """
-    daily = materialize(summarize(raw, ["event_date"], records="count(*)"))
-    first_day, last_day = map(_date_literal, daily.selectExpr("min(event_date)", "max(event_date)").first())
-    parsed = derive(requests, from_day=parse_date("reload_from"), to_day=parse_date("reload_to"))
-    judged = derive(
-        parsed,
-        error=f"""CASE
-            WHEN NOT coalesce(run_mode IN {MODES}, false) THEN 'mode'
-            WHEN run_mode = '{RELOAD}' AND (from_day IS NULL OR to_day IS NULL) THEN 'dates'
-            WHEN NOT coalesce(drop_tables IN ('true', 'false'), false) THEN 'drop_tables'
-        END""",
-    )
-    catch_up_from = f"coalesce(IF(drop_tables = 'false', {_date_literal(last_loaded_day)} + 1, NULL), run_date - 1)"
-    by_mode = f"IF(error IS NULL, CASE run_mode WHEN '{RELOAD}' THEN {{}} WHEN '{INCREMENTAL}' THEN {{}} END, NULL)"
-    windows = derive(
-        judged, window_start=by_mode.format("from_day", catch_up_from), window_end=by_mode.format("to_day", "run_date - 1")
-    )
-    # Clipping each window to the layer's days turns the range lookup into an equi-join of bounded size.
-    days = day_series(f"greatest(window_start, {first_day})", f"least(window_end, {last_day})")
-    wanted = windows.selectExpr("*", f"explode_outer(IF(error IS NULL AND {first_day} IS NOT NULL, {days}, NULL)) AS event_date")
-    return summarize(
-        wanted.join(daily, "event_date", "left"),
-        ["request_id", "error", "window_start", "window_end"],
-        raw_days="IF(error IS NULL, count(records), NULL)",
-        raw_records="IF(error IS NULL, coalesce(sum(records), 0), NULL)",
-    )
-
-
-def _date_literal(day: date | None) -> str:
-    return f"DATE '{day}'" if day else "CAST(NULL AS DATE)"

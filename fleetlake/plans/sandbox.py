@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import AUDIT_COLUMN
 from fleetlake.scratch import new_folder
+from fleetlake.session import side_by_side
 from fleetlake.sources.export import Export
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.warehouse import Warehouse
@@ -27,11 +27,7 @@ class Sandbox:
         self.root = new_folder(spark)
         self.lake = Lake(spark, f"{self.root}/lake")
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
-        if restored:
-            with ThreadPoolExecutor(len(restored)) as pool:
-                copies = [pool.submit(inheritable_thread_target(spark)(self._restore), name) for name in restored]
-                for copy in copies:
-                    copy.result()
+        side_by_side(spark, [partial(self._restore, name) for name in restored])
 
     def content(self, table: str) -> DataFrame:
         """What a warehouse table holds now, without the audit column, which differs from run to run."""

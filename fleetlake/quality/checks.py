@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +21,6 @@ _RECORD_CHECKS = {
     "entity": ("true", f"NOT coalesce({IS_VEHICLE} OR {IS_PERIOD}, false)"),
     "usable": ("true", f"NOT ({IS_USABLE})"),
 }
-_LIFECYCLE = "lifecycle"
 
 _COMPLAINTS = {
     "location_time": "locations carry another time than their event",
@@ -29,44 +28,39 @@ _COMPLAINTS = {
     "vehicle_bounds": "vehicle records carry a start or a finish",
     "entity": "records are about neither a vehicle nor a period",
     "usable": "records lack an id or a valid time",
-    _LIFECYCLE: "vehicles do not begin with a register and end with a deregister",
+    "lifecycle": "vehicles do not begin with a register and end with a deregister",
 }
-ALL_CHECKS = tuple(_COMPLAINTS)
 
 
-def count_violations(cleaned: DataFrame, names: Sequence[str] = ALL_CHECKS) -> DataFrame:
-    """One row for each named check, with how many things were ``checked`` and the ``violations``. Scans once."""
+class Finding(NamedTuple):
+    checked: int
+    violations: int
+
+
+def run_checks(cleaned: DataFrame) -> dict[str, Finding]:
+    """Run all checks in one scan, log a warning for each that is violated, and give the findings by check name."""
     counts = {}
-    for name in filter(_RECORD_CHECKS.__contains__, names):
-        examined, violated = _RECORD_CHECKS[name]
+    for name, (examined, violated) in _RECORD_CHECKS.items():
         counts[f"{name}_checked"] = f"count_if({examined})"
         counts[f"{name}_violations"] = f"count_if({examined} AND {violated})"
-
-    if _LIFECYCLE in names:
-        keyed = derive(cleaned, vehicle_id=f"IF({IS_VEHICLE} AND {IS_USABLE}, entity_id, NULL)")
-        totals = summarize(
-            summarize(keyed, ["vehicle_id"], **counts, **LIFECYCLE_AGGREGATES),
-            [],
-            **{count: f"coalesce(sum({count}), 0)" for count in counts},
-            lifecycle_checked="count(vehicle_id)",
-            lifecycle_violations=f"count_if(vehicle_id IS NOT NULL AND NOT {IS_CONSISTENT})",
-        )
-    else:
-        totals = summarize(cleaned, [], **counts)
-    rows = ", ".join(f"'{name}', {name}_checked, {name}_violations" for name in names)
-    return totals.selectExpr(f"stack({len(names)}, {rows}) AS (check_name, checked, violations)")
-
-
-def warn(report: DataFrame) -> None:
-    """Log a warning for each violated check of a report, which has one row per check."""
-    for name, checked, violations in report.collect():
+    keyed = derive(cleaned, vehicle_id=f"IF({IS_VEHICLE} AND {IS_USABLE}, entity_id, NULL)")
+    totals = summarize(
+        summarize(keyed, ["vehicle_id"], **counts, **LIFECYCLE_AGGREGATES),
+        [],
+        **{count: f"coalesce(sum({count}), 0)" for count in counts},
+        lifecycle_checked="count(vehicle_id)",
+        lifecycle_violations=f"count_if(vehicle_id IS NOT NULL AND NOT {IS_CONSISTENT})",
+    ).first()
+
+    findings = {name: Finding(totals[f"{name}_checked"], totals[f"{name}_violations"]) for name in _COMPLAINTS}
+    for name, (checked, violations) in findings.items():
         if violations:
             log.warning("%s: %d of %d %s", name, violations, checked, _COMPLAINTS[name])
+    return findings
 
 
-def warn_about_periods(cleaned: DataFrame) -> None:
-    warn(count_violations(cleaned.where(IS_PERIOD), ["period_event"]))
-
-
-def warn_about_vehicles(cleaned: DataFrame) -> None:
-    warn(count_violations(cleaned, [name for name in ALL_CHECKS if name != "period_event"]))
+def report(cleaned: DataFrame) -> DataFrame:
+    """The findings of :func:`run_checks` as a table, with one row for each check."""
+    findings = run_checks(cleaned)
+    rows = ", ".join(f"('{name}', {checked}L, {violations}L)" for name, (checked, violations) in findings.items())
+    return cleaned.sparkSession.sql(f"VALUES {rows} AS report(check_name, checked, violations)")

@@ -73,6 +73,30 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
     )
 
 
+def unlanded_records(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """The days of which dated event files hold more records than the raw layer has from them, and the reload for it.
+
+    A reload reads only the files named for its window or a day beside it, so the window from ``reload_from`` to
+    ``reload_to`` is the shortest that sees all of the day's files. A shorter one would replace the day by a part.
+    """
+    files = ["event_date", "file_name"]
+    landed = summarize(raw.withColumnRenamed("source_file", "file_name"), files, landed="count(*)")
+    compared = derive(
+        _records_by_file_and_day(event_files(lines)).join(landed, files, "left"),
+        file_date=file_date("file_name"),
+        missing="greatest(line_count - coalesce(landed, 0), 0)",
+    )
+    days = summarize(
+        compared.where("event_date IS NOT NULL AND file_date IS NOT NULL"),
+        ["event_date"],
+        missing_records="sum(missing)",
+        missing_files="count_if(missing > 0)",
+        reload_from=f"least(event_date, min(file_date) + {FILE_DATE_SLACK_DAYS})",
+        reload_to=f"greatest(event_date, max(file_date) - {FILE_DATE_SLACK_DAYS})",
+    )
+    return days.where("missing_records > 0")
+
+
 def _last_entries(fields: str) -> str:
     """The entries of a parsed object; of a key that is repeated, only the last."""
     keys = f"map_keys({fields})"
@@ -105,7 +129,7 @@ def field_census(lines: DataFrame) -> DataFrame:
             concat('{prefix}', substr(entry.key, 2)) AS field_path, left(entry.value, 1) AS initial)), array())"""
         for level, prefix in prefixes.items()
     )
-    shapes = summarize(rows.selectExpr("file_name", f"concat({typed}) AS fields"), ["file_name", "fields"], copies="count(*)")
+    shapes = summarize(derive(rows, fields=f"concat({typed})"), ["file_name", "fields"], copies="count(*)")
     json_type = """CASE WHEN field.initial IS NULL THEN 'null' WHEN field.initial = 's' THEN 'string'
         WHEN field.initial = '{' THEN 'object' WHEN field.initial = '[' THEN 'array'
         WHEN field.initial IN ('t', 'f') THEN 'boolean' ELSE 'number' END"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from fleetlake.functions.times import day_series, parse_time
 from fleetlake.models.events import IS_UPDATE
-from fleetlake.models.period_stats import PAIR
+from fleetlake.models.period_stats import PAIR, build_period_stats
 from fleetlake.models.periods import PERIOD_ID
 from fleetlake.operators.frames import derive, summarize
+from fleetlake.schemas import VEHICLES_OP_STATS, content_columns
 from fleetlake.scratch import materialize
 
 
@@ -43,14 +44,18 @@ def day_coverage(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(events: DataFrame) -> DataFrame:
-    """Events of one vehicle, kind and instant that came more than once. Several ``positions`` mean a conflict."""
+    """Events of one vehicle, kind and instant that came more than once. Several ``positions`` mean a conflict.
+
+    Few events are repeated. A first pass finds them by shuffling only a hash of each, so that the costly distinct
+    counts run on those alone. Two events that merely share a hash are told apart there.
+    """
     event = ["vehicle_id", "event", "event_at"]
-    # Equal deliveries are combined before the shuffle; then each group's few variants are counted in place.
-    variants = summarize(events, [*event, "source_file", "latitude", "longitude"], copies="count(*)")
+    hashed = derive(events, event_hash=f"xxhash64({', '.join(event)})")
+    suspects = materialize(hashed.groupBy("event_hash").count().where("count > 1").drop("count"))
     repeats = summarize(
-        variants,
+        hashed.join(suspects, "event_hash", "left_semi"),
         event,
-        copies="sum(copies)",
+        copies="count(*)",
         files="count(DISTINCT source_file)",
         positions="count(DISTINCT struct(latitude, longitude))",
     )
@@ -107,7 +112,9 @@ def integrity(periods: DataFrame, fact: DataFrame, vehicles: DataFrame, mart: Da
             vehicle_without_events="IF(fact_rows = 0, known, 0)",
         ),
         _violations(
-            by_period, fact_period_unknown="IF(known = 0, fact_rows, 0)", mart_period_unknown="IF(known = 0, mart_rows, 0)"
+            by_period,
+            fact_period_unknown="IF(known = 0, fact_rows, 0)",
+            mart_period_unknown="IF(known = 0, mart_rows, 0)",
         ),
         _violations(
             in_period,
@@ -118,10 +125,29 @@ def integrity(periods: DataFrame, fact: DataFrame, vehicles: DataFrame, mart: Da
     return reduce(DataFrame.unionByName, reports)
 
 
+def mart_drift(mart: DataFrame, fact: DataFrame, tolerance_km: float = 0.001) -> DataFrame:
+    """The mart rows that a full refresh from the fact would change. Upserts never delete, so a mart drifts over time.
+
+    A pair is ``missing`` from the mart, ``orphaned`` if the fact no longer gives it, or ``stale`` if a time, a
+    coordinate or the distance differs.
+    """
+    ends = ", ".join(name for name in content_columns(VEHICLES_OP_STATS) if name.startswith(("first_", "last_")))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*PAIR, f"struct({ends}) AS {name}", f"distance_km AS {name}_km")
+
+    same_distance = f"coalesce(abs(stored_km - rebuilt_km) <= {tolerance_km!r}D, stored_km <=> rebuilt_km)"
+    status = f"""CASE WHEN stored IS NULL THEN 'missing' WHEN rebuilt IS NULL THEN 'orphaned'
+        WHEN NOT (stored <=> rebuilt AND {same_distance}) THEN 'stale' END"""
+    pairs = side(mart, "stored").join(side(build_period_stats(fact), "rebuilt"), list(PAIR), "full")
+    return pairs.selectExpr(*PAIR, f"{status} AS status", "stored_km", "rebuilt_km").where("status IS NOT NULL")
+
+
 def _add_up(sides: list[DataFrame], keys: list[str]) -> DataFrame:
     """Stack tables of counts and sum them by key: a full outer join that cannot skew."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sides)
-    return summarize(stacked, keys, **{name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name not in keys})
+    sums = {name: f"coalesce(sum({name}), 0)" for name in stacked.columns if name not in keys}
+    return summarize(stacked, keys, **sums)
 
 
 def _violations(rows: DataFrame, **checks: str) -> DataFrame:

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.models.events import clean, vehicle_events
 from fleetlake.models.lifecycle import inconsistent_vehicles
 from fleetlake.quality import checks, layers
-from fleetlake.scratch import materialize
 from fleetlake.sources.export import Export
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all of the load's checks over the raw layer, and warn about those that are violated."""
-    report = materialize(checks.count_violations(clean(Export(spark, data_dir).raw_records())))
-    checks.warn(report)
-    return report
+    return checks.report(clean(Export(spark, data_dir).raw_records()))
 
 
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +41,9 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fact, dimensions and mart agree with each other."""
     export = Export(spark, data_dir)
     return layers.integrity(export.periods(), export.fact(), export.vehicles(), export.mart())
+
+
+def mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the stored mart lacks, holds without reason, or holds with other values than the fact gives."""
+    export = Export(spark, data_dir)
+    return layers.mart_drift(export.mart(), export.fact())

@@ -11,7 +11,13 @@ from fleetlake.plans.loads import land_files
 from fleetlake.plans.request import INCREMENTAL, RELOAD, RunRequest
 from fleetlake.plans.sandbox import RAW, Sandbox
 from fleetlake.quality import feed, layers
-from fleetlake.sources.array_objects import import_array_objects
+from fleetlake.scratch import new_folder
+from fleetlake.sources.array_objects import (
+    describe_array_objects,
+    import_array_objects,
+    read_array_objects,
+    write_array_objects,
+)
 from fleetlake.sources.export import Export
 from fleetlake.window import ALL_DAYS
 
@@ -47,6 +53,13 @@ def raw_array_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_array_objects(box.export.raw_objects(), box.lake)
 
 
+def raw_array_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw layer as daily JSON arrays, for readers of the older format, and count each day as written."""
+    folder = f"{new_folder(spark)}/arrays"
+    write_array_objects(Export(spark, data_dir).raw_layer(), folder)
+    return describe_array_objects(read_array_objects(spark, folder))
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that can never reach the warehouse, and return them with the reason."""
     box = Sandbox(spark, data_dir)
@@ -63,6 +76,12 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.field_census(Export(spark, data_dir).feed_lines())
 
 
+def reload_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days whose delivered records have not all landed, each with the window that would reload it whole."""
+    export = Export(spark, data_dir)
+    return feed.unlanded_records(export.feed_lines(), export.raw_layer())
+
+
 def late_records_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each day's records were delivered."""
     return feed.delivery_delays(Export(spark, data_dir).feed_lines())

@@ -85,3 +85,20 @@ DELIVERY_DELAYS = rf"""
            max({sql.seconds("event_at", "closed_at")}) AS max_delay_seconds
     FROM named WHERE closed_at IS NOT NULL GROUP BY event_date
 """
+
+ARRAY_OBJECTS_PER_DAY = f"""
+    SELECT event_date, ceil(count(*) / 10000)::BIGINT AS objects, count(*) AS records
+    FROM {sql.RAW} WHERE event_at IS NOT NULL GROUP BY event_date
+"""
+
+UNLANDED_DAYS = f"""
+    SELECT event_date, sum(missing)::BIGINT AS missing_records, count(*) FILTER (missing > 0) AS missing_files,
+           least(event_date, min(file_date) + 1) AS reload_from, greatest(event_date, max(file_date) - 1) AS reload_to
+    FROM (
+        SELECT event_date, file_date, greatest(delivered - coalesce(landed, 0), 0) AS missing
+        FROM (SELECT event_date, source_file, file_date, count(*) AS delivered FROM {sql.LANDED} GROUP BY ALL)
+        LEFT JOIN (SELECT event_date, source_file, count(*) AS landed FROM {sql.RAW} GROUP BY ALL)
+            USING (event_date, source_file)
+        WHERE file_date IS NOT NULL)
+    GROUP BY event_date HAVING sum(missing) > 0
+"""

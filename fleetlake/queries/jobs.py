@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators.frames import summarize
 from fleetlake.plans import maintenance
+from fleetlake.plans.dry_run import plan_requests
 from fleetlake.plans.refresh import Refresh
-from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, RELOAD, RunRequest, plan_requests
+from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, RELOAD, RunRequest
 from fleetlake.plans.sandbox import RAW, Sandbox
 from fleetlake.quality.layers import fact_days
 from fleetlake.scratch import materialize
@@ -37,7 +38,9 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.content(MART)
 
 
-def warehouse_reload(spark: SparkSession, data_dir: str, start: str = "2024-03-06", end: str = "2024-03-12") -> DataFrame:
+def warehouse_reload(
+    spark: SparkSession, data_dir: str, start: str = "2024-03-06", end: str = "2024-03-12"
+) -> DataFrame:
     """Reload a window into the existing raw layer and warehouse, and return the mart."""
     request = RunRequest(RELOAD, date.today(), start, end)
     box = Sandbox(spark, data_dir, RAW, *TABLES)
@@ -63,7 +66,9 @@ def warehouse_restart(spark: SparkSession, data_dir: str, run_date: str = "2024-
 
 
 def warehouse_daily_catch_up(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[str] = ("2024-03-12", "2024-03-13", "2024-03-13", "2024-03-17")
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[str] = ("2024-03-12", "2024-03-13", "2024-03-13", "2024-03-17"),
 ) -> DataFrame:
     """Load periods and fact incrementally on each of ``run_dates``, and describe every day of the fact."""
     requests = [RunRequest(INCREMENTAL, run_date, last_step="fact") for run_date in run_dates]

@@ -7,7 +7,8 @@ _PAIR = "vehicle_id, operating_period_id"
 
 def _load(window: str, raw: str, start: str = "") -> str:
     """The four tables after one run; ``start`` is a clause that narrows the stored tables."""
-    old = {name: f"(FROM {sql.stored(f'stored_{name}')} {start})" for name in ("periods", "events", "vehicles", "op_stats")}
+    tables = ("periods", "events", "vehicles", "op_stats")
+    old = {name: f"(FROM {sql.stored(f'stored_{name}')} {start})" for name in tables}
     return f"""
         WITH run AS MATERIALIZED {window},
         records AS MATERIALIZED {sql.within(raw, "run")},
@@ -46,7 +47,8 @@ MART_AFTER_UNBROKEN_RUN = _load(sql.days_to_catch_up("stored_events", "2024-03-1
 FACT_DAYS_AFTER_CATCHING_UP = f"""
     WITH raw AS MATERIALIZED {sql.RAW},
     periods_0 AS {sql.stored("stored_periods")}, fact_0 AS {sql.stored("stored_events")},
-    {_catch_up(1, "2024-03-12")}, {_catch_up(2, "2024-03-13")}, {_catch_up(3, "2024-03-13")}, {_catch_up(4, "2024-03-17")}
+    {_catch_up(1, "2024-03-12")}, {_catch_up(2, "2024-03-13")},
+    {_catch_up(3, "2024-03-13")}, {_catch_up(4, "2024-03-17")}
     SELECT event_date, count(*) AS fact_rows, count(DISTINCT vehicle_id) AS vehicles,
            count(operating_period_id) AS rows_in_period, count(*) FILTER (is_first_update) AS first_updates,
            max(event_index) AS max_event_index
@@ -92,10 +94,12 @@ SNAPSHOT_SUMMARY = """
         SELECT 'operating_periods' AS table_name, count(*) AS row_count,
                count(DISTINCT operating_period_id) AS distinct_ids, max(last_updated_at) AS newest_update
         FROM stored_periods
-        UNION ALL SELECT 'vehicles_events', count(*), count(DISTINCT vehicle_id), max(last_updated_at) FROM stored_events
+        UNION ALL SELECT 'vehicles_events', count(*), count(DISTINCT vehicle_id), max(last_updated_at)
+        FROM stored_events
         UNION ALL SELECT 'vehicles', count(*), count(DISTINCT vehicle_id), max(last_updated_at) FROM stored_vehicles
     )
-    SELECT table_name, unnest([DATE '2024-03-11', DATE '2024-03-12']) AS run_date, row_count, distinct_ids, newest_update
+    SELECT table_name, unnest([DATE '2024-03-11', DATE '2024-03-12']) AS run_date,
+           row_count, distinct_ids, newest_update
     FROM copied
 """
 
@@ -114,5 +118,6 @@ RENUMBERED_ROWS = f"""
                {sql.update_flags("event_index")},
                [e.is_first_update, e.is_last_update, e.is_first_op_update, e.is_last_op_update] AS old_flags
         FROM stored_events e)
-    WHERE old_index <> new_index OR old_flags <> [is_first_update, is_last_update, is_first_op_update, is_last_op_update]
+    WHERE old_index <> new_index
+       OR old_flags <> [is_first_update, is_last_update, is_first_op_update, is_last_op_update]
 """

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.models import lifecycle
-from fleetlake.models.events import CLEAN_COLUMNS, clean, period_records, vehicle_events
+from fleetlake.models.events import CLEAN_COLUMNS, MODEL_COLUMNS, clean, period_records, vehicle_events
+from fleetlake.models.fact import lenient_fact
 from fleetlake.models.periods import build_periods, period_versions
 from fleetlake.models.vehicles import build_lenient_vehicles
 from fleetlake.plans import loads
@@ -34,15 +35,19 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def periods_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the period dimension from the whole raw layer."""
     box = Sandbox(spark, data_dir)
-    loads.load_periods(_full_refresh(), clean(box.export.raw_layer()), box.lake, box.warehouse)
-    return box.content(PERIODS)
+    return _load_periods(_full_refresh(), box)
 
 
 def periods_upsert(spark: SparkSession, data_dir: str, start: str = "2024-03-05", end: str = "2024-03-12") -> DataFrame:
     """Merge the periods announced in a window into the stored dimension."""
     run = _reload(start, end)
     box = Sandbox(spark, data_dir, PERIODS)
-    loads.load_periods(run, clean(box.export.raw_layer(run.window)), box.lake, box.warehouse)
+    return _load_periods(run, box)
+
+
+def _load_periods(run: Run, box: Sandbox) -> DataFrame:
+    with loads.checked_batch(box.export.raw_layer(run.window).where("on_entity = 'operating_period'")) as batch:
+        loads.load_periods(run, batch, box.lake, box.warehouse)
     return box.content(PERIODS)
 
 
@@ -54,19 +59,28 @@ def period_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_events_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact from the whole raw layer, with the periods that the raw layer announces."""
     box = Sandbox(spark, data_dir)
-    with staged(clean(box.export.raw_layer())) as cleaned, staged(build_periods(period_records(cleaned))) as periods:
-        loads.load_fact(_full_refresh(), cleaned, periods, box.lake, box.warehouse)
+    with (
+        loads.checked_batch(box.export.raw_layer()) as batch,
+        staged(build_periods(period_records(batch.records))) as periods,
+    ):
+        loads.load_fact(_full_refresh(), batch, periods, box.lake, box.warehouse)
     return box.content(FACT)
 
 
+def vehicle_events_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of the whole raw layer with every vehicle in it, marked by whether its lifecycle is consistent."""
+    cleaned = materialize(clean(Export(spark, data_dir).raw_records()).select(*MODEL_COLUMNS))
+    return lenient_fact(vehicle_events(cleaned), materialize(build_periods(period_records(cleaned))))
+
+
 def vehicle_events_reload(
     spark: SparkSession, data_dir: str, start: str = "2024-03-05", end: str = "2024-03-12"
 ) -> DataFrame:
     """Rebuild the fact for a window, with the stored periods, and swap those days into the stored fact."""
     run = _reload(start, end)
     box = Sandbox(spark, data_dir, FACT)
-    with staged(clean(box.export.raw_layer(run.window))) as cleaned:
-        loads.load_fact(run, cleaned, box.export.periods(), box.lake, box.warehouse)
+    with loads.checked_batch(box.export.raw_layer(run.window)) as batch:
+        loads.load_fact(run, batch, box.export.periods(), box.lake, box.warehouse)
     return box.content(FACT)
 
 
@@ -77,7 +91,9 @@ def vehicles_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.content(VEHICLES)
 
 
-def vehicles_upsert(spark: SparkSession, data_dir: str, start: str = "2024-02-25", end: str = "2024-03-06") -> DataFrame:
+def vehicles_upsert(
+    spark: SparkSession, data_dir: str, start: str = "2024-02-25", end: str = "2024-03-06"
+) -> DataFrame:
     """Merge the vehicles of a window of the fact into the stored dimension."""
     run = _reload(start, end)
     box = Sandbox(spark, data_dir, VEHICLES)

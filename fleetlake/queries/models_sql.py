@@ -15,7 +15,9 @@ CLEAN_EVENTS = f"""
 
 REBUILT_PERIODS = f"FROM {sql.periods_of(sql.RAW)}"
 
-MERGED_PERIODS = "FROM " + sql.replaced(sql.stored("stored_periods"), sql.periods_of(_RAW_WINDOW), "operating_period_id")
+MERGED_PERIODS = "FROM " + sql.replaced(
+    sql.stored("stored_periods"), sql.periods_of(_RAW_WINDOW), "operating_period_id"
+)
 
 PERIOD_VERSIONS = f"""
     WITH instants AS {sql.pick(
@@ -36,7 +38,13 @@ PERIOD_VERSIONS = f"""
 
 REBUILT_FACT = f"WITH periods AS MATERIALIZED {sql.periods_of(sql.RAW)} FROM {sql.fact_of(sql.RAW, 'periods')}"
 
-RELOADED_FACT = "FROM " + sql.replaced(sql.stored("stored_events"), sql.fact_of(_RAW_WINDOW, "stored_periods"), "event_date")
+LENIENT_FACT = f"""
+    WITH periods AS MATERIALIZED {sql.periods_of(sql.RAW)} FROM {sql.lenient_fact_of(sql.RAW, "periods")}
+"""
+
+RELOADED_FACT = "FROM " + sql.replaced(
+    sql.stored("stored_events"), sql.fact_of(_RAW_WINDOW, "stored_periods"), "event_date"
+)
 
 REBUILT_VEHICLES = f"FROM {sql.vehicles_of('stored_events')}"
 
@@ -50,7 +58,8 @@ LENIENT_VEHICLES = f"""
         USING (vehicle_id)
     LEFT JOIN {sql.pick("sent", "vehicle_id", "event = 'deregister'", "event_at DESC")} d USING (vehicle_id)
     LEFT JOIN {sql.pick("sent", "vehicle_id", "event = 'update'", f"event_at, {_BY_POSITION}")} f USING (vehicle_id)
-    LEFT JOIN {sql.pick("sent", "vehicle_id", "event = 'update'", f"event_at DESC, {_BY_POSITION}")} l USING (vehicle_id)
+    LEFT JOIN {sql.pick("sent", "vehicle_id", "event = 'update'", f"event_at DESC, {_BY_POSITION}")} l
+        USING (vehicle_id)
 """
 
 REBUILT_MART = f"FROM {sql.mart_of('stored_events')}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.analytics import places, track_cleaning, tracks
+from fleetlake.analytics.encounters import encounters
 from fleetlake.models.events import clean, vehicle_events
 from fleetlake.sources.export import Export
 
@@ -61,4 +62,4 @@ def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of vehicles that came within 100 metres and 30 seconds of each other."""
-    return places.encounters(Export(spark, data_dir).fact())
+    return encounters(Export(spark, data_dir).fact())

@@ -14,7 +14,8 @@ def _legs(key: str) -> str:
 
 
 DRIVEN_DISTANCES = f"""
-    SELECT vehicle_id, operating_period_id, fixes, path_km, {sql.kilometres("lat1", "lng1", "lat2", "lng2")} AS straight_km
+    SELECT vehicle_id, operating_period_id, fixes, path_km,
+           {sql.kilometres("lat1", "lng1", "lat2", "lng2")} AS straight_km
     FROM (
         SELECT vehicle_id, operating_period_id, count(*) AS fixes, coalesce(sum(distance_km), 0) AS path_km,
                arg_min(latitude, place) AS lat1, arg_min(longitude, place) AS lng1,
@@ -25,7 +26,8 @@ DRIVEN_DISTANCES = f"""
 SILENCES = f"""
     SELECT * EXCLUDE (event) FROM (
         SELECT vehicle_id, event, event_at AS gap_start, lead(event_at) OVER track AS gap_end,
-               {sql.seconds("gap_start", "gap_end")} AS gap_seconds, operating_period_id, lead(event) OVER track AS next_event
+               {sql.seconds("gap_start", "gap_end")} AS gap_seconds, operating_period_id,
+               lead(event) OVER track AS next_event
         FROM stored_events WINDOW track AS (PARTITION BY vehicle_id ORDER BY event_at, event_index))
     WHERE gap_seconds > 300 AND event IS DISTINCT FROM 'deregister'
 """
@@ -52,7 +54,8 @@ POSITIONS_PER_MINUTE = f"""
         FROM {sql.pick(sql.FIXES, "vehicle_id, event_at", "true", "event_index")}
         WINDOW track AS (PARTITION BY vehicle_id ORDER BY event_at)
     ), between_fixes AS (
-        SELECT *, unnest(range(date_trunc('minute', event_at) + INTERVAL 1 MINUTE, next_at, INTERVAL 1 MINUTE)) AS minute_at
+        SELECT *,
+               unnest(range(date_trunc('minute', event_at) + INTERVAL 1 MINUTE, next_at, INTERVAL 1 MINUTE)) AS minute_at
         FROM pairs WHERE next_at <= event_at + INTERVAL 300 SECOND
     )
     SELECT vehicle_id, event_at AS minute_at, latitude, longitude, false AS interpolated
@@ -60,7 +63,8 @@ POSITIONS_PER_MINUTE = f"""
     UNION ALL
     SELECT vehicle_id, minute_at, latitude + (next_latitude - latitude) * part,
            longitude + (next_longitude - longitude) * part, true
-    FROM (SELECT *, {sql.seconds("event_at", "minute_at")} / {sql.seconds("event_at", "next_at")} AS part FROM between_fixes)
+    FROM (SELECT *, {sql.seconds("event_at", "minute_at")} / {sql.seconds("event_at", "next_at")} AS part
+          FROM between_fixes)
 """
 
 _FROM_ANCHOR = sql.kilometres("state.latitude", "state.longitude", "fix.latitude", "fix.longitude")
@@ -91,7 +95,8 @@ HEATMAP = f"""
 FLOWS = f"""
     SELECT *, trips / sum(trips) OVER (PARTITION BY from_y, from_x) AS origin_share
     FROM (
-        SELECT floor(64 * first_op_update_latitude)::INT AS from_y, floor(64 * first_op_update_longitude)::INT AS from_x,
+        SELECT floor(64 * first_op_update_latitude)::INT AS from_y,
+               floor(64 * first_op_update_longitude)::INT AS from_x,
                floor(64 * last_op_update_latitude)::INT AS to_y, floor(64 * last_op_update_longitude)::INT AS to_x,
                count(*) AS trips, count(DISTINCT vehicle_id) AS vehicles,
                avg({sql.seconds("first_op_update_at", "last_op_update_at")}) AS mean_seconds
@@ -108,7 +113,8 @@ ZONES = f"""
         FROM {sql.FIXES} GROUP BY ALL HAVING vehicles >= 3
     ), links AS MATERIALIZED (
         SELECT a.cell_y AS from_y, a.cell_x AS from_x, b.cell_y, b.cell_x
-        FROM (SELECT *, unnest([-1, -1, -1, 0, 0, 1, 1, 1]) AS dy, unnest([-1, 0, 1, -1, 1, -1, 0, 1]) AS dx FROM busy) a
+        FROM (SELECT *, unnest([-1, -1, -1, 0, 0, 1, 1, 1]) AS dy, unnest([-1, 0, 1, -1, 1, -1, 0, 1]) AS dx
+              FROM busy) a
         JOIN busy b ON b.cell_y = a.cell_y + dy AND b.cell_x = a.cell_x + dx
     ), reached AS (
         SELECT cell_y, cell_x, cell_y AS zone_y, cell_x AS zone_x FROM busy

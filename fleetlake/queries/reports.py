@@ -58,7 +58,9 @@ def top_vehicles_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.top_vehicles(Export(spark, data_dir).mart())
 
 
-def star_sql_report(spark: SparkSession, data_dir: str, query: str = fleet.UPDATES_BY_OWNER_AND_PERIOD_DAY) -> DataFrame:
+def star_sql_report(
+    spark: SparkSession, data_dir: str, query: str = fleet.UPDATES_BY_OWNER_AND_PERIOD_DAY
+) -> DataFrame:
     """Answer SQL over the warehouse tables; by default, updates per owning organization and period start day."""
     export = Export(spark, data_dir)
     return run_sql(spark, {name: export.table(name) for name in TABLES}, query)

@@ -5,7 +5,8 @@ from fleetlake.queries import shared_sql as sql
 _VALID_PERIODS = "(FROM stored_periods WHERE started_at <= ended_at)"
 
 OVERLAPPING_PERIODS = f"""
-    SELECT *, (SELECT count(*) FROM stored_events WHERE event_at BETWEEN overlap_start AND overlap_end) AS ambiguous_events
+    SELECT *, (SELECT count(*) FROM stored_events
+               WHERE event_at BETWEEN overlap_start AND overlap_end) AS ambiguous_events
     FROM (
         SELECT a.operating_period_id AS period_a, b.operating_period_id AS period_b,
                greatest(a.started_at, b.started_at) AS overlap_start, least(a.ended_at, b.ended_at) AS overlap_end
@@ -28,7 +29,8 @@ PERIOD_OF_LAST_REGISTER = f"""
     FROM (
         SELECT vehicle_id, event_at, event_index,
                (SELECT max(r.event_at) FROM stored_events r
-                WHERE r.vehicle_id = e.vehicle_id AND r.event = 'register' AND r.event_at <= e.event_at) AS registered_at
+                WHERE r.vehicle_id = e.vehicle_id AND r.event = 'register'
+                AND r.event_at <= e.event_at) AS registered_at
         FROM stored_events e)
 """
 
@@ -67,7 +69,8 @@ DISTANCES_PER_PERIOD = """
     SELECT operating_period_id, started_at, count(vehicle_id) AS vehicles, count(km) AS measured,
            sum(km) AS total_km, avg(km) AS mean_km, median(km) AS median_km, max(km) AS max_km
     FROM stored_periods
-    FULL JOIN (SELECT *, IF(isfinite(distance_km), distance_km, NULL) AS km FROM stored_op_stats) USING (operating_period_id)
+    FULL JOIN (SELECT *, IF(isfinite(distance_km), distance_km, NULL) AS km FROM stored_op_stats)
+        USING (operating_period_id)
     GROUP BY operating_period_id, started_at
 """
 
@@ -96,9 +99,11 @@ DISPLACEMENTS = f"""
 """
 
 ACTIVITY_WITH_SUBTOTALS = """
-    SELECT ['organization_day', 'organization', 'day', 'total'][grouping(organization_id, event_date) + 1] AS group_level,
+    SELECT ['organization_day', 'organization', 'day', 'total'][grouping(organization_id, event_date) + 1]
+               AS group_level,
            organization_id, event_date, count(*) AS event_count, count(*) FILTER (event = 'update') AS updates,
-           count(operating_period_id) FILTER (event = 'update') AS updates_in_period, count(DISTINCT vehicle_id) AS vehicles
+           count(operating_period_id) FILTER (event = 'update') AS updates_in_period,
+           count(DISTINCT vehicle_id) AS vehicles
     FROM stored_events GROUP BY CUBE (organization_id, event_date) HAVING count(*) > 0
 """
 

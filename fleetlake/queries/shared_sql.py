@@ -33,8 +33,8 @@ def kilometres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """The great-circle distance, from the chord between the two points."""
 
     def axes(latitude: str, longitude: str) -> list[str]:
-        across = f"cos(radians({latitude}))"
-        return [f"{across} * cos(radians({longitude}))", f"{across} * sin(radians({longitude}))", f"sin(radians({latitude}))"]
+        north, east = f"radians({latitude})", f"radians({longitude})"
+        return [f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"]
 
     chord = " + ".join(f"pow({one} - {other}, 2)" for one, other in zip(axes(lat1, lon1), axes(lat2, lon2)))
     finite = " AND ".join(f"isfinite({coordinate})" for coordinate in (lat1, lon1, lat2, lon2))
@@ -118,11 +118,13 @@ def lifecycles(events: str) -> str:
 def shifts(events: str) -> str:
     """A register opens a shift unless the marker before it is a register; the next deregister closes it."""
     return f"""(
-        WITH markers AS (SELECT DISTINCT vehicle_id, event, event_at FROM {events} WHERE event IN ('register', 'deregister'))
+        WITH markers AS (SELECT DISTINCT vehicle_id, event, event_at FROM {events}
+                         WHERE event IN ('register', 'deregister'))
         SELECT vehicle_id, event_at AS started_at,
                (SELECT min(d.event_at) FROM markers d
                 WHERE d.vehicle_id = r.vehicle_id AND d.event = 'deregister' AND d.event_at >= r.event_at) AS ended_at
-        FROM (SELECT *, lag(event) OVER (PARTITION BY vehicle_id ORDER BY event_at, event DESC) AS before FROM markers) r
+        FROM (SELECT *, lag(event) OVER (PARTITION BY vehicle_id ORDER BY event_at, event DESC) AS before
+              FROM markers) r
         WHERE event = 'register' AND before IS DISTINCT FROM 'register')"""
 
 
@@ -132,7 +134,8 @@ def lowest_period(periods: str, time: str) -> str:
 
 def pick(rows: str, key: str, condition: str, order: str) -> str:
     """The first row of each key, among those that meet a condition."""
-    return f"(SELECT * FROM {rows} WHERE {condition} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
+    return f"(SELECT * FROM {rows} WHERE {condition} QUALIFY {place} = 1)"
 
 
 def update_flags(index: str) -> str:
@@ -152,24 +155,32 @@ def periods_of(raw: str) -> str:
 
 
 def fact_of(raw: str, periods: str) -> str:
+    return f"(SELECT * EXCLUDE (is_consistent) FROM {lenient_fact_of(raw, periods)} WHERE is_consistent)"
+
+
+def lenient_fact_of(raw: str, periods: str) -> str:
     return f"""(
         WITH sent AS MATERIALIZED {vehicle_events(raw)}
         SELECT event, event_at, organization_id, vehicle_id, latitude, longitude, event_index, operating_period_id,
-               {update_flags("event_index")}, event_at::DATE AS event_date
+               {update_flags("event_index")}, event_at::DATE AS event_date,
+               NOT bad_start AND NOT bad_end AS is_consistent
         FROM (
             SELECT *, {lowest_period(periods, "e.event_at")} AS operating_period_id,
                    row_number() OVER (
                        PARTITION BY vehicle_id
                        ORDER BY event_at, CASE event WHEN 'register' THEN 0 WHEN 'deregister' THEN 2 ELSE 1 END,
-                                latitude NULLS FIRST, longitude NULLS FIRST, event NULLS FIRST, organization_id NULLS FIRST
+                                latitude NULLS FIRST, longitude NULLS FIRST,
+                                event NULLS FIRST, organization_id NULLS FIRST
                    )::INT AS event_index
-            FROM sent e
-            WHERE vehicle_id IN (SELECT vehicle_id FROM {lifecycles("sent")} WHERE NOT bad_start AND NOT bad_end)))"""
+            FROM sent e)
+        JOIN {lifecycles("sent")} USING (vehicle_id))"""
 
 
 VEHICLE_COLUMNS = """vehicle_id, r.organization_id, r.event_at AS registered_at, d.event_at AS deregistered_at,
-    f.event_at AS first_location_update_at, f.latitude AS first_location_latitude, f.longitude AS first_location_longitude,
-    l.event_at AS last_location_update_at, l.latitude AS last_location_latitude, l.longitude AS last_location_longitude"""
+    f.event_at AS first_location_update_at,
+    f.latitude AS first_location_latitude, f.longitude AS first_location_longitude,
+    l.event_at AS last_location_update_at,
+    l.latitude AS last_location_latitude, l.longitude AS last_location_longitude"""
 
 
 def vehicles_of(fact: str) -> str:
@@ -224,7 +235,8 @@ def within(rows: str, window: str) -> str:
 def landed_within(window: str) -> str:
     return f"""(
         SELECT r.* EXCLUDE (file_date) FROM {LANDED} r JOIN {window} w
-        ON r.event_date BETWEEN w.first_day AND w.last_day AND r.file_date BETWEEN w.first_day - 1 AND w.last_day + 1)"""
+        ON r.event_date BETWEEN w.first_day AND w.last_day
+        AND r.file_date BETWEEN w.first_day - 1 AND w.last_day + 1)"""
 
 
 def raw_after_landing(window: str) -> str:

@@ -17,7 +17,9 @@ from fleetlake.streaming import activity, fact, ingest, spells, vehicle_state
 from fleetlake.streaming.replay import replay
 
 
-def _replay_vehicle_events(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *tables: object) -> None:
+def _replay_vehicle_events(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], *tables: object
+) -> None:
     records = Export(spark, data_dir).raw_records()
     replay(records, "source_file", lambda stream, checkpoint: job(vehicle_events(clean(stream)), *tables, checkpoint))
 
@@ -25,7 +27,11 @@ def _replay_vehicle_events(spark: SparkSession, data_dir: str, job: Callable[...
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the event files as they arrive, and describe the raw layer by day and file."""
     box = Sandbox(spark, data_dir)
-    replay(box.export.feed_lines(), "file_name", lambda lines, checkpoint: ingest.land_arriving_files(lines, box.lake, checkpoint))
+    replay(
+        box.export.feed_lines(),
+        "file_name",
+        lambda lines, checkpoint: ingest.land_arriving_files(lines, box.lake, checkpoint),
+    )
     return landed_records(box.lake.raw.read(), ["event_date", "source_file"])
 
 
@@ -72,14 +78,14 @@ def stream_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates and reporting vehicles per organization, in sliding windows of an hour."""
     windows = activity.window_table(spark, new_folder(spark))
     _replay_vehicle_events(spark, data_dir, activity.count_in_windows, windows)
-    return windows.read()
+    return windows.read().drop("event_date")
 
 
 def stream_first_fix_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each register with the wait for the vehicle's first position."""
     delays = activity.delay_table(spark, new_folder(spark))
     _replay_vehicle_events(spark, data_dir, activity.match_first_fixes, delays)
-    return delays.read()
+    return delays.read().drop("event_date")
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +99,4 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for registered vehicles that fell silent: cleared ones, and those still live at the end."""
     alerts = spells.alert_table(spark, new_folder(spark))
     _replay_vehicle_events(spark, data_dir, spells.raise_silence_alerts, alerts)
-    return alerts.read()
+    return alerts.read().drop("event_date")

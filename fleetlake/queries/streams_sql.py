@@ -10,11 +10,14 @@ RECORDS_PER_DAY_AND_FILE = f"""
     FROM {sql.LANDED} GROUP BY event_date, source_file
 """
 
-DISTINCT_EVENTS = f"SELECT DISTINCT vehicle_id, event, event_at, organization_id, latitude, longitude FROM {sql.VEHICLE_EVENTS}"
+DISTINCT_EVENTS = f"""
+    SELECT DISTINCT vehicle_id, event, event_at, organization_id, latitude, longitude FROM {sql.VEHICLE_EVENTS}
+"""
 
 MART_OF_ALL_UPDATES = f"""
     {_SENT}, placed AS MATERIALIZED (
-        SELECT *, {sql.lowest_period("stored_periods", "e.event_at")} AS operating_period_id FROM sent e WHERE event = 'update'
+        SELECT *, {sql.lowest_period("stored_periods", "e.event_at")} AS operating_period_id
+        FROM sent e WHERE event = 'update'
     )
     FROM {sql.mart_of("placed", "true", "true", "latitude NULLS FIRST, longitude NULLS FIRST")}
 """
@@ -27,10 +30,12 @@ LATEST_POSITIONS = f"""
 
 LIFECYCLE_STATUSES = f"""
     {_SENT}
-    SELECT vehicle_id, CASE event WHEN 'register' THEN 'active' WHEN 'deregister' THEN 'signed_off' ELSE 'unknown' END AS status,
+    SELECT vehicle_id,
+           CASE event WHEN 'register' THEN 'active' WHEN 'deregister' THEN 'signed_off' ELSE 'unknown' END AS status,
            event_at AS status_at, last_at AS last_seen_at, event_count, NOT bad_start AND NOT bad_end AS is_consistent
     FROM {sql.lifecycles("sent")}
-    LEFT JOIN {sql.pick("sent", "vehicle_id", "event IN ('register', 'deregister')", "event_at DESC, event")} USING (vehicle_id)
+    LEFT JOIN {sql.pick("sent", "vehicle_id", "event IN ('register', 'deregister')", "event_at DESC, event")}
+        USING (vehicle_id)
 """
 
 SLIDING_WINDOWS = f"""
@@ -56,7 +61,8 @@ SESSIONS = f"""
            count(*) FILTER (event = 'register') > 0 AS has_register
     FROM (
         SELECT *, count(*) FILTER (pause > 600) OVER (PARTITION BY vehicle_id ORDER BY event_at) AS session
-        FROM (SELECT *, {sql.seconds("lag(event_at) OVER (PARTITION BY vehicle_id ORDER BY event_at)", "event_at")} AS pause
+        FROM (SELECT *, {sql.seconds("lag(event_at) OVER (PARTITION BY vehicle_id ORDER BY event_at)", "event_at")}
+                        AS pause
               FROM {sql.VEHICLE_EVENTS}))
     GROUP BY vehicle_id, session
 """

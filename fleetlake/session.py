@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -13,13 +16,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh or a micro-batch generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every start of a stream gets a class loader of its own and compiles all that code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number limit that can be changed through the Spark configuration."""
+    """A whole number that can be changed through the Spark configuration."""
 
     key: str
     default: int
@@ -28,13 +35,38 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never split across tasks.
-MIN_SLICE_ROWS = Setting("spark.fleetlake.minSliceRows", 25_000)
+# A key with fewer rows than this is never split across tasks: one task sorts them faster than a further pass runs.
+MIN_SLICE_ROWS = Setting("spark.fleetlake.minSliceRows", 200_000)
 # A lookup side with more rows than this is shuffled instead of broadcast.
 MAX_BROADCAST_ROWS = Setting("spark.fleetlake.maxBroadcastRows", 500_000)
+# The buckets of a keyed table that is still empty. With more of them, an upsert rewrites less of the table.
+KEY_BUCKETS = Setting("spark.fleetlake.keyBuckets", 8)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("fleetlake").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change Spark settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, in the caller's job group, and give their results in order."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

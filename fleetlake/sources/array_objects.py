@@ -1,22 +1,51 @@
-"""Older raw-layer objects, each of which holds its records as one JSON array."""
+"""The older form of the raw layer: objects in a folder per day, each holding its records as one JSON array."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlake.functions.geo import is_finite
 from fleetlake.functions.records import parse_record_array
-from fleetlake.functions.times import parse_time
-from fleetlake.operators.frames import derive_once, spread
-from fleetlake.scratch import materialize
+from fleetlake.functions.times import parse_date, parse_time
+from fleetlake.operators.frames import derive, derive_once, spread, summarize
+from fleetlake.operators.timeline import Timeline, row_number
+from fleetlake.scratch import materialize, staged
 from fleetlake.sources.lake import Lake
 
 
 def read_array_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """The objects ``<folder>/<day>/<name>.json``, as ``object_key`` and ``body``."""
-    files = spark.read.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").text(folder)
+    """The objects ``<folder>/<day>/<name>``, as ``object_key`` and ``body``."""
+    files = spark.read.options(wholetext=True, recursiveFileLookup=True).text(folder)
     return files.selectExpr("substring_index(_metadata.file_path, '/', -2) AS object_key", "value AS body")
 
 
+def write_array_objects(raw: DataFrame, folder: str, records_per_object: int = 10_000) -> None:
+    """Write raw-layer rows to a new folder, each day in as few arrays as their size allows.
+
+    Records keep the form in which they were delivered. Only coordinates that JSON cannot express are left out.
+    """
+    data = F.col("data")
+    for field in ("location.lat", "location.lng"):
+        data = data.withField(field, F.expr(f"IF({is_finite(f'data.{field}')}, data.{field}, NULL)"))
+    record = "to_json(struct(event, on_entity AS `on`, at_text AS `at`, data, organization_id)) AS record"
+    with staged(raw.withColumn("data", data).selectExpr("event_date", "at_text", record)) as records:
+        numbered = Timeline.of(records, ["event_date"], ["at_text", "record"]).annotate(place=row_number())
+        objects = summarize(
+            derive(numbered, object_no=f"(place - 1) div {records_per_object}"),
+            ["event_date", "object_no"],
+            body="concat('[', array_join(sort_array(collect_list(struct(place, record))).record, ','), ']')",
+        )
+        writer = objects.select("event_date", "body").write.partitionBy("event_date")
+        writer.option("maxRecordsPerFile", 1).text(folder)
+
+
+def describe_array_objects(objects: DataFrame) -> DataFrame:
+    """How many objects and array elements there are under each day that the keys name."""
+    dated = derive(objects, event_date=parse_date("right(substring_index(object_key, '/', 1), 10)"))
+    return summarize(dated, ["event_date"], objects="count(*)", records="sum(json_array_length(body))")
+
+
 def import_array_objects(objects: DataFrame, lake: Lake) -> DataFrame:
     """One typed row for each array element. An object that is not an array of records is quarantined whole."""
     parsed = materialize(

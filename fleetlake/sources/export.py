@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import schemas
-from fleetlake.functions.times import parse_time
-from fleetlake.operators.frames import derive_once
+from fleetlake.models.events import with_time
+from fleetlake.operators.frames import derive
 from fleetlake.sources.warehouse import FACT, MART, PERIODS, VEHICLES
 from fleetlake.window import ALL_DAYS, DateWindow
 
@@ -44,9 +44,9 @@ class Export:
     def raw_layer(self, window: DateWindow = ALL_DAYS) -> DataFrame:
         """The records as the lake's raw layer would give them: those of the window, with their ``event_date``."""
         # An offset moves a time by less than a day, so the scan can skip by the date that the text begins with.
-        nearby = self.raw_records().where(window.widened(1).may_prefix("at_text"))
-        dated = derive_once(nearby, "event_date", f"date({parse_time('at_text')})")
-        return dated.where(f"event_date IS NOT NULL AND {window.contains()}")
+        nearby = self.raw_records().where(window.widened(1).prefix_condition("at_text"))
+        dated = derive(with_time(nearby), event_date="date(event_at)")
+        return dated.where(f"event_date IS NOT NULL AND {window.condition()}")
 
     def table(self, name: str, condition: str = "true") -> DataFrame:
         """The rows of a warehouse table that meet a SQL condition."""

@@ -25,7 +25,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw = DailyTable(spark, self.layer_path("raw"), RAW_LAYER, "json")
+        self.raw = DailyTable(spark, self.layer_path("raw"), RAW_LAYER, file_format="json")
 
     def layer_path(self, layer: str, *parts: str) -> str:
         if layer not in LAYERS:

@@ -42,9 +42,8 @@ def watch_landing_folder(spark: SparkSession, folder: str, max_files_per_batch:
 def event_files(lines: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     """The lines of the files that a load of ``window`` has to read. Without bounds, undated files count too."""
     named = window.widened(FILE_DATE_SLACK_DAYS)
-    return lines.where(
-        f"{is_json('file_name')} AND {named.may_prefix('file_name')} AND {named.contains(file_date('file_name'))}"
-    )
+    tests = (is_json("file_name"), named.prefix_condition("file_name"), named.condition(file_date("file_name")))
+    return lines.where(" AND ".join(tests))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

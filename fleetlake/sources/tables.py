@@ -1,8 +1,8 @@
 """Partitioned tables in plain files, with the ways in which loads change them.
 
-Partial changes use Spark's dynamic partition overwrite. New files are staged and swapped in only when the whole
-job has succeeded, so a lost executor or a failed job leaves the table as it was, and a table can be rewritten from
-its own rows. A table has one writer at a time.
+Changes use Spark's dynamic partition overwrite. New files are staged and swapped in only when the whole job has
+succeeded, so a lost executor or a failed job leaves the table as it was, and a table can be rewritten from its own
+rows. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,23 +10,35 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import filesystem
 from fleetlake.operators.frames import derive, empty_frame, join_with_nulls
 from fleetlake.schemas import Schema, ddl
+from fleetlake.session import KEY_BUCKETS
 from fleetlake.window import ALL_DAYS, DateWindow
 
 
 class Table:
-    """A folder with one subfolder for each value of the ``partition`` column. Columns are written by name."""
+    """A folder with one subfolder for each value of the ``partition`` column. Columns are written by name.
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition: str, file_format: str = "parquet"):
+    ``keys`` are the columns that identify a row, in a table that takes upserts. They must determine its partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition: str,
+        keys: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition = partition
+        self.keys = list(keys)
         self.file_format = file_format
 
     def exists(self) -> bool:
@@ -36,16 +48,47 @@ class Table:
         """Create the table if it is missing; existing rows stay."""
         filesystem.make_folder(self.spark, self.path)
 
+    def definition(self, name: str) -> str:
+        """The statement that declares the table, with its columns and partitioning, to a SQL catalog."""
+        return (
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.schema)}) USING {self.file_format} "
+            f"PARTITIONED BY ({self.partition}) LOCATION {self.path!r}"
+        )
+
     def read(self) -> DataFrame:
         """All rows. A missing table is an empty one."""
-        return self._scan()
+        return self._scan([self.path] if self.exists() else [])
 
     def truncate(self) -> None:
-        self._empty_folder(self.path)
+        self._overwrite(empty_frame(self.spark, self.schema), self.path, "static")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its only content."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        """Make ``rows`` the only content. The old rows stay readable until the new ones are complete."""
+        self.rewrite_partitions(self._partition_values(), rows)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace each partition that occurs in ``rows``, and leave the files of all others untouched."""
+        self._overwrite(rows, self.path, "dynamic")
+
+    def rewrite_partitions(self, values: Collection, rows: DataFrame) -> None:
+        """Like :meth:`replace_partitions`, but the partitions of ``values`` that get no rows become empty."""
+        old_files = {folder: filesystem.any_file(self.spark, folder) for folder in self._folders(values)}
+        self.replace_partitions(rows)
+        # Every write names its files anew, so a partition that still has an old one was not written.
+        for folder, old_file in old_files.items():
+            if old_file and filesystem.exists(self.spark, old_file):
+                self._overwrite(empty_frame(self.spark, self.schema), folder, "static")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows``, which hold each key once, in place of the stored rows with the same keys.
+
+        Only the partitions of those keys are rewritten. ``rows`` is read several times, so stage costly input.
+        """
+        if self._partition_values():
+            touched = rows.selectExpr(f"collect_set({self.partition})").first()[0]
+            kept = join_with_nulls(self._scan(self._folders(touched)), rows.select(*self.keys), self.keys, "left_anti")
+            rows = kept.unionByName(rows.select(*self.schema))
+        self.replace_partitions(rows)
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows``. Calling again with the same token completes an interrupted call and adds nothing twice.
@@ -55,118 +98,105 @@ class Table:
         """
         arrived = f"{self.path}/_appends/{token}"
         if not filesystem.exists(self.spark, arrived):
-            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(f"{arrived}.draft")
+            self._overwrite(rows, f"{arrived}.draft", "static")
             filesystem.rename(self.spark, f"{arrived}.draft", arrived)
         for partition in filesystem.list_names(self.spark, arrived):
             filesystem.move_files(self.spark, f"{arrived}/{partition}", f"{self.path}/{partition}")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that occurs in ``rows``, and leave the files of all others untouched."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-
-    def rewrite_partitions(self, partitions: Collection, rows: DataFrame) -> None:
-        """Like :meth:`replace_partitions`, but those of ``partitions`` that get no rows become empty."""
-        if not partitions:
-            return
-        written = Observation()
-        seen = F.expr(f"collect_set(CAST({self.partition} AS STRING)) AS partitions")
-        self.replace_partitions(rows.observe(written, seen))
-        for value in {str(value) for value in partitions} - set(written.get["partitions"]):
-            folder = f"{self.path}/{self.partition}={value}"
-            if filesystem.exists(self.spark, folder):
-                self._empty_folder(folder)
-
-    def _scan(self) -> DataFrame:
-        if not self.exists():
+    def _partition_values(self) -> list[str]:
+        return [name.partition("=")[2] for name in filesystem.list_names(self.spark, self.path)]
+
+    def _folder(self, value: object) -> str:
+        return f"{self.path}/{self.partition}={value}"
+
+    def _folders(self, values: Collection) -> list[str]:
+        """The folders of those partition values that exist."""
+        wanted = {str(value) for value in values}
+        return [self._folder(value) for value in self._partition_values() if value in wanted]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """Naming the folders spares Spark the listing of all others, which for years of data outlasts a day's load."""
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.format(self.file_format).schema(ddl(self.schema)).load(self.path).select(*self.schema)
+        reader = self.spark.read.format(self.file_format).schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.load(folders).select(*self.schema)
 
-    def _writer(self, rows: DataFrame):
+    def _overwrite(self, rows: DataFrame, folder: str, partition_mode: str) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one across tasks.
         arranged = rows.select(*self.schema).hint("rebalance", self.partition)
-        return arranged.write.format(self.file_format).partitionBy(self.partition)
-
-    def _empty_folder(self, folder: str) -> None:
-        nothing = empty_frame(self.spark, self.schema).write.format(self.file_format).partitionBy(self.partition)
-        nothing.mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
+        writer = arranged.write.format(self.file_format).partitionBy(self.partition)
+        writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(folder)
 
 
 class DailyTable(Table):
     """A table with one folder for each ``event_date``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet"):
-        super().__init__(spark, path, schema, "event_date", file_format)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = (), file_format: str = "parquet"
+    ):
+        super().__init__(spark, path, schema, "event_date", keys, file_format)
 
     def read(self, window: DateWindow = ALL_DAYS) -> DataFrame:
-        """The rows of a window. Other days are not opened, and missing days give no rows."""
-        return self._scan().where(window.contains())
+        """The rows of a window. Other days are neither listed nor opened, and missing days give no rows."""
+        if window == ALL_DAYS:
+            return super().read()
+        return self._scan([self._folder(day) for day in self.days(window)])
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        return self._scan().where(on_days(days))
-
-    def days(self) -> list[date]:
-        """The days that hold files, found from the folders alone."""
-        folders = filesystem.list_names(self.spark, self.path)
-        filled = (name for name in folders if filesystem.list_names(self.spark, f"{self.path}/{name}"))
-        return [date.fromisoformat(name.partition("=")[2]) for name in filled]
+        return self._scan(self._folders(days))
 
     def last_day(self) -> date | None:
-        """The latest day that holds files; none for a missing or empty table."""
-        for name in reversed(filesystem.list_names(self.spark, self.path)):
-            if filesystem.list_names(self.spark, f"{self.path}/{name}"):
-                return date.fromisoformat(name.partition("=")[2])
-        return None
+        """The latest day that holds files, found from the folders alone; none for a missing or empty table."""
+        filled = (day for day in reversed(self.days()) if filesystem.any_file(self.spark, self._folder(day)))
+        return next(filled, None)
+
+    def days(self, window: DateWindow = ALL_DAYS) -> list[date]:
+        """The days of the window that have a folder, in order."""
+        return [day for day in map(date.fromisoformat, self._partition_values()) if day in window]
 
 
 class KeyedTable(Table):
-    """A table that is changed by key. Rows are filed by a hash of ``bucket_by``, one of the key's columns.
+    """A table that is changed by key. Rows are filed by a hash of ``bucket_by``, an expression over the key.
 
     A change rewrites only the buckets that it touches. Their number does not limit parallelism, since a large
-    bucket is written as many files, but it must stay the same for the life of the table.
+    bucket is written as many files. It is part of the folder names, so a table keeps the number it began with.
     """
 
-    BUCKET = "key_bucket"
+    _BUCKET_PREFIX = "bucket_of_"
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], bucket_by: str, buckets: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        bucket_by: str,
+        buckets: int | None = None,
     ):
-        super().__init__(spark, path, {**schema, self.BUCKET: "int"}, self.BUCKET)
-        self.keys = list(keys)
+        if folders := filesystem.list_names(spark, path):
+            buckets = int(folders[0].partition("=")[0].removeprefix(self._BUCKET_PREFIX))
+        buckets = buckets or KEY_BUCKETS.of(spark)
+        partition = f"{self._BUCKET_PREFIX}{buckets}"
+        super().__init__(spark, path, {**schema, partition: "int"}, partition, keys)
         self._bucket = f"int(pmod(xxhash64({bucket_by}), {buckets}))"
 
     def read(self) -> DataFrame:
-        return self._scan().drop(self.BUCKET)
+        return super().read().drop(self.partition)
 
     def replace(self, rows: DataFrame) -> None:
         super().replace(self._bucketed(rows))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, in place of all stored rows with the same keys. ``rows`` is read several times."""
-        touched = self._buckets_of(rows)
-        if touched:
-            self.replace_partitions(self._merged(touched, rows, rows))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows of ``keys`` and add ``rows``, which may hold any number of rows for each of them."""
-        touched = self._buckets_of(keys)
-        if touched:
-            self.rewrite_partitions(touched, self._merged(touched, keys, rows))
+        super().upsert(self._bucketed(rows))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, **{self.BUCKET: self._bucket})
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return rows.selectExpr(f"collect_set({self._bucket})").first()[0]
-
-    def _merged(self, buckets: list[int], keys: DataFrame, rows: DataFrame) -> DataFrame:
-        stored = self._scan().where(f"{self.BUCKET} IN ({', '.join(map(str, buckets))})")
-        kept = join_with_nulls(stored, keys.select(*self.keys), self.keys, "left_anti")
-        return kept.unionByName(self._bucketed(rows).select(*self.schema))
+        return derive(rows, **{self.partition: self._bucket})
 
 
 def on_days(days: Collection[date], day: str = "event_date") -> str:
     """A SQL condition that holds on the given days."""
-    return f"{day} IN ({', '.join(f'DATE {str(value)!r}' for value in sorted(days))})" if days else "false"
+    literals = ", ".join(f"DATE '{value}'" for value in sorted(days))
+    return f"{day} IN ({literals})" if days else "false"
 
 
 def days_of(rows: DataFrame, day: str = "event_date") -> set[date]:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake import schemas
+from fleetlake import filesystem, schemas
 from fleetlake.functions.geo import register_distance_function
 from fleetlake.sources.tables import DailyTable, KeyedTable, Table
 
@@ -20,17 +20,17 @@ TABLES = (*CORE_TABLES, MART)
 
 
 class Warehouse:
-    """The four tables, each in a folder of its name under ``root``."""
+    """The four tables, each in a folder of its name under ``root``, and their definitions in ``tables.sql``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root = root.rstrip("/")
+        self.root = root = filesystem.absolute(spark, root)
         period, vehicle = "operating_period_id", "vehicle_id"
         self.periods = KeyedTable(spark, f"{root}/{PERIODS}", schemas.OPERATING_PERIODS, [period], period, buckets=1)
         self.fact = DailyTable(spark, f"{root}/{FACT}", schemas.VEHICLES_EVENTS)
         self.vehicles = KeyedTable(spark, f"{root}/{VEHICLES}", schemas.VEHICLES, [vehicle], vehicle)
-        # A daily run meets few periods, so filing the mart by period leaves most of its buckets alone.
-        self.mart = KeyedTable(spark, f"{root}/{MART}", schemas.VEHICLES_OP_STATS, [vehicle, period], period, buckets=16)
+        # A daily run meets few periods, so filing the mart by period leaves its other buckets alone.
+        self.mart = KeyedTable(spark, f"{root}/{MART}", schemas.VEHICLES_OP_STATS, [vehicle, period], period)
         self.tables: dict[str, Table] = dict(zip(TABLES, (self.periods, self.fact, self.vehicles, self.mart)))
 
     def set_up(self, drop_tables: bool = False) -> None:
@@ -39,6 +39,16 @@ class Warehouse:
             if drop_tables:
                 table.truncate()
             table.create()
+        statements = "".join(f"{table.definition(name)};\n" for name, table in self.tables.items())
+        filesystem.write_text(self.spark, f"{self.root}/tables.sql", statements)
+
+    def publish(self, database: str) -> None:
+        """Declare the tables, with the partitions that they have now, as external tables of a catalog database."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, table in self.tables.items():
+            table.create()
+            self.spark.sql(table.definition(f"{database}.{name}"))
+            self.spark.sql(f"REPAIR TABLE {database}.{name} SYNC PARTITIONS")
 
     def table(self, name: str, condition: str = "true") -> DataFrame:
         """The rows of a table that meet a SQL condition."""

@@ -6,7 +6,7 @@ Each appends a reduced form of its batch to a table of days, and recomputes from
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,8 +17,9 @@ from fleetlake.models.events import IS_REGISTER, IS_UPDATE, updates
 from fleetlake.operators.frames import derive, summarize
 from fleetlake.operators.timeline import Timeline, running_max
 from fleetlake.scratch import staged
-from fleetlake.sources.tables import DailyTable, KeyedTable, days_of, on_days
+from fleetlake.sources.tables import DailyTable, days_of, on_days
 from fleetlake.streaming.batches import for_each_batch
+from fleetlake.window import shifted
 
 SLIDE_MINUTES = 15
 WINDOW_MINUTES = 60
@@ -38,73 +39,85 @@ _WINDOWS = {
     "updates": "bigint",
     "vehicles": "bigint",
     "without_position": "bigint",
+    "event_date": "date",
 }
 _MOMENTS = {"vehicle_id": "string", "event_at": "timestamp_ntz", "is_register": "boolean", "event_date": "date"}
-_DELAYS = {"vehicle_id": "string", "registered_at": "timestamp_ntz", "first_fix_at": "timestamp_ntz", "delay_seconds": "double"}
+_DELAYS = {
+    "vehicle_id": "string",
+    "registered_at": "timestamp_ntz",
+    "first_fix_at": "timestamp_ntz",
+    "delay_seconds": "double",
+    "event_date": "date",
+}
 
 
 def _with_next_days(days: Collection[date]) -> set[date]:
-    return {*days, *(day + timedelta(days=1) for day in days if day < date.max)}
+    return {*days, *(shifted(day, 1) for day in days)}
 
 
-def window_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _WINDOWS, ["organization_id", "window_start"], "date(window_start)")
+def window_table(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, path, _WINDOWS, keys=["organization_id", "window_start"])
 
 
-def count_in_windows(events: DataFrame, windows: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def count_in_windows(events: DataFrame, windows: DailyTable, checkpoint: str) -> DataStreamWriter:
     """Keep each organization's updates and exact vehicle count for the hour that begins at every quarter hour."""
     panes = DailyTable(windows.spark, f"{checkpoint}/panes", _PANES)
-    slide = SLIDE_MINUTES * MICROS_PER_MINUTE
-    starts = ", ".join(f"pane_start - INTERVAL {minutes} MINUTES" for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES))
-    window_start = f"explode(array({starts})) AS window_start"
-
-    def into_panes(batch: DataFrame) -> DataFrame:
-        timed = derive(batch, pane_start=from_micros(f"{time_bucket('event_at', slide)} * {slide}L"), event_date="date(event_at)")
-        return summarize(
-            timed,
-            ["organization_id", "vehicle_id", "pane_start", "event_date"],
-            updates="count(*)",
-            without_position="count_if(latitude IS NULL OR longitude IS NULL)",
-        )
+    starts = (f"pane_start - INTERVAL {minutes} MINUTES" for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES))
+    window_start = f"explode(array({', '.join(starts)})) AS window_start"
 
     def recount(batch: DataFrame, token: str) -> None:
         panes.append_once(batch, token)
-        touched = batch.selectExpr(window_start).distinct()
+        touched = batch.selectExpr(window_start)
         nearby = panes.read_days(_with_next_days(days_of(touched, "date(window_start)")))
         counts = summarize(
-            nearby.selectExpr("*", window_start).join(touched, "window_start", "left_semi"),
+            nearby.selectExpr("*", window_start).join(touched.distinct(), "window_start", "left_semi"),
             ["organization_id", "window_start"],
             updates="sum(updates)",
             vehicles="count(DISTINCT vehicle_id)",
             without_position="sum(without_position)",
+            event_date="date(window_start)",
         )
         with staged(counts) as rows:
             windows.upsert(rows)
 
-    return for_each_batch(updates(events), checkpoint, recount, reduce=into_panes)
+    return for_each_batch(updates(events), checkpoint, recount, reduce=_into_panes)
 
 
-def delay_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _DELAYS, ["vehicle_id", "registered_at"], "date(registered_at)")
+def _into_panes(events: DataFrame) -> DataFrame:
+    """Updates counted per vehicle and quarter hour, of which every window is made up."""
+    slide = SLIDE_MINUTES * MICROS_PER_MINUTE
+    pane_start = from_micros(f"{time_bucket('event_at', slide)} * {slide}L")
+    return summarize(
+        derive(events, pane_start=pane_start, event_date="date(event_at)"),
+        ["organization_id", "vehicle_id", "pane_start", "event_date"],
+        updates="count(*)",
+        without_position="count_if(latitude IS NULL OR longitude IS NULL)",
+    )
+
+
+def delay_table(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, path, _DELAYS, keys=["vehicle_id", "registered_at"])
 
 
-def match_first_fixes(events: DataFrame, delays: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def match_first_fixes(events: DataFrame, delays: DailyTable, checkpoint: str) -> DataStreamWriter:
     """Keep each register with the vehicle's first fix in the five minutes from it, or nulls while there is none."""
     moments = DailyTable(delays.spark, f"{checkpoint}/moments", _MOMENTS)
-
-    def into_moments(batch: DataFrame) -> DataFrame:
-        return batch.selectExpr("vehicle_id", "event_at", f"{IS_REGISTER} AS is_register", "date(event_at) AS event_date").distinct()
+    earliest_served = f"date(event_at - INTERVAL {FIRST_FIX_WITHIN_SECONDS} SECONDS)"
 
     def match(batch: DataFrame, token: str) -> None:
         moments.append_once(batch, token)
-        reached = f"explode(array(event_date, date(event_at - INTERVAL {FIRST_FIX_WITHIN_SECONDS} SECONDS))) AS event_date"
-        days = days_of(batch.selectExpr(reached))
-        nearby = moments.read_days(_with_next_days(days)).join(batch.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
-        with staged(_first_fixes(nearby).where(on_days(days, "date(registered_at)"))) as rows:
+        days = days_of(batch.selectExpr(f"explode(array(event_date, {earliest_served})) AS event_date"))
+        vehicles = batch.select("vehicle_id").distinct()
+        nearby = moments.read_days(_with_next_days(days)).join(vehicles, "vehicle_id", "left_semi")
+        with staged(_first_fixes(nearby).where(on_days(days))) as rows:
             delays.upsert(rows)
 
     relevant = events.where(f"{IS_REGISTER} OR ({IS_UPDATE} AND {on_globe()})")
-    return for_each_batch(relevant, checkpoint, match, reduce=into_moments)
+    return for_each_batch(relevant, checkpoint, match, reduce=_into_moments)
+
+
+def _into_moments(events: DataFrame) -> DataFrame:
+    return derive(events, is_register=IS_REGISTER, event_date="date(event_at)").select(*_MOMENTS).distinct()
 
 
 def _first_fixes(moments: DataFrame) -> DataFrame:
@@ -116,6 +129,6 @@ def _first_fixes(moments: DataFrame) -> DataFrame:
     fix_at = from_micros("-fix_age")
     in_time = f"{seconds_between('event_at', fix_at)} <= {FIRST_FIX_WITHIN_SECONDS}"
     registers = matched.where("is_register").selectExpr(
-        "vehicle_id", "event_at AS registered_at", f"IF({in_time}, {fix_at}, NULL) AS first_fix_at"
+        "vehicle_id", "event_at AS registered_at", f"IF({in_time}, {fix_at}, NULL) AS first_fix_at", "event_date"
     )
     return derive(registers.distinct(), delay_seconds=seconds_between("registered_at", "first_fix_at"))

@@ -3,7 +3,7 @@
 A job takes a streaming DataFrame, its tables and a checkpoint folder, and returns a ``DataStreamWriter``; the caller
 picks the trigger and starts it. Records come up to days late and must still count, so no job sets a watermark.
 State that grows with the fleet lives in Spark's state store. State that grows with time lives in tables, of which a
-batch reads only the days or vehicles that it touches. Every batch can be replayed without doubling anything.
+batch rewrites only the days that it touches. Every batch can be replayed without doubling anything.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from fleetlake.sources.tables import KeyedTable
 def for_each_batch(
     stream: DataFrame,
     checkpoint: str,
-    apply: Callable[[DataFrame, str], None],
+    apply: Callable[[DataFrame, str], object],
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
 ) -> DataStreamWriter:

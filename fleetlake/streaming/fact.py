@@ -2,53 +2,91 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.models.events import IS_PERIOD, IS_USABLE, IS_VEHICLE, period_records, vehicle_events
+from fleetlake.models.events import IS_PERIOD, IS_USABLE, IS_VEHICLE, MODEL_COLUMNS, period_records, vehicle_events
 from fleetlake.models.fact import build_fact
-from fleetlake.models.periods import PERIOD_ID, build_periods, period_calendar
+from fleetlake.models.lifecycle import IS_CONSISTENT, LIFECYCLE_TIMES
+from fleetlake.models.periods import PERIOD_ID, build_periods
+from fleetlake.operators.frames import derive, summarize
 from fleetlake.plans.request import stamp, utc_now
 from fleetlake.schemas import AUDIT_COLUMN, EVENT_LOG
 from fleetlake.scratch import staged
-from fleetlake.sources.tables import DailyTable, days_of
+from fleetlake.sources.tables import DailyTable, KeyedTable
 from fleetlake.sources.warehouse import Warehouse
 from fleetlake.streaming.batches import for_each_batch
 from fleetlake.window import DateWindow
 
+_LIFECYCLES = {"vehicle_id": "string", **dict.fromkeys(LIFECYCLE_TIMES, "timestamp_ntz")}
+
 
 def refresh_fact_continuously(cleaned: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
     """After each batch of cleaned records, rebuild the fact rows of the vehicles that it affects.
 
-    Those are the vehicles with a new event, and those with an event in a period whose bounds changed. Their events
-    come from a log, because the fact itself lacks every vehicle whose lifecycle is open at the moment.
+    Those are the vehicles with a new event, and those that were out while a period's bounds changed. One whose
+    lifecycle is open both before and after the batch has no rows either way, and costs nothing.
     """
-    log = DailyTable(warehouse.spark, f"{checkpoint}/events", EVENT_LOG)
-
-    def refresh(batch: DataFrame, token: str) -> None:
-        now = utc_now()
-        arrived = vehicle_events(batch, "event_date")
-        log.append_once(arrived, token)
-        known = warehouse.periods.read().drop(AUDIT_COLUMN)
-        with staged(build_periods(known.unionByName(period_records(batch)))) as periods:
-            affected = arrived.select("vehicle_id").union(_vehicles_in_changed_periods(log, known, periods)).distinct()
-            with staged(affected) as vehicles, staged(log.read().join(vehicles, "vehicle_id", "left_semi")) as history:
-                days = days_of(history)
-                others = warehouse.fact.read_days(days).join(vehicles, "vehicle_id", "left_anti")
-                warehouse.fact.rewrite_partitions(days, others.unionByName(stamp(build_fact(history, periods), now)))
-            # The periods are stored last, so a replay of an interrupted batch still finds what changed.
-            announced = periods.join(period_records(batch).select(PERIOD_ID).distinct(), PERIOD_ID, "left_semi")
-            warehouse.periods.upsert(stamp(announced, now))
-
-    return for_each_batch(cleaned.where(f"{IS_USABLE} AND ({IS_VEHICLE} OR {IS_PERIOD})"), checkpoint, refresh)
-
-
-def _vehicles_in_changed_periods(log: DailyTable, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The vehicles with an event inside the old or the new bounds of a period that was created or revised."""
+    refresher = _Refresher(
+        warehouse,
+        log=DailyTable(warehouse.spark, f"{checkpoint}/events", EVENT_LOG),
+        lifecycles=KeyedTable(warehouse.spark, f"{checkpoint}/lifecycles", _LIFECYCLES, ["vehicle_id"], "vehicle_id"),
+    )
+    usable = cleaned.where(f"{IS_USABLE} AND ({IS_VEHICLE} OR {IS_PERIOD})").select(*MODEL_COLUMNS, "event_date")
+    return for_each_batch(usable, checkpoint, refresher.apply)
+
+
+@dataclass(frozen=True)
+class _Refresher:
+    warehouse: Warehouse
+    log: DailyTable  # all vehicle events, since the fact lacks those of vehicles whose lifecycle is open
+    lifecycles: KeyedTable  # the times by which each vehicle's lifecycle is judged
+
+    def apply(self, batch: DataFrame, token: str) -> None:
+        arrived, announced = vehicle_events(batch, "event_date"), period_records(batch)
+        self.log.append_once(arrived, token)
+        known = self.warehouse.periods.read().drop(AUDIT_COLUMN)
+        with (
+            staged(build_periods(known.unionByName(announced))) as periods,
+            staged(self._lifecycles_after(arrived)) as vehicles,
+        ):
+            is_affected = f"has_news OR {_was_out_during_change(known, periods)}"
+            self._rebuild(vehicles.where(f"({is_affected}) AND (was_consistent OR {IS_CONSISTENT})"), periods)
+            # Both are stored last, so the replay of an interrupted batch still finds what changed.
+            self.warehouse.periods.upsert(stamp(periods.join(announced, PERIOD_ID, "left_semi"), utc_now()))
+            self.lifecycles.upsert(vehicles.where("has_news"))
+
+    def _lifecycles_after(self, arrived: DataFrame) -> DataFrame:
+        """Every vehicle's lifecycle with the batch in it, whether it ``has_news``, and if it ``was_consistent``."""
+        stored = derive(self.lifecycles.read(), was_consistent=IS_CONSISTENT, has_news="false")
+        times = {name: value for name, (_, value) in LIFECYCLE_TIMES.items()}
+        fresh = derive(arrived, **times, was_consistent="false", has_news="true").select(*stored.columns)
+        return summarize(
+            stored.unionByName(fresh),
+            ["vehicle_id"],
+            **{name: f"{function}({name})" for name, (function, _) in LIFECYCLE_TIMES.items()},
+            was_consistent="bool_or(was_consistent)",
+            has_news="bool_or(has_news)",
+        )
+
+    def _rebuild(self, vehicles: DataFrame, periods: DataFrame) -> None:
+        """Replace the fact rows of ``vehicles``, reading and writing only the days over which their events reach."""
+        window = DateWindow(*vehicles.selectExpr("date(min(first_at))", "date(max(last_at))").first())
+        if window.start is None:
+            return
+        fact = self.warehouse.fact
+        others = fact.read(window).join(vehicles, "vehicle_id", "left_anti")
+        with staged(self.log.read(window).join(vehicles.where(IS_CONSISTENT), "vehicle_id", "left_semi")) as events:
+            rebuilt = stamp(build_fact(events, periods), utc_now())
+            fact.rewrite_partitions(fact.days(window), others.unionByName(rebuilt))
+
+
+def _was_out_during_change(before: DataFrame, after: DataFrame) -> str:
+    """A SQL condition on a lifecycle: it overlaps the time that created or revised periods cover, or used to."""
     bounds = [PERIOD_ID, "started_at", "ended_at"]
     versions = before.select(*bounds).union(after.select(*bounds))
     changed = versions.groupBy(*bounds).count().where("count = 1 AND started_at <= ended_at")
-    first_day, last_day = changed.selectExpr("date(min(started_at))", "date(max(ended_at))").first()
-    if first_day is None:
-        return log.read_days([]).select("vehicle_id")
-    return period_calendar(changed).join_points(log.read(DateWindow(first_day, last_day)), "event_at").select("vehicle_id")
+    since, until = changed.selectExpr("string(min(started_at))", "string(max(ended_at))").first()
+    return f"(first_at <= TIMESTAMP_NTZ '{until}' AND last_at >= TIMESTAMP_NTZ '{since}')" if since else "false"

@@ -16,22 +16,28 @@ Job = Callable[[DataFrame, str], DataStreamWriter]
 
 
 def replay(rows: DataFrame, file_column: str, job: Job, deliveries: int = 3) -> None:
-    """Deliver all ``rows`` in the order of their files' dates, whole files at a time, undated ones last.
+    """Deliver all ``rows``, unchanged, in the order of their files' dates, whole files at a time.
 
     ``job`` takes the stream and a checkpoint folder. It is started for each delivery and stops when it has caught
     up, so every delivery but the first is a restart from the checkpoint.
     """
     spark = rows.sparkSession
     root = new_folder(spark)
-    day = f"unix_date({file_date(file_column)})"
-    shares = ", ".join(f"{number / deliveries!r}D" for number in range(1, deliveries + 1))
-    last_days = rows.select(file_column).distinct().selectExpr(f"approx_percentile({day}, array({shares}))").first()[0] or []
-    passed = " + ".join(["0", *(f"int({day} > {last_day})" for last_day in last_days[:-1])])
-    derive(rows, delivery=f"coalesce({passed}, {deliveries - 1})").write.partitionBy("delivery").parquet(f"{root}/outbox")
+    numbered = derive(rows, delivery=_delivery_number(rows, file_column, deliveries))
+    numbered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(f"{root}/outbox")
 
     filesystem.make_folder(spark, f"{root}/inbox")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{root}/inbox")
     writer = job(stream, f"{root}/checkpoint").trigger(availableNow=True)
-    for delivery in sorted(filesystem.list_names(spark, f"{root}/outbox"), key=lambda name: int(name.partition("=")[2])):
-        filesystem.rename(spark, f"{root}/outbox/{delivery}", f"{root}/inbox/{delivery}")
-        writer.start().awaitTermination()
+    for delivery in (f"delivery={number}" for number in range(deliveries)):
+        if filesystem.exists(spark, f"{root}/outbox/{delivery}"):
+            filesystem.rename(spark, f"{root}/outbox/{delivery}", f"{root}/inbox/{delivery}")
+            writer.start().awaitTermination()
+
+
+def _delivery_number(rows: DataFrame, file_column: str, deliveries: int) -> str:
+    """A SQL expression that shares the files out about evenly. Names begin with their date, so they sort by it."""
+    shares = ", ".join(f"{number / deliveries!r}D" for number in range(deliveries))
+    quantiles = f"approx_percentile({file_date(file_column)}, array({shares}))"
+    first_days = rows.select(file_column).distinct().selectExpr(quantiles).first()[0] or []
+    return " + ".join(["0", *(f"IF({file_column} >= '{day}', 1, 0)" for day in first_days[1:])])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,11 +11,13 @@ from fleetlake.analytics.tracks import SILENCE_SECONDS
 from fleetlake.functions.times import MICROS_PER_SECOND, time_bucket
 from fleetlake.models.lifecycle import DEREGISTER_TIME, REGISTER_TIME, is_signed_on
 from fleetlake.operators.frames import derive, summarize
-from fleetlake.scratch import staged
-from fleetlake.sources.tables import KeyedTable
+from fleetlake.sources.tables import DailyTable, days_of
 from fleetlake.streaming.batches import for_each_batch
+from fleetlake.window import DateWindow
 
 SESSION_GAP_SECONDS = 600
+# Alerts are filed under the day on which they were cleared, and under this one while they are live.
+NOT_CLEARED = date.max
 
 _SPELLS = {
     "vehicle_id": "string",
@@ -23,9 +27,17 @@ _SPELLS = {
     "last_register_at": "timestamp_ntz",
     "last_deregister_at": "timestamp_ntz",
     "last_batch": "string",
+    "event_date": "date",
+}
+_ALERTS = {
+    "vehicle_id": "string",
+    "silent_since": "timestamp_ntz",
+    "raised_at": "timestamp_ntz",
+    "cleared_at": "timestamp_ntz",
+    "event_date": "date",
 }
-_ALERTS = {"vehicle_id": "string", "silent_since": "timestamp_ntz", "raised_at": "timestamp_ntz", "cleared_at": "timestamp_ntz"}
 
+_VEHICLE_DAY = ["vehicle_id", "event_date"]
 _MERGE = {
     "started_at": "min(started_at)",
     "ended_at": "max(ended_at)",
@@ -33,15 +45,21 @@ _MERGE = {
     "last_register_at": "max(last_register_at)",
     "last_deregister_at": "max(last_deregister_at)",
 }
-# A vehicle has at most a few spells for each gap's length of time, however much it sends, so this window is bounded.
-_IN_ORDER = "PARTITION BY vehicle_id ORDER BY started_at, ended_at"
+
+
+def _in_order(keys: list[str]) -> str:
+    """A vehicle has at most a few spells per gap's length of time, however much it sends, so this window is bounded."""
+    return f"PARTITION BY {', '.join(keys)} ORDER BY started_at, ended_at"
 
 
 class Spells:
-    """A table of the stretches in which a vehicle was never silent for more than ``gap_seconds``."""
+    """A table of the stretches in which a vehicle was never silent for more than ``gap_seconds``.
+
+    They are stored cut at midnight, so that a batch rewrites only the days of its own events.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS):
-        self.table = KeyedTable(spark, path, _SPELLS, ["vehicle_id"], "vehicle_id")
+        self.table = DailyTable(spark, path, _SPELLS)
         self.gap_seconds = gap_seconds
         self.gap = f"INTERVAL {gap_seconds} SECONDS"
 
@@ -49,6 +67,7 @@ class Spells:
         """Events combined in slots as long as the gap, within which no spell can end."""
         single = events.selectExpr(
             "vehicle_id",
+            "date(event_at) AS event_date",
             f"{time_bucket('event_at', self.gap_seconds * MICROS_PER_SECOND)} AS slot",
             "event_at AS started_at",
             "event_at AS ended_at",
@@ -56,42 +75,44 @@ class Spells:
             f"{REGISTER_TIME} AS last_register_at",
             f"{DEREGISTER_TIME} AS last_deregister_at",
         )
-        return summarize(single, ["vehicle_id", "slot"], **_MERGE).drop("slot")
+        return summarize(single, [*_VEHICLE_DAY, "slot"], **_MERGE).drop("slot")
 
-    def absorb(self, pieces: DataFrame, token: str) -> None:
-        """Merge pieces into their vehicles' spells. A late piece may join two spells into one.
+    def absorb(self, pieces: DataFrame, token: str) -> set[date]:
+        """Merge pieces into the spells of their days, and give those days. A late piece may join two spells into one.
 
-        A vehicle's rows are written together and carry the token, so a replay passes over those that have it.
+        A day's rows are written together and carry the token, so a replay passes over the days that have it.
         """
-        stored = self.table.read().join(pieces.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
-        both = stored.unionByName(pieces, allowMissingColumns=True)
-        reach = f"max(ended_at) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {self.gap}"
-        marked = derive(
-            both,
-            begins=f"coalesce(started_at > {reach}, true)",
-            is_done=f"bool_or(last_batch <=> '{token}') OVER (PARTITION BY vehicle_id)",
-        )
-        numbered = derive(marked.where("NOT is_done"), spell=f"count_if(begins) OVER ({_IN_ORDER})")
-        with staged(summarize(numbered, ["vehicle_id", "spell"], **_MERGE, last_batch=f"'{token}'")) as merged:
-            self.table.upsert(merged)
+        days = days_of(pieces)
+        both = self.table.read_days(days).unionByName(pieces, allowMissingColumns=True)
+        is_done = f"bool_or(last_batch <=> '{token}') OVER (PARTITION BY {', '.join(_VEHICLE_DAY)})"
+        merged = self._merged(derive(both, is_done=is_done).where("NOT is_done"), _VEHICLE_DAY)
+        self.table.replace_partitions(derive(merged, last_batch=f"'{token}'"))
+        return days
 
     def sessions(self) -> DataFrame:
-        return self.table.read().selectExpr(
+        """The spells, joined across midnight."""
+        return self._merged(self.table.read(), ["vehicle_id"]).selectExpr(
             "vehicle_id", "started_at", "ended_at", "event_count", "last_register_at IS NOT NULL AS has_register"
         )
 
+    def _merged(self, spells: DataFrame, keys: list[str]) -> DataFrame:
+        reach = f"max(ended_at) OVER ({_in_order(keys)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {self.gap}"
+        marked = derive(spells, begins=f"coalesce(started_at > {reach}, true)")
+        numbered = derive(marked, spell=f"count_if(begins) OVER ({_in_order(keys)})")
+        return summarize(numbered, [*keys, "spell"], **_MERGE)
+
 
 def track_sessions(events: DataFrame, spells: Spells, checkpoint: str) -> DataStreamWriter:
     """Keep each vehicle's sessions of activity, its last and still growing one included."""
     return for_each_batch(events, checkpoint, spells.absorb, reduce=spells.pieces)
 
 
-def alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _ALERTS, ["vehicle_id"], "vehicle_id")
+def alert_table(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, path, _ALERTS)
 
 
 def raise_silence_alerts(
-    events: DataFrame, alerts: KeyedTable, checkpoint: str, silence_seconds: int = SILENCE_SECONDS
+    events: DataFrame, alerts: DailyTable, checkpoint: str, silence_seconds: int = SILENCE_SECONDS
 ) -> DataStreamWriter:
     """Keep an alert for every silence of a registered vehicle. ``cleared_at`` is null while the alert is live.
 
@@ -99,25 +120,28 @@ def raise_silence_alerts(
     ``raised_at``, and cleared by the vehicle's next event. Late events that fill the silence withdraw it.
     """
     spells = Spells(alerts.spark, f"{checkpoint}/spells", silence_seconds)
+    along_vehicle = _in_order(["vehicle_id"])
 
     def review(pieces: DataFrame, token: str) -> None:
-        spells.absorb(pieces, token)
-        known, is_new = spells.table.read(), f"last_batch = '{token}'"
-        now, before = known.selectExpr("max(ended_at)", f"max(IF({is_new}, NULL, ended_at))").first()
-        if now is None:
+        days = spells.absorb(pieces, token)
+        if not days:
             return
-        # Besides the vehicles that were heard from, only those whose time may have run out since can change.
-        may_be_overdue = f"ended_at + {spells.gap} >= TIMESTAMP_NTZ '{before or now}'"
-        due = known.where(f"{is_new} OR {may_be_overdue}").select("vehicle_id").distinct()
-        silences = known.join(due, "vehicle_id", "left_semi").selectExpr(
+        # Alerts that were cleared before the batch's first day cannot change; one row per vehicle sums up that time.
+        window = DateWindow(start=min(days))
+        recent = spells.table.read(window)
+        earlier = summarize(spells.table.read().where(f"NOT {window.condition()}"), ["vehicle_id"], **_MERGE)
+        silences = earlier.unionByName(recent.select(*earlier.columns)).selectExpr(
             "vehicle_id",
             "ended_at AS silent_since",
             f"ended_at + {spells.gap} AS raised_at",
-            f"lead(started_at) OVER ({_IN_ORDER}) AS cleared_at",
-            f"max(last_register_at) OVER ({_IN_ORDER}) AS signed_on_at",
-            f"max(last_deregister_at) OVER ({_IN_ORDER}) AS signed_off_at",
+            f"lead(started_at) OVER ({along_vehicle}) AS cleared_at",
+            f"max(last_register_at) OVER ({along_vehicle}) AS signed_on_at",
+            f"max(last_deregister_at) OVER ({along_vehicle}) AS signed_off_at",
         )
-        raised = silences.where(f"{is_signed_on('signed_on_at', 'signed_off_at')} AND raised_at < TIMESTAMP_NTZ '{now}'")
-        alerts.replace_keys(due, raised)
+        clock = recent.selectExpr("string(max(ended_at))").first()[0]
+        is_due = f"raised_at < coalesce(cleared_at, TIMESTAMP_NTZ '{clock}')"
+        raised = silences.where(f"{is_signed_on('signed_on_at', 'signed_off_at')} AND {is_due}")
+        filed = derive(raised, event_date=f"coalesce(date(cleared_at), DATE '{NOT_CLEARED}')")
+        alerts.rewrite_partitions(alerts.days(window), filed)
 
     return for_each_batch(events, checkpoint, review, reduce=spells.pieces)

@@ -14,9 +14,9 @@ from fleetlake.models.lifecycle import IS_CONSISTENT, LIFECYCLE_AGGREGATES, REGI
 from fleetlake.models.period_stats import period_stats_of_updates
 from fleetlake.models.periods import assign_period
 from fleetlake.operators.frames import derive, summarize
-from fleetlake.schemas import AUDIT_COLUMN
+from fleetlake.plans.request import stamp, utc_now
 from fleetlake.sources.tables import KeyedTable
-from fleetlake.streaming.batches import upsert_changes
+from fleetlake.streaming.batches import for_each_batch, upsert_changes
 
 _LATEST_POSITIONS = {
     "vehicle_id": "string",
@@ -42,7 +42,7 @@ def position_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_latest_positions(events: DataFrame, positions: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Keep every vehicle's latest fix. An older one that arrives later never replaces it."""
     newest = summarize(fixes(events), ["vehicle_id"], fix=latest("latitude", "longitude", "organization_id"))
-    rows = newest.selectExpr("vehicle_id", "fix.event_at AS position_at", "fix.latitude", "fix.longitude", "fix.organization_id")
+    rows = newest.select("vehicle_id", "fix.*").withColumnRenamed("event_at", "position_at")
     return upsert_changes(rows, positions, checkpoint)
 
 
@@ -51,7 +51,7 @@ def status_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_lifecycles(events: DataFrame, statuses: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep whether each vehicle is ``active``, ``signed_off`` or ``unknown``, and whether a fact load would take it."""
+    """Keep whether each vehicle is ``active``, ``signed_off`` or ``unknown``, and if a fact load would take it."""
     lifecycles = summarize(
         events, ["vehicle_id"], **LIFECYCLE_AGGREGATES, last_register_at=f"max({REGISTER_TIME})", event_count="count(*)"
     )
@@ -70,4 +70,4 @@ def track_lifecycles(events: DataFrame, statuses: KeyedTable, checkpoint: str) -
 def track_period_stats(events: DataFrame, periods: DataFrame, mart: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Keep the mart current while vehicles are still driving, so without a lifecycle check. ``periods`` is static."""
     stats = period_stats_of_updates(assign_period(updates(events), periods))
-    return upsert_changes(derive(stats, **{AUDIT_COLUMN: "convert_timezone('UTC', localtimestamp())"}), mart, checkpoint)
+    return for_each_batch(stats, checkpoint, lambda rows, _: mart.upsert(stamp(rows, utc_now())), output_mode="update")

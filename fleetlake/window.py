@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 
-def _shifted(day: date, days: int) -> date:
+def shifted(day: date, days: int) -> date:
+    """The day that many days later, stopping at the ends of the calendar."""
     return date.fromordinal(min(max(day.toordinal() + days, date.min.toordinal()), date.max.toordinal()))
 
 
@@ -21,7 +22,10 @@ class DateWindow:
     def catching_up(cls, last_loaded: date | None, run_date: date) -> DateWindow:
         """The days after ``last_loaded`` that were complete on ``run_date``; just the last if nothing is loaded."""
         yesterday = run_date - timedelta(days=1)
-        return cls(yesterday if last_loaded is None else last_loaded + timedelta(days=1), yesterday)
+        return cls(yesterday if last_loaded is None else shifted(last_loaded, 1), yesterday)
+
+    def __contains__(self, day: date) -> bool:
+        return (self.start or date.min) <= day <= (self.end or date.max)
 
     @property
     def is_empty(self) -> bool:
@@ -35,16 +39,17 @@ class DateWindow:
     def widened(self, days: int) -> DateWindow:
         if self.is_empty:
             return self
-        return DateWindow(self.start and _shifted(self.start, -days), self.end and _shifted(self.end, days))
+        return DateWindow(self.start and shifted(self.start, -days), self.end and shifted(self.end, days))
 
-    def contains(self, day: str = "event_date") -> str:
+    def condition(self, day: str = "event_date") -> str:
         """A SQL condition on a date. Its bounds are literals, so it prunes partitions and reaches the scan."""
         bounds = ((">=", self.start), ("<=", self.end))
         return " AND ".join(f"{day} {test} DATE '{bound}'" for test, bound in bounds if bound) or "true"
 
-    def may_prefix(self, text: str) -> str:
+    def prefix_condition(self, text: str) -> str:
         """A SQL condition, simple enough to reach the scan, that holds for any text that begins with a window day."""
-        bounds = ((">=", self.start), ("<", self.end and f"{self.end}"[:-1] + chr(ord(f"{self.end}"[-1]) + 1)))
+        day_after = None if self.end in (None, date.max) else shifted(self.end, 1)
+        bounds = ((">=", self.start), ("<", day_after))
         return " AND ".join(f"{text} {test} '{bound}'" for test, bound in bounds if bound) or "true"
 
 

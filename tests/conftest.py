@@ -7,17 +7,19 @@ import os
 import pytest
 
 from fleetlake.scratch import CHECKPOINT_DIR
-from fleetlake.session import MIN_SLICE_ROWS, build_session
-from tests.support import configured
+from fleetlake.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, build_session, configured
+from tests.odd_rows import write_odd_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            # The inputs are too small to pay back the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -39,8 +41,23 @@ def export(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_export(spark, tmp_path_factory) -> str:
+    """A small export that is dense with ties, copies, nulls and values at the edge of their range."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_export(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def small_slices(spark):
     """Cut even tiny keys into slices, as happens to hot keys at full scale."""
     with configured(spark, {MIN_SLICE_ROWS.key: 3}):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Treat every join side as too large to broadcast."""
+    with configured(spark, {MAX_BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

@@ -22,6 +22,8 @@ EQUIVALENT_SQL = {
     ingestion.ingest_reload: ingestion_sql.RELOADED_RAW_LAYER,
     ingestion.ingest_incremental: ingestion_sql.NEWLY_LANDED_DAYS,
     ingestion.raw_array_import: ingestion_sql.ARRAY_ELEMENTS,
+    ingestion.raw_array_export: ingestion_sql.ARRAY_OBJECTS_PER_DAY,
+    ingestion.reload_advice: ingestion_sql.UNLANDED_DAYS,
     ingestion.feed_rejects: ingestion_sql.REJECTED_LINES,
     ingestion.feed_file_inventory: ingestion_sql.FILE_INVENTORY,
     ingestion.feed_schema_drift: ingestion_sql.FIELD_CENSUS,
@@ -31,6 +33,7 @@ EQUIVALENT_SQL = {
     models.periods_upsert: models_sql.MERGED_PERIODS,
     models.period_history: models_sql.PERIOD_VERSIONS,
     models.vehicle_events_full_refresh: models_sql.REBUILT_FACT,
+    models.vehicle_events_lenient: models_sql.LENIENT_FACT,
     models.vehicle_events_reload: models_sql.RELOADED_FACT,
     models.vehicles_full_refresh: models_sql.REBUILT_VEHICLES,
     models.vehicles_upsert: models_sql.MERGED_VEHICLES,
@@ -55,6 +58,7 @@ EQUIVALENT_SQL = {
     audits.raw_day_coverage: audits_sql.DAY_COVERAGE,
     audits.raw_fact_reconciliation: audits_sql.RAW_AGAINST_FACT,
     audits.warehouse_integrity: audits_sql.INTEGRITY_VIOLATIONS,
+    audits.mart_drift: audits_sql.DRIFTED_MART_ROWS,
     reports.period_overlaps: reports_sql.OVERLAPPING_PERIODS,
     reports.vehicle_period_bridge: reports_sql.VEHICLES_IN_PERIODS,
     reports.period_by_registration: reports_sql.PERIOD_OF_LAST_REGISTER,

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -39,22 +40,6 @@ _DUCKDB_TYPES = {
 }
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change Spark settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def at(seconds: float) -> datetime:
     """The time that many seconds after the beginning of the tests' day."""
     return datetime.combine(DAY, time()) + timedelta(seconds=seconds)
@@ -85,6 +70,25 @@ def fact_frame(spark: SparkSession, fixes: Iterable[tuple]) -> DataFrame:
     return frame(spark, VEHICLES_EVENTS, rows)
 
 
+def record(event: str | None, entity_id: str | None, time_text: str | None, *position: float, **data: str) -> dict:
+    """A feed record: about a period if it has a ``start`` or ``finish``, else about a vehicle."""
+    entity = "operating_period" if data else "vehicle"
+    location = {"location": {"lat": position[0], "lng": position[1], "at": time_text}} if position else {}
+    payload = {"id": entity_id, **location, **data}
+    return {"event": event, "on": entity, "at": time_text, "data": payload, "organization_id": "org"}
+
+
+def deliver(folder: Path, name: str, lines: Iterable[dict | str]) -> None:
+    """Put a file of records, or of lines given as text, into a landing folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines))
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """The data files below a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that knows the tables of an export by name."""
     connection = duckdb.connect()
@@ -131,5 +135,6 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def evaluate(spark: SparkSession, expression: str, texts: Iterable[str | None]) -> dict:
+    """What a SQL expression over the column ``text`` gives for each of ``texts``."""
+    return dict(frame(spark, {"text": "string"}, zip(texts)).selectExpr("text", expression).collect())

@@ -23,5 +23,6 @@ def test_interval_quantiles_are_within_half_a_percent_of_rank(spark, export):
     assert {row[0]: row[1] for row in estimated} == {key: len(intervals) for key, intervals in exact.items()}
     for organization, count, *values in estimated:
         for share, value in zip((0.5, 0.9, 0.99), values):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest = max(math.floor((share - 0.005) * count), 1)
+            highest = min(math.ceil((share + 0.005) * count), count)
             assert exact[organization][lowest - 1] <= value <= exact[organization][highest - 1]

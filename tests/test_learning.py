@@ -66,22 +66,24 @@ def test_depots_settle_on_all_starts_when_seeded_from_a_small_sample(spark, expo
 
 
 def test_few_positions_give_one_depot_each(spark):
-    fact = fact_frame(spark, [("a", 0, 1.0, 1.0), ("b", 0, 1.0, 1.0), ("c", 0, 2.0, 0.0), ("c", 60, 9.0, 9.0), ("d", 0, None, 1.0)])
-    assert_same_rows(find_depots(fact), [("org", 1, 1.0, 1.0, 2), ("org", 2, 2.0, 0.0, 1)])
+    fixes = [("a", 0, 1.0, 1.0), ("b", 0, 1.0, 1.0), ("c", 0, 2.0, 0.0), ("c", 60, 9.0, 9.0), ("d", 0, None, 1.0)]
+    assert_same_rows(find_depots(fact_frame(spark, fixes)), [("org", 1, 1.0, 1.0, 2), ("org", 2, 2.0, 0.0, 1)])
 
 
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.001", 1.05), ("sf0.01", 1.05), ("sf0.1", 0.95)])
 def test_forecast_against_the_training_mean(spark, data_root, scale, allowed):
     export = f"{data_root}/{scale}"
     forecast = predictions.active_fleet_forecast(spark, export).toPandas()
-    hourly = pd.DataFrame(duckdb_over(export).sql(HOURLY_VEHICLES).fetchall(), columns=["organization", "hour", "vehicles"])
+    counts = duckdb_over(export).sql(HOURLY_VEHICLES).fetchall()
+    hourly = pd.DataFrame(counts, columns=["organization", "hour", "vehicles"])
     test_start = hourly["hour"].max().normalize() - pd.Timedelta(days=6)
     training_hours = (test_start - hourly["hour"].min().normalize()) / pd.Timedelta(hours=1)
     means = hourly[hourly["hour"] < test_start].groupby("organization")["vehicles"].sum() / training_hours
     actual = hourly.set_index(["organization", "hour"])["vehicles"].to_dict()
 
     assert forecast.groupby("organization_id")["hour_at"].nunique().to_dict() == dict.fromkeys(means.index, 168)
-    assert forecast["actual_vehicles"].tolist() == [actual.get(key, 0) for key in zip(forecast["organization_id"], forecast["hour_at"])]
+    keys = zip(forecast["organization_id"], forecast["hour_at"])
+    assert forecast["actual_vehicles"].tolist() == [actual.get(key, 0) for key in keys]
     assert (forecast["predicted_vehicles"] >= 0).all()
     error = np.linalg.norm(forecast["predicted_vehicles"] - forecast["actual_vehicles"])
     assert error <= allowed * np.linalg.norm(forecast["organization_id"].map(means) - forecast["actual_vehicles"])
@@ -101,14 +103,16 @@ def test_next_position_beats_standing_still(spark, export):
 
     def median_error(rows: list[tuple]) -> float:
         latitude, longitude, guessed_latitude, guessed_longitude = np.array(rows).T
-        return np.median(np.hypot(guessed_latitude - latitude, (guessed_longitude - longitude) * np.cos(np.radians(latitude))))
+        east = (guessed_longitude - longitude) * np.cos(np.radians(latitude))
+        return np.median(np.hypot(guessed_latitude - latitude, east))
 
     assert median_error([row[2:] for row in predicted]) <= 0.6 * median_error(list(targets.values()))
 
 
 def test_next_position_does_not_look_at_its_target(spark):
     def prediction(target_latitude: float) -> list[tuple]:
-        fact = fact_frame(spark, [("a", 0, 1.0, 179.998), ("a", 30, 1.001, 179.9995), ("a", 60, target_latitude, -179.999)])
+        fixes = [("a", 0, 1.0, 179.998), ("a", 30, 1.001, 179.9995), ("a", 60, target_latitude, -179.999)]
+        fact = fact_frame(spark, fixes)
         return rows_of(predict_next_positions(fact).select("predicted_latitude", "predicted_longitude"))
 
     assert prediction(1.002) == prediction(50.0) == [pytest.approx((1.002, -179.999))]
@@ -131,7 +135,8 @@ def test_lifecycle_risk_ignores_the_vehicles_own_label(spark, export):
     events = vehicle_events(clean(Export(spark, export).raw_records()), "source_file")
     vehicle, _, risk = score_lifecycle_risk(events).where("NOT is_inconsistent").orderBy("vehicle_id").first()
     broken = events.where(f"NOT (vehicle_id = '{vehicle}' AND event <=> 'register')")
-    assert tuple(score_lifecycle_risk(broken).where(f"vehicle_id = '{vehicle}'").first()) == (vehicle, True, pytest.approx(risk))
+    rescored = score_lifecycle_risk(broken).where(f"vehicle_id = '{vehicle}'").first()
+    assert tuple(rescored) == (vehicle, True, pytest.approx(risk))
 
 
 def test_planted_anomalies_lead_their_fleet(spark):
@@ -142,7 +147,8 @@ def test_planted_anomalies_lead_their_fleet(spark):
     planted = drive("jumpy", wobble=1.0) + drive("silent", pause=400) + drive("parked", step=0.0, pause=240)
     ranked = score_vehicle_days(fact_frame(spark, ordinary + planted)).orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 16))
-    assert {row.vehicle_id: row.main_reason for row in ranked[:3]} == {"jumpy": "jumps", "silent": "gaps", "parked": "stopped_minutes"}
+    reasons = {row.vehicle_id: row.main_reason for row in ranked[:3]}
+    assert reasons == {"jumpy": "jumps", "silent": "gaps", "parked": "stopped_minutes"}
     assert ranked[2].score > 3 > ranked[3].score
 
 
