@@ -63,6 +63,11 @@ def time_bucket(time: str, width_micros: int) -> str:
     return floor_div(to_micros(time), width_micros)
 
 
+def bucket_start(time: str, width_micros: int) -> str:
+    """``time`` rounded down to the beginning of its :func:`time_bucket`."""
+    return f"({time} - pmod({to_micros(time)}, {width_micros}L) * {_ONE_MICRO})"
+
+
 def day_series(first: str, last: str) -> str:
     """The array of days from ``first`` to ``last`` inclusive; null if a bound is missing or they are reversed."""
     return f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END"

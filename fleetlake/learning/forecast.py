@@ -13,7 +13,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from fleetlake.functions.times import MICROS_PER_HOUR, from_micros, time_bucket
+from fleetlake.functions.times import MICROS_PER_HOUR, bucket_start
 from fleetlake.learning.holdout import TEST_DAYS, Holdout
 from fleetlake.operators.frames import derive, summarize
 from fleetlake.scratch import materialize
@@ -27,8 +27,7 @@ _FLAT_PRIOR_VEHICLE_HOURS = 500
 def forecast_active_vehicles(fact: DataFrame) -> DataFrame:
     """Each organization's actual and predicted vehicles for the 168 hours of the held-out week."""
     holdout = Holdout.of(fact)
-    full_hour = from_micros(f"{time_bucket('event_at', MICROS_PER_HOUR)} * {MICROS_PER_HOUR}L")
-    timed = derive(fact.where("organization_id IS NOT NULL"), hour_at=full_hour)
+    timed = derive(fact.where("organization_id IS NOT NULL"), hour_at=bucket_start("event_at", MICROS_PER_HOUR))
     hourly = materialize(summarize(timed, ["organization_id", "hour_at"], actual_vehicles="count(DISTINCT vehicle_id)"))
     slots = _fit(derive(hourly.where(f"NOT {holdout.is_test('hour_at')}"), slot=_SLOT), holdout)
 

@@ -35,26 +35,20 @@ MODEL_COLUMNS = (
 CLEAN_COLUMNS = (*MODEL_COLUMNS, "event_date", "location_time_differs")
 VEHICLE_EVENT_COLUMNS = ("vehicle_id", "event", "event_at", "organization_id", "latitude", "longitude")
 
-_LATITUDE = f"{nan_to_null('data.location.lat')} AS latitude"
-_LONGITUDE = f"{nan_to_null('data.location.lng')} AS longitude"
+_PAYLOAD_COLUMNS = (
+    "data.id AS entity_id",
+    f"{nan_to_null('data.location.lat')} AS latitude",
+    f"{nan_to_null('data.location.lng')} AS longitude",
+    "data.location.at AS location_at_text",
+    "data.start AS start_text",
+    "data.finish AS finish_text",
+)
 
 
 def flatten(raw: DataFrame) -> DataFrame:
     """Raw-layer rows with their nested fields as columns, and all texts as they were delivered."""
-    return raw.selectExpr(
-        "event_date",
-        "source_file",
-        "event",
-        "on_entity",
-        "at_text",
-        "organization_id",
-        "data.id AS entity_id",
-        _LATITUDE,
-        _LONGITUDE,
-        "data.location.at AS location_at_text",
-        "data.start AS start_text",
-        "data.finish AS finish_text",
-    )
+    header = ("event_date", "source_file", "event", "on_entity", "at_text", "organization_id")
+    return raw.selectExpr(*header, *_PAYLOAD_COLUMNS)
 
 
 def with_time(raw: DataFrame) -> DataFrame:
@@ -64,20 +58,21 @@ def with_time(raw: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """One row for each raw record, usable or not: the clean columns, its file, and two flags for the quality checks."""
-    return with_time(raw).selectExpr(
+    # The payload is opened first, because Spark cannot prune the fields of a struct through the parsing of the time.
+    return with_time(raw.selectExpr("*", *_PAYLOAD_COLUMNS)).selectExpr(
         "event",
         "on_entity AS event_entity_type",
         "event_at",
         "organization_id",
-        "data.id AS entity_id",
-        _LATITUDE,
-        _LONGITUDE,
-        f"{parse_time('data.start')} AS entity_start",
-        f"{parse_time('data.finish')} AS entity_end",
+        "entity_id",
+        "latitude",
+        "longitude",
+        f"{parse_time('start_text')} AS entity_start",
+        f"{parse_time('finish_text')} AS entity_end",
         "date(event_at) AS event_date",
-        "data.location.at IS NOT NULL AND NOT data.location.at <=> at_text AS location_time_differs",
-        "data.location.at IS NOT NULL AS has_location_time",
-        "data.start IS NOT NULL OR data.finish IS NOT NULL AS has_bounds",
+        "location_at_text IS NOT NULL AND NOT location_at_text <=> at_text AS location_time_differs",
+        "location_at_text IS NOT NULL AS has_location_time",
+        "start_text IS NOT NULL OR finish_text IS NOT NULL AS has_bounds",
         "source_file",
     )
 

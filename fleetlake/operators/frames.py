@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import Schema
+from fleetlake.scratch import materialize
 from fleetlake.session import MAX_BROADCAST_ROWS
 
 
@@ -42,9 +43,16 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame, row_bound: int) -> bool:
+    return row_bound <= MAX_BROADCAST_ROWS.of(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Mark a join side for broadcast if ``row_bound``, a proven limit on its rows, allows; else it is shuffled."""
-    return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS.of(rows.sparkSession) else rows.hint("merge")
+    """Mark a join side for broadcast if ``row_bound``, a proven limit on its rows, allows; else it is shuffled.
+
+    A shuffled side is written out first, since Spark splits a skewed join only if neither side ends in an aggregate.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows, row_bound) else materialize(rows).hint("merge")
 
 
 def spread(rows: DataFrame) -> DataFrame:

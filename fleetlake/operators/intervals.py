@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import MICROS_PER_HOUR, floor_div, to_micros
-from fleetlake.operators.frames import broadcast_if_small, derive, summarize
-from fleetlake.session import MAX_BROADCAST_ROWS
+from fleetlake.operators.frames import broadcast_if_small, derive, fits_broadcast, summarize
 
 # Buckets widen until the calendar's total length fits into this many, so an endless interval cannot blow it up.
 _BUCKET_BUDGET = 50_000
@@ -35,7 +34,7 @@ class Calendar:
         width = max(min_bucket_micros, int(length / _BUCKET_BUDGET))
         piece_bound = int(length / width) + 1 + 2 * count
         # In a single partition, a calendar that is small enough to broadcast is prepared without any shuffle.
-        is_small = piece_bound <= MAX_BROADCAST_ROWS.of(intervals.sparkSession)
+        is_small = fits_broadcast(valid, piece_bound)
         return cls(valid.coalesce(1) if is_small else valid, width, piece_bound)
 
     def join_points(self, rows: DataFrame, time: str) -> DataFrame:

@@ -25,6 +25,8 @@ STARTS_SLICE = "_starts_slice"
 _ROW_ID = "_row_id"
 _ROW_NUMBER = "_row_number"
 _SLICES_PER_SHUFFLE_PARTITION = 4
+# One task sorts an input of fewer slices than this faster than they can be found.
+_MIN_SLICES = 8
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -110,8 +112,8 @@ class Timeline:
             rows = materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
             order += (_ROW_ID,)
             cuts = _sample_cuts(rows, keys, order, total)
-        sliced = _with_slice(rows, keys + order, [position for _, position in cuts])
-        return cls(sliced, keys, order, tuple(sorted({key_hash for key_hash, _ in cuts})))
+        uncut = cls(derive(rows, **{SLICE: "0"}), keys, order, tuple(sorted({key_hash for key_hash, _ in cuts})))
+        return uncut._cut_at([position for _, position in cuts]) if cuts else uncut
 
     def enrich(self, add_columns: Callable[[DataFrame], DataFrame]) -> Timeline:
         """The same timeline with more columns, for lookups that should not be repeated while sampling."""
@@ -138,6 +140,18 @@ class Timeline:
                 rows = self._carry_over(rows, {name: m for name, m in measures.items() if m.per == per}, per)
         return rows.drop(SLICE, _ROW_ID, _ROW_NUMBER)
 
+    def _cut_at(self, cuts: list[str]) -> Timeline:
+        """Number the slices of the hot keys: a row's slice is the count of cuts up to it, found by binary search."""
+        columns = (*self.keys, *self.order)
+        position_type = self.rows.select(*columns).schema.simpleString()
+        boundaries = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{position_type}>", _EXACT_TIMES)
+        rows, found = derive(self.rows, _is_hot=self.is_hot), F.col(SLICE)
+        for bit in reversed(range(len(cuts).bit_length())):
+            further = found + 2**bit
+            is_passed = F.col("_is_hot") & (F.try_element_at(boundaries, further) <= F.struct(*columns))
+            rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(found))
+        return replace(self, rows=rows.drop("_is_hot"))
+
     def _within_slices(self, measures: dict[str, Measure]) -> DataFrame:
         partition = "PARTITION BY " + ", ".join((*self.keys, SLICE))
         whole = f"{partition} ORDER BY {', '.join(self.order)}"
@@ -183,9 +197,10 @@ def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
     """
     spark = rows.sparkSession
     wanted = _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(total // MIN_SLICE_ROWS.of(spark), wanted, _MAX_SLICES)
-    if slices < 2:
+    possible = total // MIN_SLICE_ROWS.of(spark)
+    if possible < _MIN_SLICES:
         return []
+    slices = min(possible, wanted, _MAX_SLICES)
     size = slices * _SAMPLES_PER_SLICE
     sample = (
         rows.select(*keys, *order)
@@ -197,18 +212,3 @@ def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...],
     )
     stride = max(1, min(size, total) // slices)
     return [tuple(cut) for _, of_key in groupby(sample, key=lambda row: row[0]) for cut in list(of_key)[stride::stride]]
-
-
-def _with_slice(rows: DataFrame, columns: tuple[str, ...], cuts: list[str]) -> DataFrame:
-    """Number the slices: a row's slice is the count of cuts at or before it, found by binary search."""
-    rows = rows.withColumn(SLICE, F.lit(0))
-    if not cuts:
-        return rows
-    position_type = rows.select(*columns).schema.simpleString()
-    boundaries = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{position_type}>", _EXACT_TIMES)
-    position, found = F.struct(*columns), F.col(SLICE)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = found + 2**bit
-        is_passed = F.try_element_at(boundaries, further) <= position
-        rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(found))
-    return rows

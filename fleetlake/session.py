@@ -18,8 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh or a micro-batch generates more classes than the default cache holds, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With isolation, every start of a stream gets a class loader of its own and compiles all that code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,8 +33,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with fewer rows than this is never split across tasks: one task sorts them faster than a further pass runs.
-MIN_SLICE_ROWS = Setting("spark.fleetlake.minSliceRows", 200_000)
+# A hot key is split across tasks in slices of at least about this many rows.
+MIN_SLICE_ROWS = Setting("spark.fleetlake.minSliceRows", 50_000)
 # A lookup side with more rows than this is shuffled instead of broadcast.
 MAX_BROADCAST_ROWS = Setting("spark.fleetlake.maxBroadcastRows", 500_000)
 # The buckets of a keyed table that is still empty. With more of them, an upsert rewrites less of the table.

@@ -5,19 +5,23 @@ Each appends a reduced form of its batch to a table of days, and recomputes from
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.functions.geo import on_globe
-from fleetlake.functions.times import MICROS_PER_MINUTE, from_micros, seconds_between, time_bucket, to_micros
+from fleetlake.functions.times import (
+    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
+    bucket_start,
+    from_micros,
+    seconds_between,
+    to_micros,
+)
 from fleetlake.models.events import IS_REGISTER, IS_UPDATE, updates
-from fleetlake.operators.frames import derive, summarize
+from fleetlake.operators.frames import broadcast_if_small, derive, summarize
 from fleetlake.operators.timeline import Timeline, running_max
 from fleetlake.scratch import staged
-from fleetlake.sources.tables import DailyTable, days_of, on_days
+from fleetlake.sources.tables import DailyTable, days_of
 from fleetlake.streaming.batches import for_each_batch
 from fleetlake.window import shifted
 
@@ -25,6 +29,7 @@ SLIDE_MINUTES = 15
 WINDOW_MINUTES = 60
 FIRST_FIX_WITHIN_SECONDS = 300
 
+_WINDOWS_PER_DAY = 24 * 60 // SLIDE_MINUTES
 _PANES = {
     "organization_id": "string",
     "vehicle_id": "string",
@@ -51,10 +56,6 @@ _DELAYS = {
 }
 
 
-def _with_next_days(days: Collection[date]) -> set[date]:
-    return {*days, *(shifted(day, 1) for day in days)}
-
-
 def window_table(spark: SparkSession, path: str) -> DailyTable:
     return DailyTable(spark, path, _WINDOWS, keys=["organization_id", "window_start"])
 
@@ -68,9 +69,11 @@ def count_in_windows(events: DataFrame, windows: DailyTable, checkpoint: str) ->
     def recount(batch: DataFrame, token: str) -> None:
         panes.append_once(batch, token)
         touched = batch.selectExpr(window_start)
-        nearby = panes.read_days(_with_next_days(days_of(touched, "date(window_start)")))
+        days = days_of(touched, "date(window_start)")
+        wanted = broadcast_if_small(touched.distinct(), len(days) * _WINDOWS_PER_DAY)
+        nearby = panes.read_days({*days, *(shifted(day, 1) for day in days)})
         counts = summarize(
-            nearby.selectExpr("*", window_start).join(touched.distinct(), "window_start", "left_semi"),
+            nearby.selectExpr("*", window_start).join(wanted, "window_start", "left_semi"),
             ["organization_id", "window_start"],
             updates="sum(updates)",
             vehicles="count(DISTINCT vehicle_id)",
@@ -85,8 +88,7 @@ def count_in_windows(events: DataFrame, windows: DailyTable, checkpoint: str) ->
 
 def _into_panes(events: DataFrame) -> DataFrame:
     """Updates counted per vehicle and quarter hour, of which every window is made up."""
-    slide = SLIDE_MINUTES * MICROS_PER_MINUTE
-    pane_start = from_micros(f"{time_bucket('event_at', slide)} * {slide}L")
+    pane_start = bucket_start("event_at", SLIDE_MINUTES * MICROS_PER_MINUTE)
     return summarize(
         derive(events, pane_start=pane_start, event_date="date(event_at)"),
         ["organization_id", "vehicle_id", "pane_start", "event_date"],
@@ -102,15 +104,19 @@ def delay_table(spark: SparkSession, path: str) -> DailyTable:
 def match_first_fixes(events: DataFrame, delays: DailyTable, checkpoint: str) -> DataStreamWriter:
     """Keep each register with the vehicle's first fix in the five minutes from it, or nulls while there is none."""
     moments = DailyTable(delays.spark, f"{checkpoint}/moments", _MOMENTS)
-    earliest_served = f"date(event_at - INTERVAL {FIRST_FIX_WITHIN_SECONDS} SECONDS)"
+    # In slots as long as the wait, a register depends only on its own slot and the next.
+    slot = bucket_start("event_at", FIRST_FIX_WITHIN_SECONDS * MICROS_PER_SECOND)
+    wait = f"INTERVAL {FIRST_FIX_WITHIN_SECONDS} SECONDS"
+    around = f"stack(3, slot - {wait}, true, slot, true, slot + {wait}, false) AS (slot, may_change)"
 
     def match(batch: DataFrame, token: str) -> None:
         moments.append_once(batch, token)
-        days = days_of(batch.selectExpr(f"explode(array(event_date, {earliest_served})) AS event_date"))
-        vehicles = batch.select("vehicle_id").distinct()
-        nearby = moments.read_days(_with_next_days(days)).join(vehicles, "vehicle_id", "left_semi")
-        with staged(_first_fixes(nearby).where(on_days(days))) as rows:
-            delays.upsert(rows)
+        reached = derive(batch, slot=slot).selectExpr("vehicle_id", around)
+        with staged(summarize(reached, ["vehicle_id", "slot"], may_change="bool_or(may_change)")) as slots:
+            stored = derive(moments.read_days(days_of(slots, "date(slot)")), slot=slot)
+            needed = stored.join(slots, ["vehicle_id", "slot"]).where("may_change OR NOT is_register")
+            with staged(needed.select(*_MOMENTS)) as nearby, staged(_first_fixes(nearby)) as rows:
+                delays.upsert(rows)
 
     relevant = events.where(f"{IS_REGISTER} OR ({IS_UPDATE} AND {on_globe()})")
     return for_each_batch(relevant, checkpoint, match, reduce=_into_moments)

@@ -24,7 +24,7 @@ def replay(rows: DataFrame, file_column: str, job: Job, deliveries: int = 3) ->
     spark = rows.sparkSession
     root = new_folder(spark)
     numbered = derive(rows, delivery=_delivery_number(rows, file_column, deliveries))
-    numbered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(f"{root}/outbox")
+    numbered.write.partitionBy("delivery").parquet(f"{root}/outbox")
 
     filesystem.make_folder(spark, f"{root}/inbox")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{root}/inbox")

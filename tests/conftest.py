@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetlake.scratch import CHECKPOINT_DIR
-from fleetlake.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, build_session, configured
+from fleetlake.session import build_session, configured
 from tests.odd_rows import write_odd_export
+from tests.support import NO_BROADCASTS, SMALL_SLICES
 
 
 @pytest.fixture(scope="session")
@@ -49,15 +51,22 @@ def odd_export(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="class")
+def outcomes(request, check):
+    """The class's ``check`` of each selected ``query``, as futures. Small jobs mostly wait, so several run at once."""
+    queries = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(check, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def small_slices(spark):
-    """Cut even tiny keys into slices, as happens to hot keys at full scale."""
-    with configured(spark, {MIN_SLICE_ROWS.key: 3}):
+    with configured(spark, SMALL_SLICES):
         yield
 
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Treat every join side as too large to broadcast."""
-    with configured(spark, {MAX_BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, NO_BROADCASTS):
         yield

@@ -15,9 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.schemas import VEHICLES_EVENTS, Schema, ddl
+from fleetlake.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 
 DAY = date(2024, 3, 5)
 
+# Settings under which small inputs get the plans of large ones: hot keys are cut, and no join side is broadcast.
+SMALL_SLICES = {MIN_SLICE_ROWS.key: 3}
+NO_BROADCASTS = {MAX_BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 EXPORTED_TABLES = (
     "feed_lines",
     "raw_events",

@@ -86,6 +86,7 @@ def test_points_find_their_intervals_with_both_ends_included(spark, calendar):
 
 def test_spans_meet_each_interval_once(spark, calendar):
     spans = [(at(-10), at(0)), (at(150), at(8000)), (at(9001), at(19_999)), (at(0), datetime(2030, 1, 1))]
-    joined = calendar.join_spans(frame(spark, dict.fromkeys(("start", "stop"), "timestamp_ntz"), spans), "start", "stop")
+    rows = frame(spark, {"start": "timestamp_ntz", "stop": "timestamp_ntz"}, spans)
+    joined = calendar.join_spans(rows, "start", "stop")
     expected = [(*span, name) for span in spans for name in overlapping(*span)]
     assert_same_rows(joined.select("start", "stop", "name"), expected)

@@ -5,24 +5,59 @@ from __future__ import annotations
 import pytest
 
 from fleetlake.queries import jobs, streams
+from fleetlake.queries.catalog import QUERIES
+from fleetlake.session import configured
 from tests.exact_queries import EQUIVALENT_SQL
-from tests.support import assert_matches_sql
+from tests.odd_rows import write_odd_export
+from tests.support import NO_BROADCASTS, SMALL_SLICES, assert_matches_sql
 
 # Whole jobs and streams meet awkward input in their own tests.
 SINGLE_STEPS = [
     query
-    for query in EQUIVALENT_SQL
-    if query.__module__ != streams.__name__
-    and not (query.__module__ == jobs.__name__ and query.__name__.startswith("warehouse_"))
+    for name, query in QUERIES.items()
+    if query.__module__ != streams.__name__ and not (query.__module__ == jobs.__name__ and "warehouse" in name)
 ]
 
 
-@pytest.mark.parametrize("query", EQUIVALENT_SQL)
-def test_on_the_sample_export(spark, export, query):
-    assert_matches_sql(query(spark, export), export, EQUIVALENT_SQL[query])
+class TestOnTheSampleExport:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, export):
+        return lambda query: assert_matches_sql(query(spark, export), export, EQUIVALENT_SQL[query])
 
+    @pytest.mark.parametrize("query", EQUIVALENT_SQL)
+    def test_same_rows_as_sql(self, outcomes, query):
+        outcomes[query].result()
 
-@pytest.mark.usefixtures("small_slices", "no_broadcasts")
-@pytest.mark.parametrize("query", SINGLE_STEPS)
-def test_on_odd_rows_with_the_plans_for_full_scale(spark, odd_export, query):
-    assert_matches_sql(query(spark, odd_export), odd_export, EQUIVALENT_SQL[query])
+
+class TestOnOddRowsWithThePlansForFullScale:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, odd_export):
+        with configured(spark, SMALL_SLICES | NO_BROADCASTS):
+            yield lambda query: assert_matches_sql(query(spark, odd_export), odd_export, EQUIVALENT_SQL[query])
+
+    @pytest.mark.parametrize("query", [query for query in SINGLE_STEPS if query in EQUIVALENT_SQL])
+    def test_same_rows_as_sql(self, outcomes, query):
+        outcomes[query].result()
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        write_odd_export(folder, is_empty=True)
+
+        def compare(query) -> None:
+            result = query(spark, str(folder))
+            if query in EQUIVALENT_SQL:
+                assert_matches_sql(result, str(folder), EQUIVALENT_SQL[query])
+            else:
+                assert not result.collect()
+
+        return compare
+
+    @pytest.mark.parametrize("query", [*SINGLE_STEPS, jobs.warehouse_incremental, streams.stream_fact_refresh])
+    def test_no_rows_but_totals(self, outcomes, query):
+        outcomes[query].result()

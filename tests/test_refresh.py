@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -138,7 +138,7 @@ def test_events_are_numbered_placed_and_flagged(loaded):
 def test_only_consistent_vehicles_reach_the_fact_and_only_moving_ones_the_dimension(loaded):
     in_fact = loaded.warehouse.table(FACT).select("vehicle_id").distinct()
     assert_same_rows(in_fact, zip(["bus", "parked", "night owl", "taxi"]))
-    vehicles = loaded.warehouse.table(VEHICLES).selectExpr("vehicle_id", "hour(registered_at)", "last_location_latitude")
+    vehicles = loaded.warehouse.sql(f"SELECT vehicle_id, hour(registered_at), last_location_latitude FROM {VEHICLES}")
     assert_same_rows(vehicles, [("bus", 8, 14.0), ("night owl", 1, 1.0), ("taxi", 10, 1.0)])
 
 

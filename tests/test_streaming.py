@@ -52,38 +52,47 @@ def time_text(seconds: float) -> str:
     return f"{at(seconds).isoformat()}Z"
 
 
-@pytest.fixture
-def crash_after_second_batch(monkeypatch):
+def replay_shuffled_with_crash(rows: DataFrame, job: Job, folder: Path) -> None:
+    feeder, table = Feeder(rows.sparkSession, folder, rows.schema, job), rows.toArrow()
+    early, late = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
+    feeder.put(table.take(early))
+    feeder.catch_up()
+    feeder.put(table.take(late))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        feeder.catch_up()
+    feeder.catch_up()
+
+
+def crashing(foreach_batch):
     """The second batch does all its writing and then fails, once, before Spark can record it as done."""
-    foreach_batch, crashed = DataStreamWriter.foreachBatch, []
 
     def with_crash(writer: DataStreamWriter, handle) -> DataStreamWriter:
+        doomed = {1}
+
         def handle_and_crash(batch: DataFrame, number: int) -> None:
             handle(batch, number)
-            if number == 1 and not crashed:
-                crashed.append(number)
+            if number in doomed:
+                doomed.clear()
                 raise InterruptedError("simulated crash")
 
         return foreach_batch(writer, handle_and_crash)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_crash)
+    return with_crash
 
 
-@pytest.mark.usefixtures("crash_after_second_batch")
-@pytest.mark.parametrize("query", STREAMS)
-def test_shuffled_arrival_and_a_replayed_batch_change_nothing(spark, odd_export, tmp_path, monkeypatch, query):
-    def replay_shuffled(rows: DataFrame, _file_column: str, job: Job, **_) -> None:
-        feeder, table = Feeder(spark, tmp_path, rows.schema, job), rows.toArrow()
-        early, late = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
-        feeder.put(table.take(early))
-        feeder.catch_up()
-        feeder.put(table.take(late))
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            feeder.catch_up()
-        feeder.catch_up()
+class TestShuffledArrivalAndAReplayedBatch:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, odd_export, tmp_path_factory):
+        folders = [tmp_path_factory.mktemp("stream") for _ in STREAMS]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataStreamWriter, "foreachBatch", crashing(DataStreamWriter.foreachBatch))
+            patch.setattr(streams, "replay", lambda rows, _, job: replay_shuffled_with_crash(rows, job, folders.pop()))
+            yield lambda query: assert_matches_sql(query(spark, odd_export), odd_export, EQUIVALENT_SQL[query])
 
-    monkeypatch.setattr(streams, "replay", replay_shuffled)
-    assert_matches_sql(query(spark, odd_export), odd_export, EQUIVALENT_SQL[query])
+    @pytest.mark.parametrize("query", STREAMS)
+    def test_same_rows_as_sql(self, outcomes, query):
+        outcomes[query].result()
 
 
 def test_fact_rows_appear_move_and_vanish(spark, tmp_path):

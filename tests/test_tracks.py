@@ -37,7 +37,9 @@ def douglas_peucker_size(track: list[tuple]) -> int:
     if len(track) <= 2:
         return len(track)
     error, place = max((off_segment(track[n], track[0], track[-1]), n) for n in range(1, len(track) - 1))
-    return douglas_peucker_size(track[: place + 1]) + douglas_peucker_size(track[place:]) - 1 if error > TOLERANCE else 2
+    if error <= TOLERANCE:
+        return 2
+    return douglas_peucker_size(track[: place + 1]) + douglas_peucker_size(track[place:]) - 1
 
 
 @pytest.fixture(params=["whole tracks", "sliced tracks"])
