@@ -13,6 +13,7 @@ from fleetlake.functions.times import (
     floor_div,
     from_micros,
     seconds_between,
+    time_bucket,
     to_micros,
 )
 from fleetlake.models.events import fixes
@@ -30,11 +31,13 @@ SILENCE_SECONDS = 300
 # Two fixes at one position count as standing still only if they are at most this far apart in time.
 STILL_SILENCE_SECONDS = 600
 
+# Time bounds the number of a vehicle's slots, however much it sends, so this window cannot skew.
+_ALONG_SLOTS = "PARTITION BY vehicle_id ORDER BY slot"
 
-def track(fact: DataFrame, keys: Sequence[str] = ("vehicle_id",), extra_columns: Sequence[str] = ()) -> Timeline:
+
+def track(fact: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> Timeline:
     """The fixes of each key, in order."""
-    columns = (*keys, *STORED_ORDER, "latitude", "longitude", *extra_columns)
-    return Timeline.of(fixes(fact).select(*columns), keys, STORED_ORDER)
+    return Timeline.of(fixes(fact).select(*keys, *STORED_ORDER, "latitude", "longitude"), keys, STORED_ORDER)
 
 
 def legs(timeline: Timeline) -> DataFrame:
@@ -67,16 +70,24 @@ def position_jumps(fact: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(fact: DataFrame, longer_than_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """The silences between two events of a vehicle, except those that follow a deregister."""
-    events = fact.select("vehicle_id", *STORED_ORDER, "event", PERIOD_ID)
-    paired = Timeline.of(events, ["vehicle_id"], STORED_ORDER).annotate(after=following("event_at", "event"))
-    gaps = paired.where("NOT event <=> 'deregister'").selectExpr(
+    """The silences between two events of a vehicle, except those that follow a deregister.
+
+    No gap fits into a slot of time as long as the limit, so only the first and last event of each slot matter.
+    """
+    slots = summarize(
+        derive(fact, slot=time_bucket("event_at", longer_than_seconds * MICROS_PER_SECOND)),
+        ["vehicle_id", "slot"],
+        opening="min(struct(event_at, event_index, event))",
+        closing=f"max(struct(event_at, event_index, event, {PERIOD_ID}))",
+    )
+    paired = derive(slots, before=f"lag(closing) OVER ({_ALONG_SLOTS})")
+    gaps = paired.where("NOT before.event <=> 'deregister'").selectExpr(
         "vehicle_id",
-        "event_at AS gap_start",
-        "after.event_at AS gap_end",
-        f"{seconds_between('event_at', 'after.event_at')} AS gap_seconds",
-        PERIOD_ID,
-        "after.event AS next_event",
+        "before.event_at AS gap_start",
+        "opening.event_at AS gap_end",
+        f"{seconds_between('before.event_at', 'opening.event_at')} AS gap_seconds",
+        f"before.{PERIOD_ID}",
+        "opening.event AS next_event",
     )
     return gaps.where(f"gap_seconds > {longer_than_seconds}")
 
@@ -111,38 +122,46 @@ def stops(fact: DataFrame, min_seconds: int = 180, max_silence_seconds: int = ST
     return stays.where(f"duration_seconds >= {min_seconds}")
 
 
-def one_fix_per_instant(fact: DataFrame) -> DataFrame:
-    """The fixes, of which at each instant of a vehicle only the lowest-numbered stays."""
-    instants = summarize(
-        fixes(fact),
-        ["vehicle_id", "event_at"],
-        latitude="min_by(latitude, event_index)",
-        longitude="min_by(longitude, event_index)",
+def resample(fact: DataFrame, max_gap_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """One position for each vehicle and full minute, interpolated between fixes that are not too far apart.
+
+    A full minute lies between the last fix of an earlier minute and the first fix of the same or a later one.
+    """
+    paired = derive(_minute_ends(fact), before=f"lag(closing) OVER ({_ALONG_SLOTS})")
+    served = f"""CASE
+        WHEN opening.micros - before.micros <= {max_gap_seconds * MICROS_PER_SECOND}
+        THEN sequence({floor_div("before.micros", MICROS_PER_MINUTE)} + 1, slot)
+        WHEN opening.micros = slot * {MICROS_PER_MINUTE} THEN array(slot)
+    END"""
+    minutes = derive(paired.selectExpr("*", f"explode({served}) AS minute"), micros=f"minute * {MICROS_PER_MINUTE}")
+
+    def coordinate(axis: str) -> str:
+        progress = "(micros - before.micros) / (opening.micros - before.micros)"
+        between = f"before.{axis} + (opening.{axis} - before.{axis}) * {progress}"
+        return f"IF(micros = opening.micros, opening.{axis}, {between}) AS {axis}"
+
+    return minutes.selectExpr(
+        "vehicle_id",
+        f"{from_micros('micros')} AS minute_at",
+        coordinate("latitude"),
+        coordinate("longitude"),
+        "micros != opening.micros AS interpolated",
     )
-    return materialize(instants)
 
 
-def resample(fact: DataFrame, max_gap_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """One position for each vehicle and full minute, interpolated between fixes that are not too far apart."""
-    paired = Timeline.of(one_fix_per_instant(fact), ["vehicle_id"], ["event_at"]).annotate(after=following(*POINT))
-    timed = derive(paired, since=to_micros("event_at"), until=to_micros("after.event_at"))
-    # A fix serves the minutes from its own instant up to the next fix, or only its own instant before a long gap.
-    last_served = f"IF(until - since <= {max_gap_seconds * MICROS_PER_SECOND}, until - 1, since)"
-    spans = derive(
+def _minute_ends(fact: DataFrame) -> DataFrame:
+    """The ``opening`` and ``closing`` fix of each vehicle and minute. At one instant the lowest-numbered counts."""
+    timed = derive(fixes(fact), micros=to_micros("event_at"), slot=time_bucket("event_at", MICROS_PER_MINUTE))
+    # Ordering by one number for time and index, rather than by a struct, lets Spark aggregate without sorting.
+    time_order = f"shiftleft(pmod(micros, {MICROS_PER_MINUTE}), 32)"
+
+    def pick(order: str) -> str:
+        fields = (f"min_by({name}, {order}) AS {name}" for name in ("micros", "latitude", "longitude"))
+        return f"struct({', '.join(fields)})"
+
+    return summarize(
         timed,
-        first_minute=floor_div(f"since + {MICROS_PER_MINUTE - 1}", MICROS_PER_MINUTE),
-        last_minute=floor_div(last_served, MICROS_PER_MINUTE),
-    )
-    minutes = spans.selectExpr(
-        "*", "explode(IF(first_minute <= last_minute, sequence(first_minute, last_minute), NULL)) AS minute"
-    )
-    progress = derive(minutes, passed=f"minute * {MICROS_PER_MINUTE} - since")
-    return progress.selectExpr(
-        "vehicle_id",
-        f"{from_micros('since + passed')} AS minute_at",
-        *(
-            f"IF(passed = 0, {axis}, {axis} + (after.{axis} - {axis}) * passed / (until - since)) AS {axis}"
-            for axis in ("latitude", "longitude")
-        ),
-        "passed > 0 AS interpolated",
+        ["vehicle_id", "slot"],
+        opening=pick(f"event_index + {time_order}"),
+        closing=pick(f"event_index - {time_order}"),
     )

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans import maintenance
+from fleetlake.plans.loads import load_mart
 from fleetlake.plans.refresh import Refresh
-from fleetlake.plans.request import INCREMENTAL, MODES, InvalidRequest, RunRequest, utc_now
+from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, MODES, InvalidRequest, RunRequest, utc_now
 from fleetlake.queries.catalog import QUERIES
 from fleetlake.session import build_session
 from fleetlake.sources.lake import Lake
@@ -57,7 +58,8 @@ def _refresh(options: Namespace) -> None:
     )
     spark = _session(options)
     warehouse = Warehouse(spark, options.warehouse)
-    Refresh(Lake(spark, options.lake), warehouse, read_landing_folder(spark, options.landing)).run(request)
+    lines = read_landing_folder(spark, options.landing) if options.landing else None
+    Refresh(Lake(spark, options.lake), warehouse, lines).run(request)
     if options.database:
         warehouse.publish(options.database)
 
@@ -77,6 +79,8 @@ def _repair(options: Namespace) -> None:
     moved = maintenance.backfill_periods(warehouse.fact, warehouse.periods.read()).count()
     renumbered = maintenance.renumber_fact(warehouse.fact).count()
     print(f"{moved} rows moved to another period, {renumbered} rows renumbered")
+    if options.rebuild_mart:
+        load_mart(RunRequest(FULL_REFRESH, utc_now().date()).begin(), warehouse.fact.read(), warehouse)
 
 
 def _snapshot(options: Namespace) -> None:
@@ -122,7 +126,8 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=_FOLDERS[folder])
         return added
 
-    refresh = command("refresh", _refresh, "landing", "lake", "warehouse")
+    refresh = command("refresh", _refresh, "lake", "warehouse")
+    refresh.add_argument("--landing", metavar="FOLDER", help=f"{_FOLDERS['landing']}, unless they have landed already")
     refresh.add_argument("--mode", choices=MODES, default=INCREMENTAL)
     refresh.add_argument("--from", dest="reload_from", metavar="DATE", help="the first day of a reload")
     refresh.add_argument("--to", dest="reload_to", metavar="DATE", help="the last day of a reload")
@@ -136,7 +141,9 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--max-files", type=int, help="the most files in one batch")
     watch.add_argument("--once", action="store_true", help="stop when all files delivered so far have landed")
 
-    command("repair", _repair, "warehouse")
+    repair = command("repair", _repair, "warehouse")
+    repair.add_argument("--rebuild-mart", action="store_true", help="afterwards, replace the mart from the whole fact")
+
     snapshot = command("snapshot", _snapshot, "lake", "warehouse")
     for dated in (refresh, snapshot):
         dated.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="today, in UTC")

@@ -1 +1,5 @@
-"""Column expressions: times, file names, JSON records, geography and row-picking aggregates."""
+"""Column expressions: times, file names, JSON records, geography and row-picking aggregates.
+
+Each function takes and returns Spark SQL text. So one definition serves both DataFrame code and SQL, and a long
+expression reaches the JVM in one call rather than one for each operator.
+"""

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.analytics.tracks import POINT, SILENCE_SECONDS, one_fix_per_instant
+from fleetlake.analytics.tracks import POINT, SILENCE_SECONDS
 from fleetlake.functions.geo import distance_from
 from fleetlake.functions.times import seconds_between
 from fleetlake.learning.holdout import Holdout
+from fleetlake.models.events import fixes
 from fleetlake.operators.frames import derive, summarize
 from fleetlake.operators.timeline import Timeline, following, previous
 from fleetlake.scratch import materialize
@@ -48,7 +49,9 @@ def _wrapped(longitude: str) -> str:
 
 def _steps(fact: DataFrame) -> DataFrame:
     """Each fix with the ``target`` after it, and the step (``north``, ``east``) that its velocity leads to expect."""
-    linked = Timeline.of(one_fix_per_instant(fact), ["vehicle_id"], ["event_at"]).annotate(
+    lowest_numbered = {axis: f"min_by({axis}, event_index)" for axis in ("latitude", "longitude")}
+    instants = materialize(summarize(fixes(fact), ["vehicle_id", "event_at"], **lowest_numbered))
+    linked = Timeline.of(instants, ["vehicle_id"], ["event_at"]).annotate(
         before=previous(*POINT), target=following(*POINT)
     )
     timed = derive(

@@ -3,7 +3,9 @@
 A plain window sends all rows of a key to one task. A :class:`Timeline` first takes a small sample to find keys
 that are too large for that, and cuts each into consecutive slices of about equal size. The window then runs per
 slice. What a slice needs from the others is aggregated to one row per slice and joined back, so the result is
-exactly that of the plain window, and the rows are still shuffled only once.
+exactly that of the plain window, and the rows are still shuffled only once::
+
+    Timeline.of(fact, ["vehicle_id"], ["event_at"]).annotate(place=row_number(), before=previous("event_at"))
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,32 +44,33 @@ _EVERYWHERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window calculation, together with the way in which its slices combine."""
+    """The window calculation ``function(value)``, together with the way in which its slices combine.
+
+    It runs twice: over the rows of each slice, and over one summary for each slice of a key.
+    """
 
-    value: str
     function: str
-    frame: str  # over the rows of a slice
-    carry_frame: str  # over the slices of a key
-    summary: str  # reduces a slice to one value
-    combine: str  # joins a row's own result with what is carried in from other slices
+    value: str
+    frame: str = ""  # the window frame over rows
+    carry_frame: str = ""  # the window frame over slices
+    summary: str = "{function}({value})"  # the aggregate that reduces a slice to one value
+    combine: str = "coalesce({own}, {carried})"  # joins the results of the two runs
     per: str | None = None  # a column that divides the key's rows further
 
 
 def previous(*columns: str) -> Measure:
     """The columns of the row before, as a struct; null on a key's first row."""
-    row = f"struct({', '.join(columns)})"
-    return Measure(row, "lag", "", "", "max_by({value}, {position})", "coalesce({own}, {carried})")
+    return Measure("lag", f"struct({', '.join(columns)})", summary="max_by({value}, {position})")
 
 
 def following(*columns: str) -> Measure:
     """The columns of the next row, as a struct; null on a key's last row."""
-    row = f"struct({', '.join(columns)})"
-    return Measure(row, "lead", "", "", "min_by({value}, {position})", "coalesce({own}, {carried})")
+    return Measure("lead", f"struct({', '.join(columns)})", summary="min_by({value}, {position})")
 
 
 def running_sum(value: str) -> Measure:
     """The sum up to and including this row. The value must not be null."""
-    return Measure(value, "sum", _UP_TO_HERE, _BEFORE_HERE, "sum({value})", "{own} + coalesce({carried}, 0)")
+    return Measure("sum", value, _UP_TO_HERE, _BEFORE_HERE, combine="{own} + coalesce({carried}, 0)")
 
 
 def row_number() -> Measure:
@@ -75,7 +79,7 @@ def row_number() -> Measure:
 
 def running_max(value: str) -> Measure:
     """The greatest non-null value up to and including this row."""
-    return Measure(value, "max", _UP_TO_HERE, _BEFORE_HERE, "max({value})", "greatest({own}, {carried})")
+    return Measure("max", value, _UP_TO_HERE, _BEFORE_HERE, combine="greatest({own}, {carried})")
 
 
 def max_before(value: str, per: str | None = None) -> Measure:
@@ -85,8 +89,7 @@ def max_before(value: str, per: str | None = None) -> Measure:
 
 def overall(function: str, value: str, per: str | None = None) -> Measure:
     """The ``min``, ``max`` or ``sum`` over all rows of the key."""
-    summary = function + "({value})"
-    return Measure(value, function, _EVERYWHERE, _EVERYWHERE, summary, "coalesce({carried}, {own})", per)
+    return Measure(function, value, _EVERYWHERE, _EVERYWHERE, combine="coalesce({carried}, {own})", per=per)
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,8 @@ class Timeline:
             rows = materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
             order += (_ROW_ID,)
             cuts = _sample_cuts(rows, keys, order, total)
-        uncut = cls(derive(rows, **{SLICE: "0"}), keys, order, tuple(sorted({key_hash for key_hash, _ in cuts})))
-        return uncut._cut_at([position for _, position in cuts]) if cuts else uncut
+        uncut = cls(derive(rows, **{SLICE: "0"}), keys, order, tuple(sorted({cut.key_hash for cut in cuts})))
+        return uncut._cut_at([cut.position for cut in cuts]) if cuts else uncut
 
     def enrich(self, add_columns: Callable[[DataFrame], DataFrame]) -> Timeline:
         """The same timeline with more columns, for lookups that should not be repeated while sampling."""
@@ -165,50 +168,59 @@ class Timeline:
         return derive(derive(self.rows, **plain), **subdivided)
 
     def _carry_over(self, rows: DataFrame, measures: dict[str, Measure], per: str | None) -> DataFrame:
+        """Correct the results within each slice of a hot key by what its other slices contribute."""
         groups = [*self.keys, per] if per else list(self.keys)
         position = f"struct({', '.join(self.order)})"
-        summaries = summarize(
-            self.hot_rows(),
-            [*groups, SLICE],
-            **{name: m.summary.format(value=m.value, position=position) for name, m in measures.items()},
-        )
+        aggregates = {
+            name: measure.summary.format(function=measure.function, value=measure.value, position=position)
+            for name, measure in measures.items()
+        }
+        summaries = summarize(self.hot_rows(), [*groups, SLICE], **aggregates)
         across = f"PARTITION BY {', '.join(groups)} ORDER BY {SLICE}"
         carried = summaries.selectExpr(
             *groups,
             SLICE,
             *(f"{m.function}({name}) OVER ({across} {m.carry_frame}) AS _{name}" for name, m in measures.items()),
         )
+        row_bound = MAX_HOT_SLICES
         if per:
+            # Nothing bounds the number of subdivisions, so they have to be counted.
             carried = materialize(carried)
-        carried = broadcast_if_small(carried, carried.count() if per else MAX_HOT_SLICES)
+            row_bound = carried.count()
         combined = {name: m.combine.format(own=name, carried=f"_{name}") for name, m in measures.items()}
-        joined = join_with_nulls(rows, carried, [*groups, SLICE], "left")
+        joined = join_with_nulls(rows, broadcast_if_small(carried, row_bound), [*groups, SLICE], "left")
         return derive(joined, **combined).drop(*(f"_{name}" for name in measures))
 
 
+class _Cut(NamedTuple):
+    key_hash: int
+    position: str  # the key and order columns of a slice's first row, as JSON
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], total: int) -> list[tuple[int, str]]:
-    """Where new slices begin: ascending pairs of a key's hash and a position, written as JSON.
+def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], total: int) -> list[_Cut]:
+    """Where new slices begin, in ascending order. A key is cut if it alone would fill more than a shuffle partition.
 
     The sample has a fixed greatest size. It affects only how evenly the work is shared, never the result.
     """
     spark = rows.sparkSession
-    wanted = _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    possible = total // MIN_SLICE_ROWS.of(spark)
-    if possible < _MIN_SLICES:
+    possible_slices = total // MIN_SLICE_ROWS.of(spark)
+    if possible_slices < _MIN_SLICES:
         return []
-    slices = min(possible, wanted, _MAX_SLICES)
-    size = slices * _SAMPLES_PER_SLICE
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(possible_slices, _SLICES_PER_SHUFFLE_PARTITION * partitions, _MAX_SLICES)
+    size = min(slices * _SAMPLES_PER_SLICE, total)
+    stride = size // slices
     sample = (
         rows.select(*keys, *order)
-        .sample(min(1.0, size / total), seed=0)
+        .sample(size / total, seed=0)
         .orderBy(*keys, *order)
-        .limit(2 * size)
+        .limit(2 * slices * stride)
         .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order), _EXACT_TIMES))
         .collect()
     )
-    stride = max(1, min(size, total) // slices)
-    return [tuple(cut) for _, of_key in groupby(sample, key=lambda row: row[0]) for cut in list(of_key)[stride::stride]]
+    by_key = (list(of_key) for _, of_key in groupby(map(_Cut._make, sample), key=lambda cut: cut.key_hash))
+    return [cut for of_key in by_key if len(of_key) > size / partitions for cut in of_key[stride::stride]]

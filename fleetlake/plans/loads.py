@@ -15,7 +15,7 @@ from fleetlake.models.period_stats import build_period_stats
 from fleetlake.models.periods import build_periods
 from fleetlake.models.vehicles import build_vehicles
 from fleetlake.plans.request import Run, stamp
-from fleetlake.quality.checks import run_checks
+from fleetlake.quality import checks
 from fleetlake.scratch import staged
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
@@ -55,7 +55,7 @@ class Batch:
 def checked_batch(raw: DataFrame) -> Iterator[Batch]:
     """Clean raw records once for all loads in the block, and warn about what the quality checks find in them."""
     with staged(clean(raw).drop("source_file", "event_date")) as records:
-        yield Batch(records, size=run_checks(records)["usable"].checked)
+        yield Batch(records, size=checks.warn(checks.count_violations(records)))
 
 
 def load_periods(run: Run, batch: Batch, lake: Lake, warehouse: Warehouse) -> None:

@@ -44,13 +44,13 @@ class Refresh:
         """Carry out a request, up to and including the step ``stop_after``.
 
         A run that stopped early, on purpose or not, is continued with its original window by repeating its request.
-        Any other request finishes it first, unless that request starts the warehouse afresh anyway.
+        Any other request finishes it first, unless it had not begun to load the tables or they start afresh anyway.
         """
         allowed = steps_through(stop_after)
         stopped = self.journal.unfinished()
         if stopped and stopped.run.request == request:
             return self._advance(stopped, allowed)
-        if stopped and not request.starts_afresh:
+        if stopped and "raw" not in stopped.remaining and not request.starts_afresh:
             self._advance(stopped, STEPS)
 
         run = request.begin(self.warehouse.fact.last_day)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -32,13 +31,8 @@ _COMPLAINTS = {
 }
 
 
-class Finding(NamedTuple):
-    checked: int
-    violations: int
-
-
-def run_checks(cleaned: DataFrame) -> dict[str, Finding]:
-    """Run all checks in one scan, log a warning for each that is violated, and give the findings by check name."""
+def count_violations(cleaned: DataFrame) -> DataFrame:
+    """One row for each check, with how many things were ``checked`` and the ``violations``. All share one scan."""
     counts = {}
     for name, (examined, violated) in _RECORD_CHECKS.items():
         counts[f"{name}_checked"] = f"count_if({examined})"
@@ -50,17 +44,16 @@ def run_checks(cleaned: DataFrame) -> dict[str, Finding]:
         **{count: f"coalesce(sum({count}), 0)" for count in counts},
         lifecycle_checked="count(vehicle_id)",
         lifecycle_violations=f"count_if(vehicle_id IS NOT NULL AND NOT {IS_CONSISTENT})",
-    ).first()
+    )
+    rows = ", ".join(f"'{name}', {name}_checked, {name}_violations" for name in _COMPLAINTS)
+    return totals.selectExpr(f"stack({len(_COMPLAINTS)}, {rows}) AS (check_name, checked, violations)")
+
 
-    findings = {name: Finding(totals[f"{name}_checked"], totals[f"{name}_violations"]) for name in _COMPLAINTS}
+def warn(report: DataFrame) -> int:
+    """Log a warning for each violated check of a report. Gives the number of records that the report covers."""
+    findings = {name: (checked, violations) for name, checked, violations in report.collect()}
     for name, (checked, violations) in findings.items():
         if violations:
             log.warning("%s: %d of %d %s", name, violations, checked, _COMPLAINTS[name])
-    return findings
-
-
-def report(cleaned: DataFrame) -> DataFrame:
-    """The findings of :func:`run_checks` as a table, with one row for each check."""
-    findings = run_checks(cleaned)
-    rows = ", ".join(f"('{name}', {checked}L, {violations}L)" for name, (checked, violations) in findings.items())
-    return cleaned.sparkSession.sql(f"VALUES {rows} AS report(check_name, checked, violations)")
+    records, _ = findings["usable"]
+    return records

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.models.events import clean, vehicle_events
 from fleetlake.models.lifecycle import inconsistent_vehicles
 from fleetlake.quality import checks, layers
+from fleetlake.scratch import materialize
 from fleetlake.sources.export import Export
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all of the load's checks over the raw layer, and warn about those that are violated."""
-    return checks.report(clean(Export(spark, data_dir).raw_records()))
+    report = materialize(checks.count_violations(clean(Export(spark, data_dir).raw_records())))
+    checks.warn(report)
+    return report
 
 
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a replay of the export with restarts in between. They return their tables."""
+"""The streaming jobs, each run over a replay of the export with a restart in between. They return their tables."""
 
 from __future__ import annotations
 
@@ -31,6 +31,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         box.export.feed_lines(),
         "file_name",
         lambda lines, checkpoint: ingest.land_arriving_files(lines, box.lake, checkpoint),
+        deliveries=3,
     )
     return landed_records(box.lake.raw.read(), ["event_date", "source_file"])
 
@@ -49,6 +50,7 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         box.export.raw_records(),
         "source_file",
         lambda records, checkpoint: fact.refresh_fact_continuously(clean(records), box.warehouse, checkpoint),
+        deliveries=3,
     )
     return box.content(FACT)
 

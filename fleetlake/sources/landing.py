@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake import filesystem
 from fleetlake.functions.files import file_date, is_json
 from fleetlake.functions.records import is_blank, parse_record
 from fleetlake.functions.times import parse_time
-from fleetlake.operators.frames import derive_once, empty_frame, spread
-from fleetlake.schemas import FEED_LINES
+from fleetlake.operators.frames import derive_once, spread
+from fleetlake.schemas import RAW_LAYER
 from fleetlake.window import ALL_DAYS, DateWindow
 
 # File names follow a clock behind UTC, so a day's records may lie in files named for a neighbouring day.
@@ -26,8 +25,6 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files, as ``file_name`` and ``line``. A filter on the name skips files without opening them."""
-    if not filesystem.exists(spark, folder):
-        return empty_frame(spark, FEED_LINES)
     return _named_lines(spark.read.option("recursiveFileLookup", "true").text(folder))
 
 
@@ -73,6 +70,11 @@ def sort_out(lines: DataFrame, keep_bad_lines: bool = True) -> DataFrame:
     )
 
 
+def delivered_records(lines: DataFrame) -> DataFrame:
+    """The records that would land from the event files, for jobs that work straight from the landing folder."""
+    return sort_out(event_files(lines)).where("reason IS NULL").select(*RAW_LAYER)
+
+
 def bad_lines(sorted_out: DataFrame) -> DataFrame:
     """The lines of :func:`sort_out` that belong in quarantine."""
     return sorted_out.where("reason IS NOT NULL").selectExpr("source_file AS file_name", "line", "reason")

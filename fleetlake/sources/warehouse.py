@@ -39,8 +39,10 @@ class Warehouse:
             if drop_tables:
                 table.truncate()
             table.create()
-        statements = "".join(f"{table.definition(name)};\n" for name, table in self.tables.items())
-        filesystem.write_text(self.spark, f"{self.root}/tables.sql", statements)
+        definitions = f"{self.root}/tables.sql"
+        if drop_tables or not filesystem.exists(self.spark, definitions):
+            statements = "".join(f"{table.definition(name)};\n" for name, table in self.tables.items())
+            filesystem.write_text(self.spark, definitions, statements)
 
     def publish(self, database: str) -> None:
         """Declare the tables, with the partitions that they have now, as external tables of a catalog database."""

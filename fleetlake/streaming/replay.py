@@ -15,7 +15,7 @@ from fleetlake.scratch import new_folder
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
 
-def replay(rows: DataFrame, file_column: str, job: Job, deliveries: int = 3) -> None:
+def replay(rows: DataFrame, file_column: str, job: Job, deliveries: int = 2) -> None:
     """Deliver all ``rows``, unchanged, in the order of their files' dates, whole files at a time.
 
     ``job`` takes the stream and a checkpoint folder. It is started for each delivery and stops when it has caught

@@ -20,7 +20,7 @@ from fleetlake.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 DAY = date(2024, 3, 5)
 
 # Settings under which small inputs get the plans of large ones: hot keys are cut, and no join side is broadcast.
-SMALL_SLICES = {MIN_SLICE_ROWS.key: 3}
+SMALL_SLICES = {MIN_SLICE_ROWS.key: 3, "spark.sql.shuffle.partitions": 24}
 NO_BROADCASTS = {MAX_BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 EXPORTED_TABLES = (
@@ -89,9 +89,9 @@ def deliver(folder: Path, name: str, lines: Iterable[dict | str]) -> None:
     (folder / name).write_text("".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines))
 
 
-def files_under(folder: Path) -> dict[Path, int]:
-    """The data files below a folder, with the times at which they were written."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+def files_under(folder: Path, pattern: str = "part-*") -> dict[Path, int]:
+    """The data files below a folder, or all that match ``pattern``, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern)}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -190,9 +190,9 @@ def test_a_run_that_fails_after_the_fact_is_finished_with_its_own_window(site, m
 
     assert site.run(request).window == DateWindow(date(2024, 3, 7), date(2024, 3, 8))
     assert_same_rows(site.distances(), [*MART_ROWS, ("van", "op_11", ONE_DEGREE_KM)])
-    finished = files_under(site.root)
+    finished = files_under(site.root, "*")
     assert site.run(request).window.is_empty
-    assert files_under(site.root) == finished
+    assert files_under(site.root, "*") == finished
 
 
 def test_a_window_without_records_touches_no_table(site):
@@ -207,11 +207,13 @@ def test_dropping_the_tables_forgets_earlier_days_and_lenience_keeps_open_lifecy
     assert_same_rows(site.distances(), MART_ROWS[:2] + kept)
 
 
-def test_a_bad_line_can_fail_the_run_before_anything_is_written(site):
+def test_a_bad_line_can_fail_a_run_before_it_writes_without_blocking_the_next(site):
     before = files_under(site.root)
     with pytest.raises(PySparkException, match="line in 2024-03-05-12-0-0-events.json"):
         site.command("refresh", "--mode=reload", "--from=2024-03-05", "--to=2024-03-05", "--fail-on-bad-lines")
     assert files_under(site.root) == before
+    site.run(RunRequest(RELOAD, "2024-03-08", "2024-03-05", "2024-03-05", last_step="raw"))
+    assert site.lake.read_quarantine("lines").where("load = '2024-03-05_2024-03-05'").count() == 2
 
 
 def test_invalid_parameters_stop_the_command_before_it_makes_anything(spark, tmp_path, capsys):
@@ -224,8 +226,9 @@ def test_invalid_parameters_stop_the_command_before_it_makes_anything(spark, tmp
 def test_repair_follows_a_removed_period_and_then_finds_nothing(site, capsys):
     site.warehouse.periods.replace(site.warehouse.table(PERIODS, "operating_period_id != 'op_10'"))
     for moved, renumbered in ((1, 2), (0, 0)):
-        site.command("repair", folders=("warehouse",))
+        site.command("repair", "--rebuild-mart", folders=("warehouse",))
         assert capsys.readouterr().out == f"{moved} rows moved to another period, {renumbered} rows renumbered\n"
+    assert_same_rows(site.distances(), [("bus", "op_9", 3 * ONE_DEGREE_KM), *MART_ROWS[2:]])
 
 
 def test_watching_the_landing_folder_lands_each_file_once(spark, loaded, tmp_path):

@@ -14,12 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetlake.models.events import clean, vehicle_events
 from fleetlake.queries import streams
 from fleetlake.schemas import RAW_RECORDS
+from fleetlake.sources.landing import delivered_records, watch_landing_folder
 from fleetlake.sources.warehouse import Warehouse
 from fleetlake.streaming.fact import refresh_fact_continuously
 from fleetlake.streaming.replay import Job
 from fleetlake.streaming.spells import alert_table, raise_silence_alerts
+from fleetlake.streaming.vehicle_state import position_table, track_latest_positions
 from tests.exact_queries import EQUIVALENT_SQL
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, record
+from tests.support import assert_matches_sql, assert_same_rows, at, deliver, frame, record
 
 STREAMS = [query for query in EQUIVALENT_SQL if query.__module__ == streams.__name__]
 
@@ -85,9 +87,13 @@ class TestShuffledArrivalAndAReplayedBatch:
     @staticmethod
     def check(spark, odd_export, tmp_path_factory):
         folders = [tmp_path_factory.mktemp("stream") for _ in STREAMS]
+
+        def replay(rows: DataFrame, _file_column: str, job: Job, **_) -> None:
+            replay_shuffled_with_crash(rows, job, folders.pop())
+
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", crashing(DataStreamWriter.foreachBatch))
-            patch.setattr(streams, "replay", lambda rows, _, job: replay_shuffled_with_crash(rows, job, folders.pop()))
+            patch.setattr(streams, "replay", replay)
             yield lambda query: assert_matches_sql(query(spark, odd_export), odd_export, EQUIVALENT_SQL[query])
 
     @pytest.mark.parametrize("query", STREAMS)
@@ -95,6 +101,16 @@ class TestShuffledArrivalAndAReplayedBatch:
         outcomes[query].result()
 
 
+def test_a_stream_can_work_straight_from_the_landing_folder(spark, tmp_path):
+    landing, positions = tmp_path / "landing", position_table(spark, str(tmp_path / "positions"))
+    deliver(landing, "2024-03-05-0-0-0-events.json", [record("update", "bus", time_text(60), 2, 2), ""])
+    deliver(landing, "2024-03-06-0-0-0-events.json", [record("update", "bus", time_text(0), 1, 1)])
+    events = vehicle_events(clean(delivered_records(watch_landing_folder(spark, str(landing), max_files_per_batch=1))))
+    job = track_latest_positions(events, positions, str(tmp_path / "checkpoint"))
+    job.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(positions.read(), [("bus", at(60), 2.0, 2.0, "org")])
+
+
 def test_fact_rows_appear_move_and_vanish(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     feeder = record_feeder(
