@@ -12,7 +12,7 @@ from fleetlake.functions.geo import KM_PER_DEGREE, POSITION_SLACK_KM, SECONDS_PE
 from fleetlake.functions.times import micros_between
 from fleetlake.models.fact import STORED_ORDER
 from fleetlake.operators.frames import broadcast_if_small, derive, summarize
-from fleetlake.operators.timeline import MAX_HOT_SLICES, SLICE, STARTS_SLICE, Timeline
+from fleetlake.operators.timeline import SLICE, STARTS_SLICE, Timeline
 from fleetlake.scratch import materialize
 
 DAILY_TRACK = ("vehicle_id", "event_date")
@@ -36,7 +36,7 @@ def filter_outliers(fact: DataFrame) -> DataFrame:
     Slices whose guess was wrong are walked again from the right fix, until all fit together, so the result is exact.
     """
     timeline = track(fact, DAILY_TRACK)
-    walked = _walk_until_consistent(timeline) if timeline.hot_keys else _walk(timeline, _POINT)
+    walked = _walk_until_consistent(timeline) if timeline.hot_slices else _walk(timeline, _POINT)
     return summarize(walked, DAILY_TRACK, fixes="sum(fixes)", accepted="sum(accepted)", clean_km="sum(clean_km)")
 
 
@@ -54,7 +54,7 @@ def _walk(timeline: Timeline, anchor: str) -> DataFrame:
 
 def _walk_until_consistent(timeline: Timeline) -> DataFrame:
     def walk_from(guesses: DataFrame, how: str) -> DataFrame:
-        small = broadcast_if_small(guesses.select(*_SLICE_KEY, "guess"), MAX_HOT_SLICES)
+        small = broadcast_if_small(guesses.select(*_SLICE_KEY, "guess"), timeline.hot_slices)
         return _walk(timeline.enrich(lambda rows: rows.join(small, _SLICE_KEY, how)), f"coalesce(guess, {_POINT})")
 
     along_track = f"PARTITION BY {', '.join(DAILY_TRACK)} ORDER BY {SLICE}"
@@ -64,10 +64,10 @@ def _walk_until_consistent(timeline: Timeline) -> DataFrame:
     # A slice that accepted nothing hands on its own anchor, so one correction reaches past all such slices.
     earlier_slices = f"{along_track} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     handed_on = f"last(IF(accepted > 0, exit, NULL), true) OVER ({earlier_slices})"
-    hot = first_pass.where(timeline.is_hot)
+    hot = first_pass.where(f"{SLICE} > 0")
     while not (wrong := derive(hot, guess=handed_on).where("guess != anchor")).isEmpty():
         hot = materialize(hot.join(wrong, _SLICE_KEY, "left_anti").unionByName(walk_from(wrong, "inner")))
-    return first_pass.where(f"NOT {timeline.is_hot}").unionByName(hot)
+    return first_pass.where(f"{SLICE} = 0").unionByName(hot)
 
 
 def simplify(fact: DataFrame, tolerance_degrees: float = 0.002) -> DataFrame:

@@ -23,7 +23,7 @@ def file_date(name: str) -> str:
 
 def file_closed_at(name: str) -> str:
     """The UTC time at which the file was closed; null unless the whole name follows the pattern."""
-    pattern = r"^\d{4}-\d\d-\d\d-([01]?\d|2[0-3])-([0-5]?\d)-([0-5]?\d)-events\.json\z"
-    hour, minute, second = (f"int(regexp_extract({name}, r'{pattern}', {group}))" for group in (1, 2, 3))
+    pattern = r"^\d{4}-\d\d-\d\d-(?:[01]?\d|2[0-3])-[0-5]?\d-[0-5]?\d-events\.json\z"
+    hour, minute, second = (f"int(split_part({name}, '-', {part}))" for part in (4, 5, 6))
     since_midnight = f"make_dt_interval(0, {hour} + {FILE_CLOCK_LAG_HOURS}, {minute}, {second})"
     return f"CASE WHEN {name} RLIKE r'{pattern}' THEN CAST({file_date(name)} AS TIMESTAMP_NTZ) + {since_midnight} END"

@@ -56,6 +56,9 @@ def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few partitions for the costly per-row work that follows."""
+    """Give every core a share of a small input, for costly per-row work that follows. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+        return rows
+    # The splits of a file do not count: a Parquet file is read by no more tasks than it has row groups.
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)

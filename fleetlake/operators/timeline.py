@@ -12,30 +12,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.frames import broadcast_if_small, derive, join_with_nulls, summarize
 from fleetlake.scratch import materialize
-from fleetlake.session import MIN_SLICE_ROWS
+from fleetlake.session import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
 SLICE = "_slice"
 STARTS_SLICE = "_starts_slice"
 
+_IS_HOT = "_is_hot"
 _ROW_ID = "_row_id"
 _ROW_NUMBER = "_row_number"
 _SLICES_PER_SHUFFLE_PARTITION = 4
 # One task sorts an input of fewer slices than this faster than they can be found.
 _MIN_SLICES = 8
-_MAX_SLICES = 8192
+_MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
-# The sample yields at most twice the wanted number of cuts, and a hot key has one slice more than it has cuts.
-MAX_HOT_SLICES = 4 * _MAX_SLICES
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -96,10 +91,10 @@ def overall(function: str, value: str, per: str | None = None) -> Measure:
 class Timeline:
     """Rows in ascending ``order`` per key, nulls first. Rows that tie in the order must be interchangeable."""
 
-    rows: DataFrame  # with the slice column, which never decreases along a key's order
+    rows: DataFrame  # with the slice column: 0 for a key that is left whole, and from 1 up along a hot key
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot_keys: tuple[int, ...] = ()  # hashes of the keys that span several slices
+    hot_slices: int = 0  # how many slices the hot keys have together
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_bound: int | None = None) -> Timeline:
@@ -109,26 +104,23 @@ class Timeline:
         """
         keys, order = tuple(keys), tuple(order)
         total = rows.count() if row_bound is None else row_bound
-        cuts = _sample_cuts(rows, keys, order, total)
-        if len(set(cuts)) < len(cuts):
+        cuts = _Cuts.sampled(rows, keys, order, total)
+        if cuts and cuts.has_repeats:
             # Copies of one row fill several slices. Only an id that is stored with them can tell them apart.
             rows = materialize(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
             order += (_ROW_ID,)
-            cuts = _sample_cuts(rows, keys, order, total)
-        uncut = cls(derive(rows, **{SLICE: "0"}), keys, order, tuple(sorted({cut.key_hash for cut in cuts})))
-        return uncut._cut_at([cut.position for cut in cuts]) if cuts else uncut
+            cuts = _Cuts.sampled(rows, keys, order, total)
+        if not cuts:
+            return cls(derive(rows, **{SLICE: "0"}), keys, order)
+        return cls(cuts.number_slices(rows, keys, order), keys, order, cuts.slices)
 
     def enrich(self, add_columns: Callable[[DataFrame], DataFrame]) -> Timeline:
         """The same timeline with more columns, for lookups that should not be repeated while sampling."""
         return replace(self, rows=add_columns(self.rows))
 
-    @property
-    def is_hot(self) -> str:
-        """A SQL condition that holds for the keys that were cut."""
-        return f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.hot_keys))})" if self.hot_keys else "false"
-
     def hot_rows(self) -> DataFrame:
-        return self.rows.where(self.is_hot)
+        """The rows of the keys that were cut."""
+        return self.rows.where(_IS_HOT if self.hot_slices else "false")
 
     def in_order(self) -> DataFrame:
         """The rows for a function over partitions: each slice lies whole and in order, its first row marked."""
@@ -138,22 +130,10 @@ class Timeline:
     def annotate(self, **measures: Measure) -> DataFrame:
         """The rows, with one more column for each measure."""
         rows = self._within_slices(measures)
-        if self.hot_keys:
+        if self.hot_slices:
             for per in dict.fromkeys(measure.per for measure in measures.values()):
                 rows = self._carry_over(rows, {name: m for name, m in measures.items() if m.per == per}, per)
-        return rows.drop(SLICE, _ROW_ID, _ROW_NUMBER)
-
-    def _cut_at(self, cuts: list[str]) -> Timeline:
-        """Number the slices of the hot keys: a row's slice is the count of cuts up to it, found by binary search."""
-        columns = (*self.keys, *self.order)
-        position_type = self.rows.select(*columns).schema.simpleString()
-        boundaries = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{position_type}>", _EXACT_TIMES)
-        rows, found = derive(self.rows, _is_hot=self.is_hot), F.col(SLICE)
-        for bit in reversed(range(len(cuts).bit_length())):
-            further = found + 2**bit
-            is_passed = F.col("_is_hot") & (F.try_element_at(boundaries, further) <= F.struct(*columns))
-            rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(found))
-        return replace(self, rows=rows.drop("_is_hot"))
+        return rows.drop(SLICE, _IS_HOT, _ROW_ID, _ROW_NUMBER)
 
     def _within_slices(self, measures: dict[str, Measure]) -> DataFrame:
         partition = "PARTITION BY " + ", ".join((*self.keys, SLICE))
@@ -182,7 +162,7 @@ class Timeline:
             SLICE,
             *(f"{m.function}({name}) OVER ({across} {m.carry_frame}) AS _{name}" for name, m in measures.items()),
         )
-        row_bound = MAX_HOT_SLICES
+        row_bound = self.hot_slices
         if per:
             # Nothing bounds the number of subdivisions, so they have to be counted.
             carried = materialize(carried)
@@ -192,35 +172,43 @@ class Timeline:
         return derive(joined, **combined).drop(*(f"_{name}" for name in measures))
 
 
-class _Cut(NamedTuple):
-    key_hash: int
-    position: str  # the key and order columns of a slice's first row, as JSON
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the slices of the hot keys begin. That affects only how evenly the work is shared, never the result."""
 
-def _sample_cuts(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], total: int) -> list[_Cut]:
-    """Where new slices begin, in ascending order. A key is cut if it alone would fill more than a shuffle partition.
+    table: DataFrame  # each hot key with _cuts, the ascending array of the positions at which it is cut
+    slices: int
+    most_per_key: int
+    has_repeats: bool
 
-    The sample has a fixed greatest size. It affects only how evenly the work is shared, never the result.
-    """
-    spark = rows.sparkSession
-    possible_slices = total // MIN_SLICE_ROWS.of(spark)
-    if possible_slices < _MIN_SLICES:
-        return []
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(possible_slices, _SLICES_PER_SHUFFLE_PARTITION * partitions, _MAX_SLICES)
-    size = min(slices * _SAMPLES_PER_SLICE, total)
-    stride = size // slices
-    sample = (
-        rows.select(*keys, *order)
-        .sample(size / total, seed=0)
-        .orderBy(*keys, *order)
-        .limit(2 * slices * stride)
-        .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*keys, *order), _EXACT_TIMES))
-        .collect()
-    )
-    by_key = (list(of_key) for _, of_key in groupby(map(_Cut._make, sample), key=lambda cut: cut.key_hash))
-    return [cut for of_key in by_key if len(of_key) > size / partitions for cut in of_key[stride::stride]]
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> _Cuts | None:
+        """Cut every key that would fill more than a shuffle partition, judging by a sample of bounded size."""
+        possible_slices = total // MIN_SLICE_ROWS.of(rows.sparkSession)
+        if possible_slices < _MIN_SLICES:
+            return None
+        partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+        slices = min(possible_slices, _SLICES_PER_SHUFFLE_PARTITION * partitions, _MAX_SLICES)
+        size = min(slices * _SAMPLES_PER_SLICE, total)
+        stride = size // slices
+
+        sample = rows.select(*keys, *order).sample(size / total, seed=0)
+        along_key = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        ranked = derive(
+            sample, _passed=f"row_number() OVER ({along_key}) - 1", _size=f"count(*) OVER ({along_key} {_EVERYWHERE})"
+        )
+        chosen = ranked.where(f"_size > {size // partitions} AND _passed > 0 AND _passed % {stride} = 0")
+        table = materialize(summarize(chosen, keys, _cuts=f"sort_array(collect_list(struct({', '.join(order)})))"))
+        repeats = "size(array_distinct(transform(_cuts, cut -> xxhash64(cut)))) < size(_cuts)"
+        facts = table.selectExpr("sum(size(_cuts) + 1)", "max(size(_cuts))", f"bool_or({repeats})").first()
+        return cls(table, *facts) if facts[0] else None
+
+    def number_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Give each row its slice, by a binary search in the cuts of its key."""
+        joined = join_with_nulls(rows, broadcast_if_small(self.table, self.slices), keys, "left")
+        rows = derive(joined, **{_IS_HOT: "_cuts IS NOT NULL", SLICE: "int(_cuts IS NOT NULL)"})
+        for step in (2**bit for bit in reversed(range(self.most_per_key.bit_length()))):
+            # Slice 2 begins at the first cut, which has index 0.
+            is_reached = f"get(_cuts, {SLICE} + {step} - 2) <= struct({', '.join(order)})"
+            rows = derive(rows, **{SLICE: f"IF({is_reached}, {SLICE} + {step}, {SLICE})"})
+        return rows.drop("_cuts")

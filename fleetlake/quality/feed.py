@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetlake.functions.files import file_closed_at, file_date, is_json
-from fleetlake.functions.records import DECLARED_FIELDS, is_blank, parse_whole
+from fleetlake.functions.records import is_blank
 from fleetlake.functions.times import seconds_between
-from fleetlake.operators.frames import derive, derive_once, spread, summarize
+from fleetlake.operators.frames import derive, derive_once, summarize
 from fleetlake.sources.landing import BAD_TIME, FILE_DATE_SLACK_DAYS, MALFORMED, event_files, parse_lines
 
 LATE_AFTER_SECONDS = 7200
 
-_OBJECT = "map<string,string>"
-
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines of event files that can never reach a warehouse table, with the first reason why."""
@@ -57,9 +55,9 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
 
     ``missed_records`` came in files that a load of that day alone does not read: the day needs a wider reload.
     """
-    named = derive_once(spread(lines), "closed_at", file_closed_at("file_name")).where("closed_at IS NOT NULL")
+    parsed = derive_once(parse_lines(event_files(lines)), "closed_at", file_closed_at("file_name"))
     records = derive(
-        parse_lines(named).where("event_at IS NOT NULL"),
+        parsed.where("event_at IS NOT NULL AND closed_at IS NOT NULL"),
         event_date="date(event_at)",
         delay=seconds_between("event_at", "closed_at"),
     )
@@ -95,50 +93,3 @@ def unlanded_records(lines: DataFrame, raw: DataFrame) -> DataFrame:
         reload_to=f"greatest(event_date, max(file_date) - {FILE_DATE_SLACK_DAYS})",
     )
     return days.where("missing_records > 0")
-
-
-def _last_entries(fields: str) -> str:
-    """The entries of a parsed object; of a key that is repeated, only the last."""
-    keys = f"map_keys({fields})"
-    later_keys = f"slice({keys}, position + 2, size({fields}))"
-    return f"""IF(size(array_distinct({keys})) = size({fields}), map_entries({fields}),
-        filter(map_entries({fields}), (entry, position) -> NOT array_contains({later_keys}, entry.key)))"""
-
-
-def _nested_object(entries: str, key: str) -> str:
-    text = f"get(filter({entries}, entry -> entry.key = 's{key}'), 0).value"
-    return f"from_json({text}, '{_OBJECT}')"
-
-
-def field_census(lines: DataFrame) -> DataFrame:
-    """The fields and JSON types that event files really hold, and whether the declared schema covers each.
-
-    Objects are parsed into maps of text, where a string would look like a number or an object. So every string
-    first gets an ``s`` in front, and a value's first character then tells its type.
-    """
-    marked = r"""regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
-    rows = derive_once(spread(event_files(lines)), "record", parse_whole(marked, _OBJECT))
-    rows = derive_once(rows.select("file_name", "record"), "record_entries", _last_entries("record"))
-    for parent, child in (("record", "data"), ("data", "location")):
-        rows = derive_once(rows, child, _nested_object(f"{parent}_entries", child))
-        rows = derive_once(rows, f"{child}_entries", _last_entries(child))
-
-    prefixes = {"record": "", "data": "data.", "location": "data.location."}
-    typed = ", ".join(
-        f"""coalesce(transform({level}_entries, entry -> struct(
-            concat('{prefix}', substr(entry.key, 2)) AS field_path, left(entry.value, 1) AS initial)), array())"""
-        for level, prefix in prefixes.items()
-    )
-    shapes = summarize(derive(rows, fields=f"concat({typed})"), ["file_name", "fields"], copies="count(*)")
-    json_type = """CASE WHEN field.initial IS NULL THEN 'null' WHEN field.initial = 's' THEN 'string'
-        WHEN field.initial = '{' THEN 'object' WHEN field.initial = '[' THEN 'array'
-        WHEN field.initial IN ('t', 'f') THEN 'boolean' ELSE 'number' END"""
-    named = f"array_distinct(transform(fields, field -> struct(field.field_path, {json_type} AS json_type)))"
-    census = summarize(
-        shapes.selectExpr("file_name", "copies", f"inline({named})"),
-        ["field_path", "json_type"],
-        line_count="sum(copies)",
-        file_count="count(DISTINCT file_name)",
-    )
-    declared = " ".join(f"WHEN '{path}' THEN json_type IN ('{kind}', 'null')" for path, kind in DECLARED_FIELDS.items())
-    return derive(census, declared=f"CASE field_path {declared} ELSE false END")

@@ -10,7 +10,7 @@ from fleetlake.models.events import flatten
 from fleetlake.plans.loads import land_files
 from fleetlake.plans.request import INCREMENTAL, RELOAD, RunRequest
 from fleetlake.plans.sandbox import RAW, Sandbox
-from fleetlake.quality import feed, layers
+from fleetlake.quality import feed, layers, schema_drift
 from fleetlake.scratch import new_folder
 from fleetlake.sources.array_objects import (
     describe_array_objects,
@@ -73,7 +73,7 @@ def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that the feed sends, declared or not."""
-    return feed.field_census(Export(spark, data_dir).feed_lines())
+    return schema_drift.field_census(Export(spark, data_dir).feed_lines())
 
 
 def reload_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A hot key is split across tasks in slices of at least about this many rows.
 MIN_SLICE_ROWS = Setting("spark.fleetlake.minSliceRows", 50_000)
 # A lookup side with more rows than this is shuffled instead of broadcast.

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake import filesystem
 from fleetlake.functions.files import file_date
-from fleetlake.operators.frames import derive
+from fleetlake.operators.frames import derive, spread
 from fleetlake.scratch import new_folder
+from fleetlake.session import SHUFFLE_PARTITIONS, configured
 
 Job = Callable[[DataFrame, str], DataStreamWriter]
 
@@ -23,16 +24,21 @@ def replay(rows: DataFrame, file_column: str, job: Job, deliveries: int = 2) ->
     """
     spark = rows.sparkSession
     root = new_folder(spark)
-    numbered = derive(rows, delivery=_delivery_number(rows, file_column, deliveries))
+    numbered = derive(spread(rows), delivery=_delivery_number(rows, file_column, deliveries))
     numbered.write.partitionBy("delivery").parquet(f"{root}/outbox")
 
     filesystem.make_folder(spark, f"{root}/inbox")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{root}/inbox")
     writer = job(stream, f"{root}/checkpoint").trigger(availableNow=True)
+    # Spark never merges the partitions of a stream's state, and each costs files in every batch.
+    useful = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    state_partitions = {SHUFFLE_PARTITIONS.key: min(SHUFFLE_PARTITIONS.of(spark), useful)}
     for delivery in (f"delivery={number}" for number in range(deliveries)):
         if filesystem.exists(spark, f"{root}/outbox/{delivery}"):
             filesystem.rename(spark, f"{root}/outbox/{delivery}", f"{root}/inbox/{delivery}")
-            writer.start().awaitTermination()
+            with configured(spark, state_partitions):
+                query = writer.start()
+            query.awaitTermination()
 
 
 def _delivery_number(rows: DataFrame, file_column: str, deliveries: int) -> str:

@@ -11,7 +11,8 @@ from fleetlake.operators import timeline
 from fleetlake.operators.frames import derive
 from fleetlake.operators.intervals import Calendar
 from fleetlake.operators.timeline import SLICE, Timeline
-from tests.support import assert_same_rows, at, frame, rows_of
+from fleetlake.session import configured
+from tests.support import SMALL_SLICES, assert_same_rows, at, frame, rows_of
 
 ORDERED = "OVER (PARTITION BY key ORDER BY step, value ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
 MEASURES = {
@@ -48,7 +49,17 @@ def test_a_hot_key_is_shared_out_and_still_exact(spark, hot_key, copies):
 
 
 def test_small_keys_are_left_whole(spark):
-    assert Timeline.of(skewed_rows(spark, "hot", 0), ["key"], ["step", "value"]).hot_keys == ()
+    assert Timeline.of(skewed_rows(spark, "hot", 0), ["key"], ["step", "value"]).hot_slices == 0
+
+
+def test_thousands_of_slices_leave_the_plan_small(spark, capsys):
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "id AS step")
+    with configured(spark, SMALL_SLICES | {"spark.sql.shuffle.partitions": 1000}):
+        sliced = Timeline.of(rows, ["key"], ["step"])
+        numbered = sliced.annotate(place=timeline.row_number())
+        assert sliced.hot_slices > 3000 and numbered.where("place != step + 1").isEmpty()
+    numbered.explain()
+    assert len(capsys.readouterr().out) < 20_000
 
 
 INTERVALS = [
