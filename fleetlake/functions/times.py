@@ -22,12 +22,17 @@ _TIME = rf"{_DATE}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE}
 
 def parse_time(text: str) -> str:
     """ISO 8601 text as a UTC time; null unless it has exactly the feed's form and names a real instant."""
-    offset = f"CAST(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
-    return rf"""CASE WHEN {text} RLIKE r'^{_TIME}\z' THEN
-        IF(endswith({text}, 'Z'),
-           try_cast(substring_index({text}, 'Z', 1) AS TIMESTAMP_NTZ),
-           try_cast(left({text}, length({text}) - 6) AS TIMESTAMP_NTZ) - {offset})
-    END"""
+    local = f"try_cast(left({text}, length({text}) - 6) AS TIMESTAMP_NTZ)"
+    shifted = f"({local} - CAST(right({text}, 6) AS INTERVAL HOUR TO MINUTE))"
+    return rf"""CASE WHEN {text} RLIKE r'^{_TIME}\z' THEN CASE
+        WHEN endswith({text}, 'Z') THEN try_cast(substring_index({text}, 'Z', 1) AS TIMESTAMP_NTZ)
+        WHEN {is_in_calendar(shifted)} THEN {shifted}
+    END END"""
+
+
+def is_in_calendar(time: str) -> str:
+    """Whether a time or date has a year of four digits, as folder names and Python's dates need."""
+    return f"(year({time}) BETWEEN 1 AND 9999)"
 
 
 def parse_date(text: str) -> str:

@@ -46,26 +46,27 @@ class Measure:
 
     function: str
     value: str
+    reducer: str  # the aggregate that sums up a slice
     frame: str = ""  # the window frame over rows
     carry_frame: str = ""  # the window frame over slices
-    summary: str = "{function}({value})"  # the aggregate that reduces a slice to one value
     combine: str = "coalesce({own}, {carried})"  # joins the results of the two runs
     per: str | None = None  # a column that divides the key's rows further
+    by_position: bool = False  # whether the reducer compares the rows' positions rather than their values
 
 
 def previous(*columns: str) -> Measure:
     """The columns of the row before, as a struct; null on a key's first row."""
-    return Measure("lag", f"struct({', '.join(columns)})", summary="max_by({value}, {position})")
+    return Measure("lag", f"struct({', '.join(columns)})", "max", by_position=True)
 
 
 def following(*columns: str) -> Measure:
     """The columns of the next row, as a struct; null on a key's last row."""
-    return Measure("lead", f"struct({', '.join(columns)})", summary="min_by({value}, {position})")
+    return Measure("lead", f"struct({', '.join(columns)})", "min", by_position=True)
 
 
 def running_sum(value: str) -> Measure:
     """The sum up to and including this row. The value must not be null."""
-    return Measure("sum", value, _UP_TO_HERE, _BEFORE_HERE, combine="{own} + coalesce({carried}, 0)")
+    return Measure("sum", value, "sum", _UP_TO_HERE, _BEFORE_HERE, combine="{own} + coalesce({carried}, 0)")
 
 
 def row_number() -> Measure:
@@ -74,7 +75,7 @@ def row_number() -> Measure:
 
 def running_max(value: str) -> Measure:
     """The greatest non-null value up to and including this row."""
-    return Measure("max", value, _UP_TO_HERE, _BEFORE_HERE, combine="greatest({own}, {carried})")
+    return Measure("max", value, "max", _UP_TO_HERE, _BEFORE_HERE, combine="greatest({own}, {carried})")
 
 
 def max_before(value: str, per: str | None = None) -> Measure:
@@ -84,7 +85,7 @@ def max_before(value: str, per: str | None = None) -> Measure:
 
 def overall(function: str, value: str, per: str | None = None) -> Measure:
     """The ``min``, ``max`` or ``sum`` over all rows of the key."""
-    return Measure(function, value, _EVERYWHERE, _EVERYWHERE, combine="coalesce({carried}, {own})", per=per)
+    return Measure(function, value, function, _EVERYWHERE, _EVERYWHERE, combine="coalesce({carried}, {own})", per=per)
 
 
 @dataclass(frozen=True)
@@ -131,8 +132,7 @@ class Timeline:
         """The rows, with one more column for each measure."""
         rows = self._within_slices(measures)
         if self.hot_slices:
-            for per in dict.fromkeys(measure.per for measure in measures.values()):
-                rows = self._carry_over(rows, {name: m for name, m in measures.items() if m.per == per}, per)
+            rows = self._across_slices(rows, measures)
         return rows.drop(SLICE, _IS_HOT, _ROW_ID, _ROW_NUMBER)
 
     def _within_slices(self, measures: dict[str, Measure]) -> DataFrame:
@@ -147,29 +147,39 @@ class Timeline:
             (subdivided if measure.per else plain)[name] = expression
         return derive(derive(self.rows, **plain), **subdivided)
 
-    def _carry_over(self, rows: DataFrame, measures: dict[str, Measure], per: str | None) -> DataFrame:
+    def _across_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Correct the results within each slice of a hot key by what its other slices contribute."""
-        groups = [*self.keys, per] if per else list(self.keys)
+        subdivisions = sorted({measure.per for measure in measures.values() if measure.per})
         position = f"struct({', '.join(self.order)})"
-        aggregates = {
-            name: measure.summary.format(function=measure.function, value=measure.value, position=position)
-            for name, measure in measures.items()
-        }
-        summaries = summarize(self.hot_rows(), [*groups, SLICE], **aggregates)
-        across = f"PARTITION BY {', '.join(groups)} ORDER BY {SLICE}"
-        carried = summaries.selectExpr(
-            *groups,
-            SLICE,
-            *(f"{m.function}({name}) OVER ({across} {m.carry_frame}) AS _{name}" for name, m in measures.items()),
-        )
+        aggregates = {}
+        for name, measure in measures.items():
+            value = f"struct({position}, {measure.value} AS value)" if measure.by_position else measure.value
+            aggregates[name] = f"{measure.reducer}({value})"
+        summaries = summarize(self.hot_rows(), [*self.keys, SLICE, *subdivisions], **aggregates)
         row_bound = self.hot_slices
-        if per:
+        if subdivisions:
             # Nothing bounds the number of subdivisions, so they have to be counted.
-            carried = materialize(carried)
-            row_bound = carried.count()
-        combined = {name: m.combine.format(own=name, carried=f"_{name}") for name, m in measures.items()}
-        joined = join_with_nulls(rows, broadcast_if_small(carried, row_bound), [*groups, SLICE], "left")
-        return derive(joined, **combined).drop(*(f"_{name}" for name in measures))
+            summaries = materialize(summaries)
+            row_bound = summaries.count()
+
+        for per in dict.fromkeys(measure.per for measure in measures.values()):
+            groups = [*self.keys, per] if per else list(self.keys)
+            carried = _carried(summaries, groups, {name: m for name, m in measures.items() if m.per == per})
+            rows = join_with_nulls(rows, broadcast_if_small(carried, row_bound), [*groups, SLICE], "left")
+        combined = {name: measure.combine.format(own=name, carried=f"_{name}") for name, measure in measures.items()}
+        return derive(rows, **combined).drop(*(f"_{name}" for name in measures))
+
+
+def _carried(summaries: DataFrame, groups: list[str], measures: dict[str, Measure]) -> DataFrame:
+    """For each group and slice, what the group's other slices contribute to each measure, as ``_<name>``."""
+    slices = summarize(summaries, [*groups, SLICE], **{name: f"{m.reducer}({name})" for name, m in measures.items()})
+    across = f"PARTITION BY {', '.join(groups)} ORDER BY {SLICE}"
+    carried = (
+        f"{measure.function}({name}{'.value' if measure.by_position else ''}) "
+        f"OVER ({across} {measure.carry_frame}) AS _{name}"
+        for name, measure in measures.items()
+    )
+    return slices.selectExpr(*groups, SLICE, *carried)
 
 
 @dataclass(frozen=True)
@@ -206,9 +216,10 @@ class _Cuts:
     def number_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Give each row its slice, by a binary search in the cuts of its key."""
         joined = join_with_nulls(rows, broadcast_if_small(self.table, self.slices), keys, "left")
-        rows = derive(joined, **{_IS_HOT: "_cuts IS NOT NULL", SLICE: "int(_cuts IS NOT NULL)"})
+        position = f"IF(_cuts IS NULL, NULL, struct({', '.join(order)}))"
+        rows = derive(joined, _position=position, **{_IS_HOT: "_cuts IS NOT NULL", SLICE: "int(_cuts IS NOT NULL)"})
         for step in (2**bit for bit in reversed(range(self.most_per_key.bit_length()))):
             # Slice 2 begins at the first cut, which has index 0.
-            is_reached = f"get(_cuts, {SLICE} + {step} - 2) <= struct({', '.join(order)})"
+            is_reached = f"get(_cuts, {SLICE} + {step} - 2) <= _position"
             rows = derive(rows, **{SLICE: f"IF({is_reached}, {SLICE} + {step}, {SLICE})"})
-        return rows.drop("_cuts")
+        return rows.drop("_cuts", "_position")

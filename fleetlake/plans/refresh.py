@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from fleetlake.plans import loads
 from fleetlake.plans.journal import Journal, Progress
 from fleetlake.plans.request import STEPS, Run, RunRequest, steps_through
-from fleetlake.scratch import staged
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.warehouse import Warehouse
 from fleetlake.window import DateWindow

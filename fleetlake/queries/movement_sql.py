@@ -55,7 +55,8 @@ POSITIONS_PER_MINUTE = f"""
         WINDOW track AS (PARTITION BY vehicle_id ORDER BY event_at)
     ), between_fixes AS (
         SELECT *,
-               unnest(range(date_trunc('minute', event_at) + INTERVAL 1 MINUTE, next_at, INTERVAL 1 MINUTE)) AS minute_at
+               unnest(range(date_trunc('minute', event_at) + INTERVAL 1 MINUTE, next_at, INTERVAL 1 MINUTE))
+                   AS minute_at
         FROM pairs WHERE next_at <= event_at + INTERVAL 300 SECOND
     )
     SELECT vehicle_id, event_at AS minute_at, latitude, longitude, false AS interpolated

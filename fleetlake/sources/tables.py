@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import filesystem
+from fleetlake.functions.times import is_in_calendar
 from fleetlake.operators.frames import derive, empty_frame, join_with_nulls
 from fleetlake.schemas import Schema, ddl
 from fleetlake.session import KEY_BUCKETS
@@ -85,7 +86,7 @@ class Table:
         Only the partitions of those keys are rewritten. ``rows`` is read several times, so stage costly input.
         """
         if self._partition_values():
-            touched = rows.selectExpr(f"collect_set({self.partition})").first()[0]
+            touched = rows.selectExpr(f"collect_set(string({self.partition}))").first()[0]
             kept = join_with_nulls(self._scan(self._folders(touched)), rows.select(*self.keys), self.keys, "left_anti")
             rows = kept.unionByName(rows.select(*self.schema))
         self.replace_partitions(rows)
@@ -201,4 +202,4 @@ def on_days(days: Collection[date], day: str = "event_date") -> str:
 
 def days_of(rows: DataFrame, day: str = "event_date") -> set[date]:
     """The distinct days of ``rows``: a set that the calendar bounds, however many rows there are."""
-    return set(rows.selectExpr(f"collect_set({day})").first()[0])
+    return set(rows.where(is_in_calendar(day)).selectExpr(f"collect_set({day})").first()[0])

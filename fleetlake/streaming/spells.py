@@ -122,7 +122,7 @@ def raise_silence_alerts(
     spells = Spells(alerts.spark, f"{checkpoint}/spells", silence_seconds)
     along_vehicle = _in_order(["vehicle_id"])
 
-    def review(pieces: DataFrame, token: str) -> None:
+    def revise(pieces: DataFrame, token: str) -> None:
         days = spells.absorb(pieces, token)
         if not days:
             return
@@ -144,4 +144,4 @@ def raise_silence_alerts(
         filed = derive(raised, event_date=f"coalesce(date(cleared_at), DATE '{NOT_CLEARED}')")
         alerts.rewrite_partitions(alerts.days(window), filed)
 
-    return for_each_batch(events, checkpoint, review, reduce=spells.pieces)
+    return for_each_batch(events, checkpoint, revise, reduce=spells.pieces)

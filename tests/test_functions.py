@@ -17,6 +17,8 @@ TIMES = {
     "2024-03-05T00:10:00.123456+05:30": datetime(2024, 3, 4, 18, 40, 0, 123_456),
     "2024-02-29T23:45:00-00:30": datetime(2024, 3, 1, 0, 15),
     "2023-02-29T10:00:00Z": None,
+    "0001-01-01T00:00:00+01:00": None,
+    "9999-12-31T23:59:59-01:00": None,
     "2024-03-05T24:00:00Z": None,
     "2024-03-05T10:00:60Z": None,
     "2024-03-05T10:00:00.1234567Z": None,
