@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.frames import broadcast_if_small, derive, join_with_nulls, summarize
+from fleetlake.operators.frames import broadcast_if_small, derive, derive_once, join_with_nulls, summarize
 from fleetlake.scratch import materialize
 from fleetlake.session import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
@@ -217,9 +217,8 @@ class _Cuts:
         """Give each row its slice, by a binary search in the cuts of its key."""
         joined = join_with_nulls(rows, broadcast_if_small(self.table, self.slices), keys, "left")
         position = f"IF(_cuts IS NULL, NULL, struct({', '.join(order)}))"
-        rows = derive(joined, _position=position, **{_IS_HOT: "_cuts IS NOT NULL", SLICE: "int(_cuts IS NOT NULL)"})
+        rows = derive(joined, _position=position, _passed="0", **{_IS_HOT: "_cuts IS NOT NULL"})
         for step in (2**bit for bit in reversed(range(self.most_per_key.bit_length()))):
-            # Slice 2 begins at the first cut, which has index 0.
-            is_reached = f"get(_cuts, {SLICE} + {step} - 2) <= _position"
-            rows = derive(rows, **{SLICE: f"IF({is_reached}, {SLICE} + {step}, {SLICE})"})
-        return rows.drop("_cuts", "_position")
+            rows = derive(rows, _passed=f"_passed + IF(get(_cuts, _passed + {step - 1}) <= _position, {step}, 0)")
+        # Catalyst inlines whatever a join key was projected from, which would double with each step of the search.
+        return derive_once(rows, SLICE, f"_passed + int({_IS_HOT})").drop("_cuts", "_position", "_passed")

@@ -53,7 +53,7 @@ def test_small_keys_are_left_whole(spark):
 
 
 def test_thousands_of_slices_leave_the_plan_small(spark, capsys):
-    rows = spark.range(20_000).selectExpr("'hot' AS key", "id AS step")
+    rows = spark.range(20_000).selectExpr("id div 20000 AS key", "id AS step")
     with configured(spark, SMALL_SLICES | {"spark.sql.shuffle.partitions": 1000}):
         sliced = Timeline.of(rows, ["key"], ["step"])
         numbered = sliced.annotate(place=timeline.row_number())
