@@ -61,15 +61,19 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"could not move {status.getPath().toString()} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Add a small file to a folder. It is written under a hidden name first, so no reader sees half of it."""
     write_text(spark, f"{folder}/_{name}", text)
