@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetlake.llm.arrays import bounds_of, from_lists, positions_in, ranges, row_numbers
-from fleetlake.llm.pieces import PieceEncoder, Vocabulary, encode_documents
+from fleetlake.llm.pieces import PLAIN_WORD, PieceEncoder, Vocabulary, encode_documents
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Texts
 
 # The split pattern of byte-level BPE, as it reads for ASCII text.
 _ASCII_WORD = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-# A piece that is one word of Latin, Greek or Cyrillic letters needs no splitting.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-ҁ]+")
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -180,7 +178,7 @@ class SpeculativeEncoder(PieceEncoder):
         if segment.isascii():
             return _ASCII_WORD.findall(segment)
         text = segment.decode()
-        if _PLAIN_WORD.fullmatch(text):
+        if PLAIN_WORD.fullmatch(text):
             return [segment]
         return [text[start:stop].encode() for _, (start, stop) in self._splitter.pre_tokenize_str(text)]
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import count, islice
+from functools import cached_property
+from itertools import count
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +18,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import filesystem
-from fleetlake.llm.arrays import to_lists
+from fleetlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, to_lists
 from fleetlake.llm.frames import id_and_text
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers the ids of at most this many pieces, none of them longer than so many bytes.
-_REMEMBERED_PIECES = 600_000
-_REMEMBERED_BYTES = 64
-# The larger a slice, the more of its pieces are repeats.
-_SLICE_BYTES = 2 << 20
+# A piece that is one word of Latin, Greek or Cyrillic letters is not split further by the pre-tokenizer.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-ҁ]+")
+
+# What a worker remembers takes 64 MB for the table and 48 MB for the ids.
+_TABLE_BITS = 21
+_REMEMBERED_IDS = 12 << 20
+_KEY_BYTES = 23
 
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = _ASCII_SPACES + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 
 
-def _byte_of_character() -> dict[str, int]:
-    """In a vocabulary file a printable byte stands for itself, and the others for U+0100 onwards."""
+def byte_alphabet() -> str:
+    """The character for each byte in a vocabulary file: a printable one is itself, the others are U+0100 onwards."""
     spare = count(256)
-    return {chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)): byte for byte in range(256)}
+    return "".join(chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)) for byte in range(256))
 
 
 def _unsupported(file: dict) -> list[str]:
@@ -68,7 +74,7 @@ class Vocabulary:
         file = json.loads(definition)
         if problems := _unsupported(file):
             raise ValueError(f"not a plain byte-level BPE tokenizer: it has {', '.join(problems)}")
-        ids, byte_of = file["model"]["vocab"], _byte_of_character()
+        ids, byte_of = file["model"]["vocab"], {character: byte for byte, character in enumerate(byte_alphabet())}
         added = {token["content"]: token["id"] for token in file["added_tokens"]}
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in added}
         spelled |= {number: token.encode() for token, number in added.items()}
@@ -83,55 +89,109 @@ class Vocabulary:
         return cls.parse(filesystem.read_text(spark, path))
 
 
+class _Memory:
+    """The ids of recent short pieces: a hash table of fixed size, in which a newcomer displaces what had its place.
+
+    A key is the piece's own bytes and length, so a hit is never a false one.
+    """
+
+    def __init__(self) -> None:
+        self.ids = np.empty(_REMEMBERED_IDS, np.int32)
+        self._used = 0
+        self._entries = np.zeros((1 << _TABLE_BITS, 4), np.uint64)
+
+    @staticmethod
+    def keys(texts: Texts, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        keys = np.zeros((3, len(starts)), np.uint64)
+        keys[0] = texts.heads(starts, sizes)
+        for limb in (1, 2):
+            long = np.flatnonzero(sizes > 8 * limb)
+            keys[limb, long] = texts.heads(starts[long] + 8 * limb, sizes[long].clip(max=_KEY_BYTES) - 8 * limb)
+        keys[2] |= sizes.clip(max=255).astype(np.uint64) << 56
+        return keys
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        return (mix(keys[0] + (keys[1] + keys[2] * GOLDEN) * GOLDEN) >> (64 - _TABLE_BITS)).view(np.int64)
+
+    def make_room(self, needed: int) -> None:
+        """Forget everything unless ``needed`` more ids fit."""
+        if self._used + needed > len(self.ids):
+            self._entries[:], self._used = 0, 0
+            self.ids = np.empty(max(needed, _REMEMBERED_IDS), np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of the unknown keys, and for the others where in ``ids`` theirs start and how many they are."""
+        *held, where = self._entries.take(self._places(keys), axis=0).T
+        unknown = np.flatnonzero((held[0] ^ keys[0]) | (held[1] ^ keys[1]) | (held[2] ^ keys[2]))
+        return unknown, (where >> 8).view(np.int64), (where & 255).view(np.int64)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Store the ids of some pieces, and return where those of each start."""
+        starts = self._used + bounds[:-1]
+        self.ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+        is_short = keys[2] >> 56 <= _KEY_BYTES
+        entries = np.vstack((keys, (starts << 8 | np.diff(bounds)).view(np.uint64)))
+        self._entries[self._places(keys)[is_short]] = entries.T[is_short]
+        return starts
+
+
 class PieceEncoder(ABC):
     """Cuts texts where no token can span the cut, and has a subclass encode the pieces that it does not remember.
 
-    The pre-tokenizer always splits before the last character of a run of white space, and the tokens on either side
-    do not depend on the other. The exception is a run that an added token follows, so no cut is made there.
+    The pre-tokenizer always splits before the last character of a run of white space, after it unless it is a blank,
+    and between a letter and a punctuation mark; the tokens on either side do not depend on the other. No cut is made
+    where an added token could span it or follow the white space.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self._remembered: dict[bytes, bytes] = {}
-        self._is_space = np.isin(np.arange(256), list(_ASCII_SPACES))
-        added_leads = [token.encode()[0] for token in vocabulary.added]
-        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added_leads])
-        if any(character.isspace() for token in vocabulary.added for character in token):
-            self._begins_word[:] = False
+        added = [token.encode() for token in vocabulary.added]
+
+        def one_of(members: Iterable[int]) -> np.ndarray:
+            return np.isin(np.arange(256), list(members))
+
+        self._is_space = one_of(set(_ASCII_SPACES).difference(*added))
+        self._is_mark = one_of(set(punctuation.encode()).difference(*added))
+        self._is_letter = one_of(ascii_letters.encode())
+        self._begins_word = ~one_of([*_SPACE_LEADS, *(token[0] for token in added)])
 
     @abstractmethod
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each piece, as a ragged array."""
 
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
+
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each whole text."""
-        texts = Texts.of(column)
-        low = np.flatnonzero(texts.data[:-1] <= ord(" "))
+        texts, memory = Texts.of(column), self._memory
+        cuts = self._cuts(texts)
+        keys = memory.keys(texts, cuts[:-1], np.diff(cuts))
+        memory.make_room(len(texts.data))
+        unknown, starts, sizes = memory.find(keys)
+        if len(unknown):
+            pieces = pc.dictionary_encode(Texts(texts.data, cuts).to_arrow().take(unknown))
+            piece_at, example = pieces.indices.to_numpy(), np.empty(len(pieces.dictionary), np.int64)
+            example[piece_at] = unknown
+            ids, bounds = self.encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+            starts[unknown], sizes[unknown] = memory.add(keys[:, example], ids, bounds)[piece_at], np.diff(bounds)[piece_at]
+        return to_lists(memory.ids.take(ranges(starts, sizes)), bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)])
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        at = np.flatnonzero(texts.data < ord("A"))
+        lead, before, own, after = (texts.data.take(at + step, mode="clip") for step in (-2, -1, 0, 1))
+        ends_space = self._is_space.take(own) & self._begins_word.take(after)
+        # U+00C0 to U+00FF are letters, but for the signs of multiplication and division.
+        follows_letter = self._is_letter.take(before) | ((lead == 0xC3) & (before & 0x1F != 0x17))
         is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[low] = self._is_space[texts.data[low]] & self._begins_word[texts.data[low + 1]]
+        is_cut[at] = ends_space | (self._is_mark.take(own) & follows_letter)
+        is_cut[at[ends_space & (own != ord(" "))] + 1] = True
         is_cut[texts.bounds[texts.bounds > 0] - 1] = False
         is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(Texts(texts.data, cuts).to_arrow())
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded = Texts.of(pa.array(packed, pa.large_binary()).take(pieces.indices))
-        return to_lists(encoded.data.view(np.int32), encoded.bounds[np.searchsorted(cuts, texts.bounds)] // 4)
-
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            # Frequent pieces are met early, so the oldest are the ones worth keeping.
-            for piece in list(islice(reversed(self._remembered), _REMEMBERED_PIECES // 3)):
-                del self._remembered[piece]
-        packed = list(map(self._remembered.get, pieces))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        if new:
-            ids, bounds = self.encode_pieces([pieces[position] for position in new])
-            content, edges = ids.astype(np.int32).tobytes(), (4 * bounds).tolist()
-            for position, start, stop in zip(new, edges, edges[1:]):
-                packed[position] = content[start:stop]
-                if len(pieces[position]) <= _REMEMBERED_BYTES:
-                    self._remembered[pieces[position]] = packed[position]
-        return packed
+        return np.flatnonzero(is_cut)
 
 
 def encode_documents(documents: DataFrame, encoder: PieceEncoder) -> DataFrame:
@@ -144,4 +204,4 @@ def encode_documents(documents: DataFrame, encoder: PieceEncoder) -> DataFrame:
     def encode(part: pa.RecordBatch) -> Columns:
         return {"doc_id": part["doc_id"], "ids": shared.value.encode(part["text"])}
 
-    return map_slices(id_and_text(documents), encode, "doc_id long, ids array<int>", _SLICE_BYTES)
+    return map_slices(id_and_text(documents), encode, "doc_id long, ids array<int>")

@@ -8,27 +8,26 @@ for each shard with its place in the token stream, and is written last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import codecs
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.arrays import bounds_of
 from fleetlake.llm.frames import one_row_per_id, small_side
-from fleetlake.llm.pieces import PieceEncoder, Vocabulary, encode_documents
+from fleetlake.llm.pieces import PLAIN_WORD, PieceEncoder, Vocabulary, byte_alphabet, encode_documents
 
 _SHARDS = "doc_id long, shard int, n_tokens long, ids array<int>"
 _MANIFEST = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
-_PIECES_PER_CALL = 512
 
 
 class LibraryEncoder(PieceEncoder):
-    """Has the tokenizers library encode each distinct piece."""
+    """Has the tokenizers library encode each new piece. A plain word goes straight to the library's BPE model."""
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -37,18 +36,17 @@ class LibraryEncoder(PieceEncoder):
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        return np.array([len(token) for token in self.vocabulary.tokens])
-
-    def _calls(self, pieces: list[bytes]) -> Iterator[list[int]]:
-        for some in batched(map(bytes.decode, pieces), _PIECES_PER_CALL):
-            yield self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.fromiter(chain.from_iterable(self._calls(pieces)), np.int32)
-        piece_bounds = bounds_of(np.fromiter(map(len, pieces), np.int64))
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds)
+        tokenizer, alphabet = self._tokenizer, byte_alphabet()
+        merge, id_of = tokenizer.model.tokenize, attrgetter("id")
+        ids, bounds = [], [0]
+        for piece in pieces:
+            if PLAIN_WORD.fullmatch(text := piece.decode()):
+                ids += map(id_of, merge(codecs.charmap_decode(piece, "strict", alphabet)[0]))
+            else:
+                ids += tokenizer.encode(text, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return np.array(ids, np.int32), np.array(bounds)
 
 
 @dataclass(frozen=True)
