@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fleetlake.llm.arrays import GOLDEN, factorize
+from fleetlake.llm.arrays import GOLDEN, bounds_of, factorize, reduce_rows
 from fleetlake.llm.texts import Texts
 
 # Two bytes that UTF-8 never uses: one fills the context before a text, and one is predicted as its end.
@@ -26,9 +26,14 @@ _STEPS_PER_NAT = 12
 # A context's counts are smoothed with this many observations of the next shorter context's probability.
 _BACKOFF_COUNT = np.float32(2)
 _WELL_KNOWN_COUNT = 16
-_MAP_LEVELS = 24
-# The texts that are read side by side, which keeps a step's arrays in the processor's cache.
-_LANES = 32
+_SETTLED_LOG_ODDS = 3.5
+# At the start of a text, each order weighs so many times the one before it: for rare and for well-known contexts.
+_TRUST_IN_LONGER_CONTEXT = (1.5, 4.0)
+# The map has a correction for each whole number of log-odds from -12 to 12.
+_MAP_LEVELS = 25
+# So many events are looked up at once and so many texts read side by side, to stay in the processor's cache.
+_EVENTS_AT_ONCE = 4096
+_LANES = 16
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 # A line of 16 slots holds the binary tree of one half of a byte. These are the four nodes on the way to each half.
@@ -41,9 +46,9 @@ class MixingSettings:
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
     table_bits: int = 22
-    block_bytes: int = 256
-    mixer_rate: float = 0.001
-    map_rate: float = 0.01
+    block_bits: int = 1024
+    mixer_rate: float = 0.0006
+    map_rate: float = 0.003
 
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(self.orders) or self.orders[-1] > _HISTORY:
@@ -91,51 +96,63 @@ class MixingModel:
         """The bits that each whole text and its end cost."""
         events, bounds = self.settings.events(texts)
         distinct, event_at = factorize(events)
-        inputs, bits = self._inputs(distinct), _BITS.take(self.settings.bytes_of(distinct), axis=0)
-        sizes, lengths = np.diff(bounds), np.empty(len(texts))
-        longest_first = np.argsort(-sizes, kind="stable")
-        for rows in np.split(longest_first, range(_LANES, len(texts), _LANES)):
-            lengths[rows] = self._read(inputs, bits, event_at, bounds[rows], sizes[rows])
-        return lengths
-
-    def _inputs(self, events: np.ndarray) -> np.ndarray:
-        """The log-odds of each event by gate, order and bit. They are zero under the gate that is not chosen."""
-        odds = np.empty((len(events), 1, len(self.settings.orders), 8), np.int8)
+        shares = np.split(distinct, range(_EVENTS_AT_ONCE, len(distinct), _EVENTS_AT_ONCE))
+        settled_nats, open_bits, inputs = map(np.concatenate, zip(*map(self._predict, shares)))
+        width = inputs.shape[1]
+        in_order = Texts.of(Texts(inputs.ravel(), width * bounds_of(open_bits)).to_arrow().take(event_at))
+        inputs, bit_bounds = in_order.data.view(np.int8).reshape(-1, width), in_order.bounds[bounds] // width
+
+        nats, sizes = reduce_rows(np.add, settled_nats.take(event_at), bounds, np.float64), np.diff(bit_bounds)
+        for rows in np.split(np.argsort(-sizes, kind="stable"), range(_LANES, len(texts), _LANES)):
+            nats[rows] += self._read([inputs[bit_bounds[row] : bit_bounds[row + 1]] for row in rows])
+        return nats / np.log(2)
+
+    def _predict(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each event the cost of its settled bits and the number of its open ones; and the inputs for those.
+
+        A bit's inputs are the log-odds of each order, in the columns of its gate. They are signed so as to favour the
+        true bit, which changes nothing in a model that treats 0 and 1 alike, and spares the reader the bits.
+        """
+        odds = np.empty((len(self.settings.orders), len(events), 8), np.float32)
         chance = np.float32(0.5)
-        for number, slots in enumerate(self.settings.slots(events)):
+        for own, slots in zip(odds, self.settings.slots(events)):
             counts = self.counts.take(slots, axis=0)
             seen = counts[..., 0] + counts[..., 1]
             chance = ((counts[..., 1] + _BACKOFF_COUNT * chance) / (seen + _BACKOFF_COUNT)).clip(3e-5, 1 - 3e-5)
-            odds[:, 0, number] = np.rint(np.log(chance / (1 - chance)) * _STEPS_PER_NAT)
-        gates = np.stack((seen < _WELL_KNOWN_COUNT, seen >= _WELL_KNOWN_COUNT), axis=1)
-        return (odds * gates[:, :, None, :]).reshape(len(events), -1)
-
-    def _read(
-        self, inputs: np.ndarray, bits: np.ndarray, event_at: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-    ) -> np.ndarray:
-        """Read texts side by side, longest first: predict a block of each, then learn from the errors."""
-        settings, lanes = self.settings, np.arange(len(sizes))
-        # Each bit has its own weights, so the matrix from a byte's inputs to its eight log-odds is made of diagonals.
-        own_bit = np.tile(np.eye(8, dtype=np.float32), (2 * len(settings.orders), 1))
-        trust = np.array([[3.0], [12.0]]) ** np.arange(len(settings.orders))
-        prior = np.repeat(trust / trust.sum(axis=1, keepdims=True), 8)[:, None] * own_bit / _STEPS_PER_NAT
-        weights = np.tile(prior.astype(np.float32), (len(lanes), 1, 1))
-        step = own_bit * np.float32(settings.mixer_rate / _STEPS_PER_NAT**2)
-        corrections = np.zeros(len(lanes) * _MAP_LEVELS, np.float32)
-        middle_levels = ((lanes + 0.5) * _MAP_LEVELS).astype(np.float32)[:, None, None]
-        nats, limit = np.zeros(len(lanes)), _MAP_LEVELS / 2 - 0.01
-        for done in range(0, sizes[0], settings.block_bytes):
-            live = np.count_nonzero(sizes > done)
-            offsets = np.arange(done, min(done + settings.block_bytes, sizes[0]))
-            events = event_at.take(starts[:live, None] + offsets, mode="clip")
-            beyond_end = np.nonzero(offsets >= sizes[:live, None])
-            given, truth = inputs.take(events, axis=0).astype(np.float32), bits.take(events, axis=0)
-            mixed = (given @ weights[:live]).clip(-limit, limit)
-            levels = (mixed + middle_levels[:live]).astype(np.int64)
-            mixer_errors = truth - 1 / (1 + np.exp(-mixed))
-            errors = truth - 1 / (1 + np.exp(-mixed - corrections.take(levels)))
-            mixer_errors[beyond_end] = errors[beyond_end] = 0
-            nats[:live] -= np.log(np.maximum(1 - np.abs(errors), 1e-9)).reshape(live, -1).sum(axis=1)
-            weights[:live] += step * (given.transpose(0, 2, 1) @ mixer_errors)
-            np.add.at(corrections, levels.ravel(), errors.ravel() * settings.map_rate)
-        return nats / np.log(2)
+            np.log(chance / (1 - chance), out=own)
+        odds *= 2 * _BITS.take(self.settings.bytes_of(events), axis=0).astype(np.float32) - 1
+        is_known = seen >= _WELL_KNOWN_COUNT
+        is_settled = is_known & (np.abs(odds[-1]) >= _SETTLED_LOG_ODDS)
+        open_bits = np.flatnonzero(~is_settled)
+        levels = np.rint(odds.reshape(len(odds), -1).take(open_bits, axis=1) * _STEPS_PER_NAT).astype(np.int8)
+        gate = is_known.take(open_bits)
+        inputs = np.ascontiguousarray(np.concatenate((levels * ~gate, levels * gate)).T)
+        return (np.log1p(np.exp(-odds[-1])) * is_settled).sum(axis=1), 8 - is_settled.sum(axis=1), inputs
+
+    def _read(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Read the open bits of some texts side by side, longest first: predict a block of each, then learn."""
+        settings = self.settings
+        trust = np.array(_TRUST_IN_LONGER_CONTEXT)[:, None] ** np.arange(len(settings.orders))
+        prior = (trust / trust.sum(axis=1, keepdims=True) / _STEPS_PER_NAT).astype(np.float32)
+        weights = np.tile(prior.ravel(), (len(texts), 1))
+        corrections = np.zeros((len(texts), _MAP_LEVELS), np.float32)
+        middle_levels = ((np.arange(len(texts)) + 0.5) * _MAP_LEVELS).astype(np.float32)[:, None]
+        nats, limit = np.zeros(len(texts)), _MAP_LEVELS / 2 - 0.01
+        for done in range(0, len(texts[0]), settings.block_bits):
+            blocks = [text[done : done + settings.block_bits] for text in texts if len(text) > done]
+            live = slice(len(blocks))
+            given = np.zeros((len(blocks), *blocks[0].shape), np.float32)
+            is_real = np.zeros(given.shape[:2], np.float32)
+            for lane, block in enumerate(blocks):
+                given[lane, : len(block)], is_real[lane, : len(block)] = block, 1
+            mixed = (given @ weights[live, :, None])[..., 0].clip(-limit, limit)
+            levels = (mixed + middle_levels[live]).astype(np.int64)
+            against = np.exp(-mixed - corrections.take(levels)) * is_real
+            nats[live] += np.log1p(against).sum(axis=1)
+
+            mixer_errors = np.float32(settings.mixer_rate / _STEPS_PER_NAT**2) / (1 + np.exp(mixed))
+            weights[live] += (mixer_errors[:, None] @ given)[:, 0]
+            errors = np.bincount(levels.ravel(), (against / (1 + against)).ravel(), corrections.size)
+            errors = errors.reshape(corrections.shape)
+            corrections += (settings.map_rate * (errors - errors[:, ::-1])).clip(-0.5, 0.5)
+        return nats
