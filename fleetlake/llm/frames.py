@@ -67,7 +67,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scatter
     values = [name for name in groups.columns if name not in keys]
     largest = groups.orderBy(F.desc("members"), *keys).limit(HOT_GROUPS.of(rows.sparkSession))
     hot = largest.select(*keys, F.struct(*values).alias("_hot"))
-    others = groups.select(*keys, F.lit(0).alias("_salt"), F.struct(*values).alias("_other"))
+    # This salt is always 0. A literal would be folded into a filter, and so drop out of the keys of the shuffle.
+    others = groups.select(*keys, (F.col("members") < 0).cast("int").alias("_salt"), F.struct(*values).alias("_other"))
     return (
         rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_salt", F.when(F.col("_hot").isNull(), 0).otherwise(F.hash(scatter_by)))
