@@ -78,5 +78,6 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 
 def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds of a column of lists of numbers. A null list is empty."""
-    return lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    """The values and bounds of a column of lists of numbers. A null list is empty, and a null value NaN."""
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes)
