@@ -68,17 +68,25 @@ def chunk_cuts(texts: Texts, words: Spans, chunk_words: int) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _stretches(cuts: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first chunk and end of each passage, in order: one begins at each chunk, and one ends each text."""
+    first = np.append(np.arange(len(cuts) - 1), np.searchsorted(cuts, bounds[1:] - min_words, "right") - 1)
+    stop = np.searchsorted(cuts, np.append(cuts[:-1] + min_words, bounds[1:]))
+    first, stop = np.divmod(np.unique((first * len(cuts) + stop)[(first >= 0) & (stop < len(cuts))]), len(cuts))
+    rows = np.searchsorted(bounds, cuts[first], "right") - 1
+    inside = cuts[stop] <= bounds[rows + 1]
+    return rows[inside], first[inside], stop[inside]
+
+
 def _passages(part: pa.RecordBatch, chunking: Chunking) -> Columns:
-    """The passage that begins at each chunk. ``again`` marks one that its own text holds earlier, without overlap."""
+    """The passages of some texts. ``again`` marks one that its own text holds earlier, without overlap."""
     texts = Texts.of(part["text"])
     words = texts.words()
     cuts = chunk_cuts(texts, words, chunking.chunk_words)
     in_chunk = ranges(0, np.diff(cuts)).astype(np.uint64)
     chunk_digests = reduce_rows(np.add, mix(texts.hashes(words) + in_chunk), cuts)
 
-    rows = np.searchsorted(words.bounds, cuts[:-1], "right") - 1
-    first = np.flatnonzero(cuts[:-1] + chunking.min_words <= words.bounds[rows + 1])
-    stop, rows = np.searchsorted(cuts, cuts[first] + chunking.min_words), rows[first]
+    rows, first, stop = _stretches(cuts, words.bounds, chunking.min_words)
     terms = chunk_digests[ranges(first, stop - first)] + ranges(0, stop - first).astype(np.uint64)
     digests = reduce_rows(np.add, mix(terms), bounds_of(stop - first))
     starts, ends = words.starts[cuts[first]], (words.starts + words.sizes)[cuts[stop] - 1]
