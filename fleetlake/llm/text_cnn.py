@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy: hashed word embeddings, filters of several widths, max pooling.
 
 A few telling words decide the label of a long text, and from random weights max pooling needs very many examples to
-find them. So one channel of each word's vector is not trained by gradients, but holds its *evidence*: the naive Bayes
-log-count ratio (Wang and Manning, 2012) of the word or of one of its beginnings, whichever is greatest.
+find them. So the first channels of a word's vector are not trained by gradients. One holds its *evidence*: the naive
+Bayes log-count ratio (Wang and Manning, 2012) of the word or of one of its beginnings, whichever is greatest. The next
+hold as much of that as one, and as two, earlier words of the text had too, so that pooling can tell one hint from many.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from fleetlake.llm.texts import Texts
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # Evidence is drawn towards none as if the word had also been seen in this many ordinary texts.
 _PRIOR_TEXTS = 10.0
+_EVIDENCE_CHANNELS = 3
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -77,6 +79,16 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits.astype(np.float64)))
 
 
+def _evidence_channels(evidence: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    # Each text is lifted above all before it, so that one running maximum starts afresh with every text.
+    lift = row_numbers(bounds) * 1024.0
+    channels = [evidence]
+    while len(channels) < _EVIDENCE_CHANNELS:
+        earlier = np.append(0, np.maximum.accumulate(channels[-1] + lift))[:-1] - lift
+        channels.append(np.minimum(channels[-1], earlier.clip(0)).astype(np.float32))
+    return channels
+
+
 class _Adam:
     """The Adam optimizer (Kingma and Ba, 2015), which changes its parameters in place."""
 
@@ -100,7 +112,7 @@ class TextCnn:
         self._reach = max(settings.filter_widths)
         widths = np.repeat(settings.filter_widths, settings.filters_per_width)
         # All filters are rows of one matrix; a narrow one has zeros for the words beyond its width.
-        self._taps = np.repeat(np.arange(self._reach) < widths[:, None], 1 + settings.embedding_size, axis=1)
+        self._taps = np.repeat(np.arange(self._reach) < widths[:, None], _EVIDENCE_CHANNELS + settings.embedding_size, axis=1)
         self.evidence: list[tuple[np.ndarray, np.ndarray]] = []
         self.embeddings = np.zeros((1 << settings.embedding_bits, settings.embedding_size), np.float32)
         self.filters = np.zeros(self._taps.shape, np.float32)
@@ -113,8 +125,8 @@ class TextCnn:
         evidence = np.zeros(len(words.hashes), np.float32)
         for features, (known, values) in zip(words.features(), self.evidence):
             evidence = np.maximum(evidence, values[positions_in(known, features)])
-        vectors = np.column_stack((evidence, self.embeddings[self._rows(words.hashes)]))
-        windows, starts = self._windows(vectors.take(words.positions, axis=0), words.bounds)
+        embedded = self.embeddings.take(self._rows(words.hashes), axis=0).take(words.positions, axis=0)
+        windows, starts = self._windows(evidence.take(words.positions), embedded, words.bounds)
         responses = self.filters @ windows.T
         sizes = np.diff(words.bounds)
         peaks = np.maximum.reduceat(responses, np.column_stack((starts, starts + sizes)).ravel(), axis=1)[:, ::2]
@@ -127,10 +139,12 @@ class TextCnn:
         evidence = self._weigh_evidence(words, labels)
         self.embeddings[:] = random.normal(0, 0.01, self.embeddings.shape)
         self.filters[:] = random.normal(0, 0.1, self.filters.shape) * self._taps
-        self.filters[::2, 0] += 1
+        # Every other filter starts out as a detector of one channel of evidence.
+        detectors = np.arange(0, len(self.filters), 2)
+        self.filters[detectors, detectors % _EVIDENCE_CHANNELS] += 1
         self.output[:] = random.normal(0, 0.1, len(self.output))
-        self.output[::2] = 0.2
-        self.filter_biases[::2] = -1
+        self.output[detectors], self.filter_biases[detectors] = 0.5, -0.5
+        self.output_bias[:] = np.log(labels.mean() / (1 - labels.mean()))
         optimizer = _Adam([self.filters, self.filter_biases, self.output, self.output_bias])
         rows, sizes = self._rows(words.hashes), np.diff(words.bounds)
         for step in range(settings.steps):
@@ -147,8 +161,9 @@ class TextCnn:
         """Where the words stand once every text is followed by padding, so that no filter sees two texts."""
         return np.arange(bounds[-1]) + self._reach * row_numbers(bounds)
 
-    def _windows(self, vectors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _windows(self, evidence: np.ndarray, embedded: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word vectors under a filter at each place, and the first place of each text."""
+        vectors = np.column_stack((*_evidence_channels(evidence, bounds), embedded))
         padded = np.zeros((len(vectors) + self._reach * len(bounds), vectors.shape[1]), np.float32)
         padded[self._places(bounds)] = vectors
         windows = sliding_window_view(padded.ravel(), self._taps.shape[1])[:: vectors.shape[1]]
@@ -157,7 +172,8 @@ class TextCnn:
     def _weigh_evidence(self, words: Words, labels: np.ndarray) -> np.ndarray:
         """Count the evidence, and return it for training by label and word.
 
-        There each text is left out of the counts, so that the network sees what it will see for new texts.
+        There each text is left out of the counts, so that the network sees what it will see for new texts. A
+        beginning gets no credit for its most telling word, and so has evidence only if several words share it.
         """
         share = labels.mean()
 
@@ -167,12 +183,17 @@ class TextCnn:
 
         self.evidence = []
         left_out = np.zeros((2, len(words.hashes)), np.float32)
+        by_word = np.zeros(len(words.hashes), np.int32)
         for features in words.features():
             known, feature_of = np.unique(features, return_inverse=True)
             texts = np.zeros((2, len(known)), np.int32)
             for label, positions in zip(labels, np.split(words.positions, words.bounds[1:-1])):
                 texts[label, feature_of[positions]] += 1
-            negative, positive = texts
+            (negative, positive), credit = texts, np.zeros(len(known), np.int32)
+            np.maximum.at(credit, feature_of, by_word)
+            if features is words.hashes:
+                by_word = positive[feature_of]
+            positive = positive - credit
             values = log_ratio(negative, positive)
             self.evidence.append((known[values > 0], np.append(values[values > 0], np.float32(0))))
             by_label = np.stack((log_ratio(negative - 1, positive), log_ratio(negative, positive - 1)))
@@ -183,7 +204,7 @@ class TextCnn:
         self, evidence: np.ndarray, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> list[np.ndarray]:
         """Move the embeddings under the pooled windows, and return the gradients of all other parameters."""
-        windows, starts = self._windows(np.column_stack((evidence, self.embeddings.take(rows, axis=0))), bounds)
+        windows, starts = self._windows(evidence, self.embeddings.take(rows, axis=0), bounds)
         responses = self.filters @ windows.T
         stops = starts + np.maximum(np.diff(bounds), 1)
         best = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(starts, stops)])
@@ -194,7 +215,7 @@ class TextCnn:
         row_at = np.full(len(windows) + self._reach, -1)
         row_at[self._places(bounds)] = rows
         touched = row_at[best[:, :, None] + np.arange(self._reach)]
-        at_words = (at_peaks[:, :, None] * self.filters).reshape(*touched.shape, -1)[touched >= 0, 1:]
+        at_words = (at_peaks[:, :, None] * self.filters).reshape(*touched.shape, -1)[touched >= 0, _EVIDENCE_CHANNELS:]
         np.subtract.at(self.embeddings, touched[touched >= 0], self.settings.embedding_rate * at_words)
 
         at_filters = np.einsum("tf,tfx->fx", at_peaks, windows[best]) * self._taps
