@@ -22,9 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import from_lists, to_lists
+from fleetlake.llm.arrays import bounds_of, from_lists, positions_in, row_numbers, to_lists
 from fleetlake.llm.components import connected_components, smallest_reachable
-from fleetlake.llm.frames import id_and_text, in_shared_groups, join_groups, one_row_per_id, shared_groups, small_side
+from fleetlake.llm.frames import (
+    HOT_GROUPS,
+    id_and_text,
+    in_shared_groups,
+    join_groups,
+    one_row_per_id,
+    shared_groups,
+    small_side,
+)
 from fleetlake.llm.shingles import ShingleSets
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.scratch import materialize
@@ -109,20 +117,57 @@ def _circles_of_small_buckets(buckets: DataFrame, candidates: DataFrame, setting
     return grouped.where(~F.col("covered")).select(F.array_min("ids").alias("pivot"), F.explode("ids").alias("doc_id"))
 
 
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """Each ``shingle`` that several sets have, stored with their number as ``members``."""
+
+    def count(part: pa.RecordBatch) -> Columns:
+        shingles, members = np.unique(from_lists(part["shingles"])[0], return_counts=True)
+        return {"shingle": shingles, "members": members}
+
+    partial = map_slices(sets.select("shingles"), count, "shingle long, members long")
+    return materialize(partial.groupBy("shingle").agg(F.sum("members").alias("members")).where("members > 1"))
+
+
+def _prefixes(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The shingles of each set that could be the rarest one which it has in common with a linked set.
+
+    ``remaining`` counts the set's shingles that are no rarer. The commonest shingles, which make up most of a large
+    family of copies, are broadcast and ranked in place; only the others are joined with their counts.
+    """
+    shared = _shared_shingles(sets)
+    commonest = shared.orderBy(F.desc("members"), "shingle").limit(HOT_GROUPS.of(sets.sparkSession))
+    hot = commonest.toArrow()["shingle"].to_numpy()
+    ranking = sets.sparkSession.sparkContext.broadcast((np.sort(hot), np.append(np.argsort(hot), len(hot))))
+    top, bottom = settings.threshold.as_integer_ratio()
+
+    def rank_hot(part: pa.RecordBatch) -> Columns:
+        (values, bounds), (known, ranks) = from_lists(part["shingles"]), ranking.value
+        rows, entry = row_numbers(bounds), positions_in(known, values)
+        order = np.lexsort((ranks[entry], rows))
+        is_hot, sizes = entry[order] >= 0, np.diff(bounds)[rows]
+        hot_before = bounds_of(is_hot)
+        hot_remaining = hot_before[1:] - hot_before[bounds[rows]]
+        needed = ~is_hot | (hot_remaining * bottom >= sizes * top)
+        columns = {"size": sizes, "shingle": values[order], "is_hot": is_hot, "remaining": hot_remaining}
+        return {"doc_id": part["doc_id"].take(rows[needed])} | {name: column[needed] for name, column in columns.items()}
+
+    schema = "doc_id long, size long, shingle long, is_hot boolean, remaining long"
+    shingles = materialize(map_slices(sets, rank_hot, schema))
+    others = join_groups(shingles.where("NOT is_hot"), shared, ["shingle"]).where("members IS NOT NULL")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("members"), "shingle"))
+    ranked = shingles.where("is_hot").unionByName(others.withColumn("remaining", F.col("remaining") + place).drop("members"))
+    return ranked.where(F.col("remaining") * bottom >= F.col("size") * top).drop("is_hot")
+
+
 def _circles_of_crowds(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Group sets by each shingle that could be the rarest one that they have in common with a linked set.
+    """Group sets by each shingle of their prefixes.
 
-    Two sets have no more in common than what is left of either from that shingle on. The pivot of a group is the set
-    of which most is left, which in a family of copies is the one nearest the original.
+    Two sets have no more in common than what remains of either from their rarest common shingle on. The pivot of a
+    group is the set of which most remains, which in a family of copies is the one nearest the original.
     """
     size, remaining = F.col("size"), F.col("remaining")
-    shingles = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("members"), "shingle")
-    ranked = in_shared_groups(shingles, ["shingle"]).withColumn("remaining", F.row_number().over(commonest_first))
-    top, bottom = settings.threshold.as_integer_ratio()
-    prefixes = materialize(ranked.drop("members").where(remaining.cast("long") * bottom >= size * top))
     grouped = in_shared_groups(
-        prefixes,
+        materialize(_prefixes(sets, settings)),
         ["shingle"],
         F.min(size).alias("least_size"),
         F.min_by("doc_id", F.struct(-remaining / size, "doc_id")).alias("pivot"),
