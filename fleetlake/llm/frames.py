@@ -58,12 +58,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scatter
     """Add to each row the columns of its group, or nulls, without sending a large group to one task.
 
     ``groups`` is a stored table of narrow rows, one for each key, whose column ``members`` counts the group's rows.
-    If it is too long to broadcast, only the largest groups are. Their rows then pass through the shuffle for the
-    other groups scattered by another column.
     """
-    keys = list(keys)
     if fits_broadcast(groups, groups.count()):
-        return rows.join(F.broadcast(groups), keys, "left")
+        return rows.join(F.broadcast(groups), list(keys), "left")
+    return join_many_groups(rows, groups, keys, scatter_by)
+
+
+def join_many_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scatter_by: str = "doc_id") -> DataFrame:
+    """:func:`join_groups` for more groups than can be broadcast.
+
+    Only the largest are. Their rows then pass through the shuffle for the other groups scattered by another column.
+    """
+    keys = list(keys)
     values = [name for name in groups.columns if name not in keys]
     largest = groups.orderBy(F.desc("members"), *keys).limit(HOT_GROUPS.of(rows.sparkSession))
     hot = largest.select(*keys, F.struct(*values).alias("_hot"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import bounds_of, from_lists, mix, ranges, reduce_rows, row_numbers, to_lists
-from fleetlake.llm.frames import id_and_text, in_shared_groups, one_row_per_id
+from fleetlake.llm.frames import id_and_text, join_many_groups, one_row_per_id, shared_groups
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Spans, Texts
 
@@ -135,7 +135,8 @@ def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking
     # The passages are cut twice, for counting and for matching: that costs less than a table as large as the corpus.
     schema = "doc_id long, digest long, letters int, start int, end int, again boolean"
     passages = map_slices(texts, lambda part: _passages(part, chunking), schema)
-    repeated = in_shared_groups(passages, ["digest", "letters"], F.min("doc_id").alias("owner"))
+    same = ["digest", "letters"]
+    repeated = join_many_groups(passages, shared_groups(passages, same, F.min("doc_id").alias("owner")), same)
     removals = repeated.where("again OR doc_id > owner").groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
