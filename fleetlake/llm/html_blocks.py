@@ -40,7 +40,7 @@ RAW_TAGS = "iframe noembed noframes noscript script style svg template textarea
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select video".split())
 PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav section".split())
+CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav section td".split())
 # Words in a class, id or role that say what an element is for.
 FURNITURE_HINTS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
@@ -53,6 +53,8 @@ HEADER_HINTS = frozenset("head header".split())
 ARTICLE_HINTS = frozenset("article entry post story".split())
 MAIN_HINTS = frozenset("content main".split())
 
+_FAIR_SHARE = 0.1
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))",
@@ -102,7 +104,7 @@ def _context_of(tag: str, attributes: str) -> int:
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role", "itemprop"):
             hinted = _context_of_names(value)
-            context |= hinted if tag in CONTAINER_TAGS or tag == "td" else hinted & FURNITURE
+            context |= hinted if tag in CONTAINER_TAGS else hinted & FURNITURE
         elif name == "hidden" or (name == "style" and _HIDDEN_STYLE.search(value)):
             context |= HIDDEN
     return context
@@ -135,6 +137,9 @@ class _Flattener:
             self.end(tag)
         if tag not in VOID_TAGS:
             _, around, parent = self._open[-1]
+            if tag == "main":
+                # Whatever holds the main element is the page's frame, however it is named.
+                around &= HIDDEN
             if tag in CONTAINER_TAGS:
                 parent = self._containers = self._containers + 1
             self._open.append((tag, around | context, parent))
@@ -184,21 +189,25 @@ def split_blocks(page: str) -> list[Block]:
 def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The values of ``FEATURES`` for each block of one page.
 
-    The page's *content* is its articles, or else its main part, where the markup names either. ``parent_share`` is
-    the part of the page's unlinked words that stand in the block's own container. A form that holds the headline or
-    the content is a wrapper around the page, and no furniture.
+    The page's *content* is its articles, or else its main part, if the markup names either and it holds the headline or
+    a fair share of the page's unlinked words. ``parent_share`` is the share in the block's own container. A form around
+    the content and all else but furniture is the page's frame, and no furniture itself.
     """
     is_wrapped = any(block.context & FORM and block.context & (HEADLINE | ARTICLE | MAIN) for block in blocks) and all(
         block.context & (FORM | FURNITURE) for block in blocks
     )
     furniture = FURNITURE if is_wrapped else FURNITURE | FORM
-    prose: Counter[int] = Counter()
-    named = 0
-    for block in blocks:
-        if not block.context & (furniture | HEADER) and block.link_density < 1:
-            prose[block.parent] += block.words * (1 - block.link_density)
-            named |= block.context
-    content, all_prose = named & ARTICLE or named & MAIN, prose.total() or 1
+    prose = [(block, block.words * (1 - block.link_density)) for block in blocks if not block.context & (furniture | HEADER)]
+    by_parent: Counter[int] = Counter()
+    for block, words in prose:
+        by_parent[block.parent] += words
+    all_prose = by_parent.total() or 1
+
+    def is_content(kind: int) -> bool:
+        has_headline = any(block.context & (kind | HEADLINE | LINK | furniture) == kind | HEADLINE for block in blocks)
+        return has_headline or sum(words for block, words in prose if block.context & kind) >= _FAIR_SHARE * all_prose
+
+    content = next(filter(is_content, (ARTICLE, MAIN)), 0)
     edge = Block("", 0, 0.0, 0, 0)
     return [
         (
@@ -215,7 +224,7 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
             bool(block.context & HEADLINE),
             bool(block.context & HEADING),
             bool(block.context & PARAGRAPH),
-            prose[block.parent] / all_prose,
+            by_parent[block.parent] / all_prose,
         )
         for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge])
     ]

@@ -24,7 +24,7 @@ class _Page:
         return " ".join([word] * self._random.randint(fewest, most))
 
     def _some(self, parts: list[str]) -> str:
-        return "".join(self._random.sample(parts, self._random.randint(0, len(parts))))
+        return "".join(self._random.sample(parts, len(parts))[: self._random.choice((0, 0, 1, 2, len(parts)))])
 
     def _box(self, tag: str, name: str, inner: str) -> str:
         if self._style == _SEMANTIC and tag != "div":
@@ -67,10 +67,13 @@ class _Page:
         return self._box("div", "comments", f"<h3>{_OTHER}</h3>{''.join(replies)}")
 
     def _article(self) -> str:
-        parts = [self._paragraph() for _ in range(self._random.randint(3 if self._style == _BARE else 1, 9))]
+        count = self._random.randint(3, 9) if self._style == _BARE else self._random.choice((1, 1, 2, 4, 9))
+        wrapper = "<div>{}</div>" if self._random.random() < (0.1 if self._style == _BARE else 0.3) else "{}"
+        parts = [wrapper.format(self._paragraph()) for _ in range(count)]
         headline = f"<h1>{self._words(_MAIN, 1, 14)}</h1>"
         if self._style != _BARE:
-            inset = self._some([*self._furniture(), f"<div>{self._links(6)}</div>", f"<div>{self._paragraph()}</div>"])
+            promotion = f'<p class="promo">{self._words(_OTHER, 1, 60)}</p>'
+            inset = self._some([*self._furniture(), promotion, self._links(6), f"<div>{self._paragraph()}</div>"])
             parts.insert(self._random.randint(1, len(parts)), inset)
             parts.append(self._some([self._comments(), self._box("footer", "post-footer", self._line(2, 12))]))
             headline = self._random.choice((headline, self._box("header", "post-header", headline + self._line(2, 8))))
@@ -79,16 +82,17 @@ class _Page:
     def html(self) -> str:
         title = self._random.choice(("<h1>{}</h1>", "<a href=/>{}</a>")).format(self._words(_OTHER, 1, 4))
         top = self._box("header", "header", f"{title}<p>{self._words(_OTHER, 0, 10)}</p>")
-        unnamed = f"<div>{self._line(2, 20 if self._style == _BARE else 90)}</div>"
+        unnamed = f"<div>{self._line(2, 20 if self._style == _BARE else 400)}</div>"
         middle = self._some([*self._furniture(), unnamed]) + self._article()
         middle += self._some([*self._furniture(), self._comments(), unnamed])
         if self._random.random() < 0.5:
             middle = self._box("main", "content", middle)
         bottom = self._box("footer", "footer", self._line(3, 22) + self._some([self._links(2)]))
-        return self._some([top]) + self._box("nav", "menu", self._links(2)) + middle + bottom
+        menu = self._box("nav", "menu", self._links(2))
+        return self._some([top, menu]) + self._some([menu]) + middle + self._some([menu]) + self._some([bottom])
 
 
-def example_blocks(pages: int = 240) -> list[tuple[float | bool, ...]]:
+def example_blocks(pages: int = 900) -> list[tuple[float | bool, ...]]:
     """For each block of the example pages its features, followed by whether it is main text."""
     split = (split_blocks(_Page(number).html()) for number in range(pages))
     return [

@@ -17,6 +17,9 @@ from fleetlake.llm.html_blocks import FEATURES, Block, describe, split_blocks
 from fleetlake.llm.html_examples import example_blocks
 from fleetlake.llm.tasks import Columns, map_slices
 
+# A leaf of the tree must hold one in this many labelled blocks, which keeps it from learning single ones.
+_ROWS_PER_LEAF_ROW = 1000
+
 
 def _pages(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), valid_text("html"))
@@ -31,7 +34,7 @@ def _flatten(column: pa.Array) -> tuple[list[Block], np.ndarray, np.ndarray]:
 
 def _fit(rows: list[tuple]) -> Tree:
     table = np.array(rows, float).reshape(-1, len(FEATURES) + 1)
-    return grow(table[:, :-1], table[:, -1] > 0)
+    return grow(table[:, :-1], table[:, -1] > 0, min_leaf=1 + len(table) // _ROWS_PER_LEAF_ROW)
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
