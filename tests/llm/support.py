@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable
 from random import Random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ BENCHMARK = {"item_id": "bigint", "text": "string"}
 LABELS = {"doc_id": "bigint", "toxic": "int"}
 
 # Settings under which a small corpus gets the plans of a large one.
-FULL_SCALE = {**NO_BROADCASTS, HOT_GROUPS.key: 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}
+FULL_SCALE = {**NO_BROADCASTS, HOT_GROUPS.key: 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}
 
 ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "12 34", "ÄÖÜ straße İ", "日本語　の文 😀", "a" * 70_000, "word " * 30_000]
 
@@ -53,3 +54,9 @@ def by_id(result: DataFrame) -> dict:
     rows = result.collect()
     assert len({row.doc_id for row in rows}) == len(rows)
     return {row.doc_id: row for row in rows}
+
+
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    return connection.sql(sql).fetchall()

@@ -38,7 +38,7 @@ def test_a_question_is_found_with_other_values_only_if_they_are_consistent(spark
         203: "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15",
         204: "yes or no",
     }
-    items = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (None, SHORT_ITEM), (3, "7 " * 15), (4, "yes or no"), (5, None), (6, "")]
+    items = [*enumerate([ITEM, SHORT_ITEM, "7 " * 15, "yes or no", None, ""], start=1), (1, ITEM), (None, SHORT_ITEM)]
     documents = documents_of(spark, with_odd_keys([*texts.items(), *enumerate(ODD_TEXTS)]))
     assert_same_rows(
         find_leaks(documents, frame(spark, BENCHMARK, items)),

@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from fleetlake.llm import queries, queries_sql
 from fleetlake.llm.exact_dedup import Polynomial, exact_duplicates, fingerprints
-from tests.llm.support import ODD_TEXTS, documents_of, lower_ascii, with_odd_keys
+from tests.llm.support import ODD_TEXTS, documents_of, duckdb_rows, lower_ascii, with_odd_keys
 from tests.support import assert_same_rows
 
 
@@ -45,3 +46,7 @@ def test_texts_with_the_same_fingerprint_are_told_apart_by_their_chunks(spark):
 
 def test_an_empty_table(spark):
     assert exact_duplicates(documents_of(spark, [])).isEmpty()
+
+
+def test_the_sample_corpus_against_sql(spark, export):
+    assert_same_rows(queries.exact_dedup(spark, export), duckdb_rows(export, queries_sql.GROUPS_OF_COPIES))

@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetlake.llm import queries
+from fleetlake.llm import queries, queries_sql
 from fleetlake.llm.context_mixing import MixingModel, MixingSettings, count_bits
 from fleetlake.llm.lm_scoring import count_words, score_with_mixing, score_with_word_counts, train_mixing_model
 from fleetlake.llm.texts import Texts
-from tests.llm.support import ODD_TEXTS, documents_of, prose, with_odd_keys, words_of
+from tests.llm.support import ODD_TEXTS, documents_of, duckdb_rows, prose, with_odd_keys, words_of
 from tests.support import assert_same_rows, rows_of
 
 SMALL = MixingSettings(table_bits=16)
@@ -95,3 +95,8 @@ def test_word_scores_equal_the_formula_for_common_and_rare_words(spark, training
         expected.append((doc_id, len(seen), sum(map(bool, seen)), counts.total(), score))
     trained = count_words(documents_of(spark, enumerate(training)))
     assert_same_rows(score_with_word_counts(documents_of(spark, with_odd_keys(rows)), trained, 3), expected)
+
+
+def test_the_baseline_of_the_sample_corpus_against_sql(spark, export):
+    scores = queries.language_model_scores(spark, export).drop("score", "bits_per_byte")
+    assert_same_rows(scores, duckdb_rows(export, queries_sql.WORD_COUNT_SCORES))

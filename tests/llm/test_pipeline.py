@@ -28,7 +28,7 @@ def test_each_stage_drops_its_own_cases_and_hands_the_rest_on_unchanged(spark, t
     texts |= {300: texts[101].replace("a", "A"), 301: f"{texts[102]} more", 103: f"{texts[103]} {item}"}
     texts |= dict(enumerate(ODD_TEXTS))
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(110, 280)]
-    folder = write_corpus(spark, tmp_path, with_odd_keys(list(texts.items())[4:] + list(texts.items())[:4]), labels, [(1, item)])
+    folder = write_corpus(spark, tmp_path, with_odd_keys(list(reversed(texts.items()))), labels, [(1, item)])
 
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     remaining = rows_of(documents_of(spark, texts.items()))

@@ -125,5 +125,8 @@ def test_checksums_of_the_sample_corpus(spark, data_root, library_ids):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    expected = [(n, len(own) - 1, digest(",".join(map(str, own[:-1]))), digest(text)) for (n, text), own in zip(texts, ids)]
+    expected = [
+        (doc_id, len(own) - 1, digest(",".join(map(str, own[:-1]))), digest(text))
+        for (doc_id, text), own in zip(texts, ids)
+    ]
     assert_same_rows(queries.bpe_round_trip(spark, folder), expected)

@@ -62,6 +62,7 @@ def test_without_toxic_labels_nothing_is_rejected(spark):
 
 def test_held_out_precision_and_recall(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    judged = queries.toxicity(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    judged = queries.toxicity(spark, folder).where("held_out").join(labels, "doc_id")
     hits, predicted, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert hits / predicted >= 0.9 and hits / toxic >= 0.9
