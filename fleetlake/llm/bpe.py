@@ -80,7 +80,8 @@ class Merges:
         size, rank_of, end = self._size, self._rank_of.get, len(word)
         tokens = [self._byte_ids[byte] for byte in word]
         before, after = list(range(-1, end)), list(range(1, end + 1))
-        heap = [(rank, at) for at in range(end - 1) if (rank := rank_of(tokens[at] * size + tokens[at + 1])) is not None]
+        ranks = (rank_of(left * size + right) for left, right in zip(tokens, tokens[1:]))
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(heap)
         while heap:
             rank, at = heapq.heappop(heap)

@@ -11,7 +11,7 @@ from fleetlake.operators.frames import fits_broadcast
 from fleetlake.scratch import materialize
 from fleetlake.session import Setting
 
-# So many of the largest groups are joined by broadcast. No other group can then hold more than one such part of the rows.
+# A group is hot if it holds one in this many rows, so no more groups than that can be. Hot groups are broadcast.
 HOT_GROUPS = Setting("spark.fleetlake.llm.hotGroups", 20_000)
 
 
@@ -64,15 +64,20 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scatter
     return join_many_groups(rows, groups, keys, scatter_by)
 
 
+def hot_groups(groups: DataFrame) -> DataFrame:
+    """Those of a stored table of groups that have an outsized share of its ``members``."""
+    total = groups.agg(F.sum("members")).first()[0] or 0
+    return groups.where(F.col("members") > total // HOT_GROUPS.of(groups.sparkSession))
+
+
 def join_many_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], scatter_by: str = "doc_id") -> DataFrame:
     """:func:`join_groups` for more groups than can be broadcast.
 
-    Only the largest are. Their rows then pass through the shuffle for the other groups scattered by another column.
+    Only the hot ones are. Their rows then pass through the shuffle for the other groups scattered by another column.
     """
     keys = list(keys)
     values = [name for name in groups.columns if name not in keys]
-    largest = groups.orderBy(F.desc("members"), *keys).limit(HOT_GROUPS.of(rows.sparkSession))
-    hot = largest.select(*keys, F.struct(*values).alias("_hot"))
+    hot = hot_groups(groups).select(*keys, F.struct(*values).alias("_hot"))
     # This salt is always 0. A literal would be folded into a filter, and so drop out of the keys of the shuffle.
     others = groups.select(*keys, (F.col("members") < 0).cast("int").alias("_salt"), F.struct(*values).alias("_other"))
     return (

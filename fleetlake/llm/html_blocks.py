@@ -31,8 +31,8 @@ FEATURES = (
 )
 
 INLINE_TAGS = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rb ruby s samp
-    small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rb ruby s
+    samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, or is never shown.
@@ -197,7 +197,8 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
         block.context & (FORM | FURNITURE) for block in blocks
     )
     furniture = FURNITURE if is_wrapped else FURNITURE | FORM
-    prose = [(block, block.words * (1 - block.link_density)) for block in blocks if not block.context & (furniture | HEADER)]
+    unfurnished = (block for block in blocks if not block.context & (furniture | HEADER))
+    prose = [(block, block.words * (1 - block.link_density)) for block in unfurnished]
     by_parent: Counter[int] = Counter()
     for block, words in prose:
         by_parent[block.parent] += words

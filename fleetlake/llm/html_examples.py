@@ -96,5 +96,7 @@ def example_blocks(pages: int = 900) -> list[tuple[float | bool, ...]]:
     """For each block of the example pages its features, followed by whether it is main text."""
     split = (split_blocks(_Page(number).html()) for number in range(pages))
     return [
-        (*features, block.text.startswith(_MAIN)) for blocks in split for block, features in zip(blocks, describe(blocks))
+        (*features, block.text.startswith(_MAIN))
+        for blocks in split
+        for block, features in zip(blocks, describe(blocks))
     ]

@@ -38,7 +38,7 @@ def _fit(rows: list[tuple]) -> Tree:
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``position``, ``text`` and the features of every block: the table to label for a tree of one's own."""
+    """``page_id``, ``position``, ``text`` and the features of every block: what to label for a tree of one's own."""
 
     def flatten(part: pa.RecordBatch) -> Columns:
         blocks, features, bounds = _flatten(part["html"])

@@ -77,7 +77,8 @@ def score_with_mixing(documents: DataFrame, model: MixingModel) -> DataFrame:
     def score(part: pa.RecordBatch) -> Columns:
         texts = Texts.of(part["text"]).lower_ascii()
         bits = shared.value.code_lengths(texts)
-        return {"doc_id": part["doc_id"], "score": -bits * np.log10(2), "bits_per_byte": bits / (np.diff(texts.bounds) + 1)}
+        per_byte = bits / (np.diff(texts.bounds) + 1)
+        return {"doc_id": part["doc_id"], "score": -bits * np.log10(2), "bits_per_byte": per_byte}
 
     return map_slices(id_and_text(documents), score, "doc_id long, score double, bits_per_byte double", _SLICE_BYTES)
 
@@ -102,7 +103,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def score_with_word_counts(documents: DataFrame, counts: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` under the counts of :func:`count_words`.
+    """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, given :func:`count_words`.
 
     The tokens of a text are its words and its end. Each adds ``log10((c + 0.5) / (N + 0.5 * (V + 1)))``, where c is
     its count, N that of all tokens and V the number of distinct ones. Rows without an id are left out, and rows with
@@ -112,7 +113,9 @@ def score_with_word_counts(documents: DataFrame, counts: DataFrame, common_words
     word, count = F.col("word"), F.col("count")
     totals = counts.agg(F.sum(count), F.count("*"), F.sum(F.when(F.length(word) == 0, count))).first()
     tokens, distinct, ends = (total or 0 for total in totals)
-    common = counts.where(F.length(word) <= _COMMON_WORD_BYTES).orderBy(count.desc(), word).limit(common_words)
+    # Only a bounded number of words can pass this filter, so the top list is never drawn from the whole vocabulary.
+    frequent = counts.where((count > tokens // (100 * common_words)) & (F.length(word) <= _COMMON_WORD_BYTES))
+    common = frequent.orderBy(count.desc(), word).limit(common_words)
     shared = documents.sparkSession.sparkContext.broadcast(materialize(common).toArrow().combine_chunks())
 
     def score_common(part: pa.RecordBatch) -> Columns:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.arrays import bounds_of, from_lists, positions_in, row_numbers, to_lists
 from fleetlake.llm.components import connected_components, smallest_reachable
 from fleetlake.llm.frames import (
-    HOT_GROUPS,
+    hot_groups,
     id_and_text,
     in_shared_groups,
     join_groups,
@@ -88,7 +88,8 @@ def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _shingle_sets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     def shingle(part: pa.RecordBatch) -> Columns:
         values, bounds = ShingleSets.of(part["text"], settings.shingle_words)
-        return {"doc_id": part["doc_id"], "crowded": part["crowded"], "shingles": to_lists(values.view(np.int64), bounds)}
+        shingles = to_lists(values.view(np.int64), bounds)
+        return {"doc_id": part["doc_id"], "crowded": part["crowded"], "shingles": shingles}
 
     return map_slices(texts, shingle, "doc_id long, crowded boolean, shingles array<long>")
 
@@ -135,8 +136,8 @@ def _prefixes(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     family of copies, are broadcast and ranked in place; only the others are joined with their counts.
     """
     shared = _shared_shingles(sets)
-    commonest = shared.orderBy(F.desc("members"), "shingle").limit(HOT_GROUPS.of(sets.sparkSession))
-    hot = commonest.toArrow()["shingle"].to_numpy()
+    commonest_first = [("members", "descending"), ("shingle", "ascending")]
+    hot = hot_groups(shared).toArrow().sort_by(commonest_first)["shingle"].to_numpy()
     ranking = sets.sparkSession.sparkContext.broadcast((np.sort(hot), np.append(np.argsort(hot), len(hot))))
     top, bottom = settings.threshold.as_integer_ratio()
 
@@ -149,13 +150,14 @@ def _prefixes(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
         hot_remaining = hot_before[1:] - hot_before[bounds[rows]]
         needed = ~is_hot | (hot_remaining * bottom >= sizes * top)
         columns = {"size": sizes, "shingle": values[order], "is_hot": is_hot, "remaining": hot_remaining}
-        return {"doc_id": part["doc_id"].take(rows[needed])} | {name: column[needed] for name, column in columns.items()}
+        return {"doc_id": part["doc_id"].take(rows[needed])} | {name: own[needed] for name, own in columns.items()}
 
     schema = "doc_id long, size long, shingle long, is_hot boolean, remaining long"
     shingles = materialize(map_slices(sets, rank_hot, schema))
     others = join_groups(shingles.where("NOT is_hot"), shared, ["shingle"]).where("members IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("members"), "shingle"))
-    ranked = shingles.where("is_hot").unionByName(others.withColumn("remaining", F.col("remaining") + place).drop("members"))
+    others = others.withColumn("remaining", F.col("remaining") + place).drop("members")
+    ranked = shingles.where("is_hot").unionByName(others)
     return ranked.where(F.col("remaining") * bottom >= F.col("size") * top).drop("is_hot")
 
 
@@ -239,7 +241,8 @@ def _links(texts: DataFrame, representatives: DataFrame, settings: MinHashSettin
         _circles_of_crowds(sets.where("crowded"), settings)
     )
     sets = sets.select("doc_id", "shingles").hint("merge")
-    compared = materialize(_compare_with_pivots(materialize(circles.where("pivot != doc_id").distinct()), sets, settings))
+    circles = materialize(circles.where("pivot != doc_id").distinct())
+    compared = materialize(_compare_with_pivots(circles, sets, settings))
     return compared.where("linked").select("pivot", "doc_id").union(_links_of_outsiders(compared, sets, settings))
 
 

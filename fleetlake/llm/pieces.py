@@ -177,7 +177,8 @@ class PieceEncoder(ABC):
             piece_at, example = pieces.indices.to_numpy(), np.empty(len(pieces.dictionary), np.int64)
             example[piece_at] = unknown
             ids, bounds = self.encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-            starts[unknown], sizes[unknown] = memory.add(keys[:, example], ids, bounds)[piece_at], np.diff(bounds)[piece_at]
+            starts[unknown] = memory.add(keys[:, example], ids, bounds)[piece_at]
+            sizes[unknown] = np.diff(bounds)[piece_at]
         return to_lists(memory.ids.take(ranges(starts, sizes)), bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)])
 
     def _cuts(self, texts: Texts) -> np.ndarray:

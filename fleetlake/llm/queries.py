@@ -89,7 +89,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_digests(part: pa.RecordBatch) -> Columns:
     texts = Texts.of(part["text"]).lower_ascii()
-    return {"doc_id": part["doc_id"], "text_sha256": [hashlib.sha256(texts[row]).hexdigest() for row in range(len(texts))]}
+    digests = [hashlib.sha256(texts[row]).hexdigest() for row in range(len(texts))]
+    return {"doc_id": part["doc_id"], "text_sha256": digests}
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

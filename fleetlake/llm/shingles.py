@@ -52,7 +52,7 @@ class ShingleSets(NamedTuple):
     def similar_pairs(
         self, probes: np.ndarray, others: np.ndarray, threshold: Fraction
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a set among ``probes`` and one among ``others`` whose Jaccard similarity reaches the threshold."""
+        """The pairs of one of ``probes`` and one of ``others`` whose Jaccard similarity reaches the threshold."""
         sizes = np.diff(self.bounds)
         _, shingle = factorize(self.values)
         is_shared = np.bincount(shingle) > 1

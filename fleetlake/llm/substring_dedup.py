@@ -113,11 +113,12 @@ def _cut_out(part: pa.RecordBatch) -> Columns:
     spans = texts.runs(is_repeat)
     removed = reduce_rows(np.add, spans.sizes, spans.bounds)
     starts = spans.starts - texts.bounds[row_numbers(spans.bounds)]
+    ends = starts + spans.sizes
     return {
         "doc_id": part["doc_id"],
         "text": Texts(texts.data[~is_repeat], texts.bounds - bounds_of(removed)).to_arrow(),
         "removed_bytes": removed,
-        "removed_spans": to_lists(pa.StructArray.from_arrays([starts, starts + spans.sizes], ["start", "end"]), spans.bounds),
+        "removed_spans": to_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), spans.bounds),
     }
 
 

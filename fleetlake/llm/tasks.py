@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextvars import Context
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +27,7 @@ SLICE_BYTES = 1 << 19
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def _ship_package(spark: SparkSession) -> None:
@@ -35,7 +38,8 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as files:
         for source in sorted(_PACKAGE.rglob("*.py")):
             files.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark)}/{_PACKAGE.name}.zip"
+    # Executors that start later fetch the archive too, so it must not go with a scope of the caller's.
+    path = f"{Context().run(new_folder, spark)}/{_PACKAGE.name}.zip"
     filesystem.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(filesystem.absolute(spark, path))
     _supplied.add(spark.sparkContext)
@@ -69,7 +73,8 @@ def map_partitions(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Give ``function`` the slices of each partition. It yields the columns of ``schema`` by name."""
-    _ship_package(rows.sparkSession)
+    with _shipping:
+        _ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     layout = to_arrow_schema(fields, prefers_large_types=large)

@@ -112,7 +112,8 @@ class TextCnn:
         self._reach = max(settings.filter_widths)
         widths = np.repeat(settings.filter_widths, settings.filters_per_width)
         # All filters are rows of one matrix; a narrow one has zeros for the words beyond its width.
-        self._taps = np.repeat(np.arange(self._reach) < widths[:, None], _EVIDENCE_CHANNELS + settings.embedding_size, axis=1)
+        channels = _EVIDENCE_CHANNELS + settings.embedding_size
+        self._taps = np.repeat(np.arange(self._reach) < widths[:, None], channels, axis=1)
         self.evidence: list[tuple[np.ndarray, np.ndarray]] = []
         self.embeddings = np.zeros((1 << settings.embedding_bits, settings.embedding_size), np.float32)
         self.filters = np.zeros(self._taps.shape, np.float32)

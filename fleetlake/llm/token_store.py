@@ -120,7 +120,7 @@ class TokenStore:
         """``doc_id``, ``start`` (the ids of all documents before it) and ``n_tokens``. No id is read for this."""
         shard_starts = small_side(self.manifest().select("shard", "start"))
         within = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("doc_id")) - F.col("n_tokens")
-        placed = self._shards().select("doc_id", "shard", "n_tokens", within.alias("within")).join(shard_starts, "shard")
+        placed = self._shards().drop("ids").withColumn("within", within).join(shard_starts, "shard")
         return placed.select("doc_id", (F.col("start") + F.col("within")).alias("start"), "n_tokens")
 
     def _shards(self) -> DataFrame:

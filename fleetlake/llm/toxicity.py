@@ -28,12 +28,17 @@ def _known_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
 
 
-def _draw_sample(distinct_texts: DataFrame, rows_per_label: int, bytes_per_label: int) -> DataFrame:
+def _draw_sample(texts: DataFrame, totals: np.ndarray, rows_per_label: int, bytes_per_label: int) -> DataFrame:
     """For each label the texts with the smallest hashes, as far as both bounds allow."""
-    fitting = distinct_texts.where(F.col("n_bytes") <= bytes_per_label)
-    clean, toxic = (fitting.where(F.col("toxic") == label).orderBy("draw").limit(rows_per_label) for label in (0, 1))
+
+    def smallest(label: int) -> DataFrame:
+        # Hashes are uniform, so a filter leaves some ten times the wanted rows for the top list to choose from.
+        is_low = F.col("draw") / 2.0**64 + 0.5 <= 10 * rows_per_label / max(int(totals[label]), 1)
+        eligible = texts.where((F.col("toxic") == label) & (F.col("n_bytes") <= bytes_per_label) & is_low)
+        return eligible.orderBy("draw").limit(rows_per_label)
+
     so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("draw"))
-    return clean.union(toxic).withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
+    return smallest(0).union(smallest(1)).withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
 
 
 def train_toxicity_model(
@@ -57,7 +62,7 @@ def train_toxicity_model(
     distinct = labelled.groupBy("toxic", "draw").agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"))
     with staged(distinct) as stored:
         totals = np.array(stored.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
-        drawn = _draw_sample(stored, rows_per_label, bytes_per_label).select("doc_id", "draw", "toxic")
+        drawn = _draw_sample(stored, totals, rows_per_label, bytes_per_label).select("doc_id", "draw", "toxic")
         sample = texts.join(F.broadcast(drawn), ["doc_id", "draw"]).select("draw", "toxic", "text").distinct().toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     toxic = sample["toxic"].to_numpy()
