@@ -19,7 +19,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared checkpoint folder and reread."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the checkpoint folder and reread."""
     documents = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         documents = materialize(stage(spark, documents, sf_dir))
