@@ -7,6 +7,8 @@ into text where the schema asks for a string. Both are closed here, so that a da
 
 from __future__ import annotations
 
+import secrets
+
 # The known fields of a record and their JSON types.
 DECLARED_FIELDS = {
     "event": "string",
@@ -26,6 +28,8 @@ DECLARED_FIELDS = {
 _TEXT_FIELDS = [f"`{path.replace('.', '`.`')}`" for path, kind in DECLARED_FIELDS.items() if kind == "string"]
 # What Spark makes of an object, an array, a boolean or a number in a string field.
 _LOOKS_LIKE_NO_STRING = r'^(?:["{\[]|(?:true|false|[-+.\deE]+)\z)'
+# No delivered text can know this word, so none can imitate the parts of the envelope that contain it.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _PARSER_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
 
@@ -41,14 +45,18 @@ def _object_type(text_type: str, parent: str = "") -> str:
     return f"struct<{','.join(fields)}>"
 
 
-def parse_whole(text: str, value_type: str) -> str:
-    """``text`` as ``value_type``; null unless it is exactly one JSON value that fits the type.
+def parse_whole(text: str, object_type: str, is_array: bool = False) -> str:
+    """``text`` as ``object_type``, or as an array of it; null unless it is exactly one JSON value that fits.
 
-    The text is parsed inside an envelope, which the parser can only finish if nothing trails the value.
+    The text is parsed as the first item of a sealed list. The seal arrives as the second and last item only if the
+    text leaves nothing open, closes nothing of the envelope, and has nothing behind its value.
     """
-    wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    envelope = f"from_json({wrapped}, 'items array<{value_type}>, closed boolean, corrupt string', {_PARSER_OPTIONS})"
-    return _once(envelope, "it", "IF(it.corrupt IS NULL AND it.closed AND size(it.items) = 1, it.items[0], NULL)")
+    seal = f'{{"event":"{_SEAL}"}}'
+    item_type, seal = (f"array<{object_type}>", f"[{seal}]") if is_array else (object_type, seal)
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""
+    envelope = f"from_json({wrapped}, '{_SEAL} array<{item_type}>, corrupt string', {_PARSER_OPTIONS})"
+    is_sealed = f"size(it.{_SEAL}) = 2 AND contains(string(get(it.{_SEAL}, 1)['event']), '{_SEAL}')"
+    return _once(envelope, "it", f"IF(it.corrupt IS NULL AND {is_sealed}, it.{_SEAL}[0], NULL)")
 
 
 def _once(value: str, name: str, body: str) -> str:
@@ -77,10 +85,10 @@ def parse_record(text: str) -> str:
 
 def parse_record_array(text: str) -> str:
     """A JSON array of well-formed records as an array of structs; null if anything in it is amiss."""
-    variants = parse_whole(text, f"array<{_object_type('variant')}>")
+    variants = parse_whole(text, _object_type("variant"), is_array=True)
     is_plain = f"forall(parsed, item -> item IS NOT NULL AND NOT {_may_be_mistyped('item')})"
     is_typed = f"forall({variants}, typed -> {_strings_are_strings('typed')})"
-    records = parse_whole(text, f"array<{_object_type('string')}>")
+    records = parse_whole(text, _object_type("string"), is_array=True)
     return _once(records, "parsed", f"IF({is_plain} OR {is_typed}, parsed, NULL)")
 
 

@@ -48,6 +48,11 @@ MALFORMED = [
     '{"event":true}',
     '{"\\u0065vent":1}',
     '{"at":1e999}',
+    # These try to close whatever list or object the text is parsed in.
+    '{"event":"update"}],"x":[1',
+    '{"event":"update"}],"closed":true} junk',
+    '{"event":"update"},{"event":"seal"}]} junk',
+    '{}],"items":[{"event":"update"}',
     '{"data":"text"}',
     '{"data":{"id":-17}}',
     '{"data":{"start":{}}}',
@@ -117,3 +122,8 @@ def test_distances_in_expressions_and_in_sql(spark, unit, per_degree):
     for distances, degrees in zip(measured.collect(), degrees_apart.values(), strict=True):
         expected = None if degrees is None else pytest.approx(degrees * per_degree, rel=1e-6, abs=0)
         assert list(distances) == [expected] * 3
+
+
+def test_an_array_cannot_close_the_list_that_it_is_parsed_in(spark):
+    bodies = ['[{}]],"x":[1', '[{}],[{"event":"seal"}]]} junk', '[]],"items":[[{}]']
+    assert evaluate(spark, records.parse_record_array("text"), bodies) == dict.fromkeys(bodies)
