@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A rename mostly waits for the store, so this many are under way at once.
+_PARALLEL_RENAMES = 32
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
@@ -29,6 +35,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``. It is removed if the block succeeds, and else stays for a later run to use."""
+    system, location = locate(spark, path := f"{parent}/{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    yield path
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without Spark's hidden files; none if the folder is missing."""
     return sorted(_visible_names(spark, folder))
@@ -52,13 +67,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of one folder into another, which is made if it is missing."""
-    system, folder = locate(spark, target)
-    system.mkdirs(folder)
-    for status in system.listStatus(locate(spark, source)[1]):
-        if not system.rename(status.getPath(), folder.suffix(f"/{status.getPath().getName()}")):
-            raise OSError(f"could not move {status.getPath().toString()} to {target}")
+def rename_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename each source to its target, many at a time and in no particular order."""
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(lambda move: rename(spark, *move), moves))
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str = "") -> None:
+    """Move the files of one folder into another, which is made if it is missing, with ``prefix`` before each name."""
+    make_folder(spark, target)
+    rename_all(spark, ((f"{source}/{name}", f"{target}/{prefix}{name}") for name in _visible_names(spark, source)))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -55,6 +55,12 @@ def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, row_bound) else materialize(rows).hint("merge")
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a join side once, and broadcast it if its count allows."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if fits_broadcast(stored, stored.count()) else stored.hint("merge")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input, for costly per-row work that follows. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

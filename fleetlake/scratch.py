@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from fleetlake import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,14 +29,33 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """Make a fresh folder in the shared checkpoint folder. It is removed when the application ends."""
+    """Make a fresh folder in the shared checkpoint folder. It ends with its :func:`scope`, or the application."""
     path = f"{_shared_folder(spark)}/fleetlake-{uuid.uuid4().hex}"
     system, location = filesystem.locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    if (cleanup := _scope.get()) is not None:
+        cleanup.callback(system.cancelDeleteOnExit, location)
+        cleanup.callback(system.delete, location, True)
     return path
 
 
+@contextmanager
+def _owned_by(cleanup: ExitStack) -> Iterator[None]:
+    token = _scope.set(cleanup)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends, for work that is repeated without end."""
+    with ExitStack() as cleanup, _owned_by(cleanup):
+        yield
+
+
 def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
@@ -54,10 +76,7 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
 
     ``reader`` is the session that reads them back, if it is not their own.
     """
-    folder = new_folder(rows.sparkSession)
-    try:
+    with ExitStack() as cleanup:
+        with _owned_by(cleanup):
+            folder = new_folder(rows.sparkSession)
         yield _write_and_read(rows, folder, reader)
-    finally:
-        system, location = filesystem.locate(rows.sparkSession, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
