@@ -1,9 +1,9 @@
 """Vehicles that meet: a distance join in space and time.
 
 Space is cut into cubes around the Earth's centre, which have no seam at the poles or the 180th meridian, and time
-into slots. A vehicle's fixes in one such cell are a stay. Stays of different vehicles are paired by their bounding
-boxes before any fixes are, so the fixes of one vehicle, however dense, are never compared with each other. A cell is
-only a few times as wide as a meeting, which keeps the comparisons in proportion to the meetings that are found.
+into slots. A vehicle's fixes in one such cell are cut, in order of time, into stays of bounded size. Stays of different
+vehicles are paired by their bounding boxes. Where two boxes are wholly within reach, every fix meets every other and
+the meetings are a product; only the other pairs compare their fixes. A crowded cell is shared among several tasks.
 """
 
 from __future__ import annotations
@@ -13,40 +13,52 @@ from pyspark.sql import DataFrame
 from fleetlake.functions.geo import EARTH_RADIUS_KM, distance
 from fleetlake.functions.times import MICROS_PER_SECOND, from_micros, to_micros
 from fleetlake.models.events import fixes
-from fleetlake.operators.frames import derive, summarize
+from fleetlake.operators.frames import derive, stored_lookup, summarize
+from fleetlake.operators.timeline import Timeline, row_number
 from fleetlake.scratch import materialize
 
+FIXES_PER_STAY = 64
+STAYS_PER_SHARE = 64
+
 _AXES = "txyz"
 _CELL = [f"cell_{axis}" for axis in _AXES]
+_STAY = [*_CELL, "vehicle", "stay"]
+_FIX = ["micros", "latitude", "longitude"]
 _REACHES_PER_CELL = 4
-# How far apart two fixes that meet can be on any axis, in cells, with an allowance for rounding.
+# How far apart two fixes that meet can be on any axis, and how near they meet for certain. Both are in cells, with
+# an allowance for rounding.
 _REACH = f"{1 / _REACHES_PER_CELL + 1e-6!r}D"
+_SURE_REACH = f"{0.99 / _REACHES_PER_CELL!r}D"
 
 
 def encounters(fact: DataFrame, within_km: float = 0.1, within_seconds: int = 30) -> DataFrame:
     """The pairs of vehicles that had fixes close together in both place and time, with how often they met."""
     within_micros = within_seconds * MICROS_PER_SECOND
-    timed = derive(fixes(fact), vehicle="vehicle_id", micros=to_micros("event_at"))
-    distinct = materialize(summarize(timed, ["vehicle", "micros", "latitude", "longitude"], copies="count(*)"))
-    points = _in_cells(distinct, _REACHES_PER_CELL * within_km, _REACHES_PER_CELL * within_micros)
+    timed = derive(fixes(fact), vehicle="vehicle_id", micros=to_micros("event_at")).select("vehicle", *_FIX)
+    placed = _in_cells(timed, _REACHES_PER_CELL * within_km, _REACHES_PER_CELL * within_micros)
+    numbered = Timeline.of(placed, [*_CELL, "vehicle"], _FIX).annotate(place=row_number())
+    points = materialize(derive(numbered, stay=f"(place - 1) div {FIXES_PER_STAY}").drop("place"))
+    pairs = materialize(_neighbouring_stays(points, within_micros))
+
+    def of_lower_vehicle(name: str) -> str:
+        return f"IF(vehicle_one < vehicle_other, {name}_one, {name}_other)"
 
-    pairs = _neighbouring_stays(points)
+    vehicles = ("least(vehicle_one, vehicle_other)", "greatest(vehicle_one, vehicle_other)")
+    sure = pairs.where("is_sure").selectExpr(
+        *vehicles, "size_one * size_other", of_lower_vehicle("min_micros"), of_lower_vehicle("max_micros")
+    )
+    compared = pairs.where("NOT is_sure")
     for side in ("one", "other"):
-        own_fixes = _suffixed(points.select(*_CELL, *distinct.columns), side)
-        pairs = pairs.join(own_fixes, [f"{name}_{side}" for name in (*_CELL, "vehicle")])
+        compared = compared.join(_suffixed(points.select(*_STAY, *_FIX), side), [f"{name}_{side}" for name in _STAY])
     apart = distance("latitude_one", "longitude_one", "latitude_other", "longitude_other")
-    meetings = derive(
-        pairs.where(f"abs(micros_one - micros_other) <= {within_micros} AND {apart} <= {within_km!r}D"),
-        vehicle_a="least(vehicle_one, vehicle_other)",
-        vehicle_b="greatest(vehicle_one, vehicle_other)",
-        micros="IF(vehicle_one < vehicle_other, micros_one, micros_other)",
-    )
+    found = compared.where(f"abs(micros_one - micros_other) <= {within_micros} AND {apart} <= {within_km!r}D")
+    meetings = sure.union(found.selectExpr(*vehicles, "1L", of_lower_vehicle("micros"), of_lower_vehicle("micros")))
     return summarize(
-        meetings,
+        meetings.toDF("vehicle_a", "vehicle_b", "meetings", "since", "until"),
         ["vehicle_a", "vehicle_b"],
-        meetings="sum(copies_one * copies_other)",
-        first_at=from_micros("min(micros)"),
-        last_at=from_micros("max(micros)"),
+        meetings="sum(meetings)",
+        first_at=from_micros("min(since)"),
+        last_at=from_micros("max(until)"),
     )
 
 
@@ -67,10 +79,13 @@ def _in_cells(points: DataFrame, cube_km: float, slot_micros: int) -> DataFrame:
     return derive(placed, **{f"cell_{axis}": f"floor({axis})" for axis in _AXES})
 
 
-def _neighbouring_stays(points: DataFrame) -> DataFrame:
-    """Each pair of stays, ``one`` and ``other``, of two vehicles whose boxes are within reach of each other, once."""
-    box = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
-    stays = summarize(points, [*_CELL, "vehicle"], **box)
+def _neighbouring_stays(points: DataFrame, within_micros: int) -> DataFrame:
+    """Each pair of stays, ``one`` and ``other``, of two vehicles whose boxes are within reach of each other, once.
+
+    A pair ``is_sure`` if even the farthest corners of its boxes are.
+    """
+    box = {f"{end}_{axis}": f"{end}({axis})" for axis in (*_AXES, "micros") for end in ("min", "max")}
+    stays = materialize(summarize(points, _STAY, size="count(*)", **box))
     visits = _suffixed(stays, "one")
     for axis in _AXES:
         cells = f"sequence(floor(min_{axis}_one - {_REACH}), floor(max_{axis}_one + {_REACH}))"
@@ -83,5 +98,23 @@ def _neighbouring_stays(points: DataFrame) -> DataFrame:
     in_reach = " AND ".join(
         f"greatest(min_{axis}_one - max_{axis}_other, min_{axis}_other - max_{axis}_one) <= {_REACH}" for axis in _AXES
     )
-    pairs = visits.where(comparison.format("<=")).join(_suffixed(stays, "other"), visited)
-    return pairs.where(f"{is_new_pair} AND {in_reach}").select(*home, *visited, "vehicle_one", "vehicle_other")
+    pairs = _join_in_shares(visits.where(comparison.format("<=")), _suffixed(stays, "other"), visited)
+
+    def farthest(axis: str) -> str:
+        return f"greatest(max_{axis}_one - min_{axis}_other, max_{axis}_other - min_{axis}_one)"
+
+    diagonal = f"sqrt({' + '.join(f'pow({farthest(axis)}, 2)' for axis in 'xyz')})"
+    return pairs.where(f"{is_new_pair} AND {in_reach}").selectExpr(
+        *(f"{name}_{side}" for name in (*_STAY, "size", "min_micros", "max_micros") for side in ("one", "other")),
+        f"{farthest('micros')} <= {within_micros} AND {diagonal} <= {_SURE_REACH} AS is_sure",
+    )
+
+
+def _join_in_shares(visits: DataFrame, hosts: DataFrame, cell: list[str]) -> DataFrame:
+    """Join on the cell. The hosts of a crowded one are dealt into shares, and each visit is made to every share."""
+    sizes = summarize(hosts, cell, shares=f"ceil(count(*) / {STAYS_PER_SHARE})")
+    crowded = stored_lookup(sizes.where("shares > 1"))
+    shares = "coalesce(shares, 1)"
+    dealt = derive(hosts.join(crowded, cell, "left"), share=f"pmod(xxhash64(vehicle_other, stay_other), {shares})")
+    repeated = visits.join(crowded, cell, "left").selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share")
+    return repeated.drop("shares").join(dealt.drop("shares"), [*cell, "share"])

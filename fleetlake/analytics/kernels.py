@@ -101,7 +101,10 @@ def walk_slices(batches: Iterable[pa.RecordBatch], reach: Reach) -> Iterator[pa.
 
 
 def douglas_peucker(x: np.ndarray, y: np.ndarray, firsts: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep of consecutive lines that begin at ``firsts``. All open segments are split in step."""
+    """Which points to keep of consecutive lines that begin at ``firsts``. All open segments are split in step.
+
+    Of equally far points the one nearest the middle is taken, which keeps a zigzag from being peeled point by point.
+    """
     keep = np.zeros(len(x), dtype=bool)
     keep[firsts] = keep[firsts - 1] = True
     undecided = np.flatnonzero(~keep)
@@ -112,20 +115,22 @@ def douglas_peucker(x: np.ndarray, y: np.ndarray, firsts: np.ndarray, tolerance:
         dx, dy, px, py = x[end] - x[start], y[end] - y[start], x[undecided] - x[start], y[undecided] - y[start]
         length = dx * dx + dy * dy
         along = np.clip(np.divide(px * dx + py * dy, length, out=np.zeros_like(length), where=length > 0), 0, 1)
-        error = np.hypot(px - along * dx, py - along * dy)
+        error = (px - along * dx) ** 2 + (py - along * dy) ** 2
 
         heads = np.flatnonzero(np.diff(segment, prepend=-1))
         worst = np.repeat(np.maximum.reduceat(error, heads), np.diff(heads, append=len(error)))
-        farthest = np.flatnonzero((error == worst) & (worst > tolerance))
+        is_open = worst > tolerance * tolerance
+        farthest = np.flatnonzero((error == worst) & is_open)
+        farthest = farthest[np.lexsort((np.abs(2 * undecided - start - end)[farthest], segment[farthest]))]
         keep[undecided[farthest[np.diff(segment[farthest], prepend=-1) != 0]]] = True
-        undecided = undecided[(worst > tolerance) & ~keep[undecided]]
+        undecided = undecided[is_open & ~keep[undecided]]
     return keep
 
 
-def simplify_lines(batches: Iterable[pa.RecordBatch], tolerance: float, max_rows: int) -> Iterator[pa.RecordBatch]:
+def simplify_lines(batches: Iterable[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """Simplify the lines of a sorted stream, each of which begins where ``is_first`` is set.
 
-    A line that is still open at the end of a batch waits for the next one, until it has ``max_rows`` points.
+    A line that is still open at the end of a batch waits for the next one, so each line must fit in memory.
     """
 
     def simplified(lines: pa.Table) -> list[pa.RecordBatch]:
@@ -138,8 +143,7 @@ def simplify_lines(batches: Iterable[pa.RecordBatch], tolerance: float, max_rows
     waiting = None
     for batch in batches:
         rows = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
-        last_first = np.flatnonzero(rows["is_first"].to_numpy()).max(initial=0)
-        cut = last_first if rows.num_rows - last_first < max_rows else rows.num_rows
+        cut = np.flatnonzero(rows["is_first"].to_numpy()).max(initial=0)
         yield from simplified(rows.slice(0, cut))
         waiting = rows.slice(cut)
     if waiting:
@@ -179,22 +183,21 @@ def weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, attempts:
         while len(centres) < k:
             pull = weights * squared_distances(centres).min(axis=1) + np.finfo(float).tiny
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(100):
-            distances = squared_distances(centres)
+        cost, distances = np.inf, squared_distances(centres)
+        while (reached := float(weights @ distances.min(axis=1))) < cost:
             nearest = distances.argmin(axis=1)
             mass = np.bincount(nearest, weights, k)[:, None]
             sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in points.T])
-            centres, before = np.divide(sums, mass, out=centres.copy(), where=mass > 0), centres
-            if np.array_equal(centres, before):
-                break
-        return float(weights @ distances.min(axis=1)), centres
+            centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+            cost, distances = reached, squared_distances(centres)
+        return reached, centres
 
     return min((attempt() for _ in range(attempts)), key=lambda result: result[0])[1]
 
 
-def seed_centres(sample: pd.DataFrame, k: int) -> pd.DataFrame:
-    """One row with an organization's first centres, from a weighted sample of its positions."""
-    sample = sample.sort_values(["latitude", "longitude"])
-    centres = weighted_k_means(sample[["latitude", "longitude"]].to_numpy(), sample["weight"].to_numpy(float), k)
+def seed_centres(cells: pd.DataFrame, k: int) -> pd.DataFrame:
+    """One row with an organization's first centres, from the weighted cells that sum up its positions."""
+    cells = cells.sort_values(["latitude", "longitude"])
+    centres = weighted_k_means(cells[["latitude", "longitude"]].to_numpy(), cells["weight"].to_numpy(float), k)
     listed = [{"latitude": latitude, "longitude": longitude} for latitude, longitude in centres]
-    return pd.DataFrame({"organization_id": sample["organization_id"].iloc[:1].to_list(), "centres": [listed]})
+    return pd.DataFrame({"organization_id": cells["organization_id"].iloc[:1].to_list(), "centres": [listed]})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +12,12 @@ from fleetlake.analytics import kernels
 from fleetlake.analytics.tracks import track
 from fleetlake.functions.geo import KM_PER_DEGREE, POSITION_SLACK_KM, SECONDS_PER_KM_AT_TOP_SPEED
 from fleetlake.functions.times import micros_between
+from fleetlake.models.events import fixes
 from fleetlake.models.fact import STORED_ORDER
-from fleetlake.operators.frames import broadcast_if_small, derive, summarize
-from fleetlake.operators.timeline import SLICE, STARTS_SLICE, Timeline
+from fleetlake.operators.frames import broadcast_if_small, derive, stored_lookup, summarize
+from fleetlake.operators.timeline import SLICE, STARTS_SLICE, Timeline, row_number
 from fleetlake.scratch import materialize
+from fleetlake.session import MIN_SLICE_ROWS
 
 DAILY_TRACK = ("vehicle_id", "event_date")
 
@@ -25,8 +29,9 @@ _WALKED = (
     f"vehicle_id string, event_date date, {SLICE} int, anchor array<double>, "
     "fixes bigint, accepted bigint, clean_km double, exit array<double>"
 )
-# A line is simplified in pieces of at most about this many points, each of which keeps both of its ends.
-_MAX_LINE_POINTS = 250_000
+_FIX = ("vehicle_id", *STORED_ORDER, "latitude", "longitude")
+_VERTEX = "struct(place, longitude AS x, latitude AS y)"
+_SEGMENT = [*DAILY_TRACK, "head"]
 
 
 def filter_outliers(fact: DataFrame) -> DataFrame:
@@ -53,26 +58,88 @@ def _walk(timeline: Timeline, anchor: str) -> DataFrame:
 
 
 def _walk_until_consistent(timeline: Timeline) -> DataFrame:
-    def walk_from(guesses: DataFrame, how: str) -> DataFrame:
+    hot_rows = materialize(timeline.hot_rows())
+
+    def walk_from(guesses: DataFrame) -> DataFrame:
         small = broadcast_if_small(guesses.select(*_SLICE_KEY, "guess"), timeline.hot_slices)
-        return _walk(timeline.enrich(lambda rows: rows.join(small, _SLICE_KEY, how)), f"coalesce(guess, {_POINT})")
+        return _walk(timeline.enrich(lambda _: hot_rows.join(small, _SLICE_KEY)), f"coalesce(guess, {_POINT})")
 
     along_track = f"PARTITION BY {', '.join(DAILY_TRACK)} ORDER BY {SLICE}"
-    last_fixes = summarize(timeline.hot_rows(), _SLICE_KEY, exit=f"max_by({_POINT}, struct(event_at, event_index))")
-    first_pass = materialize(walk_from(derive(last_fixes, guess=f"lag(exit) OVER ({along_track})"), "left"))
+    last_fixes = summarize(hot_rows, _SLICE_KEY, exit=f"max_by({_POINT}, struct(event_at, event_index))")
+    slices = materialize(walk_from(derive(last_fixes, guess=f"lag(exit) OVER ({along_track})")))
 
     # A slice that accepted nothing hands on its own anchor, so one correction reaches past all such slices.
     earlier_slices = f"{along_track} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     handed_on = f"last(IF(accepted > 0, exit, NULL), true) OVER ({earlier_slices})"
-    hot = first_pass.where(f"{SLICE} > 0")
-    while not (wrong := derive(hot, guess=handed_on).where("guess != anchor")).isEmpty():
-        hot = materialize(hot.join(wrong, _SLICE_KEY, "left_anti").unionByName(walk_from(wrong, "inner")))
-    return first_pass.where(f"{SLICE} = 0").unionByName(hot)
+    # If a device flips between two places, a slice that began at the wrong one misleads the next, and corrections
+    # would advance one slice a pass. So every third pass starts all open slices at the last confirmed position.
+    confirmed = f"first(IF(guess != anchor, guess, NULL), true) OVER ({along_track})"
+    for from_confirmed in cycle((False, True, False)):
+        compared = derive(slices, guess=handed_on)
+        again = compared.where("guess != anchor")
+        if again.isEmpty():
+            break
+        if from_confirmed:
+            unsure = derive(compared, confirmed=confirmed).where("confirmed IS NOT NULL")
+            again = derive(unsure, guess="array(guess[0], confirmed[1], confirmed[2])")
+        slices = materialize(slices.join(again, _SLICE_KEY, "left_anti").unionByName(walk_from(again)))
+    return _walk(timeline.enrich(lambda rows: rows.where(f"{SLICE} = 0")), _POINT).unionByName(slices)
 
 
 def simplify(fact: DataFrame, tolerance_degrees: float = 0.002) -> DataFrame:
-    """Thin each daily track with Douglas-Peucker: no dropped fix is farther than the tolerance from the kept line."""
-    columns = ("vehicle_id", *STORED_ORDER, "latitude", "longitude")
-    rows = track(fact, DAILY_TRACK).in_order().selectExpr(*columns, f"{STARTS_SLICE} AS is_first")
-    thin = partial(kernels.simplify_lines, tolerance=tolerance_degrees, max_rows=_MAX_LINE_POINTS)
-    return rows.mapInArrow(thin, rows.schema).select(*columns)
+    """Thin each daily track with Douglas-Peucker: no dropped fix is farther than the tolerance from the kept line.
+
+    For a track that is too long for one task, the first splits are aggregates in Spark. They choose the same fixes as
+    a single task would, so the result does not depend on the size of the input or of the cluster.
+    """
+    most = MIN_SLICE_ROWS.of(fact.sparkSession)
+    points = fixes(fact).select(*_FIX, "event_date")
+    long = materialize(points.groupBy(*DAILY_TRACK).count().where(f"count > {most}").drop("count"))
+    if not (tracks := long.count()):
+        return _thin(points, DAILY_TRACK, tolerance_degrees)
+    short_points, long_points = (
+        points.join(broadcast_if_small(long, tracks), list(DAILY_TRACK), how) for how in ("left_anti", "left_semi")
+    )
+    segments = _thin(_split_until_short(long_points, most, tolerance_degrees), _SEGMENT, tolerance_degrees)
+    return _thin(short_points, DAILY_TRACK, tolerance_degrees).union(segments.distinct())
+
+
+def _thin(points: DataFrame, line: Sequence[str], tolerance: float) -> DataFrame:
+    """Simplify the lines that the columns ``line`` tell apart, each in one task."""
+    is_first = f"row_number() OVER (PARTITION BY {', '.join(line)} ORDER BY {', '.join(STORED_ORDER)}) = 1"
+    rows = derive(points, is_first=is_first).sortWithinPartitions(*line, *STORED_ORDER).select(*_FIX, "is_first")
+    return rows.mapInArrow(partial(kernels.simplify_lines, tolerance=tolerance), rows.schema).select(*_FIX)
+
+
+def _split_until_short(points: DataFrame, most: int, tolerance: float) -> DataFrame:
+    """Cut tracks where Douglas-Peucker does, into segments of at most ``most`` fixes from ``head`` to ``tail``.
+
+    The fix at a cut is in both segments. Of a segment that is straight enough, only the two ends are left.
+    """
+    numbered = materialize(Timeline.of(points, DAILY_TRACK, STORED_ORDER).annotate(place=row_number()))
+    ends = summarize(numbered, DAILY_TRACK, head=f"min({_VERTEX})", tail=f"max({_VERTEX})")
+    unsplit = numbered.join(stored_lookup(ends), list(DAILY_TRACK))
+
+    dx, dy, px, py = "(tail.x - head.x)", "(tail.y - head.y)", "(longitude - head.x)", "(latitude - head.y)"
+    along = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
+    preference = "struct(error, -abs(2 * place - head.place - tail.place), -place)"
+    halves = """filter(
+        array(struct(head, cut AS tail), struct(cut AS head, tail)),
+        half -> place BETWEEN half.head.place AND half.tail.place)"""
+    short = []
+    while True:
+        offsets = derive(derive(unsplit, along=along), ex=f"{px} - along * {dx}", ey=f"{py} - along * {dy}")
+        verdicts = summarize(
+            derive(offsets, error="ex * ex + ey * ey"),
+            _SEGMENT,
+            is_straight=f"max(error) <= {tolerance * tolerance!r}D",
+            is_short=f"count(*) <= {most}",
+            cut=f"max_by({_VERTEX}, {preference})",
+        )
+        verdicts = stored_lookup(verdicts)
+        judged = unsplit.join(verdicts, _SEGMENT)
+        short.append(judged.where("IF(is_straight, place IN (head.place, tail.place), is_short)"))
+        if verdicts.where("NOT (is_straight OR is_short)").isEmpty():
+            return reduce(DataFrame.unionByName, short)
+        to_split = judged.where("NOT (is_straight OR is_short)")
+        unsplit = materialize(to_split.selectExpr(*numbered.columns, f"inline({halves})"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetlake.functions.geo import distance_between, distance_from, is_unreachable
+from fleetlake.functions.geo import distance_between, distance_from, is_unreachable, map_cell
 from fleetlake.functions.times import (
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
@@ -40,6 +40,13 @@ def track(fact: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> Timeline:
     return Timeline.of(fixes(fact).select(*keys, *STORED_ORDER, "latitude", "longitude"), keys, STORED_ORDER)
 
 
+def track_of_instants(fact: DataFrame) -> Timeline:
+    """Each vehicle's fixes in order, one for each instant: the lowest-numbered."""
+    lowest_numbered = {axis: f"min_by({axis}, event_index)" for axis in ("latitude", "longitude")}
+    instants = materialize(summarize(fixes(fact), ["vehicle_id", "event_at"], **lowest_numbered))
+    return Timeline.of(instants, ["vehicle_id"], ["event_at"])
+
+
 def legs(timeline: Timeline) -> DataFrame:
     """Each fix with ``distance_km`` and ``elapsed_seconds`` since the one before; null for a track's first."""
     return derive(
@@ -69,6 +76,34 @@ def position_jumps(fact: DataFrame) -> DataFrame:
     return jumps.select("vehicle_id", *STORED_ORDER, "distance_km", "elapsed_seconds")
 
 
+def speed_profile(fact: DataFrame, cells_per_degree: int = 64) -> DataFrame:
+    """How fast vehicles move in each map cell and hour of the day, also relative to the cell over the whole day.
+
+    A leg joins two fixes that follow each other without a silence or a jump, and counts where and when it begins.
+    """
+    measured = derive(
+        track_of_instants(fact).annotate(after=following(*POINT)),
+        km=distance_from("after"),
+        seconds=seconds_between("event_at", "after.event_at"),
+        cell_y=map_cell("latitude", cells_per_degree),
+        cell_x=map_cell("longitude", cells_per_degree),
+        hour_of_day="hour(event_at)",
+    )
+    keys = ["cell_y", "cell_x", "hour_of_day"]
+    hours = summarize(
+        measured.where(f"seconds <= {SILENCE_SECONDS} AND NOT {is_unreachable('km', 'seconds')}"),
+        keys,
+        legs="count(*)",
+        vehicles="count(DISTINCT vehicle_id)",
+        km="sum(km)",
+        hours="sum(seconds) / 3600",
+    )
+    # A cell has at most 24 rows by now.
+    all_day = "(sum(km) OVER (PARTITION BY cell_y, cell_x) / sum(hours) OVER (PARTITION BY cell_y, cell_x))"
+    relative = f"try_divide(km / hours, {all_day}) AS relative_speed"
+    return hours.selectExpr(*keys, "legs", "vehicles", "km / hours AS mean_kmh", relative)
+
+
 def reporting_gaps(fact: DataFrame, longer_than_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """The silences between two events of a vehicle, except those that follow a deregister.
 

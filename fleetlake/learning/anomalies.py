@@ -9,7 +9,7 @@ from fleetlake.functions.geo import distance_from, is_unreachable, on_globe
 from fleetlake.functions.times import seconds_between
 from fleetlake.models.events import IS_UPDATE
 from fleetlake.models.fact import STORED_ORDER
-from fleetlake.operators.frames import derive, join_with_nulls, summarize
+from fleetlake.operators.frames import derive, join_with_nulls, stored_lookup, summarize
 from fleetlake.operators.timeline import Timeline, max_before, previous, row_number
 from fleetlake.scratch import materialize
 
@@ -59,7 +59,8 @@ def score_vehicle_days(fact: DataFrame) -> DataFrame:
     """
     days = materialize(describe_days(fact))
     quartiles = {f"usual_{name}": f"approx_percentile(log1p({name}), array(0.25, 0.5, 0.75))" for name in MEASURES}
-    compared = join_with_nulls(days, summarize(days, ["organization_id"], **quartiles), ["organization_id"])
+    norms = stored_lookup(summarize(days, ["organization_id"], **quartiles))
+    compared = join_with_nulls(days, norms, ["organization_id"])
 
     def deviation(name: str) -> str:
         unit = f"greatest((usual_{name}[2] - usual_{name}[0]) / {_NORMAL_IQR}D, {_MIN_DEVIATION}D)"

@@ -1,7 +1,7 @@
 """Depots: the places at which each organization's vehicles start their day, found by k-means.
 
-All organizations are clustered at once. Each gets first centres from a bounded sample of its positions. Lloyd's
-method then runs on all positions, as a join and an aggregation, until no organization's centres move any more.
+All organizations are clustered at once. Each gets first centres from a grid that sums up all of its starts. Lloyd's
+method then runs on the positions themselves, as a join and an aggregation, until no centre moves any more.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from fleetlake.scratch import materialize
 
 ORGANIZATION = "organization_id"
 
-# Spark applies a limit of up to 1000 on a row number in each task before the shuffle.
-_SEED_POSITIONS = 1000
+# The grid has this many cells to a standard deviation at the mean, and this many each time the distance grows e-fold.
+_CELLS_PER_DEVIATION = 128
+_CELLS_PER_E_FOLD = 16
 _SETTLED_DEGREES = 0.0005
 _CENTRES = f"{ORGANIZATION} string, centres array<struct<latitude:double,longitude:double>>"
 
 
-def find_depots(fact: DataFrame, depots: int = 8, seed_positions: int = _SEED_POSITIONS) -> DataFrame:
+def find_depots(fact: DataFrame, depots: int = 8) -> DataFrame:
     """Up to ``depots`` non-empty clusters of each organization's starts, numbered by latitude, then longitude."""
     positions = materialize(_start_positions(fact))
     fleets = materialize(
@@ -31,16 +32,15 @@ def find_depots(fact: DataFrame, depots: int = 8, seed_positions: int = _SEED_PO
             positions,
             [ORGANIZATION],
             positions="count(*)",
-            all_starts="sum(starts)",
             mean_latitude=_mean("latitude"),
             mean_longitude=_mean("longitude"),
             mean_square=_mean("pow(latitude, 2) + pow(longitude, 2)"),
         )
     )
     organizations = fleets.count()
-    sample = _sample(positions.join(broadcast_if_small(fleets, organizations), ORGANIZATION), seed_positions)
-    seeds = sample.groupBy(ORGANIZATION).applyInPandas(lambda rows: kernels.seed_centres(rows, depots), _CENTRES)
-    centres = derive(seeds, wanted="size(centres)")
+    cells = _grid(positions.join(broadcast_if_small(fleets, organizations), ORGANIZATION))
+    seeds = cells.groupBy(ORGANIZATION).applyInPandas(lambda rows: kernels.seed_centres(rows, depots), _CENTRES)
+    centres = seeds.join(fleets.selectExpr(ORGANIZATION, f"least(positions, {depots}) AS wanted"), ORGANIZATION)
 
     settled = []
     while True:
@@ -49,7 +49,7 @@ def find_depots(fact: DataFrame, depots: int = 8, seed_positions: int = _SEED_PO
         moving = clusters.where("NOT is_settled")
         if moving.isEmpty():
             break
-        # A centre that lost all its starts is moved to the start that is worst served.
+        # A centre that is missing or lost all its starts is put at the start that is worst served.
         next_centres = "IF(size(found) < wanted, array_append(found.mean, worst), found.mean)"
         centres = moving.selectExpr(ORGANIZATION, "wanted", f"{next_centres} AS centres")
 
@@ -75,17 +75,18 @@ def _start_positions(fact: DataFrame) -> DataFrame:
     return summarize(owned, [ORGANIZATION, "latitude", "longitude"], starts="count(*)")
 
 
-def _sample(positions: DataFrame, size: int) -> DataFrame:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018): remote positions are favoured, and weighted down."""
-    spread = "mean_square - pow(mean_latitude, 2) - pow(mean_longitude, 2)"
-    from_mean = "pow(latitude - mean_latitude, 2) + pow(longitude - mean_longitude, 2)"
-    remoteness = f"try_divide({from_mean}, greatest({spread}, 0D))"
-    chances = derive(positions, chance=f"starts / all_starts * (1 + coalesce({remoteness}, 1D)) / 2")
-    draw = "(pmod(xxhash64(latitude, longitude), 1000003) + 1) / chance"
-    place = f"row_number() OVER (PARTITION BY {ORGANIZATION} ORDER BY {draw}, latitude, longitude)"
-    drawn = derive(chances, place=place)
-    weight = f"IF(positions <= {size}, starts, starts / least({size} * chance, 1D))"
-    return drawn.where(f"place <= {size}").selectExpr(ORGANIZATION, "latitude", "longitude", f"{weight} AS weight")
+def _grid(positions: DataFrame) -> DataFrame:
+    """The mean and ``weight`` of the starts in each cell of a grid around their organization's mean.
+
+    Cells widen with their distance. None of n starts is more than sqrt(n) deviations away, so a side of the grid has
+    only a few hundred cells even for trillions.
+    """
+    deviation = "sqrt(greatest(mean_square - pow(mean_latitude, 2) - pow(mean_longitude, 2), 1e-10D))"
+    stretch = f"{_CELLS_PER_DEVIATION / _CELLS_PER_E_FOLD}D / {deviation}"
+    axes = ("latitude", "longitude")
+    cell = {f"{axis}_cell": f"floor({_CELLS_PER_E_FOLD} * asinh(({axis} - mean_{axis}) * {stretch}))" for axis in axes}
+    means = {axis: _mean(axis) for axis in axes}
+    return summarize(derive(positions, **cell), [ORGANIZATION, *cell], **means, weight="sum(starts)")
 
 
 def _assign(positions: DataFrame) -> DataFrame:

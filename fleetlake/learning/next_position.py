@@ -2,7 +2,7 @@
 
 Carrying on at the last velocity overshoots, because vehicles turn and stop. The model learns which share of that
 extrapolated step is really made, for each situation (how fast the vehicle was, and how far ahead it must look).
-It takes the median, so that position outliers cannot pull it.
+It takes the median, so that position outliers cannot pull it, and trusts it the more, the more examples it rests on.
 """
 
 from __future__ import annotations
@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.analytics.tracks import POINT, SILENCE_SECONDS
+from fleetlake.analytics.tracks import POINT, SILENCE_SECONDS, track_of_instants
 from fleetlake.functions.geo import distance_from
 from fleetlake.functions.times import seconds_between
 from fleetlake.learning.holdout import Holdout
-from fleetlake.models.events import fixes
 from fleetlake.operators.frames import derive, summarize
-from fleetlake.operators.timeline import Timeline, following, previous
+from fleetlake.operators.timeline import following, previous
 from fleetlake.scratch import materialize
 
 # Both are clamped powers of two, so there are at most 11 x 9 situations.
@@ -24,8 +23,9 @@ _SITUATION = {
     "speed_class": f"int(least(log2(1 + 3600 * {distance_from('before')} / seconds_behind), 10))",
     "horizon_class": "int(least(greatest(round(log2(seconds_ahead / seconds_behind)), -4), 4))",
 }
-_MIN_EXAMPLES = 20
 _PLAIN_GAIN = 1.0
+# A situation's median is averaged with the plain gain, which weighs as much as this many examples.
+_PRIOR_EXAMPLES = 3
 
 
 def predict_next_positions(fact: DataFrame) -> DataFrame:
@@ -49,11 +49,7 @@ def _wrapped(longitude: str) -> str:
 
 def _steps(fact: DataFrame) -> DataFrame:
     """Each fix with the ``target`` after it, and the step (``north``, ``east``) that its velocity leads to expect."""
-    lowest_numbered = {axis: f"min_by({axis}, event_index)" for axis in ("latitude", "longitude")}
-    instants = materialize(summarize(fixes(fact), ["vehicle_id", "event_at"], **lowest_numbered))
-    linked = Timeline.of(instants, ["vehicle_id"], ["event_at"]).annotate(
-        before=previous(*POINT), target=following(*POINT)
-    )
+    linked = track_of_instants(fact).annotate(before=previous(*POINT), target=following(*POINT))
     timed = derive(
         linked,
         seconds_behind=seconds_between("before.event_at", "event_at"),
@@ -68,12 +64,12 @@ def _steps(fact: DataFrame) -> DataFrame:
 
 
 def _fit(steps: DataFrame) -> DataFrame:
-    """The median gain of each situation, from a histogram in hundredths, which is small and exactly repeatable."""
+    """The gain of each situation, from a histogram in hundredths, which is small and exactly repeatable."""
     across = "pow(cos(radians(latitude)), 2)"
     made = f"(target.latitude - latitude) * north + {_wrapped('target.longitude - longitude')} * east * {across}"
     gains = derive(steps, gain=f"try_divide({made}, north * north + east * east * {across})").where("gain IS NOT NULL")
     binned = derive(gains, hundredths="int(round(100 * least(greatest(gain, -2), 2)))")
     histogram = summarize(binned, [*_SITUATION, "hundredths"], examples="count(*)")
     median = "percentile(hundredths, 0.5, examples) / 100"
-    medians = summarize(histogram, list(_SITUATION), gain=median, seen="sum(examples)")
-    return medians.where(f"seen >= {_MIN_EXAMPLES}").drop("seen")
+    shrunk = f"(sum(examples) * {median} + {_PRIOR_EXAMPLES * _PLAIN_GAIN}D) / (sum(examples) + {_PRIOR_EXAMPLES})"
+    return summarize(histogram, list(_SITUATION), gain=shrunk)

@@ -45,6 +45,11 @@ def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_cleaning.simplify(Export(spark, data_dir).fact())
 
 
+def road_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast vehicles move in each map cell and hour of the day."""
+    return tracks.speed_profile(Export(spark, data_dir).fact())
+
+
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer's updates and vehicles per map cell, at three zoom levels."""
     return places.heatmap(vehicle_events(clean(Export(spark, data_dir).raw_records())))

@@ -136,3 +136,20 @@ ENCOUNTERS = f"""
       AND {sql.kilometres("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.1
     GROUP BY ALL
 """
+
+SPEEDS_PER_CELL_AND_HOUR = f"""
+    WITH legs AS (
+        SELECT vehicle_id, floor(64 * latitude)::INT AS cell_y, floor(64 * longitude)::INT AS cell_x,
+               hour(event_at)::INT AS hour_of_day, {sql.seconds("event_at", "next_at")} AS elapsed,
+               {sql.kilometres("latitude", "longitude", "next_lat", "next_lng")} AS km
+        FROM (
+            SELECT *, lead(event_at) OVER track AS next_at, lead(latitude) OVER track AS next_lat,
+                   lead(longitude) OVER track AS next_lng
+            FROM {sql.pick(sql.FIXES, "vehicle_id, event_at", "true", "event_index")}
+            WINDOW track AS (PARTITION BY vehicle_id ORDER BY event_at))
+        WHERE elapsed <= 300 AND km <= 1 + elapsed / 18
+    ), cells AS (SELECT cell_y, cell_x, 3600 * sum(km) / sum(elapsed) AS all_day FROM legs GROUP BY ALL)
+    SELECT cell_y, cell_x, hour_of_day, count(*) AS legs, count(DISTINCT vehicle_id) AS vehicles,
+           3600 * sum(km) / sum(elapsed) AS mean_kmh, mean_kmh / nullif(all_day, 0) AS relative_speed
+    FROM legs JOIN cells USING (cell_y, cell_x) GROUP BY cell_y, cell_x, hour_of_day, all_day
+"""

@@ -60,9 +60,13 @@ def test_depots_are_a_settled_clustering(spark, export):
     check_clusters(rows_of(predictions.depot_clusters(spark, export)), duckdb_over(export).sql(STARTS).fetchall())
 
 
-def test_depots_settle_on_all_starts_when_seeded_from_a_small_sample(spark, export):
-    depots = find_depots(Export(spark, export).fact(), seed_positions=20)
-    check_clusters(rows_of(depots), duckdb_over(export).sql(STARTS).fetchall())
+def test_depots_of_a_large_fleet_rest_on_all_of_its_starts(spark):
+    random = np.random.default_rng(0)
+    depots = random.normal((52.5, 13.4), 0.1, (7, 2))
+    positions = [*(random.choice(depots, 6000) + random.normal(0, 0.002, (6000, 2))).tolist(), [0.0, 0.0]]
+    found = rows_of(find_depots(fact_frame(spark, [(str(n), 0, *position) for n, position in enumerate(positions)])))
+    check_clusters(found, [("org", *position) for position in positions])
+    assert ("org", 1, 0.0, 0.0, 1) in found
 
 
 def test_few_positions_give_one_depot_each(spark):

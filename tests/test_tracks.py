@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import pytest
 
+from fleetlake.analytics import track_cleaning
 from fleetlake.analytics.encounters import encounters
 from fleetlake.analytics.places import label_zones
-from fleetlake.analytics.track_cleaning import filter_outliers
+from fleetlake.analytics.track_cleaning import filter_outliers, simplify
 from fleetlake.functions.geo import KM_PER_DEGREE
 from fleetlake.queries import movement, shared_sql
-from fleetlake.session import configured
-from tests.support import assert_same_rows, at, duckdb_over, fact_frame, frame, rows_of
+from fleetlake.session import MIN_SLICE_ROWS, configured
+from tests.support import SMALL_SLICES, assert_same_rows, at, duckdb_over, fact_frame, frame, rows_of
 
 TOLERANCE = 0.002
 
@@ -87,6 +88,28 @@ def test_simplified_tracks_are_close_and_short(request, spark, source):
     assert len(kept) <= allowed
 
 
+def test_simplified_tracks_do_not_depend_on_how_the_work_is_cut(spark):
+    random = Random(0)
+    straight = [("straight", step, step / 1000, step / 500) for step in range(600)]
+    zigzag = [("zigzag", step, step % 3 % 2, step % 3 // 2) for step in range(200)]
+    winding = [("winding", step, math.sin(step / 40) / 10, step / 900 + random.gauss(0, 5e-4)) for step in range(600)]
+    fact = fact_frame(spark, straight + zigzag + winding)
+    whole = rows_of(simplify(fact))
+    assert [sum(row[0] == name for row in whole) for name in ("straight", "zigzag")] == [2, 200]
+    for partitions, rows_per_task in ((2, 150), (12, 40)):
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions, MIN_SLICE_ROWS.key: rows_per_task}):
+            assert_same_rows(simplify(fact), whole)
+
+
+def test_a_device_that_flips_between_two_places_settles_in_a_few_passes(spark, monkeypatch):
+    passes, walk = [], track_cleaning._walk
+    monkeypatch.setattr(track_cleaning, "_walk", lambda *arguments: passes.append(arguments) or walk(*arguments))
+    fixes = [("flipping", step, 50.0, 8.0 if step % 5 == 0 else 40.0) for step in range(4000)]
+    with configured(spark, SMALL_SLICES):
+        assert_same_rows(filter_outliers(fact_frame(spark, fixes)).drop("event_date"), [("flipping", 4000, 800, 0.0)])
+    assert passes[0][0].hot_slices > 50 and len(passes) <= 5
+
+
 def test_zones_are_joined_across_tiles(spark):
     random = Random(0)
     cells = {(y, x) for y in range(-20, 20) for x in range(-20, 20) if random.random() < 0.38}
@@ -121,3 +144,12 @@ def test_no_encounter_is_missed_at_any_seam(spark):
     times = {pair: [row[2] for row in rows] for pair, rows in groupby(meetings, key=lambda row: row[:2])}
     expected = [(*pair, len(met), met[0], met[-1]) for pair, met in times.items()]
     assert_same_rows(encounters(fact_frame(spark, fixes)), expected)
+
+
+def test_dense_parked_vehicles_and_a_crowd_are_counted_exactly(spark):
+    count, reach = 10_000, 3000
+    parked = [(vehicle, step / 100, 10.0, 10.0) for vehicle in "ab" for step in range(count)]
+    crowd = [(f"c{number:03}", 0, 20.0, 20.0) for number in range(150)]
+    meetings = sum(min(step + reach, count - 1) - max(step - reach, 0) + 1 for step in range(count))
+    expected = [(one[0], other[0], 1, at(0), at(0)) for one, other in combinations(crowd, 2)]
+    assert_same_rows(encounters(fact_frame(spark, parked + crowd)), [("a", "b", meetings, at(0), at(99.99)), *expected])
