@@ -11,15 +11,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans import maintenance
-from fleetlake.plans.loads import load_mart
 from fleetlake.plans.refresh import Refresh
-from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, MODES, InvalidRequest, RunRequest, utc_now
+from fleetlake.plans.request import INCREMENTAL, MODES, InvalidRequest, RunRequest, as_date, checked_window, utc_now
 from fleetlake.queries.catalog import QUERIES
 from fleetlake.session import build_session
+from fleetlake.sources.array_objects import array_records, read_array_objects
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.landing import read_landing_folder, watch_landing_folder
 from fleetlake.sources.warehouse import CORE_TABLES, Warehouse
 from fleetlake.streaming.ingest import land_arriving_files
+from fleetlake.window import ALL_DAYS, DateWindow
 
 _FOLDERS = {
     "landing": "the folder into which event files are delivered",
@@ -57,9 +58,13 @@ def _refresh(options: Namespace) -> None:
         keep_bad_lines=not options.fail_on_bad_lines,
     )
     spark = _session(options)
-    warehouse = Warehouse(spark, options.warehouse)
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
     lines = read_landing_folder(spark, options.landing) if options.landing else None
-    Refresh(Lake(spark, options.lake), warehouse, lines).run(request)
+
+    def from_arrays(window: DateWindow) -> DataFrame:
+        return array_records(read_array_objects(spark, options.raw_arrays, window), lake, window)
+
+    Refresh(lake, warehouse, lines, from_arrays if options.raw_arrays else None).run(request)
     if options.database:
         warehouse.publish(options.database)
 
@@ -80,7 +85,34 @@ def _repair(options: Namespace) -> None:
     renumbered = maintenance.renumber_fact(warehouse.fact).count()
     print(f"{moved} rows moved to another period, {renumbered} rows renumbered")
     if options.rebuild_mart:
-        load_mart(RunRequest(FULL_REFRESH, utc_now().date()).begin(), warehouse.fact.read(), warehouse)
+        maintenance.rebuild_mart(warehouse, ALL_DAYS)
+
+
+def _rebuild_mart(options: Namespace) -> None:
+    """Rebuild the mart's periods of a date range from the fact, deleting rows that it no longer supports."""
+    window = checked_window(options.start, options.end)
+    maintenance.rebuild_mart(Warehouse(_session(options), options.warehouse), window)
+
+
+def _retain(options: Namespace) -> None:
+    """Delete what is older than a date from the raw layer and the warehouse."""
+    keep_from, spark = as_date("--keep-from", options.keep_from), _session(options)
+    maintenance.apply_retention(Lake(spark, options.lake), Warehouse(spark, options.warehouse), keep_from)
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the small files of the raw layer."""
+    if options.records_per_file < 1:
+        raise InvalidRequest("--records-per-file must be positive")
+    days = Lake(_session(options), options.lake).raw.compact(options.records_per_file)
+    print(f"{len(days)} days compacted")
+
+
+def _restore(options: Namespace) -> None:
+    """Drop the warehouse tables and rebuild them from the lake's copies up to a run date."""
+    as_of, spark = as_date("--as-of", options.as_of), _session(options)
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
+    maintenance.restore_warehouse(lake, warehouse, as_of, options.database)
 
 
 def _snapshot(options: Namespace) -> None:
@@ -127,14 +159,15 @@ def _parser() -> ArgumentParser:
         return added
 
     refresh = command("refresh", _refresh, "lake", "warehouse")
-    refresh.add_argument("--landing", metavar="FOLDER", help=f"{_FOLDERS['landing']}, unless they have landed already")
+    source = refresh.add_mutually_exclusive_group()
+    source.add_argument("--raw-arrays", metavar="FOLDER", help="load from this older raw layer of JSON arrays")
+    source.add_argument("--landing", metavar="FOLDER", help=f"{_FOLDERS['landing']}, unless they have landed already")
     refresh.add_argument("--mode", choices=MODES, default=INCREMENTAL)
     refresh.add_argument("--from", dest="reload_from", metavar="DATE", help="the first day of a reload")
     refresh.add_argument("--to", dest="reload_to", metavar="DATE", help="the last day of a reload")
-    refresh.add_argument("--drop-tables", action="store_true", help="empty the warehouse first")
+    refresh.add_argument("--drop-tables", action="store_true", help="drop the warehouse tables first")
     refresh.add_argument("--lenient", action="store_true", help="keep vehicles with an inconsistent lifecycle")
     refresh.add_argument("--fail-on-bad-lines", action="store_true", help="stop rather than quarantine a line")
-    refresh.add_argument("--database", help="afterwards, declare the tables in this database of the catalog")
 
     watch = command("watch", _watch, "landing", "lake", "checkpoint")
     watch.add_argument("--every", default="1 minute", metavar="INTERVAL", help="the time between batches")
@@ -144,6 +177,21 @@ def _parser() -> ArgumentParser:
     repair = command("repair", _repair, "warehouse")
     repair.add_argument("--rebuild-mart", action="store_true", help="afterwards, replace the mart from the whole fact")
 
+    rebuild = command("rebuild-mart", _rebuild_mart, "warehouse")
+    rebuild.add_argument("--from", dest="start", metavar="DATE", help="the first day, if there is one")
+    rebuild.add_argument("--to", dest="end", metavar="DATE", help="the last day, if there is one")
+
+    retain = command("retain", _retain, "lake", "warehouse")
+    retain.add_argument("--keep-from", required=True, metavar="DATE", help="the first day to keep")
+
+    compact = command("compact", _compact, "lake")
+    compact.add_argument("--records-per-file", type=int, default=maintenance.RECORDS_PER_FILE)
+
+    restore = command("restore", _restore, "lake", "warehouse")
+    restore.add_argument("--as-of", required=True, metavar="DATE", help="the last run date whose copies count")
+    for loading in (refresh, restore):
+        loading.add_argument("--database", help="afterwards, declare the tables in this database of the catalog")
+
     snapshot = command("snapshot", _snapshot, "lake", "warehouse")
     for dated in (refresh, snapshot):
         dated.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="today, in UTC")

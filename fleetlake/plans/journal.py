@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from fleetlake import filesystem
 from fleetlake.plans.request import Run, RunRequest
+from fleetlake.sources.warehouse import Warehouse
 from fleetlake.window import DateWindow
 
 
@@ -32,6 +33,15 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Journal:
+        return cls(warehouse.spark, f"{warehouse.root}/journal")
+
+    def abandon(self) -> None:
+        """Give up a run that stopped, because the tables that it was loading are gone."""
+        if stopped := self.unfinished():
+            self.record(Progress(stopped.run, ()))
+
     def record(self, progress: Progress) -> None:
         number = len(filesystem.list_names(self.spark, self.folder)) + 1
         entry = json.dumps(asdict(progress), default=str)

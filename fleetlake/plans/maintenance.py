@@ -1,4 +1,4 @@
-"""Jobs that correct or copy what earlier runs have written."""
+"""Jobs that correct, copy, prune or restore what earlier runs have written."""
 
 from __future__ import annotations
 
@@ -9,15 +9,29 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from fleetlake.models.fact import FLAG_COLUMNS, reassigned, renumbered
+from fleetlake.models.period_stats import PAIR, build_period_stats
 from fleetlake.models.periods import PERIOD_ID
-from fleetlake.operators.frames import derive, summarize
-from fleetlake.plans.request import utc_now
+from fleetlake.operators.frames import derive, stored_lookup, summarize
+from fleetlake.plans.journal import Journal
+from fleetlake.plans.request import InvalidRequest, stamp, utc_now
 from fleetlake.schemas import AUDIT_COLUMN
-from fleetlake.scratch import materialize
+from fleetlake.scratch import materialize, scope
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import DailyTable, days_of, on_days
-from fleetlake.sources.warehouse import CORE_TABLES, PERIODS
+from fleetlake.sources.warehouse import CORE_TABLES, FACT, MART, PERIODS, VEHICLES, Warehouse
+from fleetlake.window import DateWindow
+
+# A compacted file of the raw layer holds at most this many records.
+RECORDS_PER_FILE = 35_000
+
+# The day by which a row of each table expires.
+ROW_DATES = {
+    FACT: "event_date",
+    MART: "date(last_op_update_at)",
+    VEHICLES: "date(deregistered_at)",
+    PERIODS: "date(ended_at)",
+}
 
 
 def backfill_periods(fact: DailyTable, periods: DataFrame) -> DataFrame:
@@ -25,6 +39,7 @@ def backfill_periods(fact: DailyTable, periods: DataFrame) -> DataFrame:
 
     Returns the rows that moved. Flags stay as they are; :func:`renumber_fact` brings them in line.
     """
+    fact.recover()
     corrected = reassigned(fact.read(), periods)
     moved = materialize(
         corrected.where("is_changed").selectExpr(
@@ -37,6 +52,7 @@ def backfill_periods(fact: DailyTable, periods: DataFrame) -> DataFrame:
 
 def renumber_fact(fact: DailyTable) -> DataFrame:
     """Make event numbers and flags hold across all runs. Returns the rows that changed."""
+    fact.recover()
     corrected = materialize(renumbered(fact.read()))
     changed = corrected.where("is_changed")
     _write_changed_days(fact, corrected, days_of(changed))
@@ -44,9 +60,74 @@ def renumber_fact(fact: DailyTable) -> DataFrame:
 
 
 def _write_changed_days(fact: DailyTable, corrected: DataFrame, days: set[date]) -> None:
-    if days:
-        stamped = derive(corrected, **{AUDIT_COLUMN: f"IF(is_changed, TIMESTAMP_NTZ '{utc_now()}', {AUDIT_COLUMN})"})
-        fact.replace_partitions(stamped.where(on_days(days)))
+    stamped = derive(corrected, **{AUDIT_COLUMN: f"IF(is_changed, TIMESTAMP_NTZ '{utc_now()}', {AUDIT_COLUMN})"})
+    fact.rewrite(days, lambda stored: stamped.where(on_days(days)).select(*stored.columns))
+
+
+@scope()
+def rebuild_mart(warehouse: Warehouse, window: DateWindow, fact: DataFrame | None = None) -> None:
+    """Rebuild whole the mart rows of each period that the fact or the mart has on a day of the window.
+
+    Pairs that the fact no longer yields are deleted. Other periods and tables stay untouched. ``fact`` stands in for
+    the warehouse's own.
+    """
+    warehouse.recover()
+    fact = warehouse.fact.read() if fact is None else fact
+    in_window = " OR ".join(f"({window.condition(f'date({end}_op_update_at)')})" for end in ("first", "last"))
+    named = fact.where(window.condition()).select(PERIOD_ID).union(warehouse.table(MART, in_window).select(PERIOD_ID))
+    affected = stored_lookup(named.dropna().distinct())
+    rows = stamp(build_period_stats(fact.join(affected, PERIOD_ID, "left_semi")), utc_now())
+    warehouse.mart.upsert(rows, replacing=affected)
+
+
+@scope()
+def apply_retention(lake: Lake, warehouse: Warehouse, keep_from: date) -> None:
+    """Delete what is older than ``keep_from``, but for vehicles and periods that the fact or the mart still name.
+
+    The dimensions go last, so no reference dangles if the job stops halfway. Running it again finishes it.
+    """
+    lake.raw.recover()
+    warehouse.recover()
+    for table in (lake.raw, warehouse.fact):
+        table.clear_partitions([day for day in table.days() if day < keep_from])
+
+    def expired(name: str) -> DataFrame:
+        return warehouse.table(name, f"{ROW_DATES[name]} < DATE '{keep_from}'").select(*warehouse.tables[name].keys)
+
+    warehouse.mart.delete(materialize(expired(MART)))
+    references = warehouse.fact.read().select(*PAIR).union(warehouse.mart.read().select(*PAIR))
+    for name in (VEHICLES, PERIODS):
+        table = warehouse.tables[name]
+        in_use = references.select(*table.keys).distinct()
+        table.delete(materialize(expired(name).join(in_use, table.keys, "left_anti")))
+
+
+@scope()
+def restore_warehouse(lake: Lake, warehouse: Warehouse, as_of: date, database: str | None = None) -> None:
+    """Drop the four tables and rebuild them from the lake's copies of ``as_of`` and earlier, which stay as they are.
+
+    Each period, each vehicle and each whole day of the fact comes from the newest copy that holds it, and the mart
+    from that fact. Nothing is dropped unless there is such a copy. The tables are declared anew in ``database``.
+    """
+    copied = [name for name in CORE_TABLES if any(day <= as_of for day in lake.copy_dates(name))]
+    if not copied:
+        raise InvalidRequest(f"the lake has no copy of {as_of} or earlier")
+    warehouse.drop(database)
+    warehouse.set_up()
+    Journal.of(warehouse).abandon()
+
+    def restore(name: str) -> None:
+        copies, table = lake.read_copies(name).where(f"run_date <= DATE '{as_of}'"), warehouse.tables[name]
+        if table.keys:
+            table.replace(summarize(copies, table.keys, newest="max_by(struct(*), run_date)").select("newest.*"))
+        else:
+            newest = stored_lookup(summarize(copies, ["event_date"], run_date="max(run_date)"))
+            table.replace(copies.join(newest, newest.columns, "left_semi"))
+
+    side_by_side(lake.spark, [partial(restore, name) for name in copied])
+    warehouse.mart.replace(stamp(build_period_stats(warehouse.fact.read()), utc_now()))
+    if database:
+        warehouse.publish(database)
 
 
 def snapshot_core(tables: Mapping[str, DataFrame], lake: Lake, run_date: date) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from fleetlake.plans import loads
 from fleetlake.plans.journal import Journal, Progress
 from fleetlake.plans.request import STEPS, Run, RunRequest, steps_through
+from fleetlake.scratch import scope
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.warehouse import Warehouse
 from fleetlake.window import DateWindow
@@ -37,7 +38,7 @@ class Refresh:
         self.warehouse = warehouse
         self.lines = lines
         self.read_raw = read_raw or lake.raw.read
-        self.journal = Journal(warehouse.spark, f"{warehouse.root}/journal")
+        self.journal = Journal.of(warehouse)
 
     def run(self, request: RunRequest, stop_after: str = STEPS[-1]) -> Run:
         """Carry out a request, up to and including the step ``stop_after``.
@@ -46,6 +47,7 @@ class Refresh:
         Any other request finishes it first, unless it had not begun to load the tables or they start afresh anyway.
         """
         allowed = steps_through(stop_after)
+        self.warehouse.recover()
         stopped = self.journal.unfinished()
         if stopped and stopped.run.request == request:
             return self._advance(stopped, allowed)
@@ -56,8 +58,8 @@ class Refresh:
         if run.window.is_empty:
             log.info("the window %s holds no day: nothing to load", run.window.label)
             self.warehouse.set_up(request.drop_tables)
-            if stopped and request.starts_afresh:
-                self.journal.record(Progress(run, ()))
+            if request.starts_afresh:
+                self.journal.abandon()
             return run
         progress = Progress(run, steps_through(request.last_step))
         self.journal.record(progress)
@@ -65,7 +67,7 @@ class Refresh:
 
     def _advance(self, progress: Progress, allowed: tuple[str, ...]) -> Run:
         run, lake, warehouse = progress.run, self.lake, self.warehouse
-        with ExitStack() as scratch:
+        with scope(), ExitStack() as scratch:
 
             @cache
             def batch() -> loads.Batch:

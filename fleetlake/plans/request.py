@@ -33,7 +33,8 @@ def steps_through(last_step: str) -> tuple[str, ...]:
     return STEPS[: STEPS.index(last_step) + 1]
 
 
-def _as_date(name: str, value: object) -> date:
+def as_date(name: str, value: object) -> date:
+    """The value of the parameter ``name``, which must be a date or its text."""
     if type(value) is date:
         return value
     if isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value, re.ASCII):
@@ -44,6 +45,14 @@ def _as_date(name: str, value: object) -> date:
     raise InvalidRequest(f"{name} must be a date written YYYY-MM-DD, not {value!r}")
 
 
+def checked_window(start: object, end: object) -> DateWindow:
+    """The days between two dates or their texts. An absent bound is unbounded."""
+    window = DateWindow(*(None if day is None else as_date("a bound of the range", day) for day in (start, end)))
+    if window.is_empty:
+        raise InvalidRequest(f"the range ends on {end}, before it starts on {start}")
+    return window
+
+
 @dataclass(frozen=True)
 class RunRequest:
     """The parameters of one run. They are checked on construction, so an invalid request never reaches a write.
@@ -67,9 +76,9 @@ class RunRequest:
     def __post_init__(self) -> None:
         if self.mode not in MODES:
             raise InvalidRequest(f"mode must be one of {', '.join(MODES)}, not {self.mode!r}")
-        object.__setattr__(self, "run_date", _as_date("run_date", self.run_date))
+        object.__setattr__(self, "run_date", as_date("run_date", self.run_date))
         for name in ("reload_from", "reload_to"):
-            object.__setattr__(self, name, _as_date(name, getattr(self, name)) if self.mode == RELOAD else None)
+            object.__setattr__(self, name, as_date(name, getattr(self, name)) if self.mode == RELOAD else None)
         steps_through(self.last_step)
         for name in ("drop_tables", "strict", "keep_bad_lines"):
             if not isinstance(getattr(self, name), bool):

@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.schemas import AUDIT_COLUMN
+from fleetlake import filesystem
+from fleetlake.operators.frames import derive
+from fleetlake.schemas import AUDIT_COLUMN, RAW_LAYER
 from fleetlake.scratch import new_folder
 from fleetlake.session import side_by_side
 from fleetlake.sources.export import Export
@@ -33,6 +35,16 @@ class Sandbox:
         """What a warehouse table holds now, without the audit column, which differs from run to run."""
         return self.warehouse.table(table).drop(AUDIT_COLUMN)
 
+    def restore_raw_as_delivered(self) -> None:
+        """Fill the raw layer as daily appends leave it: the records of each day's delivery have files of their own."""
+        spark, deliveries = self.export.spark, f"{self.root}/deliveries"
+        rows = derive(self.export.raw_layer().select(*RAW_LAYER), delivery="xxhash64(left(source_file, 10))")
+        rows.hint("rebalance", "delivery", "event_date").write.partitionBy("delivery", "event_date").json(deliveries)
+        for number, delivery in enumerate(filesystem.list_names(spark, deliveries)):
+            for day in filesystem.list_names(spark, f"{deliveries}/{delivery}"):
+                source, target = f"{deliveries}/{delivery}/{day}", f"{self.lake.raw.path}/{day}"
+                filesystem.move_files(spark, source, target, prefix=f"{number}-")
+
     def _restore(self, name: str) -> None:
         if name == RAW:
             self.lake.raw.replace(self.export.raw_layer())

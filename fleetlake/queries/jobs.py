@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators.frames import summarize
+from fleetlake.models.events import flatten
+from fleetlake.operators.frames import derive, join_with_nulls, summarize
 from fleetlake.plans import maintenance
 from fleetlake.plans.dry_run import plan_requests
 from fleetlake.plans.refresh import Refresh
-from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, RELOAD, RunRequest
+from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, RELOAD, RunRequest, as_date, checked_window
 from fleetlake.plans.sandbox import RAW, Sandbox
 from fleetlake.quality.layers import fact_days
 from fleetlake.scratch import materialize
+from fleetlake.sources.array_objects import array_records
 from fleetlake.sources.export import Export
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.warehouse import CORE_TABLES, FACT, MART, PERIODS, TABLES, VEHICLES, Warehouse
@@ -92,6 +95,87 @@ def _row_counts(warehouse: Warehouse, column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def warehouse_from_raw_arrays(
+    spark: SparkSession, data_dir: str, start: str = "2024-02-11", end: str = "2024-02-15"
+) -> DataFrame:
+    """Reload a window into the existing warehouse from the older raw layer of JSON arrays, and return the mart."""
+    request = RunRequest(RELOAD, date.today(), start, end)
+    box = Sandbox(spark, data_dir, *TABLES)
+    Refresh(box.lake, box.warehouse, read_raw=partial(array_records, box.export.raw_objects(), box.lake)).run(request)
+    return box.content(MART)
+
+
+def warehouse_restore(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2024-03-13",
+    snapshot_date: str = "2024-03-11",
+    reloads: Sequence[tuple[str, str, str]] = (
+        ("2024-03-13", "2024-03-06", "2024-03-12"),
+        ("2024-03-18", "2024-03-10", "2024-03-17"),
+    ),
+) -> DataFrame:
+    """After a snapshot and some reloads (run date, first and last day), roll the warehouse back to ``as_of``.
+
+    Returns each mart row with what the other three restored tables say about it, read by name through the catalog.
+    """
+    requests = [RunRequest(RELOAD, *dates, last_step="vehicles") for dates in reloads]
+    box, database = Sandbox(spark, data_dir, *TABLES), f"rehearsal_{uuid.uuid4().hex}"
+    box.warehouse.publish(database)
+    tables = {name: box.warehouse.table(name) for name in CORE_TABLES}
+    maintenance.snapshot_core(tables, box.lake, as_date("snapshot_date", snapshot_date))
+    for request in requests:
+        _refresh_from_raw_layer(box).run(request)
+    maintenance.restore_warehouse(box.lake, box.warehouse, as_date("as_of", as_of), database)
+    return spark.sql(
+        f"""
+        SELECT vehicle_id, operating_period_id, first_op_update_at, last_op_update_at, distance_km, fact_rows,
+               registered_at, started_at
+        FROM {database}.{MART}
+        JOIN (SELECT vehicle_id, operating_period_id, count(*) AS fact_rows FROM {database}.{FACT} GROUP BY ALL)
+            USING (vehicle_id, operating_period_id)
+        LEFT JOIN {database}.{VEHICLES} USING (vehicle_id)
+        LEFT JOIN {database}.{PERIODS} USING (operating_period_id)
+        """
+    )
+
+
+def mart_range_rebuild(
+    spark: SparkSession, data_dir: str, start: str | None = "2024-02-25", end: str | None = "2024-03-02"
+) -> DataFrame:
+    """Rebuild the mart's periods of a date range from the fact, and return the mart."""
+    window = checked_window(start, end)
+    box = Sandbox(spark, data_dir, MART)
+    maintenance.rebuild_mart(box.warehouse, window, box.export.fact())
+    return box.content(MART)
+
+
+def warehouse_retention(spark: SparkSession, data_dir: str, keep_from: str = "2024-03-06") -> DataFrame:
+    """Delete what has expired from the raw layer and the warehouse. Returns the rows before and after, by day."""
+    first_day = as_date("keep_from", keep_from)
+    box = Sandbox(spark, data_dir, RAW, *TABLES)
+    before = materialize(_rows_by_day(box, "rows_before"))
+    maintenance.apply_retention(box.lake, box.warehouse, first_day)
+    return join_with_nulls(before, _rows_by_day(box, "rows_after"), ["table_name", "row_date"], "left").fillna(0)
+
+
+def _rows_by_day(box: Sandbox, column: str) -> DataFrame:
+    dated = {RAW: box.lake.raw.read().select("event_date")}
+    dated |= {name: box.warehouse.table(name).selectExpr(day) for name, day in maintenance.ROW_DATES.items()}
+    rows = (derive(days.toDF("row_date"), table_name=f"'{name}'") for name, days in dated.items())
+    return summarize(reduce(DataFrame.union, rows), ["table_name", "row_date"], **{column: "count(*)"})
+
+
+def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that appends left in the raw layer, and return each record with the file that holds it."""
+    box = Sandbox(spark, data_dir)
+    box.restore_raw_as_delivered()
+    box.lake.raw.compact(maintenance.RECORDS_PER_FILE)
+    records = flatten(box.lake.raw.read())
+    data_file = "substring_index(input_file_name(), '/', -2) AS data_file"
+    return records.selectExpr("event_date", data_file, *records.columns[1:])
+
+
 def run_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the submitted run parameters, and show which window and how much raw data each would load."""
     export = Export(spark, data_dir)

@@ -44,6 +44,53 @@ VEHICLES_AFTER_INCREMENTAL_RUN = (
 
 MART_AFTER_UNBROKEN_RUN = _load(sql.days_to_catch_up("stored_events", "2024-03-16"), sql.RAW) + "FROM mart"
 
+_FEBRUARY_ARRAYS = f"""(
+    SELECT *, object_key AS source_file, {sql.utc("at_text")} AS event_at, event_at::DATE AS event_date
+    FROM {sql.ARRAY_RECORDS} WHERE {sql.real_date("object_key[:10]")} BETWEEN '2024-02-11' AND '2024-02-15')"""
+
+MART_AFTER_LOADING_ARRAYS = _load(sql.days("2024-02-11", "2024-02-15"), _FEBRUARY_ARRAYS) + "FROM mart"
+
+RESTORED_MART = f"""
+    {_load(sql.days("2024-03-06", "2024-03-12"), sql.RAW)}
+    SELECT {_PAIR}, first_op_update_at, last_op_update_at, distance_km, fact_rows, registered_at, started_at
+    FROM {sql.mart_of("fact")}
+    JOIN (SELECT {_PAIR}, count(*) AS fact_rows FROM fact GROUP BY ALL) USING ({_PAIR})
+    LEFT JOIN vehicles USING (vehicle_id) LEFT JOIN periods USING (operating_period_id)
+"""
+
+MART_WITH_REBUILT_RANGE = f"""
+    WITH affected AS (
+        SELECT operating_period_id FROM (
+            SELECT operating_period_id, event_date FROM stored_events
+            UNION
+            SELECT operating_period_id, unnest([first_op_update_at, last_op_update_at])::DATE FROM stored_op_stats)
+        WHERE event_date BETWEEN '2024-02-25' AND '2024-03-02')
+    FROM {sql.stored("stored_op_stats")} ANTI JOIN affected USING (operating_period_id)
+    UNION ALL BY NAME FROM {sql.mart_of("stored_events")} SEMI JOIN affected USING (operating_period_id)
+"""
+
+ROWS_AROUND_RETENTION = f"""
+    WITH in_use AS (
+        SELECT {_PAIR} FROM stored_events WHERE event_at >= '2024-03-06'
+        UNION SELECT {_PAIR} FROM stored_op_stats WHERE last_op_update_at >= '2024-03-06'
+    ), dated (table_name, row_date, is_in_use) AS (
+        SELECT 'raw', event_date, false FROM {sql.RAW} WHERE event_at IS NOT NULL
+        UNION ALL SELECT 'vehicles_events', event_at::DATE, false FROM stored_events
+        UNION ALL SELECT 'vehicles_op_stats', last_op_update_at::DATE, false FROM stored_op_stats
+        UNION ALL SELECT 'vehicles', deregistered_at::DATE, vehicle_id IN (SELECT vehicle_id FROM in_use)
+        FROM stored_vehicles
+        UNION ALL SELECT 'operating_periods', ended_at::DATE,
+                         operating_period_id IN (SELECT operating_period_id FROM in_use)
+        FROM stored_periods
+    )
+    SELECT table_name, row_date, count(*) AS rows_before,
+           count(*) FILTER (is_in_use OR row_date IS NULL OR row_date >= '2024-03-06') AS rows_after
+    FROM dated GROUP BY ALL
+"""
+
+# The compacted layer, without the column that names each record's file.
+COMPACTED_RECORDS = f"SELECT {sql.FLAT_COLUMNS} FROM {sql.RAW} WHERE event_at IS NOT NULL"
+
 FACT_DAYS_AFTER_CATCHING_UP = f"""
     WITH raw AS MATERIALIZED {sql.RAW},
     periods_0 AS {sql.stored("stored_periods")}, fact_0 AS {sql.stored("stored_events")},

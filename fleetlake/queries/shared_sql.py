@@ -84,6 +84,19 @@ RAW = f"""(
                data.location.at AS location_at_text, data.start AS start_text, data.finish AS finish_text
         FROM raw_events))"""
 
+ARRAY_RECORDS = f"""(
+    WITH arrays AS (
+        SELECT object_key, json_extract(json, '$[*]') AS items
+        FROM (SELECT object_key, CASE WHEN json_valid(body) THEN body::JSON END AS json FROM raw_objects)
+        WHERE json_type(json) = 'ARRAY'
+    ), elements AS (
+        SELECT object_key, generate_subscripts(items, 1)::INT AS element_no, unnest(items) AS item FROM arrays
+    ), readable AS (
+        SELECT object_key, element_no, {record_fields("item")} FROM elements
+        QUALIFY bool_and({is_record("item")}) OVER (PARTITION BY object_key)
+    )
+    FROM readable)"""
+
 FIXES = """(
     SELECT * FROM stored_events
     WHERE event = 'update' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"""

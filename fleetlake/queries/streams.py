@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetlake.functions.files import file_closed_at
 from fleetlake.models.events import clean, vehicle_events
+from fleetlake.plans.request import utc_now
 from fleetlake.plans.sandbox import Sandbox
 from fleetlake.quality.layers import landed_records
 from fleetlake.scratch import new_folder
@@ -98,7 +101,10 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for registered vehicles that fell silent: cleared ones, and those still live at the end."""
+    """The alerts for registered vehicles that fell silent: cleared ones, and those live when the last file closed."""
+    files = Export(spark, data_dir).raw_records().select("source_file").distinct()
+    now = files.selectExpr(f"least(max({file_closed_at('source_file')}), TIMESTAMP_NTZ '{utc_now()}')").first()[0]
     alerts = spells.alert_table(spark, new_folder(spark))
-    _replay_vehicle_events(spark, data_dir, spells.raise_silence_alerts, alerts)
+    job = partial(spells.raise_silence_alerts, clock=lambda: now, heartbeat=False)
+    _replay_vehicle_events(spark, data_dir, job, alerts)
     return alerts.read().drop("event_date")

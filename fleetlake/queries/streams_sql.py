@@ -68,7 +68,11 @@ SESSIONS = f"""
 """
 
 SILENCE_ALERTS = f"""
-    {_SENT}
+    WITH clock AS (
+        SELECT least(max(try_strptime(source_file, '%Y-%m-%d-%H-%M-%S-events.json')) + INTERVAL 3 HOUR,
+                     make_timestamp(epoch_us(now()))) AS moment
+        FROM raw_events
+    ), sent AS (SELECT vehicle_id, event, least(event_at, moment) AS event_at FROM {sql.VEHICLE_EVENTS}, clock)
     SELECT vehicle_id, event_at AS silent_since, event_at + INTERVAL 300 SECOND AS raised_at, cleared_at
     FROM (
         SELECT *, lead(event_at) OVER vehicle AS cleared_at, last(marker IGNORE NULLS) OVER vehicle AS state
@@ -76,5 +80,5 @@ SILENCE_ALERTS = f"""
             SELECT vehicle_id, event_at, min(event) FILTER (event IN ('register', 'deregister')) AS marker
             FROM sent GROUP BY vehicle_id, event_at)
         WINDOW vehicle AS (PARTITION BY vehicle_id ORDER BY event_at))
-    WHERE state = 'register' AND raised_at < coalesce(cleared_at, (SELECT max(event_at) FROM sent))
+    WHERE state = 'register' AND raised_at < coalesce(cleared_at, (SELECT moment FROM clock))
 """

@@ -1,22 +1,30 @@
-"""The older form of the raw layer: objects in a folder per day, each holding its records as one JSON array."""
+"""The older form of the raw layer: objects named ``YYYY-MM-DD/data-N.json``, each one JSON array of records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import filesystem
+from fleetlake.functions.files import file_date
 from fleetlake.functions.geo import is_finite
 from fleetlake.functions.records import parse_record_array
-from fleetlake.functions.times import parse_date, parse_time
-from fleetlake.operators.frames import derive, derive_once, spread, summarize
+from fleetlake.functions.times import parse_time
+from fleetlake.models.events import with_time
+from fleetlake.operators.frames import derive, derive_once, empty_frame, spread, summarize
 from fleetlake.operators.timeline import Timeline, row_number
+from fleetlake.schemas import RAW_OBJECTS
 from fleetlake.scratch import materialize, staged
 from fleetlake.sources.lake import Lake
+from fleetlake.window import ALL_DAYS, DateWindow
 
 
-def read_array_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """The objects ``<folder>/<day>/<name>``, as ``object_key`` and ``body``."""
-    files = spark.read.options(wholetext=True, recursiveFileLookup=True).text(folder)
+def read_array_objects(spark: SparkSession, folder: str, window: DateWindow = ALL_DAYS) -> DataFrame:
+    """The objects ``<folder>/<day>/<name>``, as ``object_key`` and ``body``. Days outside the window are not listed."""
+    days = [f"{folder}/{name}" for name in filesystem.list_names(spark, folder) if window.holds_prefix(name)]
+    if not days:
+        return empty_frame(spark, RAW_OBJECTS)
+    files = spark.read.options(wholetext=True, recursiveFileLookup=True).text(days)
     return files.selectExpr("substring_index(_metadata.file_path, '/', -2) AS object_key", "value AS body")
 
 
@@ -38,23 +46,53 @@ def write_array_objects(raw: DataFrame, folder: str, records_per_object: int = 1
         )
         writer = objects.select("event_date", "body").write.partitionBy("event_date")
         writer.option("maxRecordsPerFile", 1).text(folder)
+    _give_keys(raw.sparkSession, folder)
+
+
+def _give_keys(spark: SparkSession, folder: str) -> None:
+    """Spark chooses the names of what it writes, so the objects get theirs afterwards."""
+    for written in filesystem.list_names(spark, folder):
+        day = f"{folder}/{written.removeprefix('event_date=')}"
+        filesystem.rename(spark, f"{folder}/{written}", day)
+        numbered = enumerate(filesystem.list_names(spark, day), start=1)
+        filesystem.rename_all(spark, ((f"{day}/{name}", f"{day}/data-{number}.json") for number, name in numbered))
 
 
 def describe_array_objects(objects: DataFrame) -> DataFrame:
     """How many objects and array elements there are under each day that the keys name."""
-    dated = derive(objects, event_date=parse_date("right(substring_index(object_key, '/', 1), 10)"))
+    dated = derive(objects, event_date=file_date("object_key"))
     return summarize(dated, ["event_date"], objects="count(*)", records="sum(json_array_length(body))")
 
 
-def import_array_objects(objects: DataFrame, lake: Lake) -> DataFrame:
-    """One typed row for each array element. An object that is not an array of records is quarantined whole."""
+def _elements(objects: DataFrame, lake: Lake, load: str) -> DataFrame:
+    """Each ``record`` with its object and ``position``. An object that is no array of records is quarantined whole."""
     parsed = materialize(
         derive_once(spread(objects), "records", parse_record_array("body")).selectExpr(
             "object_key", "records", "IF(records IS NULL, body, NULL) AS body"
         )
     )
-    lake.quarantine("objects", "array_import", parsed.where("body IS NOT NULL").select("object_key", "body"))
-    return parsed.selectExpr("object_key", "posexplode(records) AS (position, record)").selectExpr(
+    lake.quarantine("objects", load, parsed.where("body IS NOT NULL").select("object_key", "body"))
+    return parsed.selectExpr("object_key", "posexplode(records) AS (position, record)")
+
+
+def array_records(objects: DataFrame, lake: Lake, window: DateWindow) -> DataFrame:
+    """The raw-layer rows for a load of ``window``: the records whose object's day and own day both lie in it."""
+    chosen = objects.where(f"{window.prefix_condition('object_key')} AND {window.condition(file_date('object_key'))}")
+    records = _elements(chosen, lake, window.label).selectExpr(
+        "record.event",
+        "record.`on` AS on_entity",
+        "record.at AS at_text",
+        "record.data",
+        "record.organization_id",
+        "object_key AS source_file",
+    )
+    dated = derive(with_time(records), event_date="date(event_at)")
+    return dated.where(f"event_date IS NOT NULL AND {window.condition()}")
+
+
+def import_array_objects(objects: DataFrame, lake: Lake) -> DataFrame:
+    """One typed row for each array element. An object that is not an array of records is quarantined whole."""
+    return _elements(objects, lake, "array_import").selectExpr(
         "object_key",
         "position + 1 AS element_no",
         "record.event",

@@ -1,24 +1,30 @@
 """Partitioned tables in plain files, with the ways in which loads change them.
 
 Changes use Spark's dynamic partition overwrite. New files are staged and swapped in only when the whole job has
-succeeded, so a lost executor or a failed job leaves the table as it was, and a table can be rewritten from its own
-rows. A table has one writer at a time.
+succeeded, so a lost executor or a failed job leaves the table as it was. The swap itself removes a partition before it
+renames the new one, so rows that come from the table itself are first saved beside it, where they stay until the swap
+is over. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake import filesystem
 from fleetlake.functions.times import is_in_calendar
-from fleetlake.operators.frames import derive, empty_frame, join_with_nulls
+from fleetlake.operators.frames import derive, empty_frame, join_with_nulls, summarize
 from fleetlake.schemas import Schema, ddl
 from fleetlake.session import KEY_BUCKETS
 from fleetlake.window import ALL_DAYS, DateWindow
 
+# In a compaction, the rows of a partition that have the same value in this column are written by one task.
+_SHARE = "_share"
+
 
 class Table:
     """A folder with one subfolder for each value of the ``partition`` column. Columns are written by name.
@@ -60,36 +66,95 @@ class Table:
         """All rows. A missing table is an empty one."""
         return self._scan([self.path] if self.exists() else [])
 
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of ``rows``. Only their partitions are read."""
+        keys = rows.select(*self.keys)
+        return join_with_nulls(self._scan(self._folders(self._partitions_of(rows))), keys, self.keys, "left_semi")
+
     def truncate(self) -> None:
         self._overwrite(empty_frame(self.spark, self.schema), self.path, "static")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the only content. The old rows stay readable until the new ones are complete."""
-        self.rewrite_partitions(self._partition_values(), rows)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace each partition that occurs in ``rows``, and leave the files of all others untouched."""
-        self._overwrite(rows, self.path, "dynamic")
-
-    def rewrite_partitions(self, values: Collection, rows: DataFrame) -> None:
-        """Like :meth:`replace_partitions`, but the partitions of ``values`` that get no rows become empty."""
-        old_files = {folder: filesystem.any_file(self.spark, folder) for folder in self._folders(values)}
-        self.replace_partitions(rows)
-        # Every write names its files anew, so a partition that still has an old one was not written.
-        for folder, old_file in old_files.items():
-            if old_file and filesystem.exists(self.spark, old_file):
-                self._overwrite(empty_frame(self.spark, self.schema), folder, "static")
-
-    def upsert(self, rows: DataFrame) -> None:
+        self.recover()
+        self.replace_partitions(rows, self._partition_values())
+
+    def replace_partitions(self, rows: DataFrame, values: Collection = ()) -> None:
+        """Replace each partition that occurs in ``rows`` or ``values``, and leave the files of all others untouched.
+
+        This is for rows that a restart can compute again. For rows of the table itself there is :meth:`rewrite`.
+        """
+        self.recover()
+        self._swap_in(self._filed(rows), values)
+
+    def clear_partitions(self, values: Collection) -> None:
+        """Replace some partitions by nothing."""
+        self.recover()
+        self._empty([folder for folder in self._folders(values) if filesystem.any_file(self.spark, folder)])
+
+    def rewrite(self, values: Collection, change: Callable[[DataFrame], DataFrame], rows_per_file: int = 0) -> None:
+        """Replace some partitions by what ``change`` makes of their rows, losing none if the application dies.
+
+        The new rows are saved first, and then a plan. From then on :meth:`recover` can finish the swap.
+        """
+        self.recover()
+        if not values:
+            return
+        plan = {"values": sorted(map(str, values)), "rows_per_file": rows_per_file}
+        rows = change(self._scan(self._folders(values)))
+        with filesystem.work_folder(self.spark, f"{self.path}/_swaps") as swap:
+            rows.write.parquet(f"{swap}/rows")
+            filesystem.publish_text(self.spark, swap, "plan.json", json.dumps(plan))
+            self._finish(swap, self.spark.read.schema(rows.schema).parquet(f"{swap}/rows"), plan)
+
+    def recover(self) -> None:
+        """Finish an interrupted :meth:`rewrite`. Every write does this first; so must a job that reads to write."""
+        for name in filesystem.list_names(self.spark, f"{self.path}/_swaps"):
+            swap = f"{self.path}/_swaps/{name}"
+            if filesystem.exists(self.spark, f"{swap}/plan.json"):
+                plan = json.loads(filesystem.read_text(self.spark, f"{swap}/plan.json"))
+                self._finish(swap, self.spark.read.parquet(f"{swap}/rows"), plan)
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Add ``rows``, which hold each key once, in place of the stored rows with the same keys.
 
-        Only the partitions of those keys are rewritten. ``rows`` is read several times, so stage costly input.
+        With ``replacing``, the stored rows go that equal one of its rows in its columns; these must determine the
+        partition and cover ``rows``. Only the partitions concerned are rewritten. Both are read several times, so
+        stage costly input.
+        """
+        self.recover()
+        gone = rows.select(*self.keys) if replacing is None else replacing
+        touched = self._partitions_of(rows if replacing is None else replacing)
+        if not self._folders(touched):
+            return self.replace_partitions(rows)
+        arriving = self._filed(rows).select(*self.schema)
+        self.rewrite(touched, lambda stored: join_with_nulls(stored, gone, gone.columns, "left_anti").union(arriving))
+
+    def delete(self, rows: DataFrame) -> None:
+        """Remove the stored rows that equal one of ``rows`` in its columns, which must determine the partition."""
+        self.upsert(empty_frame(self.spark, self.schema), replacing=rows)
+
+    def compact(self, rows_per_file: int) -> list[str]:
+        """Merge small files and split large ones, and give the partitions that needed it. All others stay untouched.
+
+        A partition is in shape if no file has more than ``rows_per_file`` rows, and it has one file where one would
+        do and else at most twice as many as it needs.
         """
-        if self._partition_values():
-            touched = rows.selectExpr(f"collect_set(string({self.partition}))").first()[0]
-            kept = join_with_nulls(self._scan(self._folders(touched)), rows.select(*self.keys), self.keys, "left_anti")
-            rows = kept.unionByName(rows.select(*self.schema))
-        self.replace_partitions(rows)
+        self.recover()
+        rows = derive(self._scan(self._folders(self._partition_values())), _file="input_file_name()")
+        partitions = summarize(
+            summarize(rows, [self.partition, "_file"], size="count(*)"),
+            [self.partition],
+            files="count(*)",
+            largest="max(size)",
+            needed=f"ceil(sum(size) / {rows_per_file})",
+        )
+        unfit = partitions.where(f"largest > {rows_per_file} OR files > IF(needed = 1, 1, 2 * needed)")
+        needed = dict(unfit.selectExpr(f"string({self.partition})", "needed").collect())
+        shares = F.create_map(*(F.lit(item) for entry in needed.items() for item in entry))
+        share = F.monotonically_increasing_id() % shares[F.col(self.partition).cast("string")]
+        self.rewrite(needed, lambda stored: stored.withColumn(_SHARE, share), rows_per_file)
+        return sorted(needed)
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Add ``rows``. Calling again with the same token completes an interrupted call and adds nothing twice.
@@ -104,6 +169,29 @@ class Table:
         for partition in filesystem.list_names(self.spark, arrived):
             filesystem.move_files(self.spark, f"{arrived}/{partition}", f"{self.path}/{partition}")
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column."""
+        return rows
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return self._filed(rows).selectExpr(f"collect_set(string({self.partition}))").first()[0]
+
+    def _finish(self, swap: str, rows: DataFrame, plan: dict) -> None:
+        self._swap_in(rows, **plan)
+        filesystem.rename(self.spark, f"{swap}/plan.json", f"{swap}/done.json")
+
+    def _swap_in(self, rows: DataFrame, values: Collection, rows_per_file: int = 0) -> None:
+        old_files = self._scan(self._folders(values)).inputFiles() if values else []
+        self._overwrite(rows, self.path, "dynamic", rows_per_file)
+        if old_files:
+            # Every write names its files anew, so a partition that still has an old one got no rows.
+            left = set(old_files).intersection(self._scan(self._folders(values)).inputFiles())
+            self._empty({f"{self.path}/{file.split('/')[-2]}" for file in left})
+
+    def _empty(self, folders: Collection[str]) -> None:
+        for folder in folders:
+            self._overwrite(empty_frame(self.spark, self.schema), folder, "static")
+
     def _partition_values(self) -> list[str]:
         return [name.partition("=")[2] for name in filesystem.list_names(self.spark, self.path)]
 
@@ -122,10 +210,14 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(ddl(self.schema)).option("basePath", self.path)
         return reader.load(folders).select(*self.schema)
 
-    def _overwrite(self, rows: DataFrame, folder: str, partition_mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one across tasks.
-        arranged = rows.select(*self.schema).hint("rebalance", self.partition)
-        writer = arranged.write.format(self.file_format).partitionBy(self.partition)
+    def _overwrite(self, rows: DataFrame, folder: str, partition_mode: str, rows_per_file: int = 0) -> None:
+        if rows_per_file:
+            shared_out = rows.repartition(self.partition, _SHARE).drop(_SHARE)
+            writer = shared_out.write.option("maxRecordsPerFile", rows_per_file)
+        else:
+            # Rebalancing gathers a small partition into one file and splits a large one across tasks.
+            writer = rows.select(*self.schema).hint("rebalance", self.partition).write
+        writer = writer.format(self.file_format).partitionBy(self.partition)
         writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(folder)
 
 
@@ -163,6 +255,8 @@ class KeyedTable(Table):
     bucket is written as many files. It is part of the folder names, so a table keeps the number it began with.
     """
 
+    # With so many buckets each value has its own, under a folder name that is safe whatever text the value is.
+    BUCKET_PER_VALUE = 2**31 - 1
     _BUCKET_PREFIX = "bucket_of_"
 
     def __init__(
@@ -174,8 +268,8 @@ class KeyedTable(Table):
         bucket_by: str,
         buckets: int | None = None,
     ):
-        if folders := filesystem.list_names(spark, path):
-            buckets = int(folders[0].partition("=")[0].removeprefix(self._BUCKET_PREFIX))
+        if folder := filesystem.any_file(spark, path):
+            buckets = int(folder.rpartition(self._BUCKET_PREFIX)[2].partition("=")[0])
         buckets = buckets or KEY_BUCKETS.of(spark)
         partition = f"{self._BUCKET_PREFIX}{buckets}"
         super().__init__(spark, path, {**schema, partition: "int"}, partition, keys)
@@ -184,14 +278,47 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         return super().read().drop(self.partition)
 
-    def replace(self, rows: DataFrame) -> None:
-        super().replace(self._bucketed(rows))
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **{self.partition: self._bucket})
 
-    def upsert(self, rows: DataFrame) -> None:
-        super().upsert(self._bucketed(rows))
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, **{self.partition: self._bucket})
+class ChangeTable:
+    """One row for each key, kept by a stream whose batches change few keys each but all over the table.
+
+    A batch writes only its own rows, numbered, to the next slot of a ring, and a reader takes the latest row of each
+    key. Each time round, everything is merged into the first slot. So the whole table is rewritten once in ``slots``
+    batches, and a reader never meets more than that many sets of changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], slots: int = 64):
+        self.schema, self.keys, self.slots = schema, list(keys), slots
+        self._ring = Table(spark, path, {**schema, "batch": "bigint", "slot": "int"}, "slot")
+
+    def read(self) -> DataFrame:
+        return self._latest(self._ring.read())
+
+    def recover(self) -> None:
+        self._ring.recover()
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Store the new rows of the keys that a batch changed. Batches count from 0, and the latest may be repeated."""
+        slot, changes = batch % self.slots, changes.select(*self.schema)
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return derive(rows, batch=f"{batch}L", slot=str(slot))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            others = join_with_nulls(self._latest(stored), changes.select(*self.keys), self.keys, "left_anti")
+            return numbered(others.union(changes))
+
+        self.recover()
+        if slot or not filesystem.list_names(self._ring.spark, self._ring.path):
+            self._ring.replace_partitions(numbered(changes))
+        else:
+            self._ring.rewrite(range(self.slots), merged)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return summarize(versions, self.keys, _row=f"max_by(struct({', '.join(self.schema)}), batch)").select("_row.*")
 
 
 def on_days(days: Collection[date], day: str = "event_date") -> str:

@@ -24,34 +24,64 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root = filesystem.absolute(spark, root)
+        self.root = filesystem.absolute(spark, root)
+        self._open_tables()
+
+    def _open_tables(self) -> None:
+        spark, root = self.spark, self.root
         period, vehicle = "operating_period_id", "vehicle_id"
         self.periods = KeyedTable(spark, f"{root}/{PERIODS}", schemas.OPERATING_PERIODS, [period], period, buckets=1)
         self.fact = DailyTable(spark, f"{root}/{FACT}", schemas.VEHICLES_EVENTS)
         self.vehicles = KeyedTable(spark, f"{root}/{VEHICLES}", schemas.VEHICLES, [vehicle], vehicle)
-        # A daily run meets few periods, so filing the mart by period leaves its other buckets alone.
-        self.mart = KeyedTable(spark, f"{root}/{MART}", schemas.VEHICLES_OP_STATS, [vehicle, period], period)
+        # Each period has a folder of its own, so a daily run rewrites only the few periods that it meets.
+        self.mart = KeyedTable(
+            spark, f"{root}/{MART}", schemas.VEHICLES_OP_STATS, [vehicle, period], period, KeyedTable.BUCKET_PER_VALUE
+        )
         self.tables: dict[str, Table] = dict(zip(TABLES, (self.periods, self.fact, self.vehicles, self.mart)))
 
+    def recover(self) -> None:
+        """Finish what a writer that died was swapping in."""
+        for table in self.tables.values():
+            table.recover()
+
+    def drop(self, database: str | None = None) -> None:
+        """Drop the four tables: their rows, their layout, and their names in this session and in ``database``."""
+        for name, table in self.tables.items():
+            self.spark.catalog.dropTempView(name)
+            if database:
+                self._withdraw(f"{database}.{name}", table)
+            table.truncate()
+        filesystem.write_text(self.spark, f"{self.root}/tables.sql", "")
+        self._open_tables()
+
     def set_up(self, drop_tables: bool = False) -> None:
-        """Create the tables that are missing. With ``drop_tables``, all four start again empty."""
+        """Create the tables that are missing. With ``drop_tables``, all four are dropped first."""
+        if drop_tables:
+            self.drop()
         for table in self.tables.values():
-            if drop_tables:
-                table.truncate()
             table.create()
         definitions = f"{self.root}/tables.sql"
-        if drop_tables or not filesystem.exists(self.spark, definitions):
-            statements = "".join(f"{table.definition(name)};\n" for name, table in self.tables.items())
+        statements = "".join(f"{table.definition(name)};\n" for name, table in self.tables.items())
+        written = filesystem.exists(self.spark, definitions) and filesystem.read_text(self.spark, definitions)
+        if written != statements:
             filesystem.write_text(self.spark, definitions, statements)
 
     def publish(self, database: str) -> None:
-        """Declare the tables, with the partitions that they have now, as external tables of a catalog database."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        """Declare the tables, with their present layout and partitions, as external tables of a catalog database."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {f'{self.root}/_catalog'!r}")
         for name, table in self.tables.items():
             table.create()
+            self._withdraw(f"{database}.{name}", table)
             self.spark.sql(table.definition(f"{database}.{name}"))
             self.spark.sql(f"REPAIR TABLE {database}.{name} SYNC PARTITIONS")
 
+    def _withdraw(self, name: str, table: Table) -> None:
+        """Drop a catalog's declaration of the table. Another table that merely has the name is left alone."""
+        if self.spark.catalog.tableExists(name):
+            details = dict(self.spark.sql(f"DESCRIBE EXTENDED {name}").select("col_name", "data_type").collect())
+            if details.get("Type") == "EXTERNAL" and filesystem.absolute(self.spark, details["Location"]) == table.path:
+                self.spark.sql(f"DROP TABLE {name}")
+
     def table(self, name: str, condition: str = "true") -> DataFrame:
         """The rows of a table that meet a SQL condition."""
         return self.tables[name].read().where(condition)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake import filesystem
-from fleetlake.scratch import staged
-from fleetlake.sources.tables import KeyedTable
+from fleetlake.scratch import scope, staged
+from fleetlake.sources.tables import ChangeTable
 
 
 def for_each_batch(
@@ -29,17 +29,24 @@ def for_each_batch(
     """Call ``apply`` with each micro-batch, after ``reduce``, and a token that is the same when it is replayed.
 
     The batch is computed once and handed over in the caller's session, since the stream's own does not adapt plans.
+    Its scratch folders are removed when it is done.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(filesystem.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        with staged(reduce(batch), spark) as rows:
+        with scope(), staged(reduce(batch), spark) as rows:
             apply(rows, f"{stream_id}-{number}")
 
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
-def upsert_changes(aggregates: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate, by upserting the groups that each batch changes."""
-    return for_each_batch(aggregates, checkpoint, lambda changed, _: table.upsert(changed), output_mode="update")
+def batch_number(token: str) -> int:
+    return int(token.rpartition("-")[2])
+
+
+def store_changes(aggregates: DataFrame, table: ChangeTable, checkpoint: str) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregate, by writing only the groups that each batch changes."""
+    return for_each_batch(
+        aggregates, checkpoint, lambda changed, token: table.apply(changed, batch_number(token)), output_mode="update"
+    )

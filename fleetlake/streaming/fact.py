@@ -3,36 +3,50 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.models.events import IS_PERIOD, IS_USABLE, IS_VEHICLE, MODEL_COLUMNS, period_records, vehicle_events
-from fleetlake.models.fact import build_fact
+from fleetlake.models.events import (
+    IS_PERIOD,
+    IS_UPDATE,
+    IS_USABLE,
+    IS_VEHICLE,
+    MODEL_COLUMNS,
+    period_records,
+    updates,
+    vehicle_events,
+)
+from fleetlake.models.fact import lenient_fact
 from fleetlake.models.lifecycle import IS_CONSISTENT, LIFECYCLE_TIMES
+from fleetlake.models.period_stats import PAIR
 from fleetlake.models.periods import PERIOD_ID, build_periods
-from fleetlake.operators.frames import derive, summarize
+from fleetlake.operators.frames import derive, stored_lookup, summarize
 from fleetlake.plans.request import stamp, utc_now
-from fleetlake.schemas import AUDIT_COLUMN, EVENT_LOG
-from fleetlake.scratch import staged
-from fleetlake.sources.tables import DailyTable, KeyedTable
+from fleetlake.schemas import AUDIT_COLUMN, EVENT_LOG, VEHICLES_EVENTS, content_columns
+from fleetlake.scratch import materialize
+from fleetlake.sources.tables import ChangeTable, DailyTable, days_of, on_days
 from fleetlake.sources.warehouse import Warehouse
-from fleetlake.streaming.batches import for_each_batch
+from fleetlake.streaming.batches import batch_number, for_each_batch
 from fleetlake.window import DateWindow
 
-_LIFECYCLES = {"vehicle_id": "string", **dict.fromkeys(LIFECYCLE_TIMES, "timestamp_ntz")}
+_TIMES = {**LIFECYCLE_TIMES, "last_update_at": ("max", f"IF({IS_UPDATE}, event_at, NULL)")}
+_LIFECYCLES = {"vehicle_id": "string", **dict.fromkeys(_TIMES, "timestamp_ntz")}
+_FACT_COLUMNS = content_columns(VEHICLES_EVENTS)
 
 
 def refresh_fact_continuously(cleaned: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
-    """After each batch of cleaned records, rebuild the fact rows of the vehicles that it affects.
+    """After each batch of cleaned records, revise the fact rows of the vehicles that it affects.
 
-    Those are the vehicles with a new event, and those that were out while a period's bounds changed. One whose
-    lifecycle is open both before and after the batch has no rows either way, and costs nothing.
+    Those are the vehicles with a new event, and those that were out while a period's bounds changed. A vehicle that
+    has rows before and after is rebuilt only from the first day that can differ, and numbered on from there. One whose
+    lifecycle opens or closes loses or gains all its rows. Only the days in which a row did change are written.
     """
     refresher = _Refresher(
         warehouse,
         log=DailyTable(warehouse.spark, f"{checkpoint}/events", EVENT_LOG),
-        lifecycles=KeyedTable(warehouse.spark, f"{checkpoint}/lifecycles", _LIFECYCLES, ["vehicle_id"], "vehicle_id"),
+        lifecycles=ChangeTable(warehouse.spark, f"{checkpoint}/lifecycles", _LIFECYCLES, ["vehicle_id"]),
     )
     usable = cleaned.where(f"{IS_USABLE} AND ({IS_VEHICLE} OR {IS_PERIOD})").select(*MODEL_COLUMNS, "event_date")
     return for_each_batch(usable, checkpoint, refresher.apply)
@@ -42,51 +56,99 @@ def refresh_fact_continuously(cleaned: DataFrame, warehouse: Warehouse, checkpoi
 class _Refresher:
     warehouse: Warehouse
     log: DailyTable  # all vehicle events, since the fact lacks those of vehicles whose lifecycle is open
-    lifecycles: KeyedTable  # the times by which each vehicle's lifecycle is judged
+    lifecycles: ChangeTable  # the times by which each vehicle's lifecycle is judged
 
     def apply(self, batch: DataFrame, token: str) -> None:
+        for table in (self.warehouse.periods, self.warehouse.fact, self.lifecycles):
+            table.recover()
         arrived, announced = vehicle_events(batch, "event_date"), period_records(batch)
         self.log.append_once(arrived, token)
         known = self.warehouse.periods.read().drop(AUDIT_COLUMN)
-        with (
-            staged(build_periods(known.unionByName(announced))) as periods,
-            staged(self._lifecycles_after(arrived)) as vehicles,
-        ):
-            is_affected = f"has_news OR {_was_out_during_change(known, periods)}"
-            self._rebuild(vehicles.where(f"({is_affected}) AND (was_consistent OR {IS_CONSISTENT})"), periods)
-            # Both are stored last, so the replay of an interrupted batch still finds what changed.
-            self.warehouse.periods.upsert(stamp(periods.join(announced, PERIOD_ID, "left_semi"), utc_now()))
-            self.lifecycles.upsert(vehicles.where("has_news"))
+        periods = materialize(build_periods(known.unionByName(announced)))
+        vehicles = materialize(self._lifecycles_after(arrived))
+        self._rebuild(stored_lookup(_affected(vehicles, known, periods)), periods)
+        # Both are stored last, so the replay of an interrupted batch still finds what changed.
+        self.warehouse.periods.upsert(stamp(periods.join(announced, PERIOD_ID, "left_semi"), utc_now()))
+        self.lifecycles.apply(vehicles.where("news_at IS NOT NULL"), batch_number(token))
 
     def _lifecycles_after(self, arrived: DataFrame) -> DataFrame:
-        """Every vehicle's lifecycle with the batch in it, whether it ``has_news``, and if it ``was_consistent``."""
-        stored = derive(self.lifecycles.read(), was_consistent=IS_CONSISTENT, has_news="false")
-        times = {name: value for name, (_, value) in LIFECYCLE_TIMES.items()}
-        fresh = derive(arrived, **times, was_consistent="false", has_news="true").select(*stored.columns)
+        """Every vehicle's lifecycle with the batch in it, and the time of its first event there, ``news_at``.
+
+        If it had fact rows before, ``ended_at`` is the time of its last update or, lacking one, its last event.
+        """
+        ended_at = f"IF({IS_CONSISTENT}, coalesce(last_update_at, last_at), NULL)"
+        stored = derive(self.lifecycles.read(), ended_at=ended_at)
+        fresh = derive(arrived, **{name: value for name, (_, value) in _TIMES.items()}, news_at="event_at")
         return summarize(
-            stored.unionByName(fresh),
+            stored.unionByName(fresh.select(*_LIFECYCLES, "news_at"), allowMissingColumns=True),
             ["vehicle_id"],
-            **{name: f"{function}({name})" for name, (function, _) in LIFECYCLE_TIMES.items()},
-            was_consistent="bool_or(was_consistent)",
-            has_news="bool_or(has_news)",
+            **{name: f"{function}({name})" for name, (function, _) in _TIMES.items()},
+            ended_at="max(ended_at)",
+            news_at="min(news_at)",
         )
 
     def _rebuild(self, vehicles: DataFrame, periods: DataFrame) -> None:
-        """Replace the fact rows of ``vehicles``, reading and writing only the days over which their events reach."""
-        window = DateWindow(*vehicles.selectExpr("date(min(first_at))", "date(max(last_at))").first())
+        """Replace each vehicle's rows from its day ``since`` on."""
+        window = DateWindow(*vehicles.selectExpr("min(since)", "max(until)").first())
         if window.start is None:
             return
         fact = self.warehouse.fact
-        others = fact.read(window).join(vehicles, "vehicle_id", "left_anti")
-        with staged(self.log.read(window).join(vehicles.where(IS_CONSISTENT), "vehicle_id", "left_semi")) as events:
-            rebuilt = stamp(build_fact(events, periods), utc_now())
-            fact.rewrite_partitions(fact.days(window), others.unionByName(rebuilt))
 
+        def from_since(rows: DataFrame) -> DataFrame:
+            return rows.join(vehicles, "vehicle_id").where("event_date >= since")
+
+        old = materialize(from_since(fact.read(window)).select(*_FACT_COLUMNS))
+        events = materialize(from_since(self.log.read(window)).where("has_rows").select(*EVENT_LOG))
+        new = materialize(_continued(lenient_fact(events, periods), old))
+        days = days_of(old.union(new).groupBy(*_FACT_COLUMNS).count().where("count = 1"))
+
+        def revised(stored: DataFrame) -> DataFrame:
+            others = stored.join(vehicles, "vehicle_id", "left").where("since IS NULL OR event_date < since")
+            return others.select(*stored.columns).unionByName(stamp(new.where(on_days(days)), utc_now()))
+
+        fact.rewrite(days, revised)
+
+
+def _continued(rebuilt: DataFrame, old: DataFrame) -> DataFrame:
+    """Fit the rebuilt end of each vehicle's rows to those before it, judging by ``old``, the end as it was.
+
+    The old rows tell how many precede them. If they have updates but not the first, that one precedes them too.
+    """
+    vehicles = summarize(
+        old, ["vehicle_id"], skipped="min(event_index) - 1", has_begun=f"any({IS_UPDATE}) AND NOT any(is_first_update)"
+    )
+    pairs = summarize(updates(old), PAIR, has_begun_period="NOT any(is_first_op_update)").where("has_begun_period")
+    return derive(
+        rebuilt.join(stored_lookup(vehicles), "vehicle_id", "left").join(stored_lookup(pairs), list(PAIR), "left"),
+        event_index="event_index + coalesce(skipped, 0)",
+        is_first_update="is_first_update AND has_begun IS NOT TRUE",
+        is_first_op_update="is_first_op_update AND has_begun_period IS NOT TRUE",
+    ).select(*_FACT_COLUMNS)
+
+
+def _affected(vehicles: DataFrame, periods_before: DataFrame, periods_after: DataFrame) -> DataFrame:
+    """The vehicles whose rows may change, the days ``since`` and ``until`` which they may, and if it ``has_rows`` now.
 
-def _was_out_during_change(before: DataFrame, after: DataFrame) -> str:
-    """A SQL condition on a lifecycle: it overlaps the time that created or revised periods cover, or used to."""
+    Before the first new event or changed period, only a flag for a last update can move: the vehicle's own, or that of
+    a period that reaches up to then. So the rebuild begins early enough to hold both.
+    """
     bounds = [PERIOD_ID, "started_at", "ended_at"]
-    versions = before.select(*bounds).union(after.select(*bounds))
-    changed = versions.groupBy(*bounds).count().where("count = 1 AND started_at <= ended_at")
-    since, until = changed.selectExpr("string(min(started_at))", "string(max(ended_at))").first()
-    return f"(first_at <= TIMESTAMP_NTZ '{until}' AND last_at >= TIMESTAMP_NTZ '{since}')" if since else "false"
+    versions = periods_before.select(*bounds).union(periods_after.select(*bounds)).where("started_at <= ended_at")
+    changed = derive(versions.groupBy(*bounds).count().where("count = 1"), first_day="date(started_at)")
+    # There is one span for each day on which a changed period starts.
+    spans = summarize(changed, ["first_day"], last_day="max(date(ended_at))").collect()
+    first_news = vehicles.selectExpr("date(min(news_at))").first()[0]
+    first_change = min([first_news or date.max, *(span.first_day for span in spans)])
+    reaching = versions.where(f"date(ended_at) >= DATE '{first_change}'").selectExpr("date(min(started_at))").first()[0]
+    earliest = min(first_change, reaching or date.max)
+
+    listed = ", ".join(f"array(DATE '{span.first_day}', DATE '{span.last_day}')" for span in spans)
+    was_out = f"exists(array({listed}), span -> date(first_at) <= span[1] AND date(last_at) >= span[0])"
+    is_affected = f"news_at IS NOT NULL OR {was_out if spans else 'false'}"
+    return vehicles.where(f"({is_affected}) AND (ended_at IS NOT NULL OR {IS_CONSISTENT})").selectExpr(
+        "vehicle_id",
+        f"""greatest(date(first_at), IF(
+            ended_at IS NOT NULL AND {IS_CONSISTENT}, least(date(ended_at), DATE '{earliest}'), NULL)) AS since""",
+        "date(last_at) AS until",
+        f"{IS_CONSISTENT} AS has_rows",
+    )

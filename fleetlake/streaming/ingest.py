@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetlake.functions.times import MICROS_PER_MINUTE, time_bucket
 from fleetlake.models.events import VEHICLE_EVENT_COLUMNS
-from fleetlake.operators.frames import derive, join_with_nulls
+from fleetlake.operators.frames import derive, fits_broadcast, join_with_nulls, stored_lookup
 from fleetlake.schemas import EVENT_LOG
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.landing import bad_lines, event_files, sort_out
@@ -32,13 +33,19 @@ def deduplicate(events: DataFrame, seen: DailyTable, checkpoint: str) -> DataStr
     """Append each distinct vehicle event to ``seen`` once, however often and however late it comes again.
 
     The table is its own memory: a repeat has the same time as its original, so only the batch's days are searched.
+    Of those, only the events that the batch may repeat are shuffled: those with one of its hashes or, if it has too
+    many to broadcast, in one of its minutes.
     """
 
     def distinct_events(batch: DataFrame) -> DataFrame:
         return derive(batch.select(*VEHICLE_EVENT_COLUMNS).distinct(), event_date="date(event_at)")
 
     def append_new(batch: DataFrame, token: str) -> None:
-        known = seen.read_days(days_of(batch)).select(*VEHICLE_EVENT_COLUMNS)
+        is_small = fits_broadcast(batch, batch.count())
+        sieve = "xxhash64(vehicle_id, event_at)" if is_small else time_bucket("event_at", MICROS_PER_MINUTE)
+        wanted = stored_lookup(batch.selectExpr(f"{sieve} AS sieve").distinct())
+        stored = derive(seen.read_days(days_of(batch)), sieve=sieve)
+        known = stored.join(wanted, "sieve", "left_semi").select(*VEHICLE_EVENT_COLUMNS)
         seen.append_once(join_with_nulls(batch, known, VEHICLE_EVENT_COLUMNS, "left_anti"), token)
 
     return for_each_batch(events, checkpoint, append_new, reduce=distinct_events)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,9 +12,10 @@ from fleetlake.analytics.tracks import SILENCE_SECONDS
 from fleetlake.functions.times import MICROS_PER_SECOND, time_bucket
 from fleetlake.models.lifecycle import DEREGISTER_TIME, REGISTER_TIME, is_signed_on
 from fleetlake.operators.frames import derive, summarize
-from fleetlake.sources.tables import DailyTable, days_of
+from fleetlake.plans.request import utc_now
+from fleetlake.sources.tables import DailyTable, days_of, on_days
 from fleetlake.streaming.batches import for_each_batch
-from fleetlake.window import DateWindow
+from fleetlake.window import DateWindow, shifted
 
 SESSION_GAP_SECONDS = 600
 # Alerts are filed under the day on which they were cleared, and under this one while they are live.
@@ -77,17 +79,20 @@ class Spells:
         )
         return summarize(single, [*_VEHICLE_DAY, "slot"], **_MERGE).drop("slot")
 
-    def absorb(self, pieces: DataFrame, token: str) -> set[date]:
-        """Merge pieces into the spells of their days, and give those days. A late piece may join two spells into one.
+    def absorb(self, pieces: DataFrame, token: str) -> None:
+        """Merge pieces into the spells of their days. A late piece may join two spells into one.
 
         A day's rows are written together and carry the token, so a replay passes over the days that have it.
         """
+        self.table.recover()
         days = days_of(pieces)
-        both = self.table.read_days(days).unionByName(pieces, allowMissingColumns=True)
-        is_done = f"bool_or(last_batch <=> '{token}') OVER (PARTITION BY {', '.join(_VEHICLE_DAY)})"
-        merged = self._merged(derive(both, is_done=is_done).where("NOT is_done"), _VEHICLE_DAY)
-        self.table.replace_partitions(derive(merged, last_batch=f"'{token}'"))
-        return days
+        days -= days_of(self.table.read_days(days).where(f"last_batch = '{token}'"))
+
+        def with_pieces(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(pieces.where(on_days(days)), allowMissingColumns=True)
+            return derive(self._merged(both, _VEHICLE_DAY), last_batch=f"'{token}'")
+
+        self.table.rewrite(days, with_pieces)
 
     def sessions(self) -> DataFrame:
         """The spells, joined across midnight."""
@@ -111,26 +116,63 @@ def alert_table(spark: SparkSession, path: str) -> DailyTable:
     return DailyTable(spark, path, _ALERTS)
 
 
+class _History:
+    """For some Mondays, one row per vehicle that sums up all its spells before that day.
+
+    A batch starts from the last such summary instead of from the first spell. Late events void the later summaries.
+    """
+
+    def __init__(self, spells: Spells, path: str):
+        self._spells = spells.table
+        self._summaries = DailyTable(spells.table.spark, path, _SPELLS)
+
+    def void_after(self, day: date) -> None:
+        self._summaries.clear_partitions([monday for monday in self._summaries.days() if monday > day])
+
+    def before(self, day: date) -> DataFrame:
+        """One row per vehicle for the time before ``day``."""
+        monday = shifted(day, -day.weekday())
+        if self._summaries.last_day() != monday:
+            summary = derive(self._up_to(monday), last_batch="''", event_date=f"DATE '{monday}'")
+            self._summaries.replace_partitions(summary)
+        return self._up_to(day)
+
+    def _up_to(self, day: date) -> DataFrame:
+        base = self._summaries.last_day()
+        since_base = self._spells.read(DateWindow(base, day)).where(f"event_date < DATE '{day}'")
+        return summarize(self._summaries.read_days([base] if base else []).union(since_base), ["vehicle_id"], **_MERGE)
+
+
 def raise_silence_alerts(
-    events: DataFrame, alerts: DailyTable, checkpoint: str, silence_seconds: int = SILENCE_SECONDS
+    events: DataFrame,
+    alerts: DailyTable,
+    checkpoint: str,
+    silence_seconds: int = SILENCE_SECONDS,
+    clock: Callable[[], datetime] = utc_now,
+    heartbeat: bool = True,
 ) -> DataStreamWriter:
     """Keep an alert for every silence of a registered vehicle. ``cleared_at`` is null while the alert is live.
 
-    The clock is the latest event time of the whole fleet. An alert is raised in the batch that moves the clock past
-    ``raised_at``, and cleared by the vehicle's next event. Late events that fill the silence withdraw it.
+    An alert is raised by the first batch after ``raised_at`` on ``clock``, which no device can move: an event from
+    the future counts as sent now. With ``heartbeat`` there is a batch at every trigger, even if the whole feed stops.
+    The vehicle's next event clears the alert, and late events that fill the silence withdraw it.
     """
     spells = Spells(alerts.spark, f"{checkpoint}/spells", silence_seconds)
+    history = _History(spells, f"{checkpoint}/history")
     along_vehicle = _in_order(["vehicle_id"])
 
+    def pieces_until_now(batch: DataFrame) -> DataFrame:
+        sent = batch.where("vehicle_id IS NOT NULL")
+        return spells.pieces(derive(sent, event_at=f"least(event_at, TIMESTAMP_NTZ '{clock()}')"))
+
     def revise(pieces: DataFrame, token: str) -> None:
-        days = spells.absorb(pieces, token)
-        if not days:
-            return
         # Alerts that were cleared before the batch's first day cannot change; one row per vehicle sums up that time.
-        window = DateWindow(start=min(days))
-        recent = spells.table.read(window)
-        earlier = summarize(spells.table.read().where(f"NOT {window.condition()}"), ["vehicle_id"], **_MERGE)
-        silences = earlier.unionByName(recent.select(*earlier.columns)).selectExpr(
+        now = clock()
+        window = DateWindow(start=min(days_of(pieces), default=now.date()))
+        history.void_after(window.start)
+        spells.absorb(pieces, token)
+        earlier = history.before(window.start)
+        silences = earlier.unionByName(spells.table.read(window).select(*earlier.columns)).selectExpr(
             "vehicle_id",
             "ended_at AS silent_since",
             f"ended_at + {spells.gap} AS raised_at",
@@ -138,10 +180,12 @@ def raise_silence_alerts(
             f"max(last_register_at) OVER ({along_vehicle}) AS signed_on_at",
             f"max(last_deregister_at) OVER ({along_vehicle}) AS signed_off_at",
         )
-        clock = recent.selectExpr("string(max(ended_at))").first()[0]
-        is_due = f"raised_at < coalesce(cleared_at, TIMESTAMP_NTZ '{clock}')"
+        is_due = f"raised_at < coalesce(cleared_at, TIMESTAMP_NTZ '{now}')"
         raised = silences.where(f"{is_signed_on('signed_on_at', 'signed_off_at')} AND {is_due}")
         filed = derive(raised, event_date=f"coalesce(date(cleared_at), DATE '{NOT_CLEARED}')")
-        alerts.rewrite_partitions(alerts.days(window), filed)
+        alerts.replace_partitions(filed, alerts.days(window))
 
-    return for_each_batch(events, checkpoint, revise, reduce=spells.pieces)
+    if heartbeat:
+        ticks = alerts.spark.readStream.format("rate").option("numPartitions", 1).load()
+        events = events.unionByName(ticks.selectExpr("value AS tick"), allowMissingColumns=True)
+    return for_each_batch(events, checkpoint, revise, reduce=pieces_until_now)

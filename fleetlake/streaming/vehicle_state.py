@@ -1,4 +1,4 @@
-"""Streams that keep one row per vehicle, or per vehicle and period, as aggregates in Spark's state store.
+"""Streams that keep one row per vehicle, in Spark's state store, or per vehicle and period, in the mart itself.
 
 The aggregates are minima, maxima and counts, so the order in which records arrive cannot change them.
 """
@@ -11,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetlake.functions.picks import latest
 from fleetlake.models.events import fixes, updates
 from fleetlake.models.lifecycle import IS_CONSISTENT, LIFECYCLE_AGGREGATES, REGISTER_TIME, is_signed_on
-from fleetlake.models.period_stats import period_stats_of_updates
+from fleetlake.models.period_stats import PAIR, period_stats_of_updates
 from fleetlake.models.periods import assign_period
 from fleetlake.operators.frames import summarize
 from fleetlake.plans.request import stamp, utc_now
-from fleetlake.sources.tables import KeyedTable
-from fleetlake.streaming.batches import for_each_batch, upsert_changes
+from fleetlake.scratch import materialize
+from fleetlake.sources.tables import ChangeTable, KeyedTable
+from fleetlake.streaming.batches import for_each_batch, store_changes
 
 _LATEST_POSITIONS = {
     "vehicle_id": "string",
@@ -35,22 +36,22 @@ _STATUSES = {
 }
 
 
-def position_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _LATEST_POSITIONS, ["vehicle_id"], "vehicle_id")
+def position_table(spark: SparkSession, path: str) -> ChangeTable:
+    return ChangeTable(spark, path, _LATEST_POSITIONS, ["vehicle_id"])
 
 
-def track_latest_positions(events: DataFrame, positions: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def track_latest_positions(events: DataFrame, positions: ChangeTable, checkpoint: str) -> DataStreamWriter:
     """Keep every vehicle's latest fix. An older one that arrives later never replaces it."""
     newest = summarize(fixes(events), ["vehicle_id"], fix=latest("latitude", "longitude", "organization_id"))
     rows = newest.select("vehicle_id", "fix.*").withColumnRenamed("event_at", "position_at")
-    return upsert_changes(rows, positions, checkpoint)
+    return store_changes(rows, positions, checkpoint)
 
 
-def status_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _STATUSES, ["vehicle_id"], "vehicle_id")
+def status_table(spark: SparkSession, path: str) -> ChangeTable:
+    return ChangeTable(spark, path, _STATUSES, ["vehicle_id"])
 
 
-def track_lifecycles(events: DataFrame, statuses: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def track_lifecycles(events: DataFrame, statuses: ChangeTable, checkpoint: str) -> DataStreamWriter:
     """Keep whether each vehicle is ``active``, ``signed_off`` or ``unknown``, and if a fact load would take it."""
     lifecycles = summarize(
         events, ["vehicle_id"], **LIFECYCLE_AGGREGATES, last_register_at=f"max({REGISTER_TIME})", event_count="count(*)"
@@ -64,10 +65,21 @@ def track_lifecycles(events: DataFrame, statuses: KeyedTable, checkpoint: str) -
         "event_count",
         f"{IS_CONSISTENT} AS is_consistent",
     )
-    return upsert_changes(rows, statuses, checkpoint)
+    return store_changes(rows, statuses, checkpoint)
 
 
 def track_period_stats(events: DataFrame, periods: DataFrame, mart: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep the mart current while vehicles are still driving, so without a lifecycle check. ``periods`` is static."""
-    stats = period_stats_of_updates(assign_period(updates(events), periods))
-    return for_each_batch(stats, checkpoint, lambda rows, _: mart.upsert(stamp(rows, utc_now())), output_mode="update")
+    """Keep the mart current while vehicles are still driving, so without a lifecycle check. ``periods`` is static.
+
+    A stored row stands for its first and its last update, and is merged with those of the batch. So the stream has no
+    state that grows with time, and a batch reads and rewrites only its own periods.
+    """
+    ends = ", ".join(f"{end}_op_update_{part}" for end in ("first", "last") for part in ("at", "latitude", "longitude"))
+
+    def merge(batch: DataFrame, _: str) -> None:
+        mart.recover()
+        both = mart.lookup(batch).select(*batch.columns).union(batch)
+        as_updates = both.selectExpr(*PAIR, f"stack(2, {ends}) AS (event_at, latitude, longitude)")
+        mart.upsert(materialize(stamp(period_stats_of_updates(as_updates), utc_now())))
+
+    return for_each_batch(assign_period(updates(events), periods), checkpoint, merge, reduce=period_stats_of_updates)

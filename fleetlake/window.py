@@ -27,6 +27,10 @@ class DateWindow:
     def __contains__(self, day: date) -> bool:
         return (self.start or date.min) <= day <= (self.end or date.max)
 
+    def holds_prefix(self, name: str) -> bool:
+        """Whether a name sorts among those that begin with a day of the window."""
+        return str(self.start or "") <= name[:10] and (self.end is None or name[:10] <= str(self.end))
+
     @property
     def is_empty(self) -> bool:
         return self.start is not None and self.end is not None and self.start > self.end

@@ -48,6 +48,10 @@ EQUIVALENT_SQL = {
     jobs.warehouse_restart: jobs_sql.MART_AFTER_UNBROKEN_RUN,
     jobs.warehouse_daily_catch_up: jobs_sql.FACT_DAYS_AFTER_CATCHING_UP,
     jobs.warehouse_reset: jobs_sql.ROWS_AROUND_RESET,
+    jobs.warehouse_from_raw_arrays: jobs_sql.MART_AFTER_LOADING_ARRAYS,
+    jobs.warehouse_restore: jobs_sql.RESTORED_MART,
+    jobs.mart_range_rebuild: jobs_sql.MART_WITH_REBUILT_RANGE,
+    jobs.warehouse_retention: jobs_sql.ROWS_AROUND_RETENTION,
     jobs.run_request_plan: jobs_sql.REQUEST_PLANS,
     jobs.core_lake_snapshot: jobs_sql.SNAPSHOT_SUMMARY,
     jobs.fact_period_backfill: jobs_sql.ROWS_IN_ANOTHER_PERIOD,
@@ -78,6 +82,7 @@ EQUIVALENT_SQL = {
     movement.vehicle_stops: movement_sql.STOPS,
     movement.track_resample: movement_sql.POSITIONS_PER_MINUTE,
     movement.track_outlier_filter: movement_sql.CLEANED_TRACKS,
+    movement.road_speed_profile: movement_sql.SPEEDS_PER_CELL_AND_HOUR,
     movement.position_heatmap: movement_sql.HEATMAP,
     movement.origin_destination_flows: movement_sql.FLOWS,
     movement.hotspot_zones: movement_sql.ZONES,

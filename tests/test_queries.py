@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlake.queries import jobs, streams
+from fleetlake.queries import jobs, jobs_sql, streams
 from fleetlake.queries.catalog import QUERIES
 from fleetlake.session import configured
 from tests.exact_queries import EQUIVALENT_SQL
@@ -61,3 +61,9 @@ class TestOnEmptyTables:
     @pytest.mark.parametrize("query", [*SINGLE_STEPS, jobs.warehouse_incremental, streams.stream_fact_refresh])
     def test_no_rows_but_totals(self, outcomes, query):
         outcomes[query].result()
+
+
+def test_compaction_keeps_every_record_in_one_file_a_day(spark, export):
+    compacted = jobs.raw_compaction(spark, export)
+    assert_matches_sql(compacted.drop("data_file"), export, jobs_sql.COMPACTED_RECORDS)
+    assert compacted.selectExpr("count(DISTINCT data_file) = count(DISTINCT event_date)").first()[0]

@@ -11,8 +11,11 @@ from pyspark.errors import PySparkException
 
 from fleetlake import cli
 from fleetlake.plans import loads
+from fleetlake.plans.maintenance import describe_snapshots
 from fleetlake.plans.refresh import Refresh
 from fleetlake.plans.request import INCREMENTAL, RELOAD, RunRequest
+from fleetlake.session import KEY_BUCKETS, configured
+from fleetlake.sources.array_objects import write_array_objects
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.landing import read_landing_folder
 from fleetlake.sources.warehouse import CORE_TABLES, FACT, MART, PERIODS, TABLES, VEHICLES, Warehouse
@@ -166,15 +169,16 @@ def test_violated_checks_warn(loaded, caplog):
     assert warnings == ["period_event: 1 of 4", "lifecycle: 2 of 6"]
 
 
-def test_a_reload_keeps_its_day_whole_and_other_days_untouched(site):
+def test_a_reload_keeps_its_day_whole_and_other_days_and_periods_untouched(site):
     deliver(site.root / "landing", "2024-03-07-0-0-0-events.json", shift("late", 6))
     other_days = [site.root / table / "event_date=2024-03-05" for table in ("lake/raw", f"warehouse/{FACT}")]
-    before = list(map(files_under, other_days))
+    before, mart_files = list(map(files_under, other_days)), files_under(site.root / "warehouse" / MART)
     for _ in range(2):
         site.run(RunRequest(RELOAD, "2024-03-08", "2024-03-06", "2024-03-06"))
         assert_same_rows(site.distances(), [*MART_ROWS, ("late", "op_11", ONE_DEGREE_KM)])
         assert site.warehouse.table(FACT, "event_date = '2024-03-06'").count() == 12
     assert list(map(files_under, other_days)) == before
+    assert len(mart_files.items() - files_under(site.root / "warehouse" / MART).items()) == 1 < len(mart_files)
 
 
 def test_a_run_that_fails_after_the_fact_is_finished_with_its_own_window(site, monkeypatch):
@@ -231,6 +235,75 @@ def test_repair_follows_a_removed_period_and_then_finds_nothing(site, capsys):
     assert_same_rows(site.distances(), [("bus", "op_9", 3 * ONE_DEGREE_KM), *MART_ROWS[2:]])
 
 
+def test_a_load_from_the_older_raw_layer_reads_only_the_objects_of_its_days(spark, loaded, tmp_path):
+    site, arrays = Site(spark, tmp_path), tmp_path / "arrays"
+    write_array_objects(loaded.lake.raw.read(), str(arrays), records_per_object=5)
+    # Both objects are cut off on purpose for this test.
+    for day in ("2024-03-05", "2024-03-06"):
+        deliver(arrays / day, "data-99.json", ['[{"event":'])
+    window = ("--mode=reload", "--from=2024-03-01", "--to=2024-03-05")
+    site.command("refresh", *window, f"--raw-arrays={arrays}", folders=("lake", "warehouse"))
+    assert_same_rows(site.distances(), MART_ROWS[:2])
+    assert_same_rows(site.lake.read_quarantine("objects").select("object_key"), [("2024-03-05/data-99.json",)])
+
+
+def test_a_mart_rebuild_replaces_whole_periods_of_its_range_and_nothing_else(site, capsys):
+    site.warehouse.fact.rewrite(site.warehouse.fact.days(), lambda rows: rows.where("vehicle_id = 'taxi'"))
+    before = files_under(site.root)
+    with pytest.raises(SystemExit):
+        site.command("rebuild-mart", "--from=2024-03-06", "--to=2024-03-05", folders=("warehouse",))
+    assert "before it starts" in capsys.readouterr().err and files_under(site.root) == before
+
+    site.command("rebuild-mart", "--from=2024-03-06", folders=("warehouse",))
+    assert_same_rows(site.distances(), [*MART_ROWS[:2], MART_ROWS[3]])
+    assert len(before.items() - files_under(site.root).items()) == 1
+    site.command("rebuild-mart", folders=("warehouse",))
+    assert_same_rows(site.distances(), MART_ROWS[3:])
+
+
+def test_retention_keeps_what_remaining_rows_refer_to(site):
+    def ids(table: str) -> set[str]:
+        return {row[0] for row in rows_of(site.warehouse.table(table))}
+
+    late_bus = site.warehouse.table(MART, "vehicle_id = 'taxi'").replace({"taxi": "bus", "op_11": "op_9"})
+    site.warehouse.mart.upsert(late_bus)
+    kept_days = [site.root / table / "event_date=2024-03-06" for table in ("lake/raw", f"warehouse/{FACT}")]
+    before = list(map(files_under, kept_days))
+    site.command("retain", "--keep-from=2024-03-06", folders=("lake", "warehouse"))
+    assert list(map(files_under, kept_days)) == before and not files_under(site.root, "event_date=2024-03-05/part-*")
+    assert_same_rows(site.distances(), [("bus", "op_9", ONE_DEGREE_KM), *MART_ROWS[2:]])
+    assert (ids(VEHICLES), ids(PERIODS)) == ({"bus", "night owl", "taxi"}, {"op_9", "op_11"})
+
+    pruned = files_under(site.root)
+    site.command("retain", "--keep-from=2024-03-06", folders=("lake", "warehouse"))
+    assert files_under(site.root) == pruned
+    site.command("retain", "--keep-from=2025-01-01", folders=("lake", "warehouse"))
+    assert not any(map(ids, TABLES)) and all(table.exists() for table in site.warehouse.tables.values())
+
+
+def test_a_restore_goes_back_to_a_run_date_in_a_fresh_layout(spark, site):
+    original = {name: rows_of(site.warehouse.table(name)) for name in CORE_TABLES}
+    deliver(site.root / "landing", "2024-03-07-0-0-0-events.json", shift("late", 6))
+    site.run(RunRequest(RELOAD, "2024-03-08", "2024-03-06", "2024-03-06"))
+    site.warehouse.publish("restored")
+    copies = describe_snapshots(site.lake).selectExpr("table_name", "day(run_date)", "row_count", "distinct_ids")
+    first_run = [(PERIODS, 7, 3, 3), (FACT, 7, 17, 4), (VEHICLES, 7, 3, 3)]
+    assert_same_rows(copies, [*first_run, (PERIODS, 8, 0, 0), (FACT, 8, 12, 3), (VEHICLES, 8, 3, 3)])
+    everything, lake = files_under(site.root), files_under(site.root / "lake")
+    with pytest.raises(SystemExit):
+        site.command("restore", "--as-of=2024-03-06", folders=("lake", "warehouse"))
+    assert files_under(site.root) == everything
+
+    with configured(spark, {KEY_BUCKETS.key: 3}):
+        site.command("restore", "--as-of=2024-03-07", "--database=restored", folders=("lake", "warehouse"))
+    restored = Site(spark, site.root)
+    assert {name: rows_of(restored.warehouse.table(name)) for name in CORE_TABLES} == original
+    assert_same_rows(restored.distances(), MART_ROWS)
+    assert files_under(site.root / "lake") == lake and "bucket_of_3" in spark.table(f"restored.{VEHICLES}").columns
+    restored.warehouse.drop("restored")
+    assert not spark.catalog.listTables("restored") and not files_under(site.root / "warehouse")
+
+
 def test_watching_the_landing_folder_lands_each_file_once(spark, loaded, tmp_path):
     watcher = Site(spark, tmp_path)
     for names in (list(FILES)[:2], list(FILES)[2:]):

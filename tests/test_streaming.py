@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +13,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.models.events import clean, vehicle_events
+from fleetlake import scratch
+from fleetlake.models.events import clean, period_records, vehicle_events
+from fleetlake.models.fact import build_fact
+from fleetlake.models.periods import build_periods
 from fleetlake.queries import streams
-from fleetlake.schemas import RAW_RECORDS
+from fleetlake.schemas import OPERATING_PERIODS, RAW_RECORDS
 from fleetlake.sources.landing import delivered_records, watch_landing_folder
-from fleetlake.sources.warehouse import Warehouse
+from fleetlake.sources.warehouse import FACT, Warehouse
 from fleetlake.streaming.fact import refresh_fact_continuously
 from fleetlake.streaming.replay import Job
 from fleetlake.streaming.spells import alert_table, raise_silence_alerts
 from fleetlake.streaming.vehicle_state import position_table, track_latest_positions
 from tests.exact_queries import EQUIVALENT_SQL
-from tests.support import assert_matches_sql, assert_same_rows, at, deliver, frame, record
+from tests.support import DAY, assert_matches_sql, assert_same_rows, at, deliver, files_under, frame, record, rows_of
 
 STREAMS = [query for query in EQUIVALENT_SQL if query.__module__ == streams.__name__]
 
@@ -128,18 +133,125 @@ def test_fact_rows_appear_move_and_vanish(spark, tmp_path):
     assert_same_rows(fact(), [])
 
 
+def test_a_new_shift_rewrites_only_its_day_and_the_one_whose_flag_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    warehouse, day = Warehouse(spark, str(tmp_path / "warehouse")), 86_400
+    feeder = record_feeder(
+        spark, tmp_path, lambda records, checkpoint: refresh_fact_continuously(clean(records), warehouse, checkpoint)
+    )
+
+    def shift(vehicle: str, number: int) -> list[dict]:
+        kinds = ("register", "update", "update", "deregister")
+        return [record(kind, vehicle, time_text(number * day + step), 1, step) for step, kind in enumerate(kinds)]
+
+    def period(name: str, first: int, last: int) -> dict:
+        return record("create", name, time_text(0), start=time_text(first * day), finish=time_text(last * day + 1))
+
+    def days_rewritten_by(*records: dict) -> list[int]:
+        before = files_under(tmp_path / "warehouse" / FACT)
+        feeder.send(*records)
+        assert not list((tmp_path / "scratch").iterdir())
+        sent = clean(spark.read.parquet(str(feeder.inbox)))
+        whole = build_fact(vehicle_events(sent), build_periods(period_records(sent)))
+        assert_same_rows(warehouse.fact.read().drop("last_updated_at"), rows_of(whole))
+        written = files_under(tmp_path / "warehouse" / FACT).keys() - before.keys()
+        return sorted({(date.fromisoformat(file.parent.name[-10:]) - DAY).days for file in written})
+
+    history = [sent for vehicle in ("bus", "van") for number in (0, 1, 2, 3, 5) for sent in shift(vehicle, number)]
+    assert days_rewritten_by(period("op_1", 1, 5), *history, *shift("van", 6)) == [0, 1, 2, 3, 5, 6]
+    assert days_rewritten_by(*shift("bus", 8)) == [5, 8]
+    assert days_rewritten_by(*shift("bus", 4)) == [4, 5, 8]
+    assert days_rewritten_by(period("op_0", 5, 5), period("op_2", 8, 8)) == [3, 4, 5, 8]
+
+
+class AlertWatch:
+    """The silence alerts, on a clock that the test sets."""
+
+    def __init__(self, spark, folder: Path):
+        self.table, self.seconds = alert_table(spark, str(folder / "alerts")), 0
+        self.feeder = record_feeder(spark, folder, self.job)
+
+    def job(self, records: DataFrame, checkpoint: str) -> DataStreamWriter:
+        events = vehicle_events(clean(records))
+        return raise_silence_alerts(events, self.table, checkpoint, clock=lambda: at(self.seconds))
+
+    def alerts_at(self, seconds: int, *records: dict) -> DataFrame:
+        self.seconds = seconds
+        if records:
+            self.feeder.send(*records)
+        else:
+            time.sleep(1)
+            self.feeder.catch_up()
+        return self.table.read().drop("event_date")
+
+
 def test_an_alert_is_raised_cleared_and_withdrawn(spark, tmp_path):
-    alerts = alert_table(spark, str(tmp_path / "alerts"))
-
-    def job(records: DataFrame, checkpoint: str) -> DataStreamWriter:
-        return raise_silence_alerts(vehicle_events(clean(records)), alerts, checkpoint)
-
-    feeder = record_feeder(spark, tmp_path, job)
-    feeder.send(record("register", "bus", time_text(-200)), record("update", "unregistered", time_text(-900)))
-    assert alerts.read().isEmpty()
-    feeder.send(record("update", "unregistered", time_text(101)))
-    assert_same_rows(alerts.read().drop("event_date"), [("bus", at(-200), at(100), None)])
-    feeder.send(record("update", "bus", time_text(200)))
-    assert_same_rows(alerts.read().drop("event_date"), [("bus", at(-200), at(100), at(200))])
-    feeder.send(record("update", "bus", time_text(-1)))
-    assert alerts.read().isEmpty()
+    watch = AlertWatch(spark, tmp_path)
+    first = record("register", "bus", time_text(-200)), record("update", "unregistered", time_text(-900))
+    assert watch.alerts_at(100, *first).isEmpty()
+    raised = watch.alerts_at(101, record("update", "unregistered", time_text(101)))
+    assert_same_rows(raised, [("bus", at(-200), at(100), None)])
+    cleared = watch.alerts_at(200, record("update", "bus", time_text(200)))
+    assert_same_rows(cleared, [("bus", at(-200), at(100), at(200))])
+    assert watch.alerts_at(210, record("update", "bus", time_text(-1))).isEmpty()
+
+
+def test_no_device_can_move_the_clock_and_a_silent_feed_raises_alerts(spark, tmp_path):
+    watch, month = AlertWatch(spark, tmp_path), 30 * 86_400
+    registers = [record("register", vehicle, time_text(0)) for vehicle in ("bus", "fast clock")]
+    assert watch.alerts_at(30, *registers, record("update", "fast clock", "2031-01-01T00:00:00Z")).isEmpty()
+    live = [("bus", at(0), at(300), None), ("fast clock", at(30), at(330), None)]
+    assert_same_rows(watch.alerts_at(month), live)
+    # A late deregister reaches behind the summary of the past that the last batch made.
+    assert_same_rows(watch.alerts_at(month, record("deregister", "bus", time_text(10))), live[1:])
+    assert_same_rows(watch.alerts_at(month + 1), live[1:])
+
+
+def test_streams_at_their_limits(spark, tmp_path):
+    """Two deliveries. The later file brings a repeat, and an event that joins two sessions."""
+    early = [
+        record("register", "bus", time_text(0)),
+        record("update", "bus", time_text(300), 2, 0),
+        record("update", "bus", time_text(1500), 3, 0),
+        record("register", "van", time_text(0)),
+        record("update", "van", time_text(301), 1, 1),
+        record("deregister", "van", time_text(902)),
+    ]
+    late = [early[1], record("update", "bus", time_text(300), 1, 0), record("update", "bus", time_text(900))]
+    files = {"2024-03-05-0-0-0-events.json": early, "2024-03-06-0-0-0-events.json": late, "2024-03-07.json": late[:1]}
+    records = frame(spark, RAW_RECORDS, [(*sent.values(), name) for name, sents in files.items() for sent in sents])
+    records.write.parquet(f"{tmp_path}/raw_events.parquet")
+    periods = [("op_99", None, at(0), at(300), at(1500)), ("op_100", None, at(0), at(301), at(900))]
+    frame(spark, OPERATING_PERIODS, periods).write.parquet(f"{tmp_path}/stored_periods.parquet")
+
+    whole_windows = [("org", at(start), 7, 2, 1) for start in (-1800, -900, 0)]
+    expected = {
+        streams.stream_first_fix_delay: [("bus", at(0), at(300), 300.0), ("van", at(0), None, None)],
+        streams.stream_activity_sessions: [
+            ("bus", at(0), at(1500), 7, True),
+            ("van", at(0), at(301), 2, True),
+            ("van", at(902), at(902), 1, False),
+        ],
+        streams.stream_lifecycle_status: [
+            ("bus", "active", at(0), at(1500), 7, False),
+            ("van", "signed_off", at(902), at(902), 3, True),
+        ],
+        streams.stream_window_activity: [("org", at(-2700), 5, 2, 0), *whole_windows, ("org", at(900), 2, 1, 1)],
+        streams.stream_period_stats: [
+            ("bus", "op_99", at(300), 1.0, 0.0, at(1500), 3.0, 0.0, 2 * 111.18957696),
+            ("bus", "op_100", at(900), None, None, at(900), None, None, None),
+            ("van", "op_100", at(301), 1.0, 1.0, at(301), 1.0, 1.0, 0.0),
+        ],
+        streams.stream_deduplicate: [
+            ("bus", "register", at(0), "org", None, None),
+            ("bus", "update", at(300), "org", 1.0, 0.0),
+            ("bus", "update", at(300), "org", 2.0, 0.0),
+            ("bus", "update", at(900), "org", None, None),
+            ("bus", "update", at(1500), "org", 3.0, 0.0),
+            ("van", "register", at(0), "org", None, None),
+            ("van", "update", at(301), "org", 1.0, 1.0),
+            ("van", "deregister", at(902), "org", None, None),
+        ],
+    }
+    for query, rows in expected.items():
+        assert_same_rows(query(spark, str(tmp_path)), rows)

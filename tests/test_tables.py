@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from fleetlake import filesystem
 from fleetlake.operators.frames import derive
-from fleetlake.scratch import materialize, staged
+from fleetlake.scratch import materialize, scope, staged
 from fleetlake.sources.array_objects import import_array_objects, read_array_objects, write_array_objects
 from fleetlake.sources.export import Export
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.tables import DailyTable, KeyedTable
+from fleetlake.sources.tables import ChangeTable, DailyTable, KeyedTable, Table
 from fleetlake.window import DateWindow
 from tests.support import assert_same_rows, files_under, frame, rows_of
 
@@ -87,6 +90,59 @@ def test_an_upsert_replaces_whole_rows_and_only_their_buckets(spark, tmp_path):
     assert len(before.items() - files_under(tmp_path).items()) <= 2 < len(before)
 
 
+@pytest.mark.parametrize("job", ["upsert", "compact"])
+def test_a_crash_inside_the_swap_loses_no_row(spark, tmp_path, monkeypatch, job):
+    table = DailyTable(spark, str(tmp_path), DAILY, keys=["name", "event_date"])
+    for token in "ab":
+        table.append_once(frame(spark, DAILY, [(token, MONDAY), (token, TUESDAY)]), token)
+    arriving = [("a", MONDAY), ("c", MONDAY)] if job == "upsert" else []
+    expected = {*rows_of(table.read()), *arriving}
+
+    def run() -> None:
+        table.upsert(frame(spark, DAILY, arriving)) if arriving else table.compact(rows_per_file=10)
+
+    def remove_old_partition_and_die(*_) -> None:
+        shutil.rmtree(tmp_path / f"event_date={MONDAY}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite", remove_old_partition_and_die)
+        run()
+    for _ in range(2):
+        run()
+        assert_same_rows(table.read(), expected)
+
+
+def test_compaction_bounds_the_files_and_leaves_tidy_days_alone(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), DAILY, file_format="json")
+    table.replace(frame(spark, DAILY, [("same", MONDAY)] * 95 + [("tidy", FRIDAY)] * 10))
+    for token in "abc":
+        table.append_once(frame(spark, DAILY, [(token, TUESDAY), (None, TUESDAY)]), token)
+    before, friday = rows_of(table.read()), files_under(tmp_path / f"event_date={FRIDAY}")
+
+    assert table.compact(rows_per_file=10) == [str(MONDAY), str(TUESDAY)]
+    assert_same_rows(table.read(), before)
+    monday, tuesday = (
+        [len(file.read_text().splitlines()) for file in files_under(tmp_path / f"event_date={day}")]
+        for day in (MONDAY, TUESDAY)
+    )
+    assert max(monday) <= 10 and len(monday) <= 20 and tuesday == [6]
+    compacted = files_under(tmp_path)
+    assert friday.items() <= compacted.items()
+    assert table.compact(rows_per_file=10) == [] and files_under(tmp_path) == compacted
+
+
+def test_a_change_table_writes_only_the_changes_and_merges_them_each_time_round(spark, tmp_path):
+    table, expected = ChangeTable(spark, str(tmp_path), KEYED, ["name"], slots=3), {}
+    batches = [(0, [None, *"abcdef"]), (1, "a"), (2, "ag"), (3, "b"), (3, "b"), (4, [None]), (5, ""), (0, "a")]
+    for number, names in batches:
+        changes, before = {name: (name, number, None) for name in names}, files_under(tmp_path)
+        table.apply(frame(spark, KEYED, changes.values()), number)
+        assert_same_rows(table.read(), (expected := expected | changes).values())
+        written = sum(pq.read_metadata(file).num_rows for file in files_under(tmp_path).keys() - before.keys())
+        assert written == len(changes if number % 3 else expected)
+
+
 def test_the_lake_has_only_two_layers(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown layer"):
         Lake(spark, str(tmp_path)).layer_path("marts")
@@ -95,6 +151,9 @@ def test_the_lake_has_only_two_layers(spark, tmp_path):
 def test_array_objects_give_back_what_was_written(spark, tmp_path, odd_export):
     raw, folder = Export(spark, odd_export).raw_layer(), str(tmp_path / "arrays")
     write_array_objects(raw, folder, records_per_object=100)
+    keys = [path.relative_to(folder).as_posix() for path in tmp_path.glob("arrays/*/[!.]*")]
+    assert "2024-03-07/data-2.json" in keys
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d/data-\d+\.json", key) for key in keys)
     events = import_array_objects(read_array_objects(spark, folder), Lake(spark, str(tmp_path / "lake")))
     assert events.selectExpr("max(element_no)").first()[0] == 100
     sent = raw.select("event", "on_entity", "event_at", "organization_id", "data.id", "data.location.lng")
@@ -108,3 +167,10 @@ def test_staged_rows_go_with_their_block_and_nothing_else_does(spark):
         staged_file = rows.inputFiles()[0]
     assert not filesystem.exists(spark, staged_file)
     assert kept.count() == 3
+
+
+def test_a_scope_removes_only_the_scratch_made_in_it(spark):
+    kept = materialize(spark.range(3))
+    with scope(), staged(kept):
+        inner_file = materialize(kept).inputFiles()[0]
+    assert not filesystem.exists(spark, inner_file) and kept.count() == 3
