@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from bisect import bisect_left, bisect_right
+from datetime import date
+
+from pyspark.sql import DataFrame, Row
 
 from fleetlake.functions.files import file_closed_at, file_date, is_json
 from fleetlake.functions.records import is_blank
@@ -12,6 +15,9 @@ from fleetlake.sources.landing import BAD_TIME, FILE_DATE_SLACK_DAYS, MALFORMED,
 
 LATE_AFTER_SECONDS = 7200
 
+_ADVICE = """event_date date, missing_records bigint, missing_files bigint, advice string, reload_from date,
+    reload_to date, records_at_risk bigint"""
+
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines of event files that can never reach a warehouse table, with the first reason why."""
@@ -72,24 +78,47 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
 
 
 def unlanded_records(lines: DataFrame, raw: DataFrame) -> DataFrame:
-    """The days of which dated event files hold more records than the raw layer has from them, and the reload for it.
+    """The days of which event files hold more records than the raw layer has from them, and how to land those safely.
+
+    A reload replaces every day of its window by what the files named for the window, or a day beside it, hold. So
+    ``reload_from`` to ``reload_to`` is the shortest window around the day that reads all files of all its days. Both
+    are null if one of those files has no date, since only a full refresh reads such a file.
 
-    A reload reads only the files named for its window or a day beside it, so the window from ``reload_from`` to
-    ``reload_to`` is the shortest that sees all of the day's files. A shorter one would replace the day by a part.
+    ``advice`` is that run, ``reload`` or ``full_refresh``, unless it would delete ``records_at_risk``: landed records
+    that no delivered file holds any more. Then it is ``restore_files``, which has to come before the run.
     """
     files = ["event_date", "file_name"]
+    delivered = _records_by_file_and_day(event_files(lines)).where("event_date IS NOT NULL")
     landed = summarize(raw.withColumnRenamed("source_file", "file_name"), files, landed="count(*)")
     compared = derive(
-        _records_by_file_and_day(event_files(lines)).join(landed, files, "left"),
-        file_date=file_date("file_name"),
-        missing="greatest(line_count - coalesce(landed, 0), 0)",
+        delivered.join(landed, files, "full").fillna(0),
+        file_date=f"IF(line_count > 0, {file_date('file_name')}, NULL)",
     )
-    days = summarize(
-        compared.where("event_date IS NOT NULL AND file_date IS NOT NULL"),
+    summaries = summarize(
+        compared,
         ["event_date"],
-        missing_records="sum(missing)",
-        missing_files="count_if(missing > 0)",
-        reload_from=f"least(event_date, min(file_date) + {FILE_DATE_SLACK_DAYS})",
-        reload_to=f"greatest(event_date, max(file_date) - {FILE_DATE_SLACK_DAYS})",
+        missing_records="sum(greatest(line_count - landed, 0))",
+        missing_files="count_if(line_count > landed)",
+        at_risk="IF(sum(line_count) > 0, sum(greatest(landed - line_count, 0)), 0)",
+        has_undated="bool_or(line_count > 0 AND file_date IS NULL)",
+        needs_from=f"least(event_date, min(file_date) + {FILE_DATE_SLACK_DAYS})",
+        needs_to=f"greatest(event_date, max(file_date) - {FILE_DATE_SLACK_DAYS})",
     )
-    return days.where("missing_records > 0")
+    # There is one summary for each day, however many records there are.
+    days = sorted(summaries.collect())
+    advice = [(*day[:3], *_advise(days, day.event_date)) for day in days if day.missing_records]
+    return lines.sparkSession.createDataFrame(advice, _ADVICE)
+
+
+def _advise(days: list[Row], short_day: date) -> tuple[str, date | None, date | None, int]:
+    dates = [day.event_date for day in days]
+    window, needed = None, (short_day, short_day)
+    while window != needed:
+        window = needed
+        replaced = days[bisect_left(dates, window[0]) : bisect_right(dates, window[1])]
+        needed = min(day.needs_from for day in replaced), max(day.needs_to for day in replaced)
+    run = "reload"
+    if any(day.has_undated for day in replaced):
+        run, window, replaced = "full_refresh", (None, None), days
+    at_risk = sum(day.at_risk for day in replaced)
+    return "restore_files" if at_risk else run, *window, at_risk

@@ -77,7 +77,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days whose delivered records have not all landed, each with the window that would reload it whole."""
+    """Find the days whose delivered records have not all landed, each with the run that lands them safely."""
     export = Export(spark, data_dir)
     return feed.unlanded_records(export.feed_lines(), export.raw_layer())
 

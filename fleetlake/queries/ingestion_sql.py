@@ -14,20 +14,10 @@ NEWLY_LANDED_DAYS = f"""
 """
 
 ARRAY_ELEMENTS = f"""
-    WITH arrays AS (
-        SELECT object_key, json_extract(json, '$[*]') AS items
-        FROM (SELECT object_key, CASE WHEN json_valid(body) THEN body::JSON END AS json FROM raw_objects)
-        WHERE json_type(json) = 'ARRAY'
-    ), elements AS (
-        SELECT object_key, generate_subscripts(items, 1)::INT AS element_no, unnest(items) AS item FROM arrays
-    ), readable AS (
-        SELECT object_key, element_no, {sql.record_fields("item")} FROM elements
-        QUALIFY bool_and({sql.is_record("item")}) OVER (PARTITION BY object_key)
-    )
     SELECT object_key, element_no, event, on_entity AS event_entity_type, {sql.utc("at_text")} AS event_at,
            organization_id, entity_id, latitude, longitude,
            {sql.utc("start_text")} AS entity_start, {sql.utc("finish_text")} AS entity_end
-    FROM readable
+    FROM {sql.ARRAY_RECORDS}
 """
 
 REJECTED_LINES = f"""
@@ -92,13 +82,31 @@ ARRAY_OBJECTS_PER_DAY = f"""
 """
 
 UNLANDED_DAYS = f"""
-    SELECT event_date, sum(missing)::BIGINT AS missing_records, count(*) FILTER (missing > 0) AS missing_files,
-           least(event_date, min(file_date) + 1) AS reload_from, greatest(event_date, max(file_date) - 1) AS reload_to
-    FROM (
-        SELECT event_date, file_date, greatest(delivered - coalesce(landed, 0), 0) AS missing
-        FROM (SELECT event_date, source_file, file_date, count(*) AS delivered FROM {sql.LANDED} GROUP BY ALL)
-        LEFT JOIN (SELECT event_date, source_file, count(*) AS landed FROM {sql.RAW} GROUP BY ALL)
-            USING (event_date, source_file)
-        WHERE file_date IS NOT NULL)
-    GROUP BY event_date HAVING sum(missing) > 0
+    WITH days AS MATERIALIZED (
+        SELECT event_date, sum(greatest(delivered - landed, 0))::BIGINT AS missing_records,
+               count(*) FILTER (delivered > landed) AS missing_files,
+               IF(sum(delivered) > 0, sum(greatest(landed - delivered, 0)), 0) AS at_risk,
+               bool_or(delivered > 0 AND file_date IS NULL) AS has_undated,
+               least(event_date, min(file_date) + 1) AS needs_from, greatest(event_date, max(file_date) - 1) AS needs_to
+        FROM (
+            SELECT event_date, max(file_date) AS file_date, sum(delivered) AS delivered, sum(1 - delivered) AS landed
+            FROM (SELECT event_date, source_file, file_date, 1 AS delivered FROM {sql.LANDED}
+                  UNION ALL SELECT event_date, source_file, NULL, 0 FROM {sql.RAW} WHERE event_at IS NOT NULL)
+            GROUP BY event_date, source_file)
+        GROUP BY event_date
+    ), safe_windows AS (
+        SELECT opens, closes, bool_or(has_undated) AS needs_all, sum(at_risk) AS lost
+        FROM (SELECT DISTINCT needs_from AS opens FROM days), (SELECT DISTINCT needs_to AS closes FROM days), days
+        WHERE event_date BETWEEN opens AND closes
+        GROUP BY opens, closes HAVING min(needs_from) >= opens AND max(needs_to) <= closes
+    ), shortest AS (
+        SELECT *, IF(needs_all, (SELECT sum(at_risk) FROM days), lost)::BIGINT AS records_at_risk
+        FROM days JOIN safe_windows ON event_date BETWEEN opens AND closes WHERE missing_records > 0
+        QUALIFY row_number() OVER (PARTITION BY event_date ORDER BY closes - opens) = 1
+    )
+    SELECT event_date, missing_records, missing_files,
+           CASE WHEN records_at_risk > 0 THEN 'restore_files' WHEN needs_all THEN 'full_refresh' ELSE 'reload' END
+               AS advice,
+           IF(needs_all, NULL, opens) AS reload_from, IF(needs_all, NULL, closes) AS reload_to, records_at_risk
+    FROM shortest
 """

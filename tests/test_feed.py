@@ -6,12 +6,12 @@ import json
 from datetime import date
 
 from fleetlake.plans.loads import land_files
-from fleetlake.quality.feed import unlanded_records
+from fleetlake.quality.feed import delivery_delays, file_inventory, rejected_lines, unlanded_records
 from fleetlake.quality.schema_drift import field_census
 from fleetlake.schemas import FEED_LINES
 from fleetlake.sources.lake import Lake
-from fleetlake.window import DateWindow
-from tests.support import DAY, assert_same_rows, frame, record
+from fleetlake.window import ALL_DAYS, DateWindow
+from tests.support import DAY, assert_same_rows, at, frame, record
 
 
 def test_the_census_tells_types_apart_and_opens_only_the_known_objects(spark):
@@ -19,10 +19,11 @@ def test_the_census_tells_types_apart_and_opens_only_the_known_objects(spark):
         '{"event": "12", "data": {"id": 12, "location": {"lat": "1.5", "lng": -1e999}}}',
         '{"event":1,"event":null,"data":"{\\"id\\":1}","more":{"hidden":1},"a\\":5,":[true]}',
         '{"data":[{"id":"x"}],"data.id":false}',
-        # Damaged on purpose for this test: a leading zero, a tab inside a string, and a second value.
+        # Damaged on purpose for this test: a leading zero, a tab inside a string, and text behind the record.
         '{"event":01}',
         '{"event":"a\tb"}',
         '{"event":"a"} 1',
+        '{"event":"a"}],"x":[1',
     ]
     census = field_census(frame(spark, FEED_LINES, [("events.json", line) for line in lines]))
     assert_same_rows(
@@ -44,12 +45,66 @@ def test_the_census_tells_types_apart_and_opens_only_the_known_objects(spark):
     )
 
 
-def test_following_the_reload_advice_lands_what_was_missing(spark, tmp_path):
-    line = json.dumps(record("register", "bus", "2024-03-05T10:00:00Z"))
-    lines = frame(spark, FEED_LINES, [(f"2024-03-0{day}-9-0-0-events.json", line) for day in (5, 8, 8)])
+def lines_of(spark, files: dict[str, list]):
+    named = [(name, line) for name, lines in files.items() for line in lines]
+    rows = [(name, line if isinstance(line, str) else json.dumps(line)) for name, line in named]
+    return frame(spark, FEED_LINES, rows)
+
+
+def sent_on(*days: int) -> list[dict]:
+    return [record("register", "bus", f"2024-03-{day:02}T10:00:00Z") for day in days]
+
+
+def file_of(day: int) -> str:
+    return f"2024-03-{day:02}-9-0-0-events.json"
+
+
+def march(day: int) -> date:
+    return date(2024, 3, day)
+
+
+def test_a_line_is_rejected_for_its_first_fault(spark):
+    # The lines are damaged on purpose for this test.
+    faults = ["{", record("update", None, "noon"), record("update", None, "2024-03-05T10:00:00Z")]
+    faults.append(sent_on(5)[0] | {"on": "Vehicle"})
+    lines = lines_of(spark, {"a.json": [*faults, " \t", *sent_on(5)], "a.JSON": ["{"]})
+    assert_same_rows(rejected_lines(lines).select("reason"), zip(["malformed", "bad_time", "no_id", "unknown_entity"]))
+
+
+def test_the_inventory_counts_records_of_other_days(spark):
+    lines = lines_of(spark, {file_of(5): [*sent_on(5, 6, 6), ""], "notes.txt": sent_on(5), "empty.json": [""]})
+    assert_same_rows(
+        file_inventory(lines),
+        [
+            (file_of(5), True, DAY, 4, 3, 2, at(36_000), at(122_400)),
+            ("notes.txt", False, None, 1, 1, None, at(36_000), at(36_000)),
+            ("empty.json", True, None, 1, 0, None, None, None),
+        ],
+    )
+
+
+def test_a_record_is_late_only_after_two_hours_and_missed_only_after_a_day(spark):
+    names = (file_of(5), "2024-03-05-9-0-1-events.json", file_of(6), file_of(7), "manual.json")
+    assert_same_rows(delivery_delays(lines_of(spark, dict.fromkeys(names, sent_on(5)))), [(DAY, 4, 3, 1, 180_000.0)])
+
+
+def test_following_the_reload_advice_lands_what_was_missing_and_loses_nothing(spark, tmp_path):
+    landed = {file_of(5): sent_on(5), file_of(7): sent_on(7), file_of(10): sent_on(7), "manual.json": sent_on(20)}
+    lake = Lake(spark, str(tmp_path))
+    land_files(lines_of(spark, landed), lake, ALL_DAYS)
+    lines = lines_of(spark, landed | {file_of(8): sent_on(5, 5), file_of(20): sent_on(20), "extra.json": sent_on(25)})
+    undated = [(march(day), 1, 1, "full_refresh", None, None, 0) for day in (20, 25)]
+    assert_same_rows(unlanded_records(lines, lake.raw.read()), [(DAY, 2, 1, "reload", DAY, march(9), 0), *undated])
+
+    land_files(lines, lake, DateWindow(DAY, march(9)))
+    assert_same_rows(lake.raw.read().groupBy("event_date").count(), [(DAY, 3), (march(7), 2), (march(20), 1)])
+    assert_same_rows(unlanded_records(lines, lake.raw.read()), undated)
+    land_files(lines, lake, ALL_DAYS)
+    assert lake.raw.read().count() == lines.count() and unlanded_records(lines, lake.raw.read()).isEmpty()
+
+
+def test_no_reload_is_advised_while_landed_files_are_gone(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    land_files(lines, lake, DateWindow(DAY, DAY))
-    (advice,) = unlanded_records(lines, lake.raw.read()).collect()
-    assert tuple(advice) == (DAY, 2, 1, DAY, date(2024, 3, 7))
-    land_files(lines, lake, DateWindow(advice.reload_from, advice.reload_to))
-    assert unlanded_records(lines, lake.raw.read()).isEmpty()
+    land_files(lines_of(spark, {file_of(5): sent_on(5, 5, 1)}), lake, ALL_DAYS)
+    advice = unlanded_records(lines_of(spark, {file_of(6): sent_on(5)}), lake.raw.read())
+    assert_same_rows(advice, [(DAY, 1, 1, "restore_files", DAY, DAY, 2)])
