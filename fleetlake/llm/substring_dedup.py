@@ -3,7 +3,10 @@
 A text is cut before each word at which the gear hash of the preceding bytes is the least among some ``chunk_words``
 words in a row. A cut depends only on the words around it, so an insertion moves no cut elsewhere, and no chunk is
 longer than ``chunk_words``. Chunks are deduplicated by digest. Because a short chunk recurs by chance, its digest also
-covers the chunks after it until ``min_words`` words are reached; such a stretch of whole chunks is a *passage*.
+covers the chunks after it until ``seed_words`` words are reached; such a stretch of whole chunks is a *seed*.
+
+Where repeated seeds cover ``min_words`` words in a row, these are removed. A shorter run may still lie inside a repeat
+of that length, whose ends fall between cuts; only there are the surrounding words compared, window by window.
 """
 
 from __future__ import annotations
@@ -12,29 +15,46 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import bounds_of, from_lists, mix, ranges, reduce_rows, row_numbers, to_lists
-from fleetlake.llm.frames import id_and_text, join_many_groups, one_row_per_id, shared_groups
+from fleetlake.llm.arrays import bounds_of, from_lists, mix, ranges, reduce_rows, row_numbers, to_lists, window_hashes
+from fleetlake.llm.frames import (
+    id_and_text,
+    join_groups,
+    join_many_groups,
+    one_row_per_id,
+    only_documents,
+    shared_groups,
+)
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Spans, Texts
+from fleetlake.scratch import materialize
 
+# A stretch of words: what identifies its content, the numbers of its first word and of the one after it, and whether
+# its own text holds it earlier.
+_SAME = ["digest", "letters"]
+_STRETCHES = "doc_id long, digest long, letters int, start int, end int, again boolean"
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """How finely texts are cut, and how long a repeat must be to be removed."""
+    """How long a repeat must be, how finely texts are cut, and whether a text's repeats of itself count too."""
 
+    min_words: int = 50
     chunk_words: int = 12
-    min_words: int = 20
+    within_documents: bool = False
+
+    def __post_init__(self) -> None:
+        if self.seed_words < 1:
+            raise ValueError(f"chunks of {self.chunk_words} words are too long to find repeats of {self.min_words}")
 
     @property
-    def certain_words(self) -> int:
-        """A repeat of this many words is always found, whatever surrounds it: 50 by default."""
+    def seed_words(self) -> int:
+        """So many words of any repeat lie between cuts that do not depend on what surrounds it: 20 by default."""
         words_under_hash = _GEAR.itemsize * 8 // 2
-        return self.min_words + 2 * (self.chunk_words - 1) + words_under_hash
+        return self.min_words - 2 * (self.chunk_words - 1) - words_under_hash
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -68,47 +88,62 @@ def chunk_cuts(texts: Texts, words: Spans, chunk_words: int) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _stretches(cuts: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first chunk and end of each passage, in order: one begins at each chunk, and one ends each text."""
-    first = np.append(np.arange(len(cuts) - 1), np.searchsorted(cuts, bounds[1:] - min_words, "right") - 1)
-    stop = np.searchsorted(cuts, np.append(cuts[:-1] + min_words, bounds[1:]))
-    first, stop = np.divmod(np.unique((first * len(cuts) + stop)[(first >= 0) & (stop < len(cuts))]), len(cuts))
-    rows = np.searchsorted(bounds, cuts[first], "right") - 1
-    inside = cuts[stop] <= bounds[rows + 1]
-    return rows[inside], first[inside], stop[inside]
-
-
-def _passages(part: pa.RecordBatch, chunking: Chunking) -> Columns:
-    """The passages of some texts. ``again`` marks one that its own text holds earlier, without overlap."""
-    texts = Texts.of(part["text"])
-    words = texts.words()
-    cuts = chunk_cuts(texts, words, chunking.chunk_words)
-    in_chunk = ranges(0, np.diff(cuts)).astype(np.uint64)
-    chunk_digests = reduce_rows(np.add, mix(texts.hashes(words) + in_chunk), cuts)
-
-    rows, first, stop = _stretches(cuts, words.bounds, chunking.min_words)
-    terms = chunk_digests[ranges(first, stop - first)] + ranges(0, stop - first).astype(np.uint64)
-    digests = reduce_rows(np.add, mix(terms), bounds_of(stop - first))
-    starts, ends = words.starts[cuts[first]], (words.starts + words.sizes)[cuts[stop] - 1]
-    letters = bounds_of(words.sizes)
-
+def _stretches(
+    part: pa.RecordBatch, words: Spans, starts: np.ndarray, ends: np.ndarray, digests: np.ndarray
+) -> Columns:
+    """The rows for some stretches of a slice's words, which come in order."""
+    rows, letters = np.searchsorted(words.bounds, starts, "right") - 1, bounds_of(words.sizes)
     _, earliest, group = np.unique(digests + mix(rows), return_index=True, return_inverse=True)
     return {
         "doc_id": part["doc_id"].take(rows),
         "digest": digests.view(np.int64),
-        "letters": letters[cuts[stop]] - letters[cuts[first]],
-        "start": starts - texts.bounds[rows],
-        "end": ends - texts.bounds[rows],
+        "letters": letters[ends] - letters[starts],
+        "start": starts - words.bounds[rows],
+        "end": ends - words.bounds[rows],
         "again": starts >= ends[earliest[group]],
     }
 
 
+def _seeds(part: pa.RecordBatch, chunking: Chunking) -> Columns:
+    """One seed begins at each chunk, and one ends each text."""
+    texts = Texts.of(part["text"])
+    words = texts.words()
+    cuts, text_ends = chunk_cuts(texts, words, chunking.chunk_words), words.bounds[1:]
+    chunk_digests = reduce_rows(np.add, mix(texts.hashes(words) + ranges(0, np.diff(cuts)).view(np.uint64)), cuts)
+
+    first = np.append(np.arange(len(cuts) - 1), np.searchsorted(cuts, text_ends - chunking.seed_words, "right") - 1)
+    stop = np.searchsorted(cuts, np.append(cuts[:-1] + chunking.seed_words, text_ends))
+    first, stop = np.divmod(np.unique((first * len(cuts) + stop)[(first >= 0) & (stop < len(cuts))]), len(cuts))
+    in_one_text = cuts[stop] <= text_ends[np.searchsorted(text_ends, cuts[first], "right")]
+    first, stop = first[in_one_text], stop[in_one_text]
+    terms = mix(chunk_digests[ranges(first, stop - first)] + ranges(0, stop - first).view(np.uint64))
+    return _stretches(part, words, cuts[first], cuts[stop], reduce_rows(np.add, terms, bounds_of(stop - first)))
+
+
+def _listed_spans(part: pa.RecordBatch, words: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, first word and end of each span in the columns ``starts`` and ``ends``, counted through the slice."""
+    (starts, bounds), (ends, _) = from_lists(part["starts"]), from_lists(part["ends"])
+    rows = row_numbers(bounds)
+    return rows, starts + words.bounds[rows], ends + words.bounds[rows]
+
+
+def _windows_around(part: pa.RecordBatch, width: int) -> Columns:
+    """Every window of ``width`` words that holds one of the listed spans."""
+    texts = Texts.of(part["text"])
+    words = texts.words()
+    rows, starts, ends = _listed_spans(part, words)
+    first, last = np.maximum(ends - width, words.bounds[rows]), np.minimum(starts, words.bounds[rows + 1] - width)
+    starts = np.unique(ranges(first, np.maximum(last - first + 1, 0)))
+    return _stretches(part, words, starts, starts + width, window_hashes(texts.hashes(words), width)[starts])
+
+
 def _cut_out(part: pa.RecordBatch) -> Columns:
     texts = Texts.of(part["text"])
+    words = texts.words()
+    _, first_words, end_words = _listed_spans(part, words)
     depth = np.zeros(len(texts.data) + 1, np.int32)
-    for column, change in (("starts", 1), ("ends", -1)):
-        offsets, bounds = from_lists(part[column])
-        np.add.at(depth, offsets + texts.bounds[row_numbers(bounds)], change)
+    np.add.at(depth, words.starts[first_words], 1)
+    np.subtract.at(depth, (words.starts + words.sizes)[end_words - 1], 1)
     is_repeat = np.cumsum(depth[:-1], dtype=np.int32) > 0
     spans = texts.runs(is_repeat)
     removed = reduce_rows(np.add, spans.sizes, spans.bounds)
@@ -122,24 +157,50 @@ def _cut_out(part: pa.RecordBatch) -> Columns:
     }
 
 
+def _repeated(stretches: DataFrame, chunking: Chunking) -> DataFrame:
+    """The stretches whose content occurs more than once, stored with whether each ``is_later`` than one that stays."""
+    groups = shared_groups(stretches, _SAME, F.min("doc_id").alias("owner"))
+    is_later = (F.col("doc_id") > F.col("owner")) | (F.col("again") & F.lit(chunking.within_documents))
+    # The stretches are computed a second time for this join, which costs less than a table as large as the corpus.
+    joined = join_many_groups(stretches, groups, _SAME).where("members IS NOT NULL")
+    return materialize(joined.select("doc_id", "digest", "members", "start", "end", is_later.alias("is_later")))
+
+
+def _runs(seeds: DataFrame) -> DataFrame:
+    """Merge the seeds of each document that touch or overlap, keeping their ``groups``."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = seeds.withColumn("begins", F.col("start") > reach).withColumn("run", F.count_if("begins").over(in_order))
+    groups = F.collect_set(F.struct("digest", "members")).alias("groups")
+    return numbered.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), groups)
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    listed = lists.selectExpr("doc_id", "spans.start AS starts", "spans.end AS ends")
+    return texts.join(listed.hint("merge"), "doc_id", "left")
+
+
 def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """``doc_id``, the ``text`` without repeats, ``removed_bytes`` and ``removed_spans`` (byte offsets) per document.
 
-    A passage stays where it first stands in the document with the smallest id, and is removed everywhere else. Only
-    whole words go, and only stretches of at least ``min_words`` that occur earlier word for word. Of a repeat, the
-    words before its first cut and after its last remain.
+    A passage stays in the document with the smallest id, and is cut out of the others. Every repeat of ``min_words``
+    words is found, whatever white space parts them. Only whole words go, never fewer than that in a row, and only such
+    as are repeated. Of a long repeat, the words before its first cut and after its last may remain.
 
     A null text comes back empty. Rows without an id are left out, and rows with the same id are one document, that
     with the greatest text. An empty table gives no rows.
     """
     texts = id_and_text(one_row_per_id(documents.select("doc_id", "text")))
-    # The passages are cut twice, for counting and for matching: that costs less than a table as large as the corpus.
-    schema = "doc_id long, digest long, letters int, start int, end int, again boolean"
-    passages = map_slices(texts, lambda part: _passages(part, chunking), schema)
-    same = ["digest", "letters"]
-    repeated = join_many_groups(passages, shared_groups(passages, same, F.min("doc_id").alias("owner")), same)
-    removals = repeated.where("again OR doc_id > owner").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
-    )
+    seeds = _repeated(map_slices(texts, lambda part: _seeds(part, chunking), _STRETCHES), chunking)
+    runs, is_long = materialize(_runs(seeds.where("is_later"))), F.col("end") - F.col("start") >= chunking.min_words
+
+    unsure = materialize(runs.where(~is_long).select(F.inline("groups")).distinct())
+    places = materialize(join_groups(seeds.drop("members"), unsure, ["digest"]).where("members IS NOT NULL"))
+    near = _with_spans(only_documents(texts, materialize(places.select("doc_id").distinct())), places)
+    windows = _repeated(map_slices(near, lambda part: _windows_around(part, chunking.min_words), _STRETCHES), chunking)
+
+    span = ["doc_id", "start", "end"]
+    removals = runs.where(is_long).select(span).union(windows.where("is_later").select(span))
     schema = "doc_id long, text string, removed_bytes long, removed_spans array<struct<start: int, end: int>>"
-    return map_slices(texts.join(removals.hint("merge"), "doc_id", "left"), _cut_out, schema)
+    return map_slices(_with_spans(texts, removals), _cut_out, schema)

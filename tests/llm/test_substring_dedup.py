@@ -34,36 +34,38 @@ def test_chunks_are_bounded_and_an_insertion_changes_only_those_around_it():
 
 
 @pytest.mark.usefixtures("full_scale")
-def test_long_repeats_go_and_nothing_else_does(spark):
-    random, length = Random(0), Chunking().certain_words
-    passages = [*(prose(random, length) for _ in range(40)), random.choices("abcdefghij", k=length)]
-    short = prose(random, 19)
+def test_repeats_of_fifty_words_go_and_nothing_else_does(spark):
+    random = Random(0)
+    passages = [prose(random, length) for length in (*[50] * 30, *range(51, 120, 3))]
+    passages.append(random.choices("abcdefg", k=50))
+    short, own = prose(random, 49), prose(random, 80)
 
     def around(*parts: list[str]) -> str:
         return " ".join(word for part in (*parts, []) for word in (*prose(random, random.randint(0, 30)), *part))
 
-    own = prose(random, length)
-    firsts = [around(passage) for passage in passages] + [around(short) for _ in range(20)]
-    repeats = [around(passage) for passage in passages + passages[:1] * 50] + [around(own, own), firsts[0]]
+    firsts = [around(passages[0][5:45]), *map(around, passages), *map(around, [short] * 20), around(own, own)]
+    repeats = [*map(around, passages + passages[:1] * 50), firsts[1], firsts[-1]]
     rows = list(enumerate(firsts + repeats))
     found = by_id(remove_repeated_passages(documents_of(spark, with_odd_keys(rows))))
 
-    assert length == 50 and len(found) == len(rows)
+    assert len(found) == len(rows) and found[len(rows) - 1].text == found[len(rows) - 2].text == ""
     assert {doc_id for doc_id, row in found.items() if row.removed_bytes} == set(range(len(firsts), len(rows)))
-    assert found[len(rows) - 1].text == ""
     earlier = b""
     for doc_id, text in rows:
         body = kept = text.encode()
         for start, end in reversed(found[doc_id].removed_spans):
-            assert len(body[start:end].split()) >= 20 and body[start:end] in earlier + body[:start]
+            assert len(body[start:end].split()) >= 50 and body[start:end] in earlier
             kept = kept[:start] + kept[end:]
         assert (kept.decode(), len(body) - len(kept)) == found[doc_id][1:3]
         earlier += body + b"\n"
 
 
-def test_odd_texts_and_an_empty_table(spark):
-    found = by_id(remove_repeated_passages(documents_of(spark, enumerate(ODD_TEXTS))))
+def test_odd_texts_with_repeats_within_documents(spark):
+    documents = documents_of(spark, enumerate(ODD_TEXTS))
+    found = by_id(remove_repeated_passages(documents, Chunking(within_documents=True)))
     *unchanged, periodic = (found[doc_id].text for doc_id in range(len(ODD_TEXTS)))
     assert unchanged == [text or "" for text in ODD_TEXTS[:-1]] and 20 <= len(periodic.split()) <= 20 + 12
-    assert remove_repeated_passages(documents_of(spark, [(1, None)])).first() == (1, "", 0, [])
+
+
+def test_an_empty_table(spark):
     assert remove_repeated_passages(documents_of(spark, [])).isEmpty()
