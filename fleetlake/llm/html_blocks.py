@@ -22,12 +22,14 @@ FEATURES = (
     "next_link_density",
     "in_furniture",
     "in_header",
+    "in_article",
     "in_content",
     "beside_content",
     "is_headline",
     "is_heading",
     "is_paragraph",
     "parent_share",
+    "story_share",
 )
 
 INLINE_TAGS = frozenset(
@@ -190,8 +192,9 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The values of ``FEATURES`` for each block of one page.
 
     The page's *content* is its articles, or else its main part, if the markup names either and it holds the headline or
-    a fair share of the page's unlinked words. ``parent_share`` is the share in the block's own container. A form around
-    the content and all else but furniture is the page's frame, and no furniture itself.
+    a fair share of the page's unlinked words. ``parent_share`` is the share in the block's own container, and
+    ``story_share`` that in the headline's, negative for a block outside it. A form around the content and all else but
+    furniture is the page's frame, and no furniture itself.
     """
     is_wrapped = any(block.context & FORM and block.context & (HEADLINE | ARTICLE | MAIN) for block in blocks) and all(
         block.context & (FORM | FURNITURE) for block in blocks
@@ -209,6 +212,8 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
         return has_headline or sum(words for block, words in prose if block.context & kind) >= _FAIR_SHARE * all_prose
 
     content = next(filter(is_content, (ARTICLE, MAIN)), 0)
+    headlines = (block for block, _ in prose if block.context & HEADLINE)
+    story_words, story = max([(0, 0), *((by_parent[block.parent] - block.words, block.parent) for block in headlines)])
     edge = Block("", 0, 0.0, 0, 0)
     return [
         (
@@ -220,12 +225,14 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
             following.link_density,
             bool(block.context & furniture),
             bool(block.context & HEADER),
+            block.context & (content & ARTICLE | furniture | HEADER) == ARTICLE,
             bool(block.context & content),
             bool(content and not block.context & content),
             bool(block.context & HEADLINE),
             bool(block.context & HEADING),
             bool(block.context & PARAGRAPH),
             by_parent[block.parent] / all_prose,
+            story_words / all_prose * (1 if block.parent == story else -1),
         )
         for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge])
     ]

@@ -56,21 +56,23 @@ class _Page:
     def _furniture(self) -> list[str]:
         return [
             self._box("div", "advert", self._line(2, 18)),
-            self._box("div", "cookie-notice", f"{self._line(8, 25)} <a href=/>{_OTHER}</a>"),
+            self._box("div", "cookie-notice", f"{self._line(8, 45)} <a href=/>{_OTHER}</a>"),
             self._box("aside", "sidebar", f"<h3>{_OTHER}</h3>{self._links(9)}{self._line(0, 20)}"),
             f"<form>{self._line(3, 20)}<input><button>{_OTHER}</button></form>",
         ]
 
     def _comments(self) -> str:
-        longest = 25 if self._style == _BARE else 120
+        longest = self._random.choice((25, 120))
         replies = (f"<div><a href=/>{_OTHER}</a><p>{self._words(_OTHER, 3, longest)}</p></div>" for _ in range(3))
         return self._box("div", "comments", f"<h3>{_OTHER}</h3>{''.join(replies)}")
 
     def _article(self) -> str:
-        count = self._random.randint(3, 9) if self._style == _BARE else self._random.choice((1, 1, 2, 4, 9))
+        count = self._random.choice((1, 2, 3, 5, 9))
         wrapper = "<div>{}</div>" if self._random.random() < (0.1 if self._style == _BARE else 0.3) else "{}"
         parts = [wrapper.format(self._paragraph()) for _ in range(count)]
-        headline = f"<h1>{self._words(_MAIN, 1, 14)}</h1>"
+        level = self._random.choice((1, 1, 1, 2)) if self._style == _BARE else 1
+        headline = f"<h{level}>{self._words(_MAIN, 1, 14)}</h{level}>"
+        parts.insert(self._random.randint(0, len(parts)), self._some([f"<div>{self._links(6)}</div>"]))
         if self._style != _BARE:
             promotion = f'<p class="promo">{self._words(_OTHER, 1, 60)}</p>'
             inset = self._some([*self._furniture(), promotion, self._links(6), f"<div>{self._paragraph()}</div>"])
@@ -82,11 +84,11 @@ class _Page:
     def html(self) -> str:
         title = self._random.choice(("<h1>{}</h1>", "<a href=/>{}</a>")).format(self._words(_OTHER, 1, 4))
         top = self._box("header", "header", f"{title}<p>{self._words(_OTHER, 0, 10)}</p>")
-        unnamed = f"<div>{self._line(2, 20 if self._style == _BARE else 400)}</div>"
+        unnamed = f"<div>{self._line(2, 60 if self._style == _BARE else 400)}</div>"
         middle = self._some([*self._furniture(), unnamed]) + self._article()
         middle += self._some([*self._furniture(), self._comments(), unnamed])
         if self._random.random() < 0.5:
-            middle = self._box("main", "content", middle)
+            middle = self._random.choice((f"<main>{middle}</main>", self._box("main", "content", middle)))
         bottom = self._box("footer", "footer", self._line(3, 22) + self._some([self._links(2)]))
         menu = self._box("nav", "menu", self._links(2))
         return self._some([top, menu]) + self._some([menu]) + middle + self._some([menu]) + self._some([bottom])

@@ -28,6 +28,7 @@ LAYOUTS = {
         <div class="entry-content">{STORY}<div class="ad-slot">Buy two and save</div></div>
         <div class="comment-list"><div class=content><p>{LONG}</div></div><div class=sidebar>{MENU}</div></div>""",
     "bare": f"<div>{MENU}</div><div>Big sale today</div><div>{STORY}</div><div>{MENU}</div><div>Copyright The Daily",
+    "bare with long comments": f"<div><p>{LONG}</div><div>{STORY}</div>{f'<div><a href=/>Kim</a><p>{LONG}</div>' * 3}",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{MENU}<td>Copyright The Daily</table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div id=main>{STORY}</div><footer>Contact us</footer></form>",
     "unnamed comments": f"<article>{STORY}</article><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>",
