@@ -17,17 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.frames import in_shared_groups, join_groups, one_row_per_id, shared_groups, small_side
+from fleetlake.llm.frames import in_shared_groups, join_groups, one_row_per_id, replica_count, shared_groups, small_side
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Texts
 from fleetlake.scratch import materialize
-from fleetlake.session import SHUFFLE_PARTITIONS
 
 # A power is split into three limbs of 21 bits. Sums of bytes times limbs are then exact in floating point.
 _LIMB_SHIFTS = (0, 21, 42)
 _MAX_CHUNK_BYTES = 1 << (53 - 21 - 8)
-# About this many copies are compared with one replica of the text that they copy.
-_COPIES_PER_REPLICA = 16
 
 
 @dataclass(frozen=True)
@@ -100,8 +97,7 @@ def _compare(bodies: DataFrame, suspects: DataFrame, chunk_bytes: int) -> DataFr
     Chunks meet in a join and are compared as they stream by. The keeper of a large group is replicated, so that its
     copies are spread over many tasks.
     """
-    most = 8 * SHUFFLE_PARTITIONS.of(bodies.sparkSession)
-    replicas = F.least(F.ceil(F.col("members") / _COPIES_PER_REPLICA), F.lit(most)).alias("replicas")
+    replicas = replica_count(bodies.sparkSession).alias("replicas")
     chunks = _chunks(bodies.join(small_side(suspects.select("doc_id", "keep_id", replicas)), "doc_id"), chunk_bytes)
     copies = chunks.where("doc_id != keep_id").withColumn("replica", F.pmod(F.xxhash64("doc_id"), "replicas"))
     keepers = chunks.where("doc_id = keep_id").selectExpr(

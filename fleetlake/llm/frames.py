@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.frames import fits_broadcast
 from fleetlake.scratch import materialize
-from fleetlake.session import Setting
+from fleetlake.session import SHUFFLE_PARTITIONS, Setting
 
 # A group is hot if it holds one in this many rows, so no more groups than that can be. Hot groups are broadcast.
 HOT_GROUPS = Setting("spark.fleetlake.llm.hotGroups", 20_000)
+_MEMBERS_PER_REPLICA = 16
 
 
 def valid_text(name: str = "text") -> Column:
@@ -88,6 +89,11 @@ def join_many_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], sc
     )
 
 
+def replica_count(spark: SparkSession) -> Column:
+    """How often to repeat the row with which all ``members`` of a group are compared, so that tasks share the group."""
+    return F.least(F.ceil(F.col("members") / _MEMBERS_PER_REPLICA), F.lit(8 * SHUFFLE_PARTITIONS.of(spark)))
+
+
 def shared_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys that several rows have, stored with their count and further aggregates for :func:`join_groups`."""
     return materialize(rows.groupBy(*keys).agg(F.count("*").alias("members"), *aggregates).where("members > 1"))

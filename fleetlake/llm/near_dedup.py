@@ -30,6 +30,7 @@ from fleetlake.llm.frames import (
     in_shared_groups,
     join_groups,
     one_row_per_id,
+    replica_count,
     shared_groups,
     small_side,
 )
@@ -39,8 +40,6 @@ from fleetlake.scratch import materialize
 
 # So that a block also has a bounded number of sets, each counts as at least one such part of a block.
 _SETS_PER_BLOCK = 1_000
-# About this many members of a circle are compared with one replica of the pivot's set.
-_MEMBERS_PER_REPLICA = 16
 
 
 @dataclass(frozen=True)
@@ -180,7 +179,7 @@ def _circles_of_crowds(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _compare_with_pivots(circles: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """``pivot``, ``doc_id``, the ``size`` of its set, and whether the two are ``linked``."""
     sizes = materialize(circles.groupBy("pivot").agg(F.count("*").alias("members")))
-    replicas = F.ceil(F.col("members") / _MEMBERS_PER_REPLICA)
+    replicas = replica_count(circles.sparkSession)
     pivots = sizes.join(sets.toDF("pivot", "pivot_shingles"), "pivot").select(
         "pivot", "pivot_shingles", F.explode(F.sequence(F.lit(0), replicas - 1)).alias("replica")
     )
