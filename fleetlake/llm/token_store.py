@@ -3,7 +3,7 @@
 ``shards/`` holds one row for each document, in files that cover ascending, disjoint ranges of ``doc_id``. ORC stores
 the ids with integer run-length encoding, in stripes that tasks read independently. Stripe statistics, a row index and
 Bloom filters on ``doc_id`` let a reader skip all that cannot hold the documents it asks for. ``manifest/`` has a row
-for each shard with its place in the token stream, and is written last.
+for each shard with its file, its range of documents and its place in the token stream, and is written last.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from fleetlake.llm.frames import one_row_per_id, small_side
 from fleetlake.llm.pieces import PLAIN_WORD, PieceEncoder, Vocabulary, byte_alphabet, encode_documents
 
 _SHARDS = "doc_id long, shard int, n_tokens long, ids array<int>"
-_MANIFEST = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
+_MANIFEST = "shard int, file string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 
 
 class LibraryEncoder(PieceEncoder):
@@ -94,8 +94,9 @@ class TokenStore:
             (F.size("ids") + 1).cast("long").alias("n_tokens"),
             F.concat("ids", F.array(F.lit(end_id))).alias("ids"),
         )
-        rows.write.options(**layout.options()).orc(f"{self.folder}/shards")
-        shards = self._shards().groupBy("shard").agg(
+        rows.write.options(maxRecordsPerFile=0, **layout.options()).orc(f"{self.folder}/shards")
+        shards = self._shards().select("*", "_metadata.file_name").groupBy("shard").agg(
+            F.max("file_name").alias("file"),
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
             F.count("*").alias("n_documents"),
@@ -113,8 +114,11 @@ class TokenStore:
         return self._shards().drop("shard")
 
     def lookup(self, doc_ids: Sequence[int]) -> DataFrame:
-        """The rows of :meth:`read` for some documents."""
-        return self.read().where(F.col("doc_id").isin(list(doc_ids)))
+        """The rows of :meth:`read` for some documents. Shards whose range holds none of them are not opened."""
+        wanted = F.lit(list(doc_ids)).cast("array<long>")
+        holds_one = F.exists(wanted, lambda doc_id: doc_id.between(F.col("first_doc_id"), F.col("last_doc_id")))
+        files = [f"{self.folder}/shards/{shard.file}" for shard in self.manifest().where(holds_one).collect()]
+        return self.spark.read.schema(_SHARDS).orc(files).where(F.col("doc_id").isin(list(doc_ids))).drop("shard")
 
     def positions(self) -> DataFrame:
         """``doc_id``, ``start`` (the ids of all documents before it) and ``n_tokens``. No id is read for this."""

@@ -113,6 +113,7 @@ def test_shards_have_stripes_indexes_and_bloom_filters_that_prune(spark, tmp_pat
     found, scanned = rows_scanned(3000)
     assert found == 1 and scanned <= 1000
     assert rows_scanned(3001) == (0, 0)
+    assert len(store.lookup([3000, 3002]).inputFiles()) == 1 and store.lookup([-1]).isEmpty()
 
 
 def test_checksums_of_the_sample_corpus(spark, data_root, library_ids):
