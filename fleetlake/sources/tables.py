@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from fleetlake import filesystem
 from fleetlake.functions.times import is_in_calendar
 from fleetlake.operators.frames import derive, empty_frame, join_with_nulls, summarize
 from fleetlake.schemas import Schema, ddl
-from fleetlake.session import KEY_BUCKETS
+from fleetlake.session import KEY_BUCKETS, side_by_side
 from fleetlake.window import ALL_DAYS, DateWindow
 
 # In a compaction, the rows of a partition that have the same value in this column are written by one task.
@@ -189,8 +190,8 @@ class Table:
             self._empty({f"{self.path}/{file.split('/')[-2]}" for file in left})
 
     def _empty(self, folders: Collection[str]) -> None:
-        for folder in folders:
-            self._overwrite(empty_frame(self.spark, self.schema), folder, "static")
+        nothing = empty_frame(self.spark, self.schema)
+        side_by_side(self.spark, [partial(self._overwrite, nothing, folder, "static") for folder in folders])
 
     def _partition_values(self) -> list[str]:
         return [name.partition("=")[2] for name in filesystem.list_names(self.spark, self.path)]
@@ -286,7 +287,7 @@ class ChangeTable:
     """One row for each key, kept by a stream whose batches change few keys each but all over the table.
 
     A batch writes only its own rows, numbered, to the next slot of a ring, and a reader takes the latest row of each
-    key. Each time round, everything is merged into the first slot. So the whole table is rewritten once in ``slots``
+    key. In each cycle, everything is merged into the first slot. So the whole table is rewritten once in ``slots``
     batches, and a reader never meets more than that many sets of changes.
     """
 

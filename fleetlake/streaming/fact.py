@@ -52,6 +52,34 @@ def refresh_fact_continuously(cleaned: DataFrame, warehouse: Warehouse, checkpoi
     return for_each_batch(usable, checkpoint, refresher.apply)
 
 
+@dataclass(frozen=True)
+class _CalendarChange:
+    """How a batch changes the periods."""
+
+    versions: DataFrame  # the bounds of every period, before and after
+    spans: dict[date, date]  # for each day on which a changed period starts or started, the last day that one covers
+
+    @classmethod
+    def between(cls, before: DataFrame, after: DataFrame) -> _CalendarChange:
+        bounds = [PERIOD_ID, "started_at", "ended_at"]
+        versions = before.select(*bounds).union(after.select(*bounds)).where("started_at <= ended_at")
+        changed = derive(versions.groupBy(*bounds).count().where("count = 1"), first_day="date(started_at)")
+        return cls(versions, dict(summarize(changed, ["first_day"], last_day="max(date(ended_at))").collect()))
+
+    @property
+    def was_out(self) -> str:
+        """A SQL condition on a lifecycle: it overlaps one of the spans."""
+        listed = ", ".join(f"array(DATE '{first}', DATE '{last}')" for first, last in self.spans.items())
+        overlaps = "span -> date(first_at) <= span[1] AND date(last_at) >= span[0]"
+        return f"exists(array({listed}), {overlaps})" if listed else "false"
+
+    def first_day_touched(self, first_news: date | None) -> date:
+        """The first day with new events or changed periods or, if earlier, the start of a period that reaches it."""
+        day = min([first_news or date.max, *self.spans])
+        reaching = self.versions.where(f"date(ended_at) >= DATE '{day}'")
+        return min(day, reaching.selectExpr("date(min(started_at))").first()[0] or date.max)
+
+
 @dataclass(frozen=True)
 class _Refresher:
     warehouse: Warehouse
@@ -65,19 +93,23 @@ class _Refresher:
         self.log.append_once(arrived, token)
         known = self.warehouse.periods.read().drop(AUDIT_COLUMN)
         periods = materialize(build_periods(known.unionByName(announced)))
-        vehicles = materialize(self._lifecycles_after(arrived))
-        self._rebuild(stored_lookup(_affected(vehicles, known, periods)), periods)
+        change = _CalendarChange.between(known, periods)
+        vehicles = materialize(self._affected(arrived, change))
+        self._rebuild(stored_lookup(_days_to_rebuild(vehicles, change)), periods)
         # Both are stored last, so the replay of an interrupted batch still finds what changed.
         self.warehouse.periods.upsert(stamp(periods.join(announced, PERIOD_ID, "left_semi"), utc_now()))
         self.lifecycles.apply(vehicles.where("news_at IS NOT NULL"), batch_number(token))
 
-    def _lifecycles_after(self, arrived: DataFrame) -> DataFrame:
-        """Every vehicle's lifecycle with the batch in it, and the time of its first event there, ``news_at``.
+    def _affected(self, arrived: DataFrame, change: _CalendarChange) -> DataFrame:
+        """Each affected vehicle's lifecycle with the batch in it, and the time of its first event there, ``news_at``.
 
         If it had fact rows before, ``ended_at`` is the time of its last update or, lacking one, its last event.
         """
-        ended_at = f"IF({IS_CONSISTENT}, coalesce(last_update_at, last_at), NULL)"
-        stored = derive(self.lifecycles.read(), ended_at=ended_at)
+        fleet, senders = self.lifecycles.read(), stored_lookup(arrived.select("vehicle_id").distinct())
+        known = fleet.join(senders, "vehicle_id", "left_semi").union(
+            fleet.where(change.was_out).join(senders, "vehicle_id", "left_anti")
+        )
+        stored = derive(known, ended_at=f"IF({IS_CONSISTENT}, coalesce(last_update_at, last_at), NULL)")
         fresh = derive(arrived, **{name: value for name, (_, value) in _TIMES.items()}, news_at="event_at")
         return summarize(
             stored.unionByName(fresh.select(*_LIFECYCLES, "news_at"), allowMissingColumns=True),
@@ -126,29 +158,17 @@ def _continued(rebuilt: DataFrame, old: DataFrame) -> DataFrame:
     ).select(*_FACT_COLUMNS)
 
 
-def _affected(vehicles: DataFrame, periods_before: DataFrame, periods_after: DataFrame) -> DataFrame:
-    """The vehicles whose rows may change, the days ``since`` and ``until`` which they may, and if it ``has_rows`` now.
+def _days_to_rebuild(vehicles: DataFrame, change: _CalendarChange) -> DataFrame:
+    """The vehicles that had or have rows, the days ``since`` and ``until`` which these may change, and ``has_rows``.
 
     Before the first new event or changed period, only a flag for a last update can move: the vehicle's own, or that of
     a period that reaches up to then. So the rebuild begins early enough to hold both.
     """
-    bounds = [PERIOD_ID, "started_at", "ended_at"]
-    versions = periods_before.select(*bounds).union(periods_after.select(*bounds)).where("started_at <= ended_at")
-    changed = derive(versions.groupBy(*bounds).count().where("count = 1"), first_day="date(started_at)")
-    # There is one span for each day on which a changed period starts.
-    spans = summarize(changed, ["first_day"], last_day="max(date(ended_at))").collect()
-    first_news = vehicles.selectExpr("date(min(news_at))").first()[0]
-    first_change = min([first_news or date.max, *(span.first_day for span in spans)])
-    reaching = versions.where(f"date(ended_at) >= DATE '{first_change}'").selectExpr("date(min(started_at))").first()[0]
-    earliest = min(first_change, reaching or date.max)
-
-    listed = ", ".join(f"array(DATE '{span.first_day}', DATE '{span.last_day}')" for span in spans)
-    was_out = f"exists(array({listed}), span -> date(first_at) <= span[1] AND date(last_at) >= span[0])"
-    is_affected = f"news_at IS NOT NULL OR {was_out if spans else 'false'}"
-    return vehicles.where(f"({is_affected}) AND (ended_at IS NOT NULL OR {IS_CONSISTENT})").selectExpr(
+    earliest = change.first_day_touched(vehicles.selectExpr("date(min(news_at))").first()[0])
+    goes_on = f"ended_at IS NOT NULL AND {IS_CONSISTENT}"
+    return vehicles.where(f"ended_at IS NOT NULL OR {IS_CONSISTENT}").selectExpr(
         "vehicle_id",
-        f"""greatest(date(first_at), IF(
-            ended_at IS NOT NULL AND {IS_CONSISTENT}, least(date(ended_at), DATE '{earliest}'), NULL)) AS since""",
+        f"greatest(date(first_at), IF({goes_on}, least(date(ended_at), DATE '{earliest}'), NULL)) AS since",
         "date(last_at) AS until",
         f"{IS_CONSISTENT} AS has_rows",
     )

@@ -132,7 +132,7 @@ def test_compaction_bounds_the_files_and_leaves_tidy_days_alone(spark, tmp_path)
     assert table.compact(rows_per_file=10) == [] and files_under(tmp_path) == compacted
 
 
-def test_a_change_table_writes_only_the_changes_and_merges_them_each_time_round(spark, tmp_path):
+def test_a_change_table_writes_only_the_changes_and_merges_them_once_a_cycle(spark, tmp_path):
     table, expected = ChangeTable(spark, str(tmp_path), KEYED, ["name"], slots=3), {}
     batches = [(0, [None, *"abcdef"]), (1, "a"), (2, "ag"), (3, "b"), (3, "b"), (4, [None]), (5, ""), (0, "a")]
     for number, names in batches:
