@@ -1,10 +1,10 @@
 """A language model of bytes by online logistic context mixing (Mahoney, 2005), in NumPy.
 
 Each byte is predicted bit by bit. For every context order, a hashed table of counts from the training corpus gives a
-probability. A mixer adds their log-odds, with a set of weights that a gate chooses from the bit's place in its byte
-and from whether the longest context is well known. An adaptive probability map then refines the result. Mixer and map
-start afresh with each text and learn as they read it, always after predicting, so a score is a true code length and
-does not depend on any other text being scored.
+probability. A mixer adds their log-odds, with a set of weights that a gate chooses by the state of the longest context:
+rarely seen, well known, or so sure that the bit is *settled* and takes that context's probability alone. For the other,
+*open* bits an adaptive probability map then refines the result. Mixer and map start afresh with each text and learn as
+they read it, always after predicting, so a score is a true code length and depends on no other text that is scored.
 """
 
 from __future__ import annotations
