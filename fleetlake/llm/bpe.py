@@ -14,11 +14,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetlake.llm.arrays import bounds_of, from_lists, positions_in, ranges, row_numbers
+from fleetlake.llm.frames import id_and_text
 from fleetlake.llm.pieces import PLAIN_WORD, PieceEncoder, Vocabulary, encode_documents
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Texts
@@ -26,6 +28,7 @@ from fleetlake.llm.texts import Texts
 # The split pattern of byte-level BPE, as it reads for ASCII text.
 _ASCII_WORD = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 _NEVER = np.iinfo(np.int32).max
+_DECODED = "doc_id long, ids array<int>, text string"
 
 
 class Merges:
@@ -193,21 +196,39 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encode_documents(documents, SpeculativeEncoder(vocabulary))
 
 
+def _spell(tokens: pa.Array, lists: pa.ListArray) -> list[str]:
+    """The text of each list of ids. The last of ``tokens`` is empty and stands for every unknown id."""
+    (ids, bounds), unknown = from_lists(lists), len(tokens) - 1
+    spelled = Texts.of(tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)))
+    texts = Texts(spelled.data, spelled.bounds[bounds])
+    return [texts[row].tobytes().decode(errors="replace") for row in range(len(texts))]
+
+
+def _shared_tokens(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast[pa.Array]:
+    return spark.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.large_binary()))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, added tokens included.
 
     Ids that are null or not in the vocabulary are skipped, a null list is an empty text, and bytes that do not form
     UTF-8 become replacement characters.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.large_binary()))
+    tokens = _shared_tokens(encoded.sparkSession, vocabulary)
 
     def spell(part: pa.RecordBatch) -> Columns:
-        ids, bounds = from_lists(part["ids"])
-        unknown = len(shared.value) - 1
-        spelled = Texts.of(shared.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)))
-        texts = Texts(spelled.data, spelled.bounds[bounds])
-        decoded = [texts[row].tobytes().decode(errors="replace") for row in range(len(texts))]
-        return {"doc_id": part["doc_id"], "ids": part["ids"], "text": decoded}
-
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_slices(rows, spell, "doc_id long, ids array<int>, text string")
+        return {"doc_id": part["doc_id"], "ids": part["ids"], "text": _spell(tokens.value, part["ids"])}
+
+    return map_slices(encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")), spell, _DECODED)
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode` of :func:`encode` in one pass, which needs one Python worker for a task instead of two."""
+    tokens = _shared_tokens(documents.sparkSession, vocabulary)
+    encoder = documents.sparkSession.sparkContext.broadcast(SpeculativeEncoder(vocabulary))
+
+    def there_and_back(part: pa.RecordBatch) -> Columns:
+        ids = encoder.value.encode(part["text"])
+        return {"doc_id": part["doc_id"], "ids": ids, "text": _spell(tokens.value, ids)}
+
+    return map_slices(id_and_text(documents), there_and_back, _DECODED)

@@ -107,8 +107,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give its number of tokens and digests of both results."""
-    vocabulary = Vocabulary.load(spark)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir), Vocabulary.load(spark)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -51,6 +51,5 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str)
 
 def tokenize(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and the ``text`` decoded from them, for every row. A null text has no ids."""
-    vocabulary = Vocabulary.load(spark)
-    decoded = bpe.decode(bpe.encode(documents, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(documents, Vocabulary.load(spark))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")

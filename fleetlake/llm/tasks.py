@@ -24,6 +24,8 @@ type Columns = Mapping[str, object]
 
 # Working arrays take some tens of bytes for each byte of text, so this keeps a worker at a few tens of megabytes.
 SLICE_BYTES = 1 << 19
+# Spark's own batches are 64 MB, held on both sides of each worker. Unless the session says otherwise, these are used.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: weakref.WeakSet = weakref.WeakSet()
@@ -73,10 +75,13 @@ def map_partitions(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Give ``function`` the slices of each partition. It yields the columns of ``schema`` by name."""
+    spark = rows.sparkSession
     with _shipping:
-        _ship_package(rows.sparkSession)
+        _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
-    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     layout = to_arrow_schema(fields, prefers_large_types=large)
 
     def typed(values: object, kind: pa.DataType) -> pa.Array:
