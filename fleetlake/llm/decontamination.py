@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import to_lists, window_hashes
+from fleetlake.llm.bit_filter import BitFilter
 from fleetlake.llm.frames import id_and_text, one_row_per_id, small_side, valid_text
 from fleetlake.llm.tasks import Columns, map_partitions
 from fleetlake.llm.templates import Slot, Tokens
 from fleetlake.scratch import materialize
 
-# The bit filter of the benchmark's windows has about 256 bits for each, but never more than this power of two.
-_MAX_FILTER_BITS = 28
 _WINDOWS = "id long, n_tokens int, position int, window long, values array<long>, slots array<tinyint>"
 
 
@@ -44,8 +43,8 @@ class Matching:
     max_conflict_share: float = 0.1
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], wanted: Broadcast[np.ndarray] | None = None) -> DataFrame:
-    """The windows of (``id``, ``text``) rows, if their hash has its bit in the filter ``wanted``.
+def _windows(texts: DataFrame, widths: Sequence[int], wanted: Broadcast[BitFilter] | None = None) -> DataFrame:
+    """The windows of (``id``, ``text``) rows, as far as they pass the filter ``wanted``.
 
     A window is taken as a template only if at least a quarter of it is ordinary words; else any table of figures or
     list of names would match.
@@ -57,7 +56,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Broadcast[np.ndarr
             for is_template, sequence in ((False, tokens.values), (True, tokens.template())):
                 for width in widths:
                     hashes = window_hashes(sequence, width)
-                    starts = np.flatnonzero(_may_hold(wanted.value, hashes)) if wanted else np.arange(len(hashes))
+                    starts = np.flatnonzero(wanted.value.may_hold(hashes)) if wanted else np.arange(len(hashes))
                     rows = np.searchsorted(tokens.bounds, starts, "right") - 1
                     inside = starts + width <= tokens.bounds[rows + 1]
                     rows, covered = rows[inside], starts[inside][:, None] + np.arange(width)
@@ -78,23 +77,6 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: Broadcast[np.ndarr
     return map_partitions(texts, cut, _WINDOWS)
 
 
-def _bit_filter(windows: DataFrame) -> np.ndarray:
-    """One bit for the leading bits of each window's hash. It spares the shuffle nearly all windows of the corpus."""
-    bits = min(windows.count().bit_length() + 8, _MAX_FILTER_BITS)
-    numbered = windows.select(F.shiftrightunsigned("window", 64 - bits).alias("bit"))
-    words = numbered.groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS int)))").alias("content")
-    )
-    found, filled = words.toArrow(), np.zeros(1 << (bits - 6), "<i8")
-    filled[found["word"].to_numpy()] = found["content"].to_numpy()
-    return filled.view(np.uint8)
-
-
-def _may_hold(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = (hashes >> (65 - (8 * len(bit_filter)).bit_length())).view(np.int64)
-    return (bit_filter.take(bit >> 3) >> (bit.astype(np.uint8) & 7)) & 1
-
-
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of each distinct text of the benchmark, whose ``id`` is a hash of that text."""
     texts = benchmark.select(valid_text()).distinct().select(F.xxhash64("text").alias("id"), "text")
@@ -139,7 +121,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """
     items = materialize(_item_windows(benchmark, matching))
     widths = sorted(row[0] for row in items.select(F.size("slots")).distinct().collect())
-    wanted = documents.sparkSession.sparkContext.broadcast(_bit_filter(items))
+    wanted = documents.sparkSession.sparkContext.broadcast(BitFilter.of(items, "window"))
     texts = id_and_text(one_row_per_id(documents.select("doc_id", "text"))).toDF("id", "text")
     found = _windows(texts, widths, wanted).select(F.col("id").alias("doc_id"), "position", "window", "values")
     items = items.toDF("item", "item_tokens", "item_position", "window", "item_values", "item_slots")

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import bounds_of, from_lists, positions_in, row_numbers, to_lists
+from fleetlake.llm.arrays import bounds_of, from_lists, positions_in, reduce_rows, row_numbers, to_lists
+from fleetlake.llm.bit_filter import BitFilter
 from fleetlake.llm.components import connected_components, smallest_reachable
 from fleetlake.llm.frames import (
     hot_groups,
@@ -132,12 +133,14 @@ def _prefixes(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The shingles of each set that could be the rarest one which it has in common with a linked set.
 
     ``remaining`` counts the set's shingles that are no rarer. The commonest shingles, which make up most of a large
-    family of copies, are broadcast and ranked in place; only the others are joined with their counts.
+    family of copies, are broadcast and ranked in place; those that a filter shows to be in no other set are dropped,
+    and so is a set that has too many of them. Only the rest are joined with their counts.
     """
     shared = _shared_shingles(sets)
     commonest_first = [("members", "descending"), ("shingle", "ascending")]
     hot = hot_groups(shared).toArrow().sort_by(commonest_first)["shingle"].to_numpy()
     ranking = sets.sparkSession.sparkContext.broadcast((np.sort(hot), np.append(np.argsort(hot), len(hot))))
+    sieve = sets.sparkSession.sparkContext.broadcast(BitFilter.of(shared, "shingle"))
     top, bottom = settings.threshold.as_integer_ratio()
 
     def rank_hot(part: pa.RecordBatch) -> Columns:
@@ -147,13 +150,15 @@ def _prefixes(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
         is_hot, sizes = entry[order] >= 0, np.diff(bounds)[rows]
         hot_before = bounds_of(is_hot)
         hot_remaining = hot_before[1:] - hot_before[bounds[rows]]
-        needed = ~is_hot | (hot_remaining * bottom >= sizes * top)
+        may_be_shared = sieve.value.may_hold(values[order])
+        most_remaining = np.where(is_hot, hot_remaining, reduce_rows(np.add, may_be_shared, bounds, np.int64)[rows])
+        needed = may_be_shared & (most_remaining * bottom >= sizes * top)
         columns = {"size": sizes, "shingle": values[order], "is_hot": is_hot, "remaining": hot_remaining}
         return {"doc_id": part["doc_id"].take(rows[needed])} | {name: own[needed] for name, own in columns.items()}
 
     schema = "doc_id long, size long, shingle long, is_hot boolean, remaining long"
     shingles = materialize(map_slices(sets, rank_hot, schema))
-    others = join_groups(shingles.where("NOT is_hot"), shared, ["shingle"]).where("members IS NOT NULL")
+    others = shingles.where("NOT is_hot").join(small_side(shared), "shingle")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("members"), "shingle"))
     others = others.withColumn("remaining", F.col("remaining") + place).drop("members")
     ranked = shingles.where("is_hot").unionByName(others)
