@@ -30,11 +30,14 @@ from fleetlake.llm.frames import (
 from fleetlake.llm.tasks import Columns, map_slices
 from fleetlake.llm.texts import Spans, Texts
 from fleetlake.scratch import materialize
+from fleetlake.session import configured
 
 # A stretch of words: what identifies its content, the numbers of its first word and of the one after it, and whether
 # its own text holds it earlier.
 _SAME = ["digest", "letters"]
 _STRETCHES = "doc_id long, digest long, letters int, start int, end int, again boolean"
+# Otherwise the files of a finished shuffle stay on disk until some garbage collection finds them.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 
 
@@ -159,11 +162,12 @@ def _cut_out(part: pa.RecordBatch) -> Columns:
 
 def _repeated(stretches: DataFrame, chunking: Chunking) -> DataFrame:
     """The stretches whose content occurs more than once, stored with whether each ``is_later`` than one that stays."""
-    groups = shared_groups(stretches, _SAME, F.min("doc_id").alias("owner"))
     is_later = (F.col("doc_id") > F.col("owner")) | (F.col("again") & F.lit(chunking.within_documents))
-    # The stretches are computed a second time for this join, which costs less than a table as large as the corpus.
-    joined = join_many_groups(stretches, groups, _SAME).where("members IS NOT NULL")
-    return materialize(joined.select("doc_id", "digest", "members", "start", "end", is_later.alias("is_later")))
+    with configured(stretches.sparkSession, _FREE_SHUFFLES_AT_ONCE):
+        groups = shared_groups(stretches, _SAME, F.min("doc_id").alias("owner"))
+        # The stretches are computed a second time for this join, which costs less than a table as large as the corpus.
+        joined = join_many_groups(stretches, groups, _SAME).where("members IS NOT NULL")
+        return materialize(joined.select("doc_id", "digest", "members", "start", "end", is_later.alias("is_later")))
 
 
 def _runs(seeds: DataFrame) -> DataFrame:
