@@ -28,9 +28,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A piece that is one word of Latin, Greek or Cyrillic letters is not split further by the pre-tokenizer.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-ҁ]+")
 
-# What a worker remembers takes 64 MB for the table and 48 MB for the ids.
-_TABLE_BITS = 21
-_REMEMBERED_IDS = 12 << 20
+# What a worker remembers takes 32 MB for the table and as much for the ids.
+_TABLE_BITS = 20
+_REMEMBERED_IDS = 8 << 20
 _KEY_BYTES = 23
 
 _ASCII_SPACES = b" \t\n\v\f\r"

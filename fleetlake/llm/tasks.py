@@ -90,6 +90,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(slices(batches, slice_bytes)):
             yield pa.record_batch([typed(columns[field.name], field.type) for field in layout], schema=layout)
+        # A worker outlives its task, and would else keep the most memory that any task ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, fields)
 
