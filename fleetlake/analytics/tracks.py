@@ -33,6 +33,8 @@ STILL_SILENCE_SECONDS = 600
 
 # Time bounds the number of a vehicle's slots, however much it sends, so this window cannot skew.
 _ALONG_SLOTS = "PARTITION BY vehicle_id ORDER BY slot"
+# The time within a slot of this length and an event's index fit into one 64-bit number.
+_LONGEST_SLOT_MICROS = 30 * MICROS_PER_MINUTE
 
 
 def track(fact: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> Timeline:
@@ -107,14 +109,9 @@ def speed_profile(fact: DataFrame, cells_per_degree: int = 64) -> DataFrame:
 def reporting_gaps(fact: DataFrame, longer_than_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """The silences between two events of a vehicle, except those that follow a deregister.
 
-    No gap fits into a slot of time as long as the limit, so only the first and last event of each slot matter.
+    No gap fits into a slot of time no longer than the limit, so only the first and last event of each slot matter.
     """
-    slots = summarize(
-        derive(fact, slot=time_bucket("event_at", longer_than_seconds * MICROS_PER_SECOND)),
-        ["vehicle_id", "slot"],
-        opening="min(struct(event_at, event_index, event))",
-        closing=f"max(struct(event_at, event_index, event, {PERIOD_ID}))",
-    )
+    slots = _slot_ends(fact, min(longer_than_seconds * MICROS_PER_SECOND, _LONGEST_SLOT_MICROS))
     paired = derive(slots, before=f"lag(closing) OVER ({_ALONG_SLOTS})")
     gaps = paired.where("NOT before.event <=> 'deregister'").selectExpr(
         "vehicle_id",
@@ -127,6 +124,24 @@ def reporting_gaps(fact: DataFrame, longer_than_seconds: int = SILENCE_SECONDS)
     return gaps.where(f"gap_seconds > {longer_than_seconds}")
 
 
+def _slot_ends(fact: DataFrame, slot_micros: int) -> DataFrame:
+    """The ``opening`` and ``closing`` event of each vehicle and slot of time.
+
+    Spark sorts its input to pick a row that holds text. So the fact is first reduced with the texts as keys and one
+    number for time and index, and only what remains is sorted, in the order in which the slots are then walked.
+    """
+    index = f"coalesce(event_index + {1 << 31}L, 0)"
+    place = f"shiftleft(pmod({to_micros('event_at')}, {slot_micros}), 32) + {index}"
+    kinds = summarize(
+        derive(fact, slot=time_bucket("event_at", slot_micros), place=place),
+        ["vehicle_id", "slot", "event", PERIOD_ID],
+        opening="struct(min(place) AS place, min(event_at) AS event_at, event)",
+        closing=f"struct(max(place) AS place, max(event_at) AS event_at, event, {PERIOD_ID})",
+    )
+    ends = {"opening": "min(opening)", "closing": "max(closing)"}
+    return summarize(kinds.repartition("vehicle_id"), ["vehicle_id", "slot"], **ends)
+
+
 def stops(fact: DataFrame, min_seconds: int = 180, max_silence_seconds: int = STILL_SILENCE_SECONDS) -> DataFrame:
     """Where and for how long vehicles stood still: unbroken runs of fixes at exactly one position.
 
