@@ -56,9 +56,13 @@ def any_file(spark: SparkSession, folder: str) -> str | None:
 
 def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = locate(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else ()
-    names = (entry.getPath().getName() for entry in entries)
-    return (name for name in names if not name.startswith((".", "_")))
+    if not system.exists(location):
+        return iter(())
+    # The listing leaves the JVM as one text, since asking for each name would take three calls for every entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
+    return (name for name in names if name and not name.startswith((".", "_")))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

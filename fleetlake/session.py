@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Opening a file costs more than its few rows, so a small write into many folders should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The mart has a folder for each period. A few hundred are listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A refresh or a micro-batch generates more classes than the default cache holds, and the next needs them again.

@@ -174,3 +174,11 @@ def test_a_scope_removes_only_the_scratch_made_in_it(spark):
     with scope(), staged(kept):
         inner_file = materialize(kept).inputFiles()[0]
     assert not filesystem.exists(spark, inner_file) and kept.count() == 3
+
+
+def test_a_listing_gives_odd_names_unchanged_and_leaves_out_hidden_ones(spark, tmp_path):
+    assert filesystem.list_names(spark, str(tmp_path)) == filesystem.list_names(spark, f"{tmp_path}/missing") == []
+    names = ["a b", "a%20b", "a,b", "day=1", "two\nlines", "what?#"]
+    for name in (*names, "_SUCCESS", ".hidden"):
+        (tmp_path / name).touch()
+    assert filesystem.list_names(spark, str(tmp_path)) == names
