@@ -67,6 +67,12 @@ def test_only_the_needed_nested_fields_are_read(spark, export, plan_of):
     assert "EqualTo(on_entity,vehicle)" in plan
 
 
+def test_gaps_are_found_with_one_sort_that_follows_the_aggregation(spark, export, plan_of):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(movement.reporting_gaps(spark, export)), re.MULTILINE)
+    assert steps.count("Sort") == 1
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Sort")
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, export, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(reports.top_vehicles_per_period(spark, export)))
 

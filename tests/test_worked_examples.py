@@ -122,6 +122,11 @@ class TestTracks:
         found = tracks.reporting_gaps(fact_of(spark, *(event("a", *kind) for kind in kinds)))
         assert_same_rows(found, [("a", at(300), at(600.5), 300.5, None, "deregister")])
 
+    def test_a_limit_of_hours_finds_only_longer_gaps(self, spark):
+        fact = fact_of(spark, *(event("a", seconds, "update") for seconds in (0, 3000, 7000, 14200, 21401)))
+        found = tracks.reporting_gaps(fact, longer_than_seconds=7200)
+        assert_same_rows(found, [("a", at(14200), at(21401), 7201.0, None, "update")])
+
     def test_a_stop_lasts_180_seconds_and_survives_a_silence_of_exactly_600(self, spark):
         times = {"long": (0, 600, 1201, 1381), "short": (0, 179)}
         fact = fact_frame(spark, [(vehicle, seconds, 1, 2) for vehicle, own in times.items() for seconds in own])
