@@ -32,6 +32,8 @@ PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρά-ώЀ-ҁ]+")
 _TABLE_BITS = 20
 _REMEMBERED_IDS = 8 << 20
 _KEY_BYTES = 23
+# A piece takes over a hundred bytes of working arrays, so a very long text is encoded in shares of this many.
+_PIECES_AT_ONCE = 1 << 17
 
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The bytes with which a white-space character can begin in UTF-8.
@@ -167,19 +169,27 @@ class PieceEncoder(ABC):
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each whole text."""
-        texts, memory = Texts.of(column), self._memory
+        texts = Texts.of(column)
         cuts = self._cuts(texts)
-        keys = memory.keys(texts, cuts[:-1], np.diff(cuts))
-        memory.make_room(len(texts.data))
+        shares = (cuts[first : first + _PIECES_AT_ONCE + 1] for first in range(0, len(cuts), _PIECES_AT_ONCE))
+        encoded = (self._look_up_or_encode(Texts(texts.data[own[0] : own[-1]], own - own[0])) for own in shares)
+        ids, sizes = map(np.concatenate, zip(*encoded))
+        return to_lists(ids, bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)])
+
+    def _look_up_or_encode(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the pieces, and how many each has."""
+        memory = self._memory
+        keys = memory.keys(pieces, pieces.bounds[:-1], np.diff(pieces.bounds))
+        memory.make_room(len(pieces.data))
         unknown, starts, sizes = memory.find(keys)
         if len(unknown):
-            pieces = pc.dictionary_encode(Texts(texts.data, cuts).to_arrow().take(unknown))
-            piece_at, example = pieces.indices.to_numpy(), np.empty(len(pieces.dictionary), np.int64)
+            new = pc.dictionary_encode(pieces.to_arrow().take(unknown))
+            piece_at, example = new.indices.to_numpy(), np.empty(len(new.dictionary), np.int64)
             example[piece_at] = unknown
-            ids, bounds = self.encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+            ids, bounds = self.encode_pieces(new.dictionary.to_numpy(zero_copy_only=False).tolist())
             starts[unknown] = memory.add(keys[:, example], ids, bounds)[piece_at]
             sizes[unknown] = np.diff(bounds)[piece_at]
-        return to_lists(memory.ids.take(ranges(starts, sizes)), bounds_of(sizes)[np.searchsorted(cuts, texts.bounds)])
+        return memory.ids.take(ranges(starts, sizes)), sizes
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         at = np.flatnonzero(texts.data < ord("A"))

@@ -131,3 +131,10 @@ def test_checksums_of_the_sample_corpus(spark, data_root, library_ids):
         for (doc_id, text), own in zip(texts, ids)
     ]
     assert_same_rows(queries.bpe_round_trip(spark, folder), expected)
+
+
+@pytest.mark.parametrize("share", [1, 2, 7])
+def test_ids_do_not_depend_on_how_many_pieces_are_encoded_at_once(vocabulary, library_ids, monkeypatch, share):
+    monkeypatch.setattr(pieces, "_PIECES_AT_ONCE", share)
+    texts = ["It's one,  two\n\nthree: 45 straße " * 5, None, "", "日本語　の文 😀", "last", ""]
+    assert bpe.SpeculativeEncoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
