@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from fleetlake.llm.arrays import GOLDEN, bounds_of, factorize, reduce_rows
+from fleetlake.llm.arrays import bounds_of, factorize, mix, reduce_rows
 from fleetlake.llm.texts import Texts
 
 # Two bytes that UTF-8 never uses: one fills the context before a text, and one is predicted as its end.
@@ -36,16 +37,17 @@ _EVENTS_AT_ONCE = 4096
 _LANES = 16
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-# A line of 16 slots holds the binary tree of one half of a byte. These are the four nodes on the way to each half.
+# A binary tree of 15 nodes predicts one half of a byte. These are the four nodes on the way to each half.
 _NODES = (16 + np.arange(16)[:, None]) >> (4 - np.arange(4))
+# What each half adds to the zeros and the ones of each node.
+_TREE = np.eye(32, dtype=np.float32)[2 * _NODES + _BITS[:16, 4:]].sum(axis=1)
 
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """The context orders (ascending, at most 7), the size of the table that they share, and the pace of learning."""
+    """The context orders (ascending, at most 7) and the pace of learning."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
-    table_bits: int = 22
     block_bits: int = 1024
     mixer_rate: float = 0.0006
     map_rate: float = 0.003
@@ -64,33 +66,69 @@ class MixingSettings:
     def bytes_of(self, events: np.ndarray) -> np.ndarray:
         return (events >> 8 * self.orders[-1]).astype(np.uint8)
 
-    def slots(self, events: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the table slots that predict the eight bits of each event."""
+    def halves_of(self, events: np.ndarray) -> np.ndarray:
+        """The upper and then the lower four bits of each event's byte."""
         own = self.bytes_of(events)
-        halves = np.column_stack((own >> 4, own & 15))
-        known_half = np.column_stack((np.zeros_like(own), 16 + halves[:, 0]))
-        nodes = _NODES.take(halves, axis=0)
+        return np.column_stack((own >> 4, own & 15)).ravel()
+
+    def keys(self, events: np.ndarray) -> Iterator[np.ndarray]:
+        """For each order, a hash of the context of each half. It is one-to-one, so no two contexts have the same."""
+        own = self.bytes_of(events)
+        known_half = np.column_stack((np.zeros_like(own), 16 + (own >> 4)))
         for order in self.orders:
             context = (events >> 8 * (self.orders[-1] - order)) & np.uint64((1 << 8 * order) - 1)
-            keys = ((context << 8 | order << 5)[:, None] | known_half) * GOLDEN
-            lines = ((keys ^ keys >> 32) * GOLDEN >> (68 - self.table_bits)).view(np.int64)
-            yield (16 * lines[:, :, None] + nodes).reshape(-1, 8)
+            yield mix((context << 8 | order << 5)[:, None] | known_half).ravel()
 
 
-def count_bits(counts: np.ndarray, texts: Texts, settings: MixingSettings) -> None:
-    """Add the texts to ``counts``, a flat table of the zeros and ones seen in each slot."""
-    events, times = np.unique(settings.events(texts)[0], return_counts=True)
-    bits, times = _BITS.take(settings.bytes_of(events), axis=0), np.repeat(times.astype(counts.dtype), 8)
-    for slots in settings.slots(events):
-        np.add.at(counts, (2 * slots + bits).ravel(), times)
+@dataclass(frozen=True)
+class CountTable:
+    """A line for each context, by ascending key: how often each of the 16 halves of a byte followed it."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def _buckets(self) -> tuple[int, np.ndarray]:
+        """The shift that turns a key into its bucket, and each bucket's first line. Buckets outnumber the lines."""
+        shift = 64 - len(self.keys).bit_length()
+        sizes = np.bincount((self.keys >> shift).view(np.int64), minlength=1 << 64 - shift)
+        return shift, np.minimum(bounds_of(sizes), len(self.keys) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The line of each key, or -1. Its leading bits choose a bucket, and all its bits are checked."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        shift, first_lines = self._buckets
+        lines = first_lines.take((keys >> shift).view(np.int64))
+        behind = np.flatnonzero((self.keys.take(lines) < keys) & (keys <= self.keys[-1]))
+        while len(behind):
+            lines[behind] += 1
+            behind = behind[self.keys.take(lines[behind]) < keys[behind]]
+        return np.where(self.keys.take(lines) == keys, lines, -1)
+
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of each key, which are zeros if the table lacks it."""
+        lines, counts = self.find(keys), np.zeros((len(keys), 16), np.float32)
+        found = np.flatnonzero(lines >= 0)
+        counts[found] = self.counts.take(lines[found], axis=0)
+        return counts
+
+
+def count_contexts(events: np.ndarray, times: np.ndarray, settings: MixingSettings) -> CountTable:
+    """The table of some events, each of which occurred so many ``times``."""
+    keys, lines = np.unique(np.concatenate(list(settings.keys(events))), return_inverse=True)
+    counts = np.zeros((len(keys), 16), np.int64)
+    for of_order in np.split(lines, len(settings.orders)):
+        np.add.at(counts.ravel(), 16 * of_order + settings.halves_of(events), np.repeat(times, 2))
+    return CountTable(keys, counts)
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The bit predictors: for each slot, how many zeros and ones the training corpus had there."""
+    """The bit predictors: the counts of the training corpus, in tables that each hold some of its contexts."""
 
     settings: MixingSettings
-    counts: np.ndarray
+    tables: tuple[CountTable, ...]
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """The bits that each whole text and its end cost."""
@@ -115,8 +153,11 @@ class MixingModel:
         """
         odds = np.empty((len(self.settings.orders), len(events), 8), np.float32)
         chance = np.float32(0.5)
-        for own, slots in zip(odds, self.settings.slots(events)):
-            counts = self.counts.take(slots, axis=0)
+        halves = self.settings.halves_of(events)
+        nodes = (16 * np.arange(len(halves))[:, None] + _NODES.take(halves, axis=0)).reshape(-1, 8)
+        for own, keys in zip(odds, self.settings.keys(events)):
+            trees = sum(table.counts_of(keys) for table in self.tables) @ _TREE
+            counts = trees.reshape(-1, 2).take(nodes, axis=0)
             seen = counts[..., 0] + counts[..., 1]
             chance = ((counts[..., 1] + _BACKOFF_COUNT * chance) / (seen + _BACKOFF_COUNT)).clip(3e-5, 1 - 3e-5)
             np.log(chance / (1 - chance), out=own)
@@ -150,8 +191,12 @@ class MixingModel:
             against = np.exp(-mixed - corrections.take(levels)) * is_real
             nats[live] += np.log1p(against).sum(axis=1)
 
-            mixer_errors = np.float32(settings.mixer_rate / _STEPS_PER_NAT**2) / (1 + np.exp(mixed))
-            weights[live] += (mixer_errors[:, None] @ given)[:, 0]
+            slope = (1 / (1 + np.exp(mixed))[:, None] @ given)[:, 0]
+            # The errors of a whole block can add up to a step far past the best weights. The cost of a bit has a
+            # curvature of at most a quarter, which gives the longest step that cannot overshoot.
+            curvature = np.square(given @ slope[:, :, None]).sum(axis=1) / 4
+            safe_rate = np.square(slope).sum(axis=1, keepdims=True) / np.maximum(curvature, 1e-30)
+            weights[live] += np.minimum(settings.mixer_rate / _STEPS_PER_NAT**2, safe_rate) * slope
             errors = np.bincount(levels.ravel(), (against / (1 + against)).ravel(), corrections.size)
             errors = errors.reshape(corrections.shape)
             corrections += (settings.map_rate * (errors - errors[:, ::-1])).clip(-0.5, 0.5)

@@ -6,81 +6,122 @@ Both lower-case A-Z. In both, a null text is empty and a repeated training row c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import bounds_of, reduce_rows, to_lists
-from fleetlake.llm.context_mixing import MixingModel, MixingSettings, count_bits
+from fleetlake.llm.arrays import bounds_of, factorize, from_lists, reduce_rows, to_lists
+from fleetlake.llm.context_mixing import CountTable, MixingModel, MixingSettings, count_contexts
 from fleetlake.llm.frames import id_and_text, one_row_per_id, valid_text
 from fleetlake.llm.tasks import Columns, map_partitions, map_slices
 from fleetlake.llm.texts import Texts
 from fleetlake.scratch import materialize
+from fleetlake.session import MAX_BROADCAST_ROWS
 
-# Tables of counts are summed in this many blocks, each by a task of its own.
-_BLOCKS = 1024
-# A task hands its table on after this much text, long before a count could overflow.
-_BYTES_PER_TABLE = 1 << 29
 # The counts of this many of the commonest words, of at most so many bytes, are broadcast. The others are joined.
 COMMON_WORDS = 200_000
 _COMMON_WORD_BYTES = 64
 _SLICE_BYTES = 2 << 20
+_SLICED_TEXTS = "slice long, doc_id long, text string"
+_SCORES = "doc_id long, score double, bits_per_byte double"
 
 
-def train_mixing_model(documents: DataFrame, settings: MixingSettings = MixingSettings()) -> MixingModel:
+@dataclass(frozen=True)
+class TrainedModel:
+    """The counts of all contexts of a corpus: the ``common`` ones in memory, and the ``rare`` ones, if any, stored."""
+
+    settings: MixingSettings
+    common: CountTable
+    rare: DataFrame | None
+
+
+def _events(column: pa.Array, settings: MixingSettings) -> np.ndarray:
+    return settings.events(Texts.of(column).lower_ascii())[0]
+
+
+def _count_table(lines: pa.Table) -> CountTable:
+    keys, rows = np.unique(lines["key"].to_numpy().view(np.uint64), return_index=True)
+    return CountTable(keys, from_lists(lines["counts"].combine_chunks())[0].reshape(-1, 16)[rows])
+
+
+def train_mixing_model(documents: DataFrame, settings: MixingSettings = MixingSettings()) -> TrainedModel:
     """Count every bit of every ``text`` in all its contexts. Without any text, the model finds all bytes alike.
 
-    Each task fills a table of fixed size; the tables are summed block by block, and only the sum leaves the cluster.
+    Each distinct context has a line of its own in a partitioned table. Only the commonest lines leave the cluster: at
+    most ``spark.fleetlake.maxBroadcastRows``, of 72 bytes each.
     """
-    cells = 2 << settings.table_bits
 
-    def blocks(counts: np.ndarray) -> Iterator[Columns]:
-        for number, block in enumerate(counts.reshape(_BLOCKS, -1)):
-            if block.any():
-                yield {"block": [number], "counts": [block.tobytes()]}
+    def count_events(part: pa.RecordBatch) -> Columns:
+        counted = pc.value_counts(_events(part["text"], settings).view(np.int64))
+        return {"event": counted.field("values"), "times": counted.field("counts")}
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts, read = np.zeros(cells, np.uint32), 0
-        for part in parts:
-            texts = Texts.of(part["text"]).lower_ascii()
-            count_bits(counts, texts, settings)
-            if (read := read + len(texts.data) + len(texts)) > _BYTES_PER_TABLE:
-                yield from blocks(counts)
-                counts[:], read = 0, 0
-        yield from blocks(counts)
-
-    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells // _BLOCKS)
-        for batch in batches:
-            total += Texts.of(batch["counts"]).data.view(np.uint32).reshape(-1, len(total)).sum(axis=0)
-        yield pa.record_batch({"block": pa.array(key), "counts": [total.astype(np.float32).tobytes()]})
-
-    schema = "block int, counts binary"
-    partial = map_partitions(documents.select(valid_text()), count, schema, _SLICE_BYTES)
-    summed = partial.groupBy("block").applyInArrow(add_up, schema).toArrow()
-    table = np.zeros((_BLOCKS, cells // _BLOCKS), np.float32)
-    for number, block in zip(summed["block"].to_pylist(), summed["counts"]):
-        table[number] = np.frombuffer(block.as_buffer(), np.float32)
-    return MixingModel(settings, table.reshape(-1, 2))
-
-
-def score_with_mixing(documents: DataFrame, model: MixingModel) -> DataFrame:
+    def count_lines(part: pa.RecordBatch) -> Columns:
+        table = count_contexts(part["event"].to_numpy().view(np.uint64), part["times"].to_numpy(), settings)
+        lines, halves = table.counts.nonzero()
+        return {"key": table.keys[lines].view(np.int64), "half": halves, "times": table.counts[lines, halves]}
+
+    events = map_slices(documents.select(valid_text()), count_events, "event long, times long", _SLICE_BYTES)
+    events = events.groupBy("event").agg(F.sum("times").alias("times"))
+    sums = (F.sum(F.when(F.col("half") == half, F.col("times")).otherwise(0)) for half in range(16))
+    counts = F.array(*sums).cast("array<float>").alias("counts")
+    # Lines are ranked by a few hundred levels of frequency, which finds the commonest without a sort.
+    level = F.floor(8 * F.log2(F.sum("times"))).alias("level")
+    partial = map_slices(events, count_lines, "key long, half int, times long")
+    lines = materialize(partial.groupBy("key").agg(counts, level))
+
+    room, is_rare, rare = MAX_BROADCAST_ROWS.of(documents.sparkSession), F.lit(False), None
+    for number, size in sorted(lines.groupBy("level").count().collect(), reverse=True):
+        if (room := room - size) < 0:
+            is_rare = F.col("level") <= number
+            rare = lines.where(is_rare).drop("level")
+            break
+    return TrainedModel(settings, _count_table(lines.where(~is_rare).drop("level").toArrow()), rare)
+
+
+def _number_slices(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+        yield {"slice": np.full(len(part), number), "doc_id": part["doc_id"], "text": part["text"]}
+
+
+def score_with_mixing(documents: DataFrame, model: TrainedModel) -> DataFrame:
     """``doc_id``, ``score`` (log10 probability) and ``bits_per_byte`` of the whole text and its end, for every row.
 
-    The end counts as a byte, so an empty text has a score too. Null and repeated ids pass through.
+    The common contexts are broadcast, and each slice of texts gets the rare ones that it needs by a join, so a score
+    is the same wherever the counts are kept. The end counts as a byte, so an empty text has a score too. Null and
+    repeated ids pass through.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    settings, common = model.settings, documents.sparkSession.sparkContext.broadcast(model.common)
 
-    def score(part: pa.RecordBatch) -> Columns:
+    def score(part: pa.RecordBatch | Columns, *rare: CountTable) -> Columns:
         texts = Texts.of(part["text"]).lower_ascii()
-        bits = shared.value.code_lengths(texts)
+        bits = MixingModel(settings, (common.value, *rare)).code_lengths(texts)
         per_byte = bits / (np.diff(texts.bounds) + 1)
         return {"doc_id": part["doc_id"], "score": -bits * np.log10(2), "bits_per_byte": per_byte}
 
-    return map_slices(id_and_text(documents), score, "doc_id long, score double, bits_per_byte double", _SLICE_BYTES)
+    if model.rare is None:
+        return map_slices(id_and_text(documents), score, _SCORES, _SLICE_BYTES)
+
+    def missing_keys(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in parts:
+            for number in pc.unique(part["slice"]):
+                events, _ = factorize(_events(part["text"].filter(pc.equal(part["slice"], number)), settings))
+                for keys in settings.keys(events):
+                    missing = np.unique(keys[common.value.find(keys) < 0])
+                    yield {"slice": np.full(len(missing), number.as_py()), "key": missing.view(np.int64)}
+
+    def score_with_rare(rows: pa.Table, lines: pa.Table) -> pa.Table:
+        return pa.table(score({name: rows[name].combine_chunks() for name in ("doc_id", "text")}, _count_table(lines)))
+
+    # Stored, so that both readers see each text in the same slice.
+    sliced = materialize(map_partitions(id_and_text(documents), _number_slices, _SLICED_TEXTS, _SLICE_BYTES))
+    wanted = map_partitions(sliced, missing_keys, "slice long, key long", 2 * _SLICE_BYTES)
+    found = wanted.join(model.rare.hint("merge"), "key")
+    return sliced.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score_with_rare, _SCORES)
 
 
 def _words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:

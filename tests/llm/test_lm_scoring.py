@@ -12,23 +12,23 @@ import pyarrow as pa
 import pytest
 
 from fleetlake.llm import queries, queries_sql
-from fleetlake.llm.context_mixing import MixingModel, MixingSettings, count_bits
+from fleetlake.llm.context_mixing import MixingModel, MixingSettings, count_contexts
 from fleetlake.llm.lm_scoring import count_words, score_with_mixing, score_with_word_counts, train_mixing_model
 from fleetlake.llm.texts import Texts
+from fleetlake.session import MAX_BROADCAST_ROWS, configured
 from tests.llm.support import ODD_TEXTS, documents_of, duckdb_rows, prose, with_odd_keys, words_of
 from tests.support import assert_same_rows, rows_of
 
-SMALL = MixingSettings(table_bits=16)
+SETTINGS = MixingSettings()
 
 
 def texts_of(texts: list[str | None]) -> Texts:
     return Texts.of(pa.array(texts, pa.string())).lower_ascii()
 
 
-def model_of(texts: list[str | None], settings: MixingSettings = SMALL) -> MixingModel:
-    counts = np.zeros(2 << settings.table_bits, np.uint32)
-    count_bits(counts, texts_of(texts), settings)
-    return MixingModel(settings, counts.reshape(-1, 2).astype(np.float32))
+def model_of(texts: list[str | None], settings: MixingSettings = SETTINGS) -> MixingModel:
+    events, times = np.unique(settings.events(texts_of(texts))[0], return_counts=True)
+    return MixingModel(settings, (count_contexts(events, times, settings),))
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +40,14 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(sample):
     class WithoutEnds(MixingSettings):
         def events(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
             events, bounds = super().events(texts)
-            return np.delete(events, bounds[1:] - 1), texts.bounds
+            events = np.delete(events, bounds[1:] - 1)
+            # The next byte is put in here, because no text can hold the two that mark its start and its end.
+            events[texts.bounds[2:] - 1] |= np.arange(256, dtype=np.uint64) << 8 * self.orders[-1]
+            return events, texts.bounds
 
-    model = replace(model_of(sample[:50]), settings=WithoutEnds(table_bits=16, block_bits=64))
+    model = replace(model_of(sample[:50]), settings=WithoutEnds(block_bits=64))
     start = sample[60].lower().encode()[:400]
-    before, *after = model.code_lengths(Texts.of(pa.array([start, *(start + bytes([byte]) for byte in range(254))])))
+    before, *after = model.code_lengths(Texts.of(pa.array([start, *[start + b"\0"] * 256])))
     assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -59,8 +62,8 @@ def test_held_out_prose_costs_less_than_its_letters_in_disorder(sample):
 @pytest.mark.parametrize("rate", ["mixer_rate", "map_rate"])
 def test_mixer_and_map_each_adapt_to_an_unfamiliar_text(sample, rate):
     model, strange = model_of(sample[:50]), texts_of([" ".join(prose(Random(0), 2000))])
-    frozen = replace(SMALL, mixer_rate=0, map_rate=0)
-    adapting = replace(frozen, **{rate: getattr(SMALL, rate)})
+    frozen = replace(SETTINGS, mixer_rate=0, map_rate=0)
+    adapting = replace(frozen, **{rate: getattr(SETTINGS, rate)})
     with_it, without = (replace(model, settings=settings).code_lengths(strange)[0] for settings in (adapting, frozen))
     assert with_it < 0.95 * without
 
@@ -68,16 +71,42 @@ def test_mixer_and_map_each_adapt_to_an_unfamiliar_text(sample, rate):
 def test_spark_gives_the_counts_and_scores_of_one_process(spark):
     texts = ["The cat sat.", "The cat sat.", *ODD_TEXTS]
     rows = list(zip([None, *range(1, len(texts))], texts))
-    model = train_mixing_model(documents_of(spark, rows), SMALL)
-    assert np.array_equal(model.counts, model_of(texts).counts)
-    assert model.counts.sum(dtype=float) == 4 * 8 * (len(texts_of(texts).data) + len(texts))
+    model = train_mixing_model(documents_of(spark, rows), SETTINGS)
+    whole = model_of(texts)
+    (table,) = whole.tables
+    assert np.array_equal(model.common.keys, table.keys) and np.array_equal(model.common.counts, table.counts)
+    bits_counted = 4 * model.common.counts.sum(dtype=float)
+    assert bits_counted == 4 * 8 * (len(texts_of(texts).data) + len(texts))
     scores = {row.doc_id: row.score for row in score_with_mixing(documents_of(spark, rows), model).collect()}
-    alone = {doc_id: -model.code_lengths(texts_of([text]))[0] * math.log10(2) for doc_id, text in rows}
+    alone = {doc_id: -whole.code_lengths(texts_of([text]))[0] * math.log10(2) for doc_id, text in rows}
     assert scores == pytest.approx(alone, rel=1e-4)
 
 
+def test_unseen_contexts_take_no_counts_from_many_others(spark):
+    # Random letters and digits, made up for the test. They share no context but the start of a text.
+    letters = "".join(Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    digits = documents_of(spark, [(1, "".join(Random(0).choices("0123456789", k=2000)))])
+    few, many = (train_mixing_model(documents_of(spark, [(1, text)])) for text in (letters[:10], letters))
+    assert score_with_mixing(digits, many).first().score == pytest.approx(score_with_mixing(digits, few).first().score)
+
+
+@pytest.mark.usefixtures("full_scale")
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_contexts_beyond_the_broadcast_limit_are_joined_and_score_the_same(spark, sample, limit):
+    training = documents_of(spark, enumerate(sample[:30]))
+    rows = with_odd_keys(list(enumerate(sample[:200] + ODD_TEXTS)))
+    with configured(spark, {MAX_BROADCAST_ROWS.key: MAX_BROADCAST_ROWS.default}):
+        whole = train_mixing_model(training)
+    with configured(spark, {MAX_BROADCAST_ROWS.key: limit}):
+        split = train_mixing_model(training)
+    assert whole.rare is None and limit // 2 <= len(split.common.keys) <= limit
+    assert len(split.common.keys) + split.rare.count() == len(whole.common.keys)
+    joined, broadcast = (score_with_mixing(documents_of(spark, rows), model) for model in (split, whole))
+    assert_same_rows(joined, rows_of(broadcast))
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
-    model = train_mixing_model(documents_of(spark, []), SMALL)
+    model = train_mixing_model(documents_of(spark, []), SETTINGS)
     assert score_with_mixing(documents_of(spark, []), model).isEmpty()
     scored = score_with_mixing(documents_of(spark, [(1, None), (2, "text" * 2000)]), model).collect()
     assert [row.bits_per_byte for row in scored] == pytest.approx([8, 8], rel=1e-4)
