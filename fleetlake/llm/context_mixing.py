@@ -2,9 +2,9 @@
 
 Each byte is predicted bit by bit. For every context order, a hashed table of counts from the training corpus gives a
 probability. A mixer adds their log-odds, with a set of weights that a gate chooses by the state of the longest context:
-rarely seen, well known, or so sure that the bit is *settled* and takes that context's probability alone. For the other,
-*open* bits an adaptive probability map then refines the result. Mixer and map start afresh with each text and learn as
-they read it, always after predicting, so a score is a true code length and depends on no other text that is scored.
+rarely seen, well known, or so sure that the bit is *settled*. An adaptive probability map then refines the result.
+Mixer and map start afresh with each text and learn from every bit as they read it, always after predicting, so a score
+is a true code length and depends on no other text that is scored.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 
-from fleetlake.llm.arrays import bounds_of, factorize, mix, reduce_rows
+from fleetlake.llm.arrays import bounds_of, factorize, mix
 from fleetlake.llm.texts import Texts
 
 # Two bytes that UTF-8 never uses: one fills the context before a text, and one is predicted as its end.
@@ -28,8 +28,8 @@ _STEPS_PER_NAT = 12
 _BACKOFF_COUNT = np.float32(2)
 _WELL_KNOWN_COUNT = 16
 _SETTLED_LOG_ODDS = 3.5
-# At the start of a text, each order weighs so many times the one before it: for rare and for well-known contexts.
-_TRUST_IN_LONGER_CONTEXT = (1.5, 4.0)
+# At the start of a text, each order weighs so many times the one before it: if rare, well known and settled.
+_TRUST_IN_LONGER_CONTEXT = (1.5, 4.0, 16.0)
 # The map has a correction for each whole number of log-odds from -12 to 12.
 _MAP_LEVELS = 25
 # So many events are looked up at once and so many texts read side by side, to stay in the processor's cache.
@@ -55,6 +55,8 @@ class MixingSettings:
     def __post_init__(self) -> None:
         if not self.orders or list(self.orders) != sorted(self.orders) or self.orders[-1] > _HISTORY:
             raise ValueError(f"orders must ascend and be at most {_HISTORY}")
+        if self.block_bits < 8 or self.block_bits % 8:
+            raise ValueError("a block must hold whole bytes")
 
     def events(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Each byte of each text, and then its end, as a number whose lower bytes are its context; and their bounds."""
@@ -134,19 +136,17 @@ class MixingModel:
         """The bits that each whole text and its end cost."""
         events, bounds = self.settings.events(texts)
         distinct, event_at = factorize(events)
-        shares = np.split(distinct, range(_EVENTS_AT_ONCE, len(distinct), _EVENTS_AT_ONCE))
-        settled_nats, open_bits, inputs = map(np.concatenate, zip(*map(self._predict, shares)))
-        width = inputs.shape[1]
-        in_order = Texts.of(Texts(inputs.ravel(), width * bounds_of(open_bits)).to_arrow().take(event_at))
-        inputs, bit_bounds = in_order.data.view(np.int8).reshape(-1, width), in_order.bounds[bounds] // width
+        inputs = np.empty((len(distinct), 8, len(_TRUST_IN_LONGER_CONTEXT) * len(self.settings.orders)), np.int8)
+        for first in range(0, len(distinct), _EVENTS_AT_ONCE):
+            inputs[first : first + _EVENTS_AT_ONCE] = self._predict(distinct[first : first + _EVENTS_AT_ONCE])
 
-        nats, sizes = reduce_rows(np.add, settled_nats.take(event_at), bounds, np.float64), np.diff(bit_bounds)
+        nats, sizes = np.empty(len(texts)), np.diff(bounds)
         for rows in np.split(np.argsort(-sizes, kind="stable"), range(_LANES, len(texts), _LANES)):
-            nats[rows] += self._read([inputs[bit_bounds[row] : bit_bounds[row + 1]] for row in rows])
+            nats[rows] = self._read(inputs, event_at, bounds[rows], sizes[rows])
         return nats / np.log(2)
 
-    def _predict(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each event the cost of its settled bits and the number of its open ones; and the inputs for those.
+    def _predict(self, events: np.ndarray) -> np.ndarray:
+        """The mixer's inputs for the eight bits of each event.
 
         A bit's inputs are the log-odds of each order, in the columns of its gate. They are signed so as to favour the
         true bit, which changes nothing in a model that treats 0 and 1 alike, and spares the reader the bits.
@@ -164,28 +164,26 @@ class MixingModel:
         odds *= 2 * _BITS.take(self.settings.bytes_of(events), axis=0).astype(np.float32) - 1
         is_known = seen >= _WELL_KNOWN_COUNT
         is_settled = is_known & (np.abs(odds[-1]) >= _SETTLED_LOG_ODDS)
-        open_bits = np.flatnonzero(~is_settled)
-        levels = np.rint(odds.reshape(len(odds), -1).take(open_bits, axis=1) * _STEPS_PER_NAT).astype(np.int8)
-        gate = is_known.take(open_bits)
-        inputs = np.ascontiguousarray(np.concatenate((levels * ~gate, levels * gate)).T)
-        return (np.log1p(np.exp(-odds[-1])) * is_settled).sum(axis=1), 8 - is_settled.sum(axis=1), inputs
-
-    def _read(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Read the open bits of some texts side by side, longest first: predict a block of each, then learn."""
-        settings = self.settings
+        gates = (is_known.astype(np.int64) + is_settled).ravel()
+        inputs = np.zeros((len(gates), len(_TRUST_IN_LONGER_CONTEXT), len(odds)), np.int8)
+        inputs[np.arange(len(gates)), gates] = np.rint(odds.reshape(len(odds), -1) * _STEPS_PER_NAT).astype(np.int8).T
+        return inputs.reshape(len(events), 8, -1)
+
+    def _read(self, inputs: np.ndarray, event_at: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Read some texts side by side, longest first: predict a block of each, then learn."""
+        settings, block_bytes = self.settings, self.settings.block_bits // 8
         trust = np.array(_TRUST_IN_LONGER_CONTEXT)[:, None] ** np.arange(len(settings.orders))
         prior = (trust / trust.sum(axis=1, keepdims=True) / _STEPS_PER_NAT).astype(np.float32)
-        weights = np.tile(prior.ravel(), (len(texts), 1))
-        corrections = np.zeros((len(texts), _MAP_LEVELS), np.float32)
-        middle_levels = ((np.arange(len(texts)) + 0.5) * _MAP_LEVELS).astype(np.float32)[:, None]
-        nats, limit = np.zeros(len(texts)), _MAP_LEVELS / 2 - 0.01
-        for done in range(0, len(texts[0]), settings.block_bits):
-            blocks = [text[done : done + settings.block_bits] for text in texts if len(text) > done]
-            live = slice(len(blocks))
-            given = np.zeros((len(blocks), *blocks[0].shape), np.float32)
-            is_real = np.zeros(given.shape[:2], np.float32)
-            for lane, block in enumerate(blocks):
-                given[lane, : len(block)], is_real[lane, : len(block)] = block, 1
+        weights = np.tile(prior.ravel(), (len(sizes), 1))
+        corrections = np.zeros((len(sizes), _MAP_LEVELS), np.float32)
+        middle_levels = ((np.arange(len(sizes)) + 0.5) * _MAP_LEVELS).astype(np.float32)[:, None]
+        nats, limit = np.zeros(len(sizes)), _MAP_LEVELS / 2 - 0.01
+        for done in range(0, sizes[0], block_bytes):
+            live, offsets = slice(np.count_nonzero(sizes > done)), np.arange(done, min(done + block_bytes, sizes[0]))
+            # What is read beyond the end of a text costs nothing, and what its lane learns there is never used.
+            is_real = (offsets < sizes[live, None]).repeat(8, axis=1)
+            given = inputs.take(event_at.take(starts[live, None] + offsets, mode="clip"), axis=0)
+            given = given.reshape(*is_real.shape, -1).astype(np.float32)
             mixed = (given @ weights[live, :, None])[..., 0].clip(-limit, limit)
             levels = (mixed + middle_levels[live]).astype(np.int64)
             against = np.exp(-mixed - corrections.take(levels)) * is_real

@@ -68,6 +68,16 @@ def test_mixer_and_map_each_adapt_to_an_unfamiliar_text(sample, rate):
     assert with_it < 0.95 * without
 
 
+@pytest.mark.parametrize("rate", ["mixer_rate", "map_rate"])
+def test_mixer_and_map_each_learn_from_settled_bits(rate):
+    # Every bit of this made-up text follows a well-known context that is almost sure of it.
+    text = "abcdefgh" * 1000
+    model, frozen = model_of([text] * 50), replace(SETTINGS, mixer_rate=0, map_rate=0)
+    adapting = replace(frozen, **{rate: getattr(SETTINGS, rate)})
+    with_it, without = (replace(model, settings=each).code_lengths(texts_of([text]))[0] for each in (adapting, frozen))
+    assert with_it < without
+
+
 def test_spark_gives_the_counts_and_scores_of_one_process(spark):
     texts = ["The cat sat.", "The cat sat.", *ODD_TEXTS]
     rows = list(zip([None, *range(1, len(texts))], texts))
