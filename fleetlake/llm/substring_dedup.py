@@ -1,9 +1,10 @@
 """Removes repeated passages by content-defined chunking with a gear rolling hash.
 
 A text is cut before each word at which the gear hash of the preceding bytes is the least among some ``chunk_words``
-words in a row. A cut depends only on the words around it, so an insertion moves no cut elsewhere, and no chunk is
-longer than ``chunk_words``. Chunks are deduplicated by digest. Because a short chunk recurs by chance, its digest also
-covers the chunks after it until ``seed_words`` words are reached; such a stretch of whole chunks is a *seed*.
+words in a row; each run of white space is hashed as one blank. A cut depends only on the words around it, so an
+insertion moves no cut elsewhere, and no chunk is longer than ``chunk_words``. Chunks are deduplicated by digest.
+Because a short chunk recurs by chance, its digest also covers the chunks after it until ``seed_words`` words are
+reached; such a stretch of whole chunks is a *seed*.
 
 Where repeated seeds cover ``min_words`` words in a row, these are removed. A shorter run may still lie inside a repeat
 of that length, whose ends fall between cuts; only there are the surrounding words compared, window by window.
@@ -78,10 +79,11 @@ def _sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 def chunk_cuts(texts: Texts, words: Spans, chunk_words: int) -> np.ndarray:
     """The words with which chunks begin, followed by the number of words. Each text begins a chunk."""
     margin = chunk_words - 1
-    ends = words.starts + words.sizes - 1
-    texts_before = row_numbers(words.bounds)
+    letters, texts_before = Texts.of(texts.extract(words)), row_numbers(words.bounds)
     # Blanks in front of each text and high values around its words keep its cuts independent of its neighbours.
-    spaced = np.insert(texts.data, np.repeat(texts.bounds[:-1], 16), ord(" "))
+    blanks = np.append(letters.bounds[:-1], np.repeat(letters.bounds[words.bounds[:-1]], 16))
+    spaced = np.insert(letters.data, blanks, ord(" "))
+    ends = letters.bounds[1:] + np.arange(len(letters))
     places = np.arange(len(ends)) + margin * (texts_before + 1)
     levels = np.full(len(ends) + margin * (len(texts) + 2), 1 << 16, np.int32)
     levels[places] = gear_hashes(spaced)[ends + 16 * (texts_before + 1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import textwrap
 from random import Random
 
 import numpy as np
@@ -60,6 +61,28 @@ def test_repeats_of_fifty_words_go_and_nothing_else_does(spark):
         earlier += body + b"\n"
 
 
+def test_white_space_and_neighbours_move_no_cut():
+    random = Random(0)
+    words = prose(random, 500)
+    spaced = "".join(random.choice([" ", "  ", "\n", "\r\n", "\t\v\f", " " * 20]) + word for word in words)
+    texts = Texts.of(pa.array([" ".join(words), None, " \n", spaced, ""]))
+    cuts = chunk_cuts(texts, texts.words(), Chunking().chunk_words)
+    assert cuts[cuts <= 500].tolist() == (cuts[cuts >= 500] - 500).tolist()
+
+
+def test_repeats_with_other_line_breaks_go(spark):
+    random = Random(0)
+    passages = [prose(random, length) for length in (50, 60, 100) for _ in range(40)]
+    copies = [textwrap.fill(" ".join(prose(random, 20) + passage + prose(random, 20)), 72) for passage in passages]
+    found = by_id(remove_repeated_passages(documents_of(spark, enumerate([*map(" ".join, passages), *copies]))))
+    missed = sum(not found[doc_id].removed_bytes for doc_id in range(len(passages), len(found)))
+    assert missed == 0 and not any(found[doc_id].removed_bytes for doc_id in range(len(passages)))
+    for doc_id, (passage, copy) in enumerate(zip(passages, copies), len(passages)):
+        ((start, end),) = found[doc_id].removed_spans
+        removed = copy.encode()[start:end].decode().split()
+        assert len(removed) >= 50 and " ".join(removed) in " ".join(passage)
+
+
 def test_odd_texts_with_repeats_within_documents(spark):
     documents = documents_of(spark, enumerate(ODD_TEXTS))
     found = by_id(remove_repeated_passages(documents, Chunking(within_documents=True)))
