@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from dataclasses import replace
 from random import Random
 
@@ -115,6 +118,19 @@ def test_contexts_beyond_the_broadcast_limit_are_joined_and_score_the_same(spark
     assert_same_rows(joined, rows_of(broadcast))
 
 
+def test_rare_contexts_come_to_the_texts_and_no_text_is_shuffled(spark):
+    documents = documents_of(spark, [(number, " ".join(prose(Random(number), 50))) for number in range(20)])
+    tables = spark.catalog.listTables()
+    with configured(spark, {MAX_BROADCAST_ROWS.key: 100, "spark.sql.adaptive.enabled": "false"}):
+        scores = score_with_mixing(documents, train_mixing_model(documents))
+        with redirect_stdout(io.StringIO()) as plan:
+            scores.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert sorted(row.doc_id for row in scores.collect()) == list(range(20))
+    assert spark.catalog.listTables() == tables
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     model = train_mixing_model(documents_of(spark, []), SETTINGS)
     assert score_with_mixing(documents_of(spark, []), model).isEmpty()
