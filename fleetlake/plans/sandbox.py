@@ -10,13 +10,16 @@ from fleetlake import filesystem
 from fleetlake.operators.frames import derive
 from fleetlake.schemas import AUDIT_COLUMN, RAW_LAYER
 from fleetlake.scratch import new_folder
-from fleetlake.session import side_by_side
+from fleetlake.session import side_by_side, unsorted_writer
 from fleetlake.sources.export import Export
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.warehouse import Warehouse
 
 RAW = "raw"
 
+# Tasks cannot share a compressed file, so a large delivery is written as several.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 50_000}
+
 
 class Sandbox:
     """Starts with the named tables of the export (``RAW`` is the raw layer) and is empty otherwise.
@@ -36,10 +39,14 @@ class Sandbox:
         return self.warehouse.table(table).drop(AUDIT_COLUMN)
 
     def restore_raw_as_delivered(self) -> None:
-        """Fill the raw layer as daily appends leave it: the records of each day's delivery have files of their own."""
+        """Fill the raw layer as daily appends leave it: the records of each day's delivery have files of their own.
+
+        This copy is compressed, which makes no difference to the layer's readers.
+        """
         spark, deliveries = self.export.spark, f"{self.root}/deliveries"
-        rows = derive(self.export.raw_layer().select(*RAW_LAYER), delivery="xxhash64(left(source_file, 10))")
-        rows.hint("rebalance", "delivery", "event_date").write.partitionBy("delivery", "event_date").json(deliveries)
+        records = Export(unsorted_writer(spark), self.export.folder).raw_layer().select(*RAW_LAYER)
+        rows = derive(records, delivery="xxhash64(left(source_file, 10))")
+        rows.write.options(**_FAST_GZIP).partitionBy("delivery", "event_date").json(deliveries)
         for number, delivery in enumerate(filesystem.list_names(spark, deliveries)):
             for day in filesystem.list_names(spark, f"{deliveries}/{delivery}"):
                 source, target = f"{deliveries}/{delivery}/{day}", f"{self.lake.raw.path}/{day}"

@@ -13,14 +13,15 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake import filesystem
 from fleetlake.functions.times import is_in_calendar
 from fleetlake.operators.frames import derive, empty_frame, join_with_nulls, summarize
 from fleetlake.schemas import Schema, ddl
-from fleetlake.session import KEY_BUCKETS, side_by_side
+from fleetlake.session import KEY_BUCKETS, side_by_side, unsorted_writer
 from fleetlake.window import ALL_DAYS, DateWindow
 
 # In a compaction, the rows of a partition that have the same value in this column are written by one task.
@@ -106,15 +107,14 @@ class Table:
         with filesystem.work_folder(self.spark, f"{self.path}/_swaps") as swap:
             rows.write.parquet(f"{swap}/rows")
             filesystem.publish_text(self.spark, swap, "plan.json", json.dumps(plan))
-            self._finish(swap, self.spark.read.schema(rows.schema).parquet(f"{swap}/rows"), plan)
+            self._finish(swap, plan, rows.schema)
 
     def recover(self) -> None:
         """Finish an interrupted :meth:`rewrite`. Every write does this first; so must a job that reads to write."""
         for name in filesystem.list_names(self.spark, f"{self.path}/_swaps"):
             swap = f"{self.path}/_swaps/{name}"
             if filesystem.exists(self.spark, f"{swap}/plan.json"):
-                plan = json.loads(filesystem.read_text(self.spark, f"{swap}/plan.json"))
-                self._finish(swap, self.spark.read.parquet(f"{swap}/rows"), plan)
+                self._finish(swap, json.loads(filesystem.read_text(self.spark, f"{swap}/plan.json")))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Add ``rows``, which hold each key once, in place of the stored rows with the same keys.
@@ -177,8 +177,13 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return self._filed(rows).selectExpr(f"collect_set(string({self.partition}))").first()[0]
 
-    def _finish(self, swap: str, rows: DataFrame, plan: dict) -> None:
-        self._swap_in(rows, **plan)
+    def _is_in(self, values: Collection) -> Column:
+        kind = self.schema[self.partition]
+        return F.col(self.partition).isin([F.lit(str(value)).cast(kind) for value in values])
+
+    def _finish(self, swap: str, plan: dict, schema: StructType | None = None) -> None:
+        reader = (unsorted_writer(self.spark) if plan["rows_per_file"] else self.spark).read
+        self._swap_in((reader.schema(schema) if schema else reader).parquet(f"{swap}/rows"), **plan)
         filesystem.rename(self.spark, f"{swap}/plan.json", f"{swap}/done.json")
 
     def _swap_in(self, rows: DataFrame, values: Collection, rows_per_file: int = 0) -> None:
@@ -211,10 +216,20 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(ddl(self.schema)).option("basePath", self.path)
         return reader.load(folders).select(*self.schema)
 
+    def _shared_out(self, rows: DataFrame) -> DataFrame:
+        """The saved rows of a compaction, with no partition in more tasks than it needs files.
+
+        Each task leaves at most one of a partition's files part-filled. So only small partitions need a shuffle.
+        """
+        tasks = max(rows.rdd.getNumPartitions(), 1)
+        shares = summarize(rows, [self.partition], needed=f"max({_SHARE}) + 1").where(f"needed >= {tasks}")
+        is_large = self._is_in(shares.selectExpr(f"collect_set(string({self.partition}))").first()[0])
+        small = rows.where(~is_large).repartition(self.partition, _SHARE)
+        return rows.where(is_large).coalesce(tasks).union(small).drop(_SHARE)
+
     def _overwrite(self, rows: DataFrame, folder: str, partition_mode: str, rows_per_file: int = 0) -> None:
         if rows_per_file:
-            shared_out = rows.repartition(self.partition, _SHARE).drop(_SHARE)
-            writer = shared_out.write.option("maxRecordsPerFile", rows_per_file)
+            writer = self._shared_out(rows).write.option("maxRecordsPerFile", rows_per_file)
         else:
             # Rebalancing gathers a small partition into one file and splits a large one across tasks.
             writer = rows.select(*self.schema).hint("rebalance", self.partition).write

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import shutil
 from datetime import date
@@ -10,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from fleetlake import filesystem
+from fleetlake import filesystem, scratch
+from fleetlake.models.events import flatten
 from fleetlake.operators.frames import derive
+from fleetlake.plans.sandbox import Sandbox
 from fleetlake.scratch import materialize, scope, staged
 from fleetlake.sources.array_objects import import_array_objects, read_array_objects, write_array_objects
 from fleetlake.sources.export import Export
@@ -132,6 +135,36 @@ def test_compaction_bounds_the_files_and_leaves_tidy_days_alone(spark, tmp_path)
     assert table.compact(rows_per_file=10) == [] and files_under(tmp_path) == compacted
 
 
+def test_compaction_shuffles_only_the_days_that_need_few_files(spark, tmp_path, monkeypatch):
+    table = DailyTable(spark, str(tmp_path), DAILY, file_format="json")
+    for token in "abc":
+        table.append_once(frame(spark, DAILY, [(token, MONDAY)] * 101 + [(token, TUESDAY)] * 2), token)
+    before, shuffled = rows_of(table.read()), []
+    repartition = type(table.read()).repartition
+
+    def recording(rows, *keys):
+        shuffled.extend(row.event_date for row in rows.collect())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(table.read()), "repartition", recording)
+    assert table.compact(rows_per_file=10) == [str(MONDAY), str(TUESDAY)]
+    assert shuffled == [TUESDAY] * 6
+    assert_same_rows(table.read(), before)
+    assert table.compact(rows_per_file=10) == []
+
+
+def test_rehearsed_deliveries_are_small_and_compact_into_plain_json(spark, tmp_path, monkeypatch, odd_export):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    box = Sandbox(spark, odd_export)
+    box.restore_raw_as_delivered()
+    delivered = sum(file.stat().st_size for file in files_under(tmp_path, "[0-9]*-part-*"))
+    box.lake.raw.compact(rows_per_file=50)
+    compacted = list(tmp_path.rglob("event_date=*/part-*.json"))
+    assert 0 < delivered < sum(file.stat().st_size for file in compacted) / 2
+    assert all(json.loads(line)["source_file"] for file in compacted for line in file.read_bytes().splitlines())
+    assert_same_rows(flatten(box.lake.raw.read()), rows_of(flatten(box.export.raw_layer())))
+
+
 def test_a_change_table_writes_only_the_changes_and_merges_them_once_a_cycle(spark, tmp_path):
     table, expected = ChangeTable(spark, str(tmp_path), KEYED, ["name"], slots=3), {}
     batches = [(0, [None, *"abcdef"]), (1, "a"), (2, "ag"), (3, "b"), (3, "b"), (4, [None]), (5, ""), (0, "a")]
