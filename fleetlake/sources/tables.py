@@ -109,6 +109,24 @@ class Table:
             filesystem.publish_text(self.spark, swap, "plan.json", json.dumps(plan))
             self._finish(swap, plan, rows.schema)
 
+    def revise(
+        self, rows: DataFrame, choose: Callable[[DataFrame], Collection], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Like :meth:`rewrite`, where it takes the costly new ``rows`` to tell which partitions change.
+
+        They are saved once, and ``choose`` reads them there to name the partitions. Each of those then holds its part
+        of ``rows`` and what ``keep`` leaves of its old ones.
+        """
+        self.recover()
+        rows = self._filed(rows).select(*self.schema)
+        with filesystem.work_folder(self.spark, f"{self.path}/_swaps") as swap:
+            rows.write.parquet(f"{swap}/rows")
+            if values := choose(self.spark.read.schema(rows.schema).parquet(f"{swap}/rows")):
+                keep(self._scan(self._folders(values))).select(*self.schema).write.parquet(f"{swap}/rows", "append")
+                plan = {"values": sorted(map(str, values)), "rows_per_file": 0, "only_values": True}
+                filesystem.publish_text(self.spark, swap, "plan.json", json.dumps(plan))
+                self._finish(swap, plan, rows.schema)
+
     def recover(self) -> None:
         """Finish an interrupted :meth:`rewrite`. Every write does this first; so must a job that reads to write."""
         for name in filesystem.list_names(self.spark, f"{self.path}/_swaps"):
@@ -186,9 +204,9 @@ class Table:
         self._swap_in((reader.schema(schema) if schema else reader).parquet(f"{swap}/rows"), **plan)
         filesystem.rename(self.spark, f"{swap}/plan.json", f"{swap}/done.json")
 
-    def _swap_in(self, rows: DataFrame, values: Collection, rows_per_file: int = 0) -> None:
+    def _swap_in(self, rows: DataFrame, values: Collection, rows_per_file: int = 0, only_values: bool = False) -> None:
         old_files = self._scan(self._folders(values)).inputFiles() if values else []
-        self._overwrite(rows, self.path, "dynamic", rows_per_file)
+        self._overwrite(rows.where(self._is_in(values)) if only_values else rows, self.path, "dynamic", rows_per_file)
         if old_files:
             # Every write names its files anew, so a partition that still has an old one got no rows.
             left = set(old_files).intersection(self._scan(self._folders(values)).inputFiles())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +16,6 @@ from fleetlake.models.events import (
     IS_VEHICLE,
     MODEL_COLUMNS,
     period_records,
-    updates,
     vehicle_events,
 )
 from fleetlake.models.fact import lenient_fact
@@ -26,6 +26,7 @@ from fleetlake.operators.frames import derive, stored_lookup, summarize
 from fleetlake.plans.request import stamp, utc_now
 from fleetlake.schemas import AUDIT_COLUMN, EVENT_LOG, VEHICLES_EVENTS, content_columns
 from fleetlake.scratch import materialize
+from fleetlake.session import side_by_side
 from fleetlake.sources.tables import ChangeTable, DailyTable, days_of, on_days
 from fleetlake.sources.warehouse import Warehouse
 from fleetlake.streaming.batches import batch_number, for_each_batch
@@ -90,12 +91,17 @@ class _Refresher:
         for table in (self.warehouse.periods, self.warehouse.fact, self.lifecycles):
             table.recover()
         arrived, announced = vehicle_events(batch, "event_date"), period_records(batch)
-        self.log.append_once(arrived, token)
-        known = self.warehouse.periods.read().drop(AUDIT_COLUMN)
-        periods = materialize(build_periods(known.unionByName(announced)))
-        change = _CalendarChange.between(known, periods)
-        vehicles = materialize(self._affected(arrived, change))
-        self._rebuild(stored_lookup(_days_to_rebuild(vehicles, change)), periods)
+
+        def assess() -> tuple[DataFrame, DataFrame, DataFrame]:
+            known = self.warehouse.periods.read().drop(AUDIT_COLUMN)
+            periods = materialize(build_periods(known.unionByName(announced)))
+            change = _CalendarChange.between(known, periods)
+            vehicles = materialize(self._affected(arrived, change))
+            return periods, vehicles, stored_lookup(_days_to_rebuild(vehicles, change))
+
+        append = partial(self.log.append_once, arrived, token)
+        (periods, vehicles, outdated), _ = side_by_side(self.warehouse.spark, [assess, append])
+        self._rebuild(outdated, periods)
         # Both are stored last, so the replay of an interrupted batch still finds what changed.
         self.warehouse.periods.upsert(stamp(periods.join(announced, PERIOD_ID, "left_semi"), utc_now()))
         self.lifecycles.apply(vehicles.where("news_at IS NOT NULL"), batch_number(token))
@@ -129,29 +135,62 @@ class _Refresher:
         def from_since(rows: DataFrame) -> DataFrame:
             return rows.join(vehicles, "vehicle_id").where("event_date >= since")
 
-        old = materialize(from_since(fact.read(window)).select(*_FACT_COLUMNS))
-        events = materialize(from_since(self.log.read(window)).where("has_rows").select(*EVENT_LOG))
-        new = materialize(_continued(lenient_fact(events, periods), old))
-        days = days_of(old.union(new).groupBy(*_FACT_COLUMNS).count().where("count = 1"))
+        def others(stored: DataFrame) -> DataFrame:
+            return stored.join(vehicles, "vehicle_id", "left").where("since IS NULL OR event_date < since")
 
-        def revised(stored: DataFrame) -> DataFrame:
-            others = stored.join(vehicles, "vehicle_id", "left").where("since IS NULL OR event_date < since")
-            return others.select(*stored.columns).unionByName(stamp(new.where(on_days(days)), utc_now()))
+        def rebuild() -> DataFrame:
+            events = from_since(self.log.read(window)).where("has_rows").select(*EVENT_LOG)
+            return lenient_fact(materialize(events), periods)
 
-        fact.rewrite(days, revised)
+        old = from_since(fact.read(window)).select(*_FACT_COLUMNS)
+        rebuilt, outline = side_by_side(fact.spark, [rebuild, partial(_Outline.of, old)])
+        fact.revise(stamp(_continued(rebuilt, outline), utc_now()), partial(_changed_days, old, outline.sizes), others)
 
 
-def _continued(rebuilt: DataFrame, old: DataFrame) -> DataFrame:
-    """Fit the rebuilt end of each vehicle's rows to those before it, judging by ``old``, the end as it was.
+@dataclass(frozen=True)
+class _Outline:
+    """What one pass tells of the end of each vehicle's rows, as it was before the batch.
 
     The old rows tell how many precede them. If they have updates but not the first, that one precedes them too.
     """
-    vehicles = summarize(
-        old, ["vehicle_id"], skipped="min(event_index) - 1", has_begun=f"any({IS_UPDATE}) AND NOT any(is_first_update)"
-    )
-    pairs = summarize(updates(old), PAIR, has_begun_period="NOT any(is_first_op_update)").where("has_begun_period")
+
+    vehicles: DataFrame  # how many rows each vehicle ``skipped``, and whether it ``has_begun`` its updates in those
+    pairs: DataFrame  # the vehicles and periods whose first update is among the skipped rows
+    sizes: dict[date, int]  # the number of rows on each day
+
+    @classmethod
+    def of(cls, old: DataFrame) -> _Outline:
+        parts = summarize(
+            old,
+            [*PAIR, "event_date"],
+            size="count(*)",
+            skipped="min(event_index) - 1",
+            has_updates=f"any({IS_UPDATE})",
+            has_first="any(is_first_update)",
+            has_first_of_period="any(is_first_op_update)",
+        )
+        parts = materialize(parts)
+        has_begun = "any(has_updates) AND NOT any(has_first)"
+        vehicles = summarize(parts, ["vehicle_id"], skipped="min(skipped)", has_begun=has_begun)
+        pairs = summarize(parts.where("has_updates"), PAIR, has_begun_period="NOT any(has_first_of_period)")
+        sizes = dict(summarize(parts, ["event_date"], size="sum(size)").collect())
+        return cls(stored_lookup(vehicles), stored_lookup(pairs.where("has_begun_period")), sizes)
+
+
+def _changed_days(old: DataFrame, old_sizes: dict[date, int], new: DataFrame) -> set[date]:
+    """The days on which two sets of fact rows differ. Rows are compared only where their numbers do not tell."""
+    new_sizes = dict(new.groupBy("event_date").count().collect())
+    days = {day for day, _ in old_sizes.items() ^ new_sizes.items()}
+    if doubtful := old_sizes.keys() - days:
+        both = old.union(new.select(*old.columns)).where(on_days(doubtful))
+        days |= days_of(both.groupBy(*old.columns).count().where("count = 1"))
+    return days
+
+
+def _continued(rebuilt: DataFrame, old: _Outline) -> DataFrame:
+    """Fit the rebuilt end of each vehicle's rows to those before it, judging by ``old``, the end as it was."""
     return derive(
-        rebuilt.join(stored_lookup(vehicles), "vehicle_id", "left").join(stored_lookup(pairs), list(PAIR), "left"),
+        rebuilt.join(old.vehicles, "vehicle_id", "left").join(old.pairs, list(PAIR), "left"),
         event_index="event_index + coalesce(skipped, 0)",
         is_first_update="is_first_update AND has_begun IS NOT TRUE",
         is_first_op_update="is_first_op_update AND has_begun_period IS NOT TRUE",

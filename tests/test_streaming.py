@@ -164,6 +164,27 @@ def test_a_new_shift_rewrites_only_its_day_and_the_one_whose_flag_moved(spark, t
     assert days_rewritten_by(period("op_0", 5, 5), period("op_2", 8, 8)) == [3, 4, 5, 8]
 
 
+def test_fact_rows_are_compared_only_on_days_that_keep_their_size(spark, tmp_path, monkeypatch):
+    warehouse, compared = Warehouse(spark, str(tmp_path / "warehouse")), []
+    feeder = record_feeder(
+        spark, tmp_path, lambda records, checkpoint: refresh_fact_continuously(clean(records), warehouse, checkpoint)
+    )
+    group_by = type(spark.range(0)).groupBy
+
+    def recording(rows: DataFrame, *keys):
+        if "is_last_update" in keys:
+            compared.extend(row.event_date for row in rows.collect())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(spark.range(0)), "groupBy", recording)
+    for start in (0, 86_400):
+        shift = enumerate(("register", "update", "deregister"), start)
+        feeder.send(*(record(kind, "bus", time_text(second), 1, 1) for second, kind in shift))
+    assert compared == [DAY] * 6
+    flags = warehouse.fact.read().select("event_index", "is_last_update")
+    assert_same_rows(flags, [(index, index == 5) for index in range(1, 7)])
+
+
 class AlertWatch:
     """The silence alerts, on a clock that the test sets."""
 

@@ -19,7 +19,7 @@ from fleetlake.scratch import materialize, scope, staged
 from fleetlake.sources.array_objects import import_array_objects, read_array_objects, write_array_objects
 from fleetlake.sources.export import Export
 from fleetlake.sources.lake import Lake
-from fleetlake.sources.tables import ChangeTable, DailyTable, KeyedTable, Table
+from fleetlake.sources.tables import ChangeTable, DailyTable, KeyedTable, Table, days_of
 from fleetlake.window import DateWindow
 from tests.support import assert_same_rows, files_under, frame, rows_of
 
@@ -116,6 +116,22 @@ def test_a_crash_inside_the_swap_loses_no_row(spark, tmp_path, monkeypatch, job)
         assert_same_rows(table.read(), expected)
 
 
+def test_an_interrupted_revision_is_finished_for_the_chosen_days_alone(spark, tmp_path, daily, monkeypatch):
+    rows = frame(spark, DAILY, [("x", MONDAY), ("y", TUESDAY), ("z", FRIDAY)])
+    monday = files_under(tmp_path / f"event_date={MONDAY}")
+
+    def remove_old_partition_and_die(*_) -> None:
+        shutil.rmtree(tmp_path / f"event_date={TUESDAY}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite", remove_old_partition_and_die)
+        daily.revise(rows, lambda saved: days_of(saved.where("name > 'x'")), lambda stored: stored.where("name = 'b'"))
+    daily.recover()
+    assert_same_rows(daily.read(), [("a", MONDAY), ("b", TUESDAY), ("y", TUESDAY), ("z", FRIDAY)])
+    assert files_under(tmp_path / f"event_date={MONDAY}") == monday
+
+
 def test_compaction_bounds_the_files_and_leaves_tidy_days_alone(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), DAILY, file_format="json")
     table.replace(frame(spark, DAILY, [("same", MONDAY)] * 95 + [("tidy", FRIDAY)] * 10))
