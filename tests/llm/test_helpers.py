@@ -14,6 +14,7 @@ from fleetlake.llm.components import connected_components
 from fleetlake.llm.frames import id_and_text, in_shared_groups, one_row_per_id
 from fleetlake.llm.tasks import slices
 from fleetlake.llm.texts import Texts
+from fleetlake.llm.word_index import WordIndex
 from fleetlake.session import configured
 from tests.llm.support import documents_of, words_of
 from tests.support import assert_same_rows, frame
@@ -30,6 +31,17 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(rows):
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
+@pytest.mark.parametrize("listed", [0, 1, 3, 700])
+def test_a_word_index_tells_apart_words_that_differ_in_one_byte_or_in_size(listed):
+    # Made-up words on both sides of the sizes at which they are packed differently.
+    words = sorted({bytes([0] * at + [odd] + [0] * rest) for at in range(20) for rest in range(20) for odd in b"\0aq"})
+    entries = {word: entry for entry, word in enumerate(Random(0).sample([b"", *words], listed))}
+    texts = Texts.of(pa.array([b" ".join(words[:500]), None, b"\n".join(words[500:])]))
+    found, others = WordIndex(pa.array(list(entries), pa.binary())).find(texts, texts.words())
+    assert found.tolist() == [entries.get(word, -1) for word in words]
+    assert others.to_pylist() == [word for word in words if word not in entries]
+
+
 def test_slices_are_bounded_but_never_cut_a_row():
     batch = pa.record_batch({"text": ["a" * 30, None, "b" * 500, "c" * 40, "d" * 40, "e"]})
     assert list(map(len, slices([batch], max_bytes=100))) == [2, 1, 2, 1]

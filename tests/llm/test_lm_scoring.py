@@ -9,13 +9,14 @@ from collections import Counter
 from contextlib import redirect_stdout
 from dataclasses import replace
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetlake.llm import queries, queries_sql
-from fleetlake.llm.context_mixing import MixingModel, MixingSettings, count_contexts
+from fleetlake.llm import lm_scoring, queries, queries_sql
+from fleetlake.llm.context_mixing import CountTable, Events, MixingModel, MixingSettings, count_contexts
 from fleetlake.llm.lm_scoring import count_words, score_with_mixing, score_with_word_counts, train_mixing_model
 from fleetlake.llm.texts import Texts
 from fleetlake.session import MAX_BROADCAST_ROWS, configured
@@ -34,6 +35,43 @@ def model_of(texts: list[str | None], settings: MixingSettings = SETTINGS) -> Mi
     return MixingModel(settings, (count_contexts(events, times, settings),))
 
 
+def bits_of(text: str | None, orders: tuple[int, ...]) -> list[tuple[list[tuple], int]]:
+    """Each bit of a text and its end, after its context of each order."""
+    data = b"\xfe" * 7 + (text or "").encode().lower() + b"\xff"
+    return [
+        ([(data[at - order : at], f"{data[at]:08b}"[:known]) for order in orders], data[at] >> 7 - known & 1)
+        for at in range(7, len(data))
+        for known in range(8)
+    ]
+
+
+def code_length_bit_by_bit(text: str | None, counts: Counter, settings: MixingSettings) -> float:
+    """The model in plain steps and double precision, given the count of each pair of context and bit."""
+    trust = np.array([[1.5], [4], [16]]) ** np.arange(len(settings.orders))
+    weights, corrections, length = trust / trust.sum(axis=1, keepdims=True), np.zeros(25), 0
+    bits = bits_of(text, settings.orders)
+    for first in range(0, len(bits), settings.block_bits):
+        slope, errors, read = np.zeros_like(weights), np.zeros(25), []
+        for contexts, bit in bits[first : first + settings.block_bits]:
+            chance, odds = 0.5, []
+            for context in contexts:
+                seen = counts[context, 0] + counts[context, 1]
+                chance = min(max((counts[context, bit] + 2 * chance) / (seen + 2), 3e-5), 1 - 3e-5)
+                odds.append(math.log(chance / (1 - chance)))
+            gate, given = 0 if seen < 16 else 1 + (abs(odds[-1]) >= 3.5), np.rint(12 * np.array(odds)) / 12
+            mixed = min(max(weights[gate] @ given, -12.49), 12.49)
+            level = int(mixed + 12.5)
+            refined = 1 / (1 + math.exp(-mixed - corrections[level]))
+            length -= math.log2(refined)
+            errors[level] += 1 - refined
+            slope[gate] += given / (1 + math.exp(mixed))
+            read.append((gate, given))
+        curvature = sum((slope[gate] @ given) ** 2 for gate, given in read) / 4
+        weights += min(settings.mixer_rate, np.square(slope).sum() / max(curvature, 1e-30)) * slope
+        corrections += (settings.map_rate * (errors - errors[::-1])).clip(-0.5, 0.5)
+    return length
+
+
 @pytest.fixture(scope="module")
 def sample(spark, export) -> list[str]:
     return list(dict.fromkeys(text for _, text, *_ in rows_of(queries.read_table(spark, export, "documents"))))
@@ -81,6 +119,63 @@ def test_mixer_and_map_each_learn_from_settled_bits(rate):
     assert with_it < without
 
 
+@pytest.mark.parametrize("settings", [SETTINGS, MixingSettings((0, 2, 7), 24), MixingSettings((3,), 8)])
+def test_texts_read_side_by_side_cost_what_they_do_bit_by_bit(settings):
+    # Made-up texts that end before, at and after the edge of a block, and some odd ones.
+    whole = " ".join(prose(Random(0), 400))
+    training = [whole[:300]] * 20 + [whole[:600], "\0" * 40]
+    texts = [whole[size : 2 * size] for size in (*range(120, 136), 255, 256, 700)] + ODD_TEXTS[:8] + ["\0" * 200]
+    trained = (each for text in training for each in bits_of(text, settings.orders))
+    counts = Counter((context, bit) for contexts, bit in trained for context in contexts)
+    expected = [code_length_bit_by_bit(text, counts, settings) for text in texts]
+    assert model_of(training, settings).code_lengths(texts_of(texts)) == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_byte_is_looked_up_once_in_each_of_its_distinct_contexts():
+    # Random letters, made up for the test. Many long contexts end in the same short one.
+    text = "".join(Random(0).choices("abcde", k=20_000))
+    model, marked = model_of([text]), f"^^^^{text}$"
+    distinct = {marked[at - order : at + 1] for order in SETTINGS.orders for at in range(4, len(marked))}
+    with patch.object(CountTable, "find", autospec=True, side_effect=CountTable.find) as find:
+        model.code_lengths(texts_of([text]))
+    assert sum(len(call.args[1]) for call in find.call_args_list) == 2 * len(distinct)
+
+
+def test_a_bit_takes_one_exponential_and_shares_its_logarithm():
+    text = "abcdefgh" * 1000
+    model = model_of([text])
+    with (
+        patch.object(np, "exp", wraps=np.exp) as exp,
+        patch.object(np, "log", wraps=np.log) as log,
+        patch.object(np, "log1p", wraps=np.log1p) as log1p,
+    ):
+        model.code_lengths(texts_of([text]))
+    computed = sum(np.size(call.args[0]) for function in (exp, log, log1p) for call in function.call_args_list)
+    assert 1 <= computed / (8 * len(text)) < 1.25
+
+
+def test_texts_gathered_in_pieces_keep_all_events_even_where_they_share_a_slot():
+    # Random letters, made up for the test.
+    texts = [None, "\0" * 9, *["".join(Random(seed % 20).choices("abcdefghijklmnop", k=1000)) for seed in range(40)]]
+    events, model = Events(SETTINGS), model_of(texts[:10])
+    for text in texts:
+        events.add(texts_of([text]))
+    whole, _ = SETTINGS.events(texts_of(texts))
+    assert len(set(whole)) < len(events.listed) < 1.05 * len(set(whole))
+    assert np.array_equal(events.listed[events.positions()], whole)
+    assert np.array_equal(np.sort(events.listed.repeat(events.times())), np.sort(whole))
+    assert np.array_equal(model.code_lengths_of(events), model.code_lengths(texts_of(texts)))
+
+
+def test_slices_are_bounded_in_bytes_and_in_variety():
+    # Made-up texts of about half a megabyte: one that repeats itself, and random characters.
+    plain = ["abcd" * (1 << 17)] * 20
+    varied = [np.random.default_rng(seed).integers(32, 127, 400_000, np.uint8).tobytes().decode() for seed in range(5)]
+    parts = [pa.record_batch({"text": [text]}) for text in plain + varied]
+    gathered = [part["text"].to_pylist() for part, _ in lm_scoring._with_events(parts, SETTINGS)]
+    assert gathered == [plain[:16], plain[16:] + varied[:2], varied[2:4], varied[4:]]
+
+
 def test_spark_gives_the_counts_and_scores_of_one_process(spark):
     texts = ["The cat sat.", "The cat sat.", *ODD_TEXTS]
     rows = list(zip([None, *range(1, len(texts))], texts))
@@ -131,6 +226,13 @@ def test_rare_contexts_come_to_the_texts_and_no_text_is_shuffled(spark):
     assert spark.catalog.listTables() == tables
 
 
+def test_the_stored_texts_are_read_once(spark):
+    documents = documents_of(spark, [(number, " ".join(prose(Random(number), 50))) for number in range(20)])
+    with configured(spark, {MAX_BROADCAST_ROWS.key: 100}), redirect_stdout(io.StringIO()) as plan:
+        score_with_mixing(documents, train_mixing_model(documents)).explain("formatted")
+    assert len(re.findall(r"ReadSchema: .*text:string", plan.getvalue())) == 1
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     model = train_mixing_model(documents_of(spark, []), SETTINGS)
     assert score_with_mixing(documents_of(spark, []), model).isEmpty()
