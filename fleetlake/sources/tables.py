@@ -352,7 +352,9 @@ class ChangeTable:
             self._ring.rewrite(range(self.slots), merged)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return summarize(versions, self.keys, _row=f"max_by(struct({', '.join(self.schema)}), batch)").select("_row.*")
+        latest = summarize(versions, self.keys, _row=f"max_by(struct({', '.join(self.schema)}), batch)")
+        # The keys come from the grouping, so that a join on them does not shuffle the rows again.
+        return latest.select(*(name if name in self.keys else f"_row.{name}" for name in self.schema))
 
 
 def on_days(days: Collection[date], day: str = "event_date") -> str:

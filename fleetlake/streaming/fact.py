@@ -22,7 +22,7 @@ from fleetlake.models.fact import lenient_fact
 from fleetlake.models.lifecycle import IS_CONSISTENT, LIFECYCLE_TIMES
 from fleetlake.models.period_stats import PAIR
 from fleetlake.models.periods import PERIOD_ID, build_periods
-from fleetlake.operators.frames import derive, stored_lookup, summarize
+from fleetlake.operators.frames import derive, observed, stored_lookup, summarize
 from fleetlake.plans.request import stamp, utc_now
 from fleetlake.schemas import AUDIT_COLUMN, EVENT_LOG, VEHICLES_EVENTS, content_columns
 from fleetlake.scratch import materialize
@@ -34,6 +34,7 @@ from fleetlake.window import DateWindow
 
 _TIMES = {**LIFECYCLE_TIMES, "last_update_at": ("max", f"IF({IS_UPDATE}, event_at, NULL)")}
 _LIFECYCLES = {"vehicle_id": "string", **dict.fromkeys(_TIMES, "timestamp_ntz")}
+_OF_TWO = {"min": "least", "max": "greatest"}
 _FACT_COLUMNS = content_columns(VEHICLES_EVENTS)
 
 
@@ -57,15 +58,23 @@ def refresh_fact_continuously(cleaned: DataFrame, warehouse: Warehouse, checkpoi
 class _CalendarChange:
     """How a batch changes the periods."""
 
-    versions: DataFrame  # the bounds of every period, before and after
     spans: dict[date, date]  # for each day on which a changed period starts or started, the last day that one covers
+    all_spans: dict[date, date]  # the same for all periods, changed or not
 
     @classmethod
     def between(cls, before: DataFrame, after: DataFrame) -> _CalendarChange:
         bounds = [PERIOD_ID, "started_at", "ended_at"]
         versions = before.select(*bounds).union(after.select(*bounds)).where("started_at <= ended_at")
-        changed = derive(versions.groupBy(*bounds).count().where("count = 1"), first_day="date(started_at)")
-        return cls(versions, dict(summarize(changed, ["first_day"], last_day="max(date(ended_at))").collect()))
+        days = summarize(
+            derive(versions.groupBy(*bounds).count(), first_day="date(started_at)"),
+            ["first_day"],
+            last_changed="max(IF(count = 1, date(ended_at), NULL))",
+            last_day="max(date(ended_at))",
+        ).collect()
+        return cls(
+            spans={day.first_day: day.last_changed for day in days if day.last_changed},
+            all_spans={day.first_day: day.last_day for day in days},
+        )
 
     @property
     def was_out(self) -> str:
@@ -77,8 +86,7 @@ class _CalendarChange:
     def first_day_touched(self, first_news: date | None) -> date:
         """The first day with new events or changed periods or, if earlier, the start of a period that reaches it."""
         day = min([first_news or date.max, *self.spans])
-        reaching = self.versions.where(f"date(ended_at) >= DATE '{day}'")
-        return min(day, reaching.selectExpr("date(min(started_at))").first()[0] or date.max)
+        return min([day, *(first for first, last in self.all_spans.items() if last >= day)])
 
 
 @dataclass(frozen=True)
@@ -90,18 +98,20 @@ class _Refresher:
     def apply(self, batch: DataFrame, token: str) -> None:
         for table in (self.warehouse.periods, self.warehouse.fact, self.lifecycles):
             table.recover()
-        arrived, announced = vehicle_events(batch, "event_date"), period_records(batch)
+        arrived = vehicle_events(batch, "event_date")
+        announced = materialize(build_periods(period_records(batch)))
 
-        def assess() -> tuple[DataFrame, DataFrame, DataFrame]:
+        def assess() -> tuple[DataFrame, DataFrame, date]:
             known = self.warehouse.periods.read().drop(AUDIT_COLUMN)
             periods = materialize(build_periods(known.unionByName(announced)))
             change = _CalendarChange.between(known, periods)
-            vehicles = materialize(self._affected(arrived, change))
-            return periods, vehicles, stored_lookup(_days_to_rebuild(vehicles, change))
+            affected, news = observed(self._affected(arrived, change), first_day="date(min(news_at))")
+            vehicles = materialize(affected)
+            return periods, vehicles, change.first_day_touched(news.get["first_day"])
 
         append = partial(self.log.append_once, arrived, token)
-        (periods, vehicles, outdated), _ = side_by_side(self.warehouse.spark, [assess, append])
-        self._rebuild(outdated, periods)
+        (periods, vehicles, earliest), _ = side_by_side(self.warehouse.spark, [assess, append])
+        self._rebuild(_days_to_rebuild(vehicles, earliest), periods)
         # Both are stored last, so the replay of an interrupted batch still finds what changed.
         self.warehouse.periods.upsert(stamp(periods.join(announced, PERIOD_ID, "left_semi"), utc_now()))
         self.lifecycles.apply(vehicles.where("news_at IS NOT NULL"), batch_number(token))
@@ -111,23 +121,19 @@ class _Refresher:
 
         If it had fact rows before, ``ended_at`` is the time of its last update or, lacking one, its last event.
         """
-        fleet, senders = self.lifecycles.read(), stored_lookup(arrived.select("vehicle_id").distinct())
-        known = fleet.join(senders, "vehicle_id", "left_semi").union(
-            fleet.where(change.was_out).join(senders, "vehicle_id", "left_anti")
-        )
-        stored = derive(known, ended_at=f"IF({IS_CONSISTENT}, coalesce(last_update_at, last_at), NULL)")
-        fresh = derive(arrived, **{name: value for name, (_, value) in _TIMES.items()}, news_at="event_at")
-        return summarize(
-            stored.unionByName(fresh.select(*_LIFECYCLES, "news_at"), allowMissingColumns=True),
-            ["vehicle_id"],
-            **{name: f"{function}({name})" for name, (function, _) in _TIMES.items()},
-            ended_at="max(ended_at)",
-            news_at="min(news_at)",
-        )
-
-    def _rebuild(self, vehicles: DataFrame, periods: DataFrame) -> None:
-        """Replace each vehicle's rows from its day ``since`` on."""
-        window = DateWindow(*vehicles.selectExpr("min(since)", "max(until)").first())
+        ended_at = f"IF({IS_CONSISTENT}, coalesce(last_update_at, last_at), NULL)"
+        stored = derive(self.lifecycles.read(), ended_at=ended_at)
+        new_times = {f"new_{name}": f"{function}({value})" for name, (function, value) in _TIMES.items()}
+        fresh = summarize(arrived, ["vehicle_id"], **new_times, news_at="min(event_at)")
+        affected = stored.join(fresh, "vehicle_id", "full").where(f"news_at IS NOT NULL OR {change.was_out}")
+        times = {name: f"{_OF_TWO[function]}({name}, new_{name})" for name, (function, _) in _TIMES.items()}
+        return derive(affected, **times).drop(*new_times)
+
+    def _rebuild(self, outdated: DataFrame, periods: DataFrame) -> None:
+        """Replace each outdated vehicle's rows from its day ``since`` on."""
+        outdated, days = observed(outdated, start="min(since)", end="max(until)")
+        vehicles = stored_lookup(outdated)
+        window = DateWindow(**days.get)
         if window.start is None:
             return
         fact = self.warehouse.fact
@@ -138,13 +144,16 @@ class _Refresher:
         def others(stored: DataFrame) -> DataFrame:
             return stored.join(vehicles, "vehicle_id", "left").where("since IS NULL OR event_date < since")
 
-        def rebuild() -> DataFrame:
-            events = from_since(self.log.read(window)).where("has_rows").select(*EVENT_LOG)
-            return lenient_fact(materialize(events), periods)
+        def rebuild() -> tuple[DataFrame, dict[date, int]]:
+            events = materialize(from_since(self.log.read(window)).where("has_rows").select(*EVENT_LOG))
+            # Each event becomes one fact row of its day, so one count serves for both.
+            sizes = dict(events.groupBy("event_date").count().collect())
+            return lenient_fact(events, periods, row_bound=sum(sizes.values())), sizes
 
         old = from_since(fact.read(window)).select(*_FACT_COLUMNS)
-        rebuilt, outline = side_by_side(fact.spark, [rebuild, partial(_Outline.of, old)])
-        fact.revise(stamp(_continued(rebuilt, outline), utc_now()), partial(_changed_days, old, outline.sizes), others)
+        (rebuilt, sizes), outline = side_by_side(fact.spark, [rebuild, partial(_Outline.of, old)])
+        changed_days = partial(_changed_days, old, outline.sizes, new_sizes=sizes)
+        fact.revise(stamp(_continued(rebuilt, outline), utc_now()), changed_days, others)
 
 
 @dataclass(frozen=True)
@@ -177,9 +186,8 @@ class _Outline:
         return cls(stored_lookup(vehicles), stored_lookup(pairs.where("has_begun_period")), sizes)
 
 
-def _changed_days(old: DataFrame, old_sizes: dict[date, int], new: DataFrame) -> set[date]:
+def _changed_days(old: DataFrame, old_sizes: dict[date, int], new: DataFrame, new_sizes: dict[date, int]) -> set[date]:
     """The days on which two sets of fact rows differ. Rows are compared only where their numbers do not tell."""
-    new_sizes = dict(new.groupBy("event_date").count().collect())
     days = {day for day, _ in old_sizes.items() ^ new_sizes.items()}
     if doubtful := old_sizes.keys() - days:
         both = old.union(new.select(*old.columns)).where(on_days(doubtful))
@@ -197,13 +205,12 @@ def _continued(rebuilt: DataFrame, old: _Outline) -> DataFrame:
     ).select(*_FACT_COLUMNS)
 
 
-def _days_to_rebuild(vehicles: DataFrame, change: _CalendarChange) -> DataFrame:
+def _days_to_rebuild(vehicles: DataFrame, earliest: date) -> DataFrame:
     """The vehicles that had or have rows, the days ``since`` and ``until`` which these may change, and ``has_rows``.
 
     Before the first new event or changed period, only a flag for a last update can move: the vehicle's own, or that of
-    a period that reaches up to then. So the rebuild begins early enough to hold both.
+    a period that reaches up to then, which starts no sooner than ``earliest``. The rebuild begins in time to hold both.
     """
-    earliest = change.first_day_touched(vehicles.selectExpr("date(min(news_at))").first()[0])
     goes_on = f"ended_at IS NOT NULL AND {IS_CONSISTENT}"
     return vehicles.where(f"ended_at IS NOT NULL OR {IS_CONSISTENT}").selectExpr(
         "vehicle_id",

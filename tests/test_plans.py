@@ -12,11 +12,14 @@ from fleetlake.models.fact import build_fact
 from fleetlake.models.period_stats import build_period_stats
 from fleetlake.models.periods import assign_period
 from fleetlake.models.vehicles import build_vehicles
+from fleetlake.operators.frames import stored_lookup
 from fleetlake.queries import audits, movement, reports
+from fleetlake.session import MAX_BROADCAST_ROWS, configured
 from fleetlake.sources.export import Export
 from fleetlake.sources.landing import event_files, read_landing_folder
+from fleetlake.sources.tables import ChangeTable
 from fleetlake.window import DateWindow
-from tests.support import deliver
+from tests.support import deliver, frame, rows_read_by
 
 SLOW_OPERATORS = re.compile("NestedLoop|CartesianProduct|EvalPython")
 
@@ -54,6 +57,21 @@ def test_a_large_calendar_is_shuffled_instead(tables, plan_of):
     assert "Broadcast" not in plan and "SortMergeJoin LeftOuter" in plan
 
 
+@pytest.mark.parametrize(("size", "join"), [(0, "BroadcastHashJoin"), (3, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_lookup_is_sized_without_reading_it_back(spark, plan_of, size, join):
+    rows, lookups = frame(spark, {"id": "bigint"}, [(None,)] * size), []
+    with configured(spark, {MAX_BROADCAST_ROWS.key: 3}):
+        assert rows_read_by(spark, lambda: lookups.append(stored_lookup(rows))) == 0
+    assert join in plan_of(spark.range(9).join(lookups[0], "id"))
+
+
+def test_a_change_table_is_joined_on_its_key_without_another_shuffle(spark, tmp_path, plan_of):
+    table = ChangeTable(spark, str(tmp_path), {"value": "int", "id": "bigint"}, ["id"])
+    table.apply(frame(spark, table.schema, [(1, 1)]), 0)
+    assert table.read().columns == ["value", "id"]
+    assert shuffle_keys(plan_of(table.read().join(spark.range(9), "id", "full"))) == ["id", "id"]
+
+
 @pytest.mark.parametrize("build", [build_vehicles, build_period_stats])
 def test_dimension_and_mart_are_one_filtered_scan_and_one_partial_aggregate(tables, plan_of, build):
     plan = plan_of(build(tables.fact()))

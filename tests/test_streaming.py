@@ -21,12 +21,23 @@ from fleetlake.queries import streams
 from fleetlake.schemas import OPERATING_PERIODS, RAW_RECORDS
 from fleetlake.sources.landing import delivered_records, watch_landing_folder
 from fleetlake.sources.warehouse import FACT, Warehouse
-from fleetlake.streaming.fact import refresh_fact_continuously
+from fleetlake.streaming.fact import _Refresher, refresh_fact_continuously
 from fleetlake.streaming.replay import Job
 from fleetlake.streaming.spells import alert_table, raise_silence_alerts
 from fleetlake.streaming.vehicle_state import position_table, track_latest_positions
 from tests.exact_queries import EQUIVALENT_SQL
-from tests.support import DAY, assert_matches_sql, assert_same_rows, at, deliver, files_under, frame, record, rows_of
+from tests.support import (
+    DAY,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    deliver,
+    files_under,
+    frame,
+    record,
+    rows_of,
+    rows_read_by,
+)
 
 STREAMS = [query for query in EQUIVALENT_SQL if query.__module__ == streams.__name__]
 
@@ -185,6 +196,37 @@ def test_fact_rows_are_compared_only_on_days_that_keep_their_size(spark, tmp_pat
     assert_same_rows(flags, [(index, index == 5) for index in range(1, 7)])
 
 
+@pytest.mark.parametrize(("last_event", "passes"), [("update", 3), ("deregister", 7)])
+def test_a_batch_of_the_fact_stream_takes_few_passes(spark, tmp_path, monkeypatch, last_event, passes):
+    warehouse, rows_read, apply = Warehouse(spark, str(tmp_path / "warehouse")), [], _Refresher.apply
+    monkeypatch.setattr(_Refresher, "apply", lambda *args: rows_read.append(rows_read_by(spark, lambda: apply(*args))))
+    feeder = record_feeder(
+        spark, tmp_path, lambda records, checkpoint: refresh_fact_continuously(clean(records), warehouse, checkpoint)
+    )
+    kinds = ("register", *["update"] * 998, last_event)
+    events = [record(kind, "bus", time_text(second), 1, 1) for second, kind in enumerate(kinds)]
+    feeder.send(record("create", "op_1", time_text(0), start=time_text(0), finish=time_text(60)), *events)
+    assert 0 < sum(rows_read) // len(events) <= passes
+
+
+def test_the_fact_stream_takes_nulls_copies_and_batches_without_usable_records(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    feeder = record_feeder(
+        spark, tmp_path, lambda records, checkpoint: refresh_fact_continuously(clean(records), warehouse, checkpoint)
+    )
+    # Records without an id, a valid time or proper bounds, made up for this test.
+    unusable = [record("register", None, time_text(0)), record("update", "bus", "noon")]
+    backwards = record("create", "op_1", time_text(9), start=time_text(60), finish=time_text(0))
+    shift = [record(kind, "bus", time_text(second)) for second, kind in enumerate(("register", None, "deregister"))]
+    period = record("create", "op_1", time_text(0), start=time_text(0), finish=time_text(60))
+    batches = [(unusable, 0, None), ([*shift, period] * 2, 6, "op_1"), (unusable, 6, "op_1"), ([backwards], 6, None)]
+    for records, size, period_id in batches:
+        feeder.send(*records)
+        fact = warehouse.fact.read().select("event_index", "operating_period_id")
+        assert_same_rows(fact, [(index + 1, period_id) for index in range(size)])
+    assert_same_rows(warehouse.periods.read().select("started_at", "ended_at"), [(at(60), at(0))])
+
+
 class AlertWatch:
     """The silence alerts, on a clock that the test sets."""
 
