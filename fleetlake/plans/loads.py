@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fleetlake.models.events import clean, period_records, vehicle_events
+from fleetlake.models.events import IS_PERIOD, clean, period_records, vehicle_events
 from fleetlake.models.fact import consistent_only, lenient_fact
 from fleetlake.models.period_stats import build_period_stats
 from fleetlake.models.periods import build_periods
 from fleetlake.models.vehicles import build_vehicles
+from fleetlake.operators.frames import derive
 from fleetlake.plans.request import Run, stamp
 from fleetlake.quality import checks
 from fleetlake.scratch import staged
@@ -48,14 +49,17 @@ class Batch:
     """The cleaned ``records`` of a window, and how many they are."""
 
     records: DataFrame
+    about_periods: DataFrame  # those of the records that are about a period
     size: int
 
 
 @contextmanager
 def checked_batch(raw: DataFrame) -> Iterator[Batch]:
     """Clean raw records once for all loads in the block, and warn about what the quality checks find in them."""
-    with staged(clean(raw).drop("source_file", "event_date")) as records:
-        yield Batch(records, size=checks.warn(checks.count_violations(records)))
+    # Parquet skips the pages in which a flag is never set. On the entity's name, one stray value in a page stops that.
+    with staged(derive(clean(raw).drop("source_file", "event_date"), is_period=IS_PERIOD)) as flagged:
+        records, about_periods = flagged.drop("is_period"), flagged.where("is_period").drop("is_period")
+        yield Batch(records, about_periods, size=checks.warn(checks.count_violations(records)))
 
 
 def load_periods(run: Run, batch: Batch, lake: Lake, warehouse: Warehouse) -> None:
@@ -63,7 +67,7 @@ def load_periods(run: Run, batch: Batch, lake: Lake, warehouse: Warehouse) -> No
     if not batch.size:
         log.info("no records in %s: %s stays as it is", run.window.label, PERIODS)
         return
-    periods = _copy_to_lake(run, lake, PERIODS, build_periods(period_records(batch.records)))
+    periods = _copy_to_lake(run, lake, PERIODS, build_periods(period_records(batch.about_periods)))
     _store(run, warehouse.periods, periods)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from fleetlake.models.fact import FLAG_COLUMNS, reassigned, renumbered
 from fleetlake.models.period_stats import PAIR, build_period_stats
 from fleetlake.models.periods import PERIOD_ID
-from fleetlake.operators.frames import derive, stored_lookup, summarize
+from fleetlake.operators.frames import derive, observed, stored_lookup, summarize
 from fleetlake.plans.journal import Journal
 from fleetlake.plans.request import InvalidRequest, stamp, utc_now
 from fleetlake.schemas import AUDIT_COLUMN
@@ -121,8 +121,7 @@ def restore_warehouse(lake: Lake, warehouse: Warehouse, as_of: date, database: s
         if table.keys:
             table.replace(summarize(copies, table.keys, newest="max_by(struct(*), run_date)").select("newest.*"))
         else:
-            newest = stored_lookup(summarize(copies, ["event_date"], run_date="max(run_date)"))
-            table.replace(copies.join(newest, newest.columns, "left_semi"))
+            table.replace(_newest_days(copies, oldest=min(lake.copy_dates(name))))
 
     side_by_side(lake.spark, [partial(restore, name) for name in copied])
     warehouse.mart.replace(stamp(build_period_stats(warehouse.fact.read()), utc_now()))
@@ -130,6 +129,24 @@ def restore_warehouse(lake: Lake, warehouse: Warehouse, as_of: date, database: s
         warehouse.publish(database)
 
 
+def _newest_days(copies: DataFrame, oldest: date) -> DataFrame:
+    """Each whole day of the fact from the newest of the ``copies`` that holds it.
+
+    The copy of the ``oldest`` run date, as a rule the whole history, need not be searched: it gives the days that no
+    other has. Of the others, only those that give a day are read again.
+    """
+    later = copies.where(f"run_date > DATE '{oldest}'")
+    sources, found = observed(
+        summarize(later, ["event_date"], run_date="max(run_date)"),
+        days="collect_set(string(event_date))",
+        run_dates="collect_set(run_date)",
+    )
+    newest = stored_lookup(sources)
+    renewed = later.where(on_days(found.get["run_dates"], "run_date")).join(newest, newest.columns, "left_semi")
+    first = copies.where(f"run_date = DATE '{oldest}' AND event_date IS NOT NULL")
+    return first.where(f"NOT {on_days(found.get['days'])}").unionByName(renewed)
+
+
 def snapshot_core(tables: Mapping[str, DataFrame], lake: Lake, run_date: date) -> None:
     """Copy the whole core tables to the lake, in place of any copy of the same date."""
     side_by_side(lake.spark, [partial(lake.write_copy, name, run_date, tables[name]) for name in CORE_TABLES])

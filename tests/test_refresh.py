@@ -10,17 +10,19 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fleetlake import cli
+from fleetlake.models.events import clean
 from fleetlake.plans import loads
-from fleetlake.plans.maintenance import describe_snapshots
+from fleetlake.plans.maintenance import describe_snapshots, restore_warehouse
 from fleetlake.plans.refresh import Refresh
 from fleetlake.plans.request import INCREMENTAL, RELOAD, RunRequest
+from fleetlake.schemas import RAW_RECORDS, VEHICLES_EVENTS
 from fleetlake.session import KEY_BUCKETS, configured
 from fleetlake.sources.array_objects import write_array_objects
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.landing import read_landing_folder
 from fleetlake.sources.warehouse import CORE_TABLES, FACT, MART, PERIODS, TABLES, VEHICLES, Warehouse
 from fleetlake.window import DateWindow
-from tests.support import assert_same_rows, deliver, files_under, record, rows_of
+from tests.support import assert_same_rows, deliver, files_under, frame, record, rows_of, rows_read_by
 
 ONE_DEGREE_KM = 111.18957696
 
@@ -169,6 +171,27 @@ def test_violated_checks_warn(loaded, caplog):
     assert warnings == ["period_event: 1 of 4", "lifecycle: 2 of 6"]
 
 
+def raw_frame(spark, records: list[dict]):
+    return frame(spark, RAW_RECORDS, [(*sent.values(), "file") for sent in records]).coalesce(1)
+
+
+def test_loading_periods_skips_the_pages_without_any(spark, tmp_path):
+    site, run = Site(spark, tmp_path), RunRequest(RELOAD, "2024-03-08", "2024-03-05", "2024-03-05").begin()
+    events = [*shift("bus", 5), record("open", "north", on(5, "10:00")) | {"on": "depot"}] * 10_000
+    with loads.checked_batch(raw_frame(spark, [*FILES["2024-03-05-5-0-0-events.json"], *events])) as batch:
+        assert 0 < rows_read_by(spark, lambda: loads.load_periods(run, batch, site.lake, site.warehouse)) < len(events)
+    assert site.warehouse.table(PERIODS).count() == 3
+
+
+@pytest.mark.parametrize("entities", [[], [None], [None, "", "Operating_Period", "vehicle", "operating_period"] * 2])
+def test_a_batch_keeps_every_record_whatever_it_is_about(spark, entities):
+    # Records without an id and about odd things, made up for this test.
+    raw = raw_frame(spark, [record(None, None, on(5, "10:00")) | {"on": entity} for entity in entities])
+    with loads.checked_batch(raw) as batch:
+        assert_same_rows(batch.records, rows_of(clean(raw).drop("source_file", "event_date")))
+        assert (batch.size, batch.about_periods.count()) == (len(entities), entities.count("operating_period"))
+
+
 def test_a_reload_keeps_its_day_whole_and_other_days_and_periods_untouched(site):
     deliver(site.root / "landing", "2024-03-07-0-0-0-events.json", shift("late", 6))
     other_days = [site.root / table / "event_date=2024-03-05" for table in ("lake/raw", f"warehouse/{FACT}")]
@@ -304,6 +327,32 @@ def test_a_restore_goes_back_to_a_run_date_in_a_fresh_layout(spark, site):
     assert not spark.catalog.listTables("restored") and not files_under(site.root / "warehouse")
 
 
+def copy_fact(site: Site, run_day: int, days: list[int | None]) -> None:
+    """Put a copy of the fact in the lake, with a row for each of ``days`` that is numbered by ``run_day``."""
+    rows = [{"event_index": run_day, "event_date": day and date(2024, 3, day)} for day in days]
+    site.lake.write_copy(FACT, date(2024, 3, run_day), frame(site.spark, VEHICLES_EVENTS, rows))
+
+
+@pytest.mark.parametrize("large_copy", [10, 11])
+def test_a_restore_reads_the_oldest_copy_and_superseded_ones_at_most_once(spark, tmp_path, large_copy):
+    site, size = Site(spark, tmp_path), 500
+    for run_day, day in ((10, 4), (11, 5), (12, 5)):
+        copy_fact(site, run_day, [day] * (size if run_day == large_copy else 1))
+    assert 0 < rows_read_by(spark, lambda: restore_warehouse(site.lake, site.warehouse, date(2024, 3, 12))) < 2 * size
+    sources = site.warehouse.table(FACT).selectExpr("day(event_date)", "event_index").distinct()
+    assert_same_rows(sources, [(4, 10), (5, 12)])
+
+
+def test_a_restore_takes_whole_days_with_their_repeats_and_no_row_without_a_day(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    for run_day, days in {10: [1, 1, 2, 3, None], 11: [2, 2, 3, None], 12: [], 13: [3, 4], 14: [1]}.items():
+        copy_fact(site, run_day, days)
+    expected = {10: [(1, 10), (1, 10), (2, 10), (3, 10)], 13: [(1, 10), (1, 10), (2, 11), (2, 11), (3, 13), (4, 13)]}
+    for as_of, rows in expected.items():
+        restore_warehouse(site.lake, site.warehouse, date(2024, 3, as_of))
+        assert_same_rows(site.warehouse.table(FACT).selectExpr("day(event_date)", "event_index"), rows)
+
+
 def test_watching_the_landing_folder_lands_each_file_once(spark, loaded, tmp_path):
     watcher = Site(spark, tmp_path)
     for names in (list(FILES)[:2], list(FILES)[2:]):
