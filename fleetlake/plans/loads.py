warehouse_full_refresh: load from the records just landed

Symptom: A refresh parsed every record twice and staged it twice.
Evidence: After writing the raw layer, one stage read its 967,951 JSON records back and wrote them to Parquet again. It took 12 task seconds, second only to the first parse.
Fix: Keep the parsed records of the landing for the rest of the run, and check and load from those. The raw layer is written as before. It is still read for days that got no new records, and by a run that resumes after the landing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 858 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 1.75 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2948 -> 2822 s, shuffle 7.68 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 26.75 -> 11.87 GB, longest task 55 -> 71 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 956 -> 824 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 1.75 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -14,34 +15,51 @@ from fleetlake.models.fact import consistent_only, lenient_fact
 from fleetlake.models.period_stats import build_period_stats
 from fleetlake.models.periods import build_periods
 from fleetlake.models.vehicles import build_vehicles
-from fleetlake.operators.frames import derive
+from fleetlake.operators.frames import derive, observed
 from fleetlake.plans.request import Run, stamp
 from fleetlake.quality import checks
 from fleetlake.scratch import staged
 from fleetlake.session import side_by_side
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.landing import bad_lines, event_files, sort_out
-from fleetlake.sources.tables import KeyedTable
+from fleetlake.sources.tables import KeyedTable, on_days
 from fleetlake.sources.warehouse import FACT, PERIODS, VEHICLES, Warehouse
 from fleetlake.window import DateWindow
 
 log = logging.getLogger(__name__)
 
 
-def land_files(lines: DataFrame, lake: Lake, window: DateWindow, keep_bad_lines: bool = True) -> None:
+@dataclass(frozen=True)
+class Landed:
+    """What a landing hands on to the loads of the same run."""
+
+    records: DataFrame  # those that it filed, as it staged them: with ``event_at`` and ``is_period``
+    other_days: set[date]  # the raw layer's days in the window that got none, and so keep what they had
+
+
+def land_files(
+    lines: DataFrame, lake: Lake, window: DateWindow, keep_bad_lines: bool = True, keep_in: ExitStack | None = None
+) -> Landed | None:
     """File the delivered records of a window in the raw layer, under the UTC day of their own time.
 
     A day that has records is replaced whole; all other days stay. Lines that are malformed or have no valid time go
     to quarantine or, with ``keep_bad_lines`` off, fail the step before anything is written.
+
+    With ``keep_in``, the parsed records are returned, and stay readable until that stack closes.
     """
     if window.is_empty:
-        return
-    with staged(sort_out(event_files(lines, window), keep_bad_lines)) as parsed:
+        return None
+    sorted_out, found = observed(sort_out(event_files(lines, window), keep_bad_lines), days="collect_set(event_date)")
+    flagged = derive(sorted_out, is_period="on_entity = 'operating_period'")
+    with ExitStack() as scratch:
+        parsed = (keep_in or scratch).enter_context(staged(flagged))
+        records = parsed.where(f"reason IS NULL AND {window.condition()}")
         writes = (
             lambda: lake.quarantine("lines", window.label, bad_lines(parsed)),
-            lambda: lake.raw.replace_partitions(parsed.where(f"reason IS NULL AND {window.condition()}")),
+            lambda: lake.raw.replace_partitions(records),
         )
         side_by_side(lake.spark, writes)
+    return Landed(records, set(lake.raw.days(window)) - set(found.get["days"])) if keep_in else None
 
 
 @dataclass(frozen=True)
@@ -54,11 +72,20 @@ class Batch:
 
 
 @contextmanager
-def checked_batch(raw: DataFrame) -> Iterator[Batch]:
-    """Clean raw records once for all loads in the block, and warn about what the quality checks find in them."""
-    # Parquet skips the pages in which a flag is never set. On the entity's name, one stray value in a page stops that.
-    with staged(derive(clean(raw).drop("source_file", "event_date"), is_period=IS_PERIOD)) as flagged:
-        records, about_periods = flagged.drop("is_period"), flagged.where("is_period").drop("is_period")
+def checked_batch(raw: DataFrame, landed: Landed | None = None) -> Iterator[Batch]:
+    """Clean raw records once for all loads in the block, and warn about what the quality checks find in them.
+
+    The days of ``raw`` that were just ``landed`` are not read back from the raw layer, since they are parsed already.
+    """
+    with ExitStack() as scratch:
+        if landed and not landed.other_days:
+            records, about_periods = _cleaned(landed.records), _cleaned(landed.records.where("is_period"))
+        else:
+            if landed:
+                raw = raw.where(on_days(landed.other_days)).union(landed.records.select(*raw.columns))
+            # Parquet skips the pages in which a flag is never set. On the entity's name, one stray value can stop that.
+            flagged = scratch.enter_context(staged(derive(_cleaned(raw), is_period=IS_PERIOD)))
+            records, about_periods = flagged.drop("is_period"), flagged.where("is_period").drop("is_period")
         yield Batch(records, about_periods, size=checks.warn(checks.count_violations(records)))
 
 
@@ -104,6 +131,10 @@ def load_mart(run: Run, fact: DataFrame, warehouse: Warehouse) -> None:
             warehouse.mart.upsert(rows)
 
 
+def _cleaned(raw: DataFrame) -> DataFrame:
+    return clean(raw).drop("source_file", "event_date")
+
+
 def _copy_to_lake(run: Run, lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     """The lake copy is written first and the table loaded from it, so a model is computed once for both."""
     return lake.write_copy(table, run.request.run_date, stamp(rows, run.started_at))

@@ -38,6 +38,7 @@ class Refresh:
         self.warehouse = warehouse
         self.lines = lines
         self.read_raw = read_raw or lake.raw.read
+        self.loads_from_lake = read_raw is None
         self.journal = Journal.of(warehouse)
 
     def run(self, request: RunRequest, stop_after: str = STEPS[-1]) -> Run:
@@ -68,14 +69,19 @@ class Refresh:
     def _advance(self, progress: Progress, allowed: tuple[str, ...]) -> Run:
         run, lake, warehouse = progress.run, self.lake, self.warehouse
         with scope(), ExitStack() as scratch:
+            landed = None
+
+            def land() -> None:
+                nonlocal landed
+                landed = self._land(run, keep_in=scratch if self.loads_from_lake else None)
 
             @cache
             def batch() -> loads.Batch:
-                return scratch.enter_context(loads.checked_batch(self.read_raw(run.window)))
+                return scratch.enter_context(loads.checked_batch(self.read_raw(run.window), landed))
 
             actions = {
                 "set_up": lambda: warehouse.set_up(run.request.drop_tables),
-                "raw": lambda: self._land(run),
+                "raw": land,
                 "periods": lambda: loads.load_periods(run, batch(), lake, warehouse),
                 "fact": lambda: loads.load_fact(run, batch(), warehouse.periods.read(), lake, warehouse),
                 "vehicles": lambda: loads.load_vehicles(run, warehouse.fact.read(run.window), lake, warehouse),
@@ -89,6 +95,7 @@ class Refresh:
                 self.journal.record(Progress(run, progress.remaining[done:]))
         return run
 
-    def _land(self, run: Run) -> None:
-        if self.lines is not None:
-            loads.land_files(self.lines, self.lake, run.window, run.request.keep_bad_lines)
+    def _land(self, run: Run, keep_in: ExitStack | None) -> loads.Landed | None:
+        if self.lines is None:
+            return None
+        return loads.land_files(self.lines, self.lake, run.window, run.request.keep_bad_lines, keep_in)

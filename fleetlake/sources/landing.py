@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def sort_out(lines: DataFrame, keep_bad_lines: bool = True) -> DataFrame:
-    """The non-blank lines as raw-layer rows.
+    """The non-blank lines as raw-layer rows, with their time as ``event_at``.
 
     A line that cannot be filed under a day has a ``reason`` and keeps its text in ``line``; both are null otherwise.
     With ``keep_bad_lines`` off, such a line fails the job instead.
@@ -64,6 +64,7 @@ def sort_out(lines: DataFrame, keep_bad_lines: bool = True) -> DataFrame:
         "record.data",
         "record.organization_id",
         "file_name AS source_file",
+        "event_at",
         "date(event_at) AS event_date",
         f"{reason} AS reason",
         f"IF(event_at IS NULL, {'line' if keep_bad_lines else f'string({failure})'}, NULL) AS line",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -9,12 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from fleetlake import cli
+from fleetlake import cli, scratch
 from fleetlake.models.events import clean
 from fleetlake.plans import loads
 from fleetlake.plans.maintenance import describe_snapshots, restore_warehouse
 from fleetlake.plans.refresh import Refresh
-from fleetlake.plans.request import INCREMENTAL, RELOAD, RunRequest
+from fleetlake.plans.request import FULL_REFRESH, INCREMENTAL, RELOAD, RunRequest
 from fleetlake.schemas import RAW_RECORDS, VEHICLES_EVENTS
 from fleetlake.session import KEY_BUCKETS, configured
 from fleetlake.sources.array_objects import write_array_objects
@@ -192,6 +193,61 @@ def test_a_batch_keeps_every_record_whatever_it_is_about(spark, entities):
         assert (batch.size, batch.about_periods.count()) == (len(entities), entities.count("operating_period"))
 
 
+def test_a_refresh_does_not_read_back_what_it_has_just_landed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path / "scratch"))
+    site, events = Site(spark, tmp_path), shift("still driving", 5)[:-1] * 300
+    deliver(tmp_path / "landing", "2024-03-05-12-0-0-events.json", events)
+    # One pass parses the lines, and one each serves the raw layer, the checks and the fact.
+    assert rows_read_by(spark, lambda: site.run(RunRequest(FULL_REFRESH, "2024-03-07"))) == 4 * len(events)
+    assert site.lake.raw.read().count() == len(events) and not list((tmp_path / "scratch").iterdir())
+
+
+@pytest.mark.parametrize("vehicles", [[], ["van"]])
+def test_a_full_refresh_also_loads_the_raw_days_for_which_no_file_is_left(spark, site, vehicles):
+    deliver(site.root / "recent", "events.json", [sent for vehicle in vehicles for sent in shift(vehicle, 6)])
+    lines = read_landing_folder(spark, str(site.root / "recent"))
+    Refresh(site.lake, site.warehouse, lines).run(RunRequest(FULL_REFRESH, "2024-03-08", drop_tables=True))
+    second_day = [(vehicle, "op_11", ONE_DEGREE_KM) for vehicle in vehicles] or MART_ROWS[2:]
+    assert_same_rows(site.distances(), MART_ROWS[:2] + second_day)
+    assert site.warehouse.table(FACT).count() == 9 + 4 * len(second_day)
+
+
+def test_records_from_elsewhere_are_loaded_in_place_of_the_landed_ones(spark, loaded, tmp_path):
+    site = Site(spark, tmp_path)
+    deliver(tmp_path / "landing", "events.json", shift("van", 6))
+    job = Refresh(site.lake, site.warehouse, read_landing_folder(spark, f"{tmp_path}/landing"), loaded.lake.raw.read)
+    job.run(RunRequest(FULL_REFRESH, "2024-03-08"))
+    assert_same_rows(site.distances(), MART_ROWS)
+    assert site.lake.raw.read().count() == 4
+
+
+def test_odd_records_give_the_same_tables_whether_or_not_a_run_stops_after_landing(spark, tmp_path, caplog):
+    # Nulls, odd texts, extreme numbers and a line that is cut off, all made up for this test.
+    odd = [
+        *(sent for vehicle in (None, "", 'a"\n\0', "\ud800") for sent in shift(vehicle, 5)),
+        record(None, "", on(5, "10:15")) | {"organization_id": None},
+        record("update", "", on(5, "10:15")) | {"on": None},
+        record("update", "", on(5, "10:15")) | {"data": None},
+        record("update", "", "2024-03-06T00:15:00.000001+14:00", -0.0, 5e-324),
+        json.dumps(record("update", "", on(5, "10:16"), 77, 0)).replace("77", "1e999"),
+        record("create", "op_0", "0001-01-01T00:00:00Z", start="dawn", finish=on(5, "12:00")),
+        '{"event":"upd',
+    ]
+    deliver(tmp_path / "landing", "events.json", [*FILES["2024-03-05-5-0-0-events.json"], *odd] * 2)
+    lines, request = read_landing_folder(spark, str(tmp_path / "landing")), RunRequest(FULL_REFRESH, "2024-03-07")
+
+    def outcome(*stops: str) -> tuple[list, list[str]]:
+        site = Site(spark, tmp_path / stops[0])
+        caplog.clear()
+        for stop in stops:
+            Refresh(site.lake, site.warehouse, lines).run(request, stop_after=stop)
+        return [rows_of(site.warehouse.table(name).drop("last_updated_at")) for name in TABLES], caplog.messages
+
+    tables, warnings = outcome("mart")
+    assert all(tables) and warnings
+    assert outcome("raw", "mart") == (tables, warnings)
+
+
 def test_a_reload_keeps_its_day_whole_and_other_days_and_periods_untouched(site):
     deliver(site.root / "landing", "2024-03-07-0-0-0-events.json", shift("late", 6))
     other_days = [site.root / table / "event_date=2024-03-05" for table in ("lake/raw", f"warehouse/{FACT}")]
